@@ -54,3 +54,14 @@ def _types(table: pa.Table) -> dict[str, str]:
         return "instant" if pa.types.is_timestamp(kind) and kind.tz else str(kind)
 
     return {field.name: describe(field.type) for field in table.schema}
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's ``columns``, or all of them, as tuples in ascending order with nulls first."""
+    records = (result.select(*columns) if columns else result).toArrow().to_pylist()
+    return sorted((tuple(record.values()) for record in records), key=lambda row: [(v is not None, v) for v in row])
+
+
+def data_files(location: str) -> dict[str, int]:
+    """The data files under a folder with their modification times, to tell whether any was rewritten."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(location).rglob("part-*")}

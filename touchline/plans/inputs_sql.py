@@ -17,7 +17,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def number(column: str) -> str:
-    return f"if(isnan({column}), NULL, {column})"
+    """A double with NaN as null. DuckDB would fold ``isnan`` away, trusting Parquet statistics that omit NaN."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
 
 
 def effective_code(column: str) -> str:

@@ -59,3 +59,13 @@ class InputTables:
         table = self.raw(name)
         cores = self.spark.sparkContext.defaultParallelism
         return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
+def read_csv_export(spark: SparkSession, location: str) -> DataFrame:
+    """A CSV table that another tool wrote, with types inferred from all of it and without its row index.
+
+    The index is the first column if that has no name. All files at ``location`` must share one layout;
+    :mod:`touchline.sources.archive` reads those that don't.
+    """
+    table = spark.read.csv(location, header=True, inferSchema=True, escape='"', multiLine=True)
+    return standardize(table.drop("_c0"), {})
