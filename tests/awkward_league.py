@@ -52,7 +52,8 @@ TABLE_TYPES = {
 _PLAYED = {"2019": [1, 2], "2020/21": [1, 2, 3, 4, 5], "s 21:22": [-1, *range(9), 12, 38, 39], "s_22": range(1, 12)}
 _CODES = [91, 90, 54, 17, 49, 7]
 _NAMES = ["ab", "a", "bc", "c", "", "Zoë", "Zoë", " Ann", "ann", "Ann"]
-_NEWS = ["", "a, b", 'say "hi"', "back\\slash\\", '\\"', "two\nlines", "\r\n", "\r", " edge ", "#1", "null", "x" * 30_000]
+_LONG_TEXT = "x" * 30_000
+_NEWS = ["", "a, b", 'say "hi"', "back\\slash\\", '\\"', "two\nlines", "\r\n", "\r", " edge ", "#1", "null", _LONG_TEXT]
 _BROKEN_BODIES = [
     None,
     "",
@@ -116,7 +117,8 @@ class AwkwardLeague:
         summaries, archived = [], []
         for player in range(2, 27):
             matches = [fixture for fixture in range(2 * len(gameweeks)) if self.random.random() < 0.55]
-            entries = [self._entry(player, fixture, events[fixture]) for fixture in matches * (12 if player == 7 else 1)]
+            polls = 12 if player == 7 else 1
+            entries = [self._entry(player, fixture, events[fixture]) for fixture in matches * polls]
             self.tables["match_histories"] += [self._delivery(entry["round"]) | entry for entry in entries]
             self._add_snapshots(player, gameweeks * (10 if player == 7 else 1))
             archived += entries[:3]
@@ -136,7 +138,8 @@ class AwkwardLeague:
         return self.opening + timedelta(weeks=gameweek, hours=self.random.choice([-168, -25, -24, 0, 0, 1]))
 
     def _delivery(self, gameweek: int) -> dict:
-        return {"season": self.season, "fetched_at": self._time(gameweek) + self.random.randint(0, 1) * timedelta.resolution}
+        fetched_at = self._time(gameweek) + self.random.randint(0, 1) * timedelta.resolution
+        return {"season": self.season, "fetched_at": fetched_at}
 
     def _team(self, place: int, code: int) -> dict:
         team = {"id": [1, 2, 10, 4, 4][place], "code": code, "name": f"Club, {code}", "short_name": "É", "strength": 3}

@@ -65,7 +65,7 @@ def test_declared_types_are_not_coerced(spark, small_league):
 
 def test_next_gameweek_needs_a_dated_fixture_known_to_be_unstarted(table):
     undecided = [(3, True), (4, None), (None, False)]
-    fixtures = [("over", *fixture) for fixture in undecided] + [("on", *fixture) for fixture in [*undecided, (5, False)]]
+    fixtures = [("over", *state) for state in undecided] + [("on", *state) for state in [*undecided, (5, False)]]
     progress = season_progress(table("season string, event bigint, started boolean", fixtures))
     assert rows(progress) == [("on", 4, 2, 5), ("over", 3, 1, None)]
 

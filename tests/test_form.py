@@ -83,7 +83,8 @@ def test_split_by_time(spark, last, window, share, sizes):
 
 def test_results_affect_only_the_features_of_later_gameweeks(spark, small_league):
     facts = Inputs(spark, small_league).facts(TRAINING_INPUTS)
-    rewritten = facts.withColumns({name: F.expr(f"if(gameweek >= 10, 77, {name})") for name in [*MATCH_STATS, "minutes"]})
+    results = [*MATCH_STATS, "minutes"]
+    rewritten = facts.withColumns({name: F.expr(f"if(gameweek >= 10, 77, {name})") for name in results})
     before, after = (build_training_table(f).where("gameweek <= 10").drop("total_points") for f in (facts, rewritten))
     assert_same_rows(before.toArrow(), after.toArrow())
 

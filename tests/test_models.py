@@ -59,7 +59,8 @@ def with_other_test_labels(table):
 
 def score_sql_features(spark, store, statement, data_dir):
     """Score the features that DuckDB computes with the stored models."""
-    return seasonal.predict_by_season(seasonal.load_models(store), spark.createDataFrame(ask_duckdb(statement, data_dir)))
+    features = spark.createDataFrame(ask_duckdb(statement, data_dir))
+    return seasonal.predict_by_season(seasonal.load_models(store), features)
 
 
 @pytest.mark.parametrize(
@@ -71,10 +72,11 @@ def test_r_squared(table, labels, predictions, score):
 
 
 def test_scaling_uses_the_train_rows_only(table):
-    values = [("train", 1.0, 0.1), ("train", 3.0, 0.1), ("train", None, 0.1), ("test", 6.0, 2.1), ("cold_start", 9.0, 9.0)]
+    values = [("train", x, 0.1) for x in (1.0, 3.0, None)] + [("test", 6.0, 2.1), ("cold_start", 9.0, 9.0)]
     sets = table("set string, x double, flat double", values).selectExpr("*", "'s' AS season", "double(NULL) AS absent")
     names = ["x", "flat", "absent"]
-    scaled = encoding.with_season_encoding(sets, [], names).selectExpr(*map(encoding.scaled_sql, names))
+    scaled = encoding.with_season_scales(sets, sets.where("set = 'train'"), names)
+    scaled = scaled.where("set != 'cold_start'").selectExpr(*map(encoding.scaled_sql, names))
     assert rows(scaled) == [(None, 0, None), (-1, 0, None), (1, 0, None), (4, 2, None)]
 
 
@@ -129,7 +131,8 @@ def test_tuning_picks_the_best_candidate_without_the_test_rows(planted):
         return experiments.tune(table, depths=[1, 3], rate_percents=[30], boosting=TINY)
 
     tuned = tune(planted)
-    assert rows(tuned, "max_depth", "fit_rows", "validation_rows", "chosen") == [(1, 1000, 400, False), (3, 1000, 400, True)]
+    candidates = rows(tuned, "max_depth", "fit_rows", "validation_rows", "chosen")
+    assert candidates == [(1, 1000, 400, False), (3, 1000, 400, True)]
     assert tuned.where("validation_rmse >= baseline_rmse").isEmpty()
     assert_same_rows(tuned.toArrow(), tune(with_other_test_labels(planted)).toArrow())
 
@@ -137,7 +140,8 @@ def test_tuning_picks_the_best_candidate_without_the_test_rows(planted):
 def test_training_reports_the_score_of_the_rows_it_returns(trained, awkward_league):
     store, result = trained
     expected = f"""
-    SELECT season, player_id, gameweek, total_points, count(*) FILTER ("set" = 'train') OVER (PARTITION BY season) AS train_rows
+    SELECT season, player_id, gameweek, total_points,
+           count(*) FILTER ("set" = 'train') OVER (PARTITION BY season) AS train_rows
     FROM ({LABELLED}) QUALIFY "set" = 'test' AND train_rows > 0"""
     assert_matches_sql(result.drop(PREDICTION, "test_score"), expected, awkward_league)
     for season, scored in frame(result).groupby("season"):
@@ -188,9 +192,11 @@ def test_picks_are_ranked_by_points_times_availability(spark, trained, awkward_l
     expected = f"""
     SELECT *, row_number() OVER (PARTITION BY season, element_type ORDER BY expected_points DESC, player_id) AS place
     FROM (SELECT p.season, player_id, element_type, count(*) AS num_fixtures,
-                 coalesce(nullif(any_value(chance_of_playing_next_round)::VARCHAR, 'nan')::DOUBLE / 100, 1) AS availability,
+                 coalesce(nullif(any_value(chance_of_playing_next_round)::VARCHAR, 'nan')::DOUBLE / 100, 1)
+                     AS availability,
                  sum(x.predicted_points) AS predicted_points, sum(x.predicted_points) * availability AS expected_points
-          FROM '{store.location("predictions")}/*/*.parquet' x JOIN players p ON p.season = x.season AND p.id = player_id
+          FROM '{store.location("predictions")}/*/*.parquet' x
+          JOIN players p ON p.season = x.season AND p.id = player_id
           WHERE element_type IS NOT NULL GROUP BY p.season, player_id, element_type)"""
     assert_matches_sql(picks, expected, awkward_league)
 
@@ -219,8 +225,8 @@ def test_a_carried_over_model_is_fitted_on_the_season_before(spark, awkward_leag
         return f"(SELECT {effective_code('min(code)')} FROM teams c WHERE c.season = t.season AND c.id = t.{column})"
 
     expected = f"""
-    SELECT season, player_id, gameweek, model_season, total_points,
-           {effective("team_id")} AS effective_team_id, {effective("opponent_team")} AS effective_opponent_id, train_rows
+    SELECT season, player_id, gameweek, model_season, train_rows, total_points,
+           {effective("team_id")} AS effective_team_id, {effective("opponent_team")} AS effective_opponent_id
     FROM ({features_sql.TRAINING_TABLE}) t JOIN (
         SELECT season AS model_season, lead(season) OVER (ORDER BY season) AS season,
                count(total_points) FILTER ("set" <> 'cold_start') AS train_rows

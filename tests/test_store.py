@@ -92,6 +92,22 @@ def test_merge_rewrites_only_the_partitions_that_the_batch_touches(table, store)
     assert untouched and data_files(store.location("t/season=a")) == untouched
 
 
+def test_upsert_rewrites_only_the_partitions_in_which_a_new_row_wins(table, store):
+    def upsert(batch):
+        return store.upsert("t", table(SCORES, batch), ["season"], ["player_id"], [F.desc("points")])
+
+    upsert([("a", 1, 5), ("a", 2, 5), ("b", 1, 5), ("b", 2, 5), ("c", 1, 5)])
+    untouched = data_files(store.location("t/season=a"))
+    batch = [("a", 1, 5), ("a", 2, 4), ("b", 1, 6), ("b", 1, 6), ("b", 2, 4)]
+    touched = upsert(batch)
+    assert rows(store.read("t").where(touched)) == [("a", 1, 5), ("a", 2, 5), ("b", 1, 6), ("b", 2, 5)]
+    assert untouched and data_files(store.location("t/season=a")) == untouched
+
+    everything = data_files(store.base)
+    upsert(batch)
+    assert data_files(store.base) == everything
+
+
 def test_a_merge_that_dies_while_swapping_loses_nothing(table, store, monkeypatch):
     store.merge("t", table(SCORES, [("a", 1, 1)]), ["season"], highest_points)
 

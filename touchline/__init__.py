@@ -1,3 +1 @@
 """Fantasy football analytics on Spark: from landed feed responses to predicted points."""
-
-__version__ = "0.1.0"

@@ -1,20 +1,21 @@
 """Simple predictors, which show what the boosted trees have to beat."""
 
-from pyspark.ml.feature import VectorSlicer
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models import metrics
+from touchline.models import encoding, metrics
 from touchline.models.boosting import PREDICTION
 from touchline.models.seasonal import of_season, stack
 from touchline.operators.player_form import form_column
-from touchline.operators.seasons import with_season_summary
+from touchline.operators.seasons import list_seasons, with_season_summary
 from touchline.operators.team_form import AGAINST, BY
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, in_set, labelled
-from touchline.schemas import FACT_ID
+from touchline.schemas import FACT_ID_SCHEMA
+from touchline.scratch import materialize
 from touchline.session import concurrently
 
 
@@ -41,36 +42,30 @@ def score_naive_predictors(table: DataFrame, window: int = DEFAULT_WINDOW) -> Da
     )
 
 
-def ridge_predictions(matrix: DataFrame, penalty: float = 1.0) -> DataFrame:
+def ridge_predictions(table: DataFrame, penalty: float = 1.0, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Predict each season's test rows by least squares with ``penalty`` times the squared weights added.
 
-    ``matrix`` holds ``features`` as an array, whose nulls count as 0. The intercept is not penalised.
-    MLlib sums the normal equations in one distributed pass and solves them exactly.
+    Missing numbers count as 0, the train mean, and the intercept is not penalised. One distributed pass
+    sums the normal equations, which have a row per feature and are solved exactly. ``LinearRegression``
+    would leave constant features unpenalised and then fall back to an approximate solver.
     """
-    rows = labelled(matrix).withColumn("features", array_to_vector(F.expr("transform(features, x -> nvl(x, 0D))")))
-    train = in_set(rows, "train")
-    bounds = Summarizer.metrics("min", "max").summary(F.col("features")).alias("bounds")
-    per_season = train.groupBy("season").agg(bounds, (F.stddev_pop(LABEL) / F.count("*")).alias("penalty_unit"))
-    summaries = {row["season"]: row for row in per_season.collect()}
+    if penalty <= 0:
+        raise ValueError("The indicators of a category sum to 1, so only a positive penalty has a unique solution")
+    spark, numbers, train = table.sparkSession, encoding.matrix_numbers(window), in_set(table, "train")
+    seasons = train.select("season").distinct()
+    learned = materialize(encoding.with_season_scales(encoding.with_season_levels(seasons, train), train, numbers))
+    rows = labelled(table).join(learned, "season")
+    inputs = F.expr(f"array(1D) || {encoding.features_sql(numbers, missing=0.0)}")
 
     def predict(season: str) -> DataFrame:
-        # MLlib averages the errors and divides the penalty by the label's deviation; the unit undoes both.
-        # It would leave constant features unpenalised and the equations singular. Their weight is 0 anyway.
-        _, (lowest, highest), penalty_unit = summaries[season]
-        varying = [slot for slot in range(len(lowest)) if lowest[slot] < highest[slot]]
-        fitted, test = of_season(train, season), of_season(in_set(rows, "test"), season)
-        if not varying or not penalty_unit:
-            return with_season_summary(test, fitted, F.avg(LABEL).alias(PREDICTION))
-        slicer = VectorSlicer(inputCol="features", outputCol="varying", indices=varying)
-        regression = LinearRegression(
-            featuresCol="varying",
-            labelCol=LABEL,
-            predictionCol=PREDICTION,
-            solver="normal",
-            standardization=False,
-            regParam=penalty * penalty_unit,
-        )
-        return regression.fit(slicer.transform(fitted)).transform(slicer.transform(test))
+        vector = array_to_vector(F.array_append(inputs, F.col(LABEL).cast("double"))).alias("vector")
+        matrix = MLUtils.convertVectorColumnsFromML(in_set(of_season(rows, season), "train").select(vector))
+        sums = RowMatrix(matrix).computeGramianMatrix().toArray()
+        ridge = np.diag([0.0] + [penalty] * (len(sums) - 2))
+        weights = np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1])
+        terms = F.zip_with(inputs, F.lit(weights.tolist()), lambda value, weight: value * weight)
+        prediction = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        return in_set(of_season(rows, season), "test").withColumn(PREDICTION, prediction)
 
-    empty = rows.limit(0).select(*FACT_ID, LABEL, F.lit(0.0).alias(PREDICTION))
-    return stack(concurrently(matrix.sparkSession, predict, summaries).values(), empty)
+    predicted = concurrently(spark, predict, list_seasons(labelled(train)))
+    return stack(spark, predicted.values(), f"{FACT_ID_SCHEMA}, {LABEL} bigint, {PREDICTION} double")

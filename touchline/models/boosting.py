@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -11,9 +11,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.encoding import features_sql, learn_encoding, matrix_numbers
+from touchline.models.encoding import features_sql, learn_levels, learn_scales, matrix_numbers
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, labelled
-from touchline.schemas import CATEGORIES
+from touchline.schemas import CATEGORIES, FACT_KEY
 from touchline.scratch import checkpoint
 from touchline.sources import files
 
@@ -56,21 +56,22 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Encoder:
-    """An encoding learned from one set of train rows, as JSON with its Spark type."""
+    """An encoding learned from one set of train rows, as plain values with their Spark type."""
 
     numbers: Sequence[str]
-    values: str
+    values: dict
     data_type: str
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. Rows with missing numbers or unseen categories are kept."""
-        filled = f"transform({features_sql(self.numbers)}, x -> coalesce(nanvl(x, NULL), {_MISSING}D))"
-        encoded = rows.withColumn("encoding", F.from_json(F.lit(self.values), self.data_type))
-        return encoded.withColumn("features", array_to_vector(F.expr(filled))).drop("encoding")
+        learned = F.from_json(F.lit(json.dumps(self.values)), self.data_type)
+        features = array_to_vector(F.expr(features_sql(self.numbers, _MISSING)))
+        encoded = rows.withColumns({"levels": learned["levels"], "scales": learned["scales"]})
+        return encoded.withColumn("features", features).drop("levels", "scales")
 
     def slot_inputs(self) -> list[str]:
         """The input column behind each element of ``features``."""
-        levels = json.loads(self.values)
+        levels = self.values["levels"]
         return [*(name for name in CATEGORIES for _ in levels[name]), *self.numbers]
 
 
@@ -86,17 +87,23 @@ class TrainingSet:
 
 
 def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW) -> TrainingSet | None:
-    """Learn the encoding from the rows of ``train`` that have a ``label``; None if there are none."""
+    """Learn the encoding from the rows of ``train`` that have a ``label``; None if there are none.
+
+    MLlib finds split candidates in a seeded sample. The rows are dealt out and sorted by their key, so
+    that the sample, and with it the model, doesn't depend on how they were stored.
+    """
     train, numbers = labelled(train, label), matrix_numbers(window)
-    summary = train.agg(learn_encoding(CATEGORIES, numbers), F.count("*"), F.avg(label), F.stddev_pop(label))
+    encoding = F.struct(learn_levels(), learn_scales(numbers)).alias("encoding")
+    summary = train.agg(encoding, F.count("*"), F.avg(label), F.stddev_pop(label))
     values, num_rows, mean, deviation = summary.withColumn("encoding", F.to_json("encoding")).first()
     if num_rows == 0:
         return None
-    encoder = Encoder(numbers, values, summary.schema["encoding"].dataType.simpleString())
+    encoder = Encoder(numbers, json.loads(values, parse_float=_rounded), dict(summary.dtypes)["encoding"])
 
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(num_rows / _MIN_ROWS_PER_TASK)), math.ceil(num_rows / _MAX_ROWS_PER_TASK))
-    inputs = train.select(*CATEGORIES, *numbers, F.col(label).cast("double").alias("label")).repartition(tasks)
+    ordered = train.repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
+    inputs = ordered.select(*CATEGORIES, *numbers, F.col(label).cast("double").alias("label"))
     sparse = VectorAssembler(inputCols=["features"], outputCol="sparse")
     sized = encoder.encode(inputs).withMetadata("features", {"ml_attr": {"num_attrs": len(encoder.slot_inputs())}})
     # Without the checkpoint, each of the hundreds of boosting stages would ship the whole feature plan.
@@ -104,6 +111,11 @@ def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW)
     return TrainingSet(encoder, matrix, num_rows, mean, deviation)
 
 
+def _rounded(number: str) -> float:
+    """The last digits of a mean vary with the order of summing, enough to tip a value that lies on a split."""
+    return float(f"{float(number):.9g}")
+
+
 @dataclass(frozen=True)
 class PointsModel:
     encoder: Encoder
@@ -128,5 +140,5 @@ class PointsModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "PointsModel":
         trees = GBTRegressionModel.load(f"{location}/trees")
-        content: Mapping = files.read_json(spark, f"{location}/model.json")
+        content = files.read_json(spark, f"{location}/model.json")
         return cls(Encoder(**content["encoder"]), trees, content["train_rows"], content["label_mean"])

@@ -50,22 +50,8 @@ def error_by_tree_count(table: DataFrame, boosting: Boosting = Boosting()) -> Da
 
 
 def input_importance(store: Store, models: Mapping[str, PointsModel]) -> DataFrame:
-    """Each input's share of the fall in squared training error, from the stored trees of ``models``.
-
-    MLlib's own importances add up raw split gains, which overrates all trees but the first: they fit twice
-    the residual and are then shrunk. A tree of weight w takes w * (1 - w) times its gain off the error.
-    """
-    spark = store.spark
-    parts = []
-    for season, model in models.items():
-        step = model.trees.getStepSize()
-        nodes = spark.read.parquet(f"{model_location(store, season)}/trees/data").toDF("tree", "node")
-        gains = nodes.where("node.leftChild >= 0").selectExpr(
-            "node.split.featureIndex AS slot", f"node.gain * node.rawCount * if(tree = 0, 1, {step * (1 - step)}D) AS gain"
-        )
-        slots = [{"season": season, "slot": slot, "feature": name} for slot, name in enumerate(model.encoder.slot_inputs())]
-        parts.append(literal_table(spark, slots, "season string, slot int, feature string").join(gains, "slot", "left"))
-
+    """Each input's share of the fall in squared training error, from the stored trees of ``models``."""
+    gains = [_split_gains(store, season, model) for season, model in models.items()]
     group = (
         F.when(F.col("feature").isin(CATEGORIES), "category")
         .when(F.col("feature").isin(TEAM_FEATURES), "team_form")
@@ -73,8 +59,24 @@ def input_importance(store: Store, models: Mapping[str, PointsModel]) -> DataFra
     )
     share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("season")))
     return (
-        stack(parts, literal_table(spark, [], "season string, feature string, gain double"))
+        stack(store.spark, gains, "season string, feature string, gain double")
         .groupBy("season", "feature")
         .agg(F.sum("gain").alias("gain"))
         .select("season", "feature", group.alias("feature_group"), F.coalesce(share, F.lit(0.0)).alias("importance"))
     )
+
+
+def _split_gains(store: Store, season: str, model: PointsModel) -> DataFrame:
+    """What each split takes off the squared training error, by input; a null for an input without splits.
+
+    MLlib's own importances add up raw gains, which overrates all trees but the first: they fit twice the
+    residual and are then shrunk. A tree of weight w takes only w * (1 - w) times its gain off the error.
+    """
+    weight = model.trees.getStepSize()
+    nodes = store.spark.read.parquet(f"{model_location(store, season)}/trees/data").toDF("tree", "node")
+    splits = nodes.where("node.leftChild >= 0").selectExpr(
+        "node.split.featureIndex AS slot",
+        f"node.gain * node.rawCount * if(tree = 0, 1, {weight * (1 - weight)}D) AS gain",
+    )
+    inputs = [{"season": season, "slot": n, "feature": name} for n, name in enumerate(model.encoder.slot_inputs())]
+    return literal_table(store.spark, inputs, "season string, slot int, feature string").join(splits, "slot", "left")

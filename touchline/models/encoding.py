@@ -1,9 +1,9 @@
 """Turning the training table into the model matrix: indicators for categories, then standardised numbers.
 
-An *encoding* is a struct of the categories, means and deviations learned from train rows. It is a
-plain aggregate, so one pass learns it for every season, and the expressions below apply it from a
-column named ``encoding``. MLlib's own transformers don't fit here: they order numeric categories as
-text, scale by the sample deviation and cannot keep missing values.
+An *encoding* is learned from train rows and consists of two structs: the ``levels`` of each category
+and the ``scales`` of each number. Both are plain aggregates, so one pass learns them for every season,
+and the expressions below apply them from columns of those names. MLlib's own transformers don't fit
+here: they order numeric categories as text, scale by the sample deviation and cannot keep missing values.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators.player_form import form_columns
 from touchline.operators.seasons import with_season_summary
 from touchline.operators.team_form import TEAM_FEATURES
-from touchline.operators.training import DEFAULT_WINDOW, in_set
+from touchline.operators.training import DEFAULT_WINDOW
 from touchline.schemas import CATEGORIES
 
 
@@ -23,52 +23,66 @@ def matrix_numbers(window: int = DEFAULT_WINDOW) -> list[str]:
     return [*sorted(form_columns(window)), *TEAM_FEATURES]
 
 
-def learn_encoding(categories: Sequence[str], numbers: Sequence[str]) -> Column:
-    """The aggregate that learns an encoding.
-
-    Categories ascend, with null last as one of its own. A number's deviation is that of the population,
-    or 1 if its values are all equal.
-    """
+def learn_levels() -> Column:
+    """The aggregate that lists each category's values in ascending order, with null last as one of its own."""
     levels = [
         f"sort_array(collect_set(bigint({name}))) || if(any({name} IS NULL), array(bigint(NULL)), array()) AS {name}"
-        for name in categories
+        for name in CATEGORIES
     ]
+    return F.expr(f"struct({', '.join(levels)}) AS levels")
+
+
+def learn_scales(numbers: Sequence[str]) -> Column:
+    """The aggregate that finds each number's mean and population deviation, which is 1 if it never varies."""
     scales = [
         f"if(min({name}) < max({name}), struct(avg({name}) AS mean, stddev_pop({name}) AS deviation), "
         f"struct(min({name}) AS mean, 1D AS deviation)) AS {name}"
         for name in numbers
     ]
-    return F.expr(f"struct({', '.join(levels + scales)}) AS encoding")
+    return F.expr(f"struct({', '.join(scales)}) AS scales")
+
 
+def with_season_levels(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Add the ``levels`` of the row's season in ``train``; null if it has no rows there."""
+    return with_season_summary(rows, train.select("season", *CATEGORIES).distinct(), learn_levels(), how="left")
 
-def with_season_encoding(table: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """The train and test rows with the encoding of their season's train rows; null if it has none."""
-    encoding = learn_encoding(categories, numbers)
-    return with_season_summary(in_set(table, "train", "test"), in_set(table, "train"), encoding, how="left")
+
+def with_season_scales(rows: DataFrame, train: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Add the ``scales`` of the row's season in ``train``; null if it has no rows there."""
+    return with_season_summary(rows, train, learn_scales(numbers), how="left")
 
 
 def num_slots_sql(categories: Sequence[str] = tuple(CATEGORIES)) -> str:
     """How many indicators the ``categories`` take together."""
-    sizes = [f"coalesce(array_size(encoding.{name}), 0)" for name in categories]
+    sizes = [f"coalesce(array_size(levels.{name}), 0)" for name in categories]
     return f"({' + '.join(['0L', *sizes])})"
 
 
 def slot_sql(name: str) -> str:
     """The position of the indicator that is set for a category; null for a value unseen in training."""
-    place = f"nullif(array_position({_indicators_sql(name)}, 1D), 0)"
-    return f"{num_slots_sql(CATEGORIES[: CATEGORIES.index(name)])} + {place} - 1"
+    return f"{num_slots_sql(CATEGORIES[: CATEGORIES.index(name)])} + nullif({_place_sql(name)}, 0) - 1"
 
 
 def scaled_sql(name: str) -> str:
     """A number in train deviations from the train mean; null stays null."""
-    return f"try_divide({name} - encoding.{name}.mean, encoding.{name}.deviation)"
+    return f"try_divide({name} - scales.{name}.mean, scales.{name}.deviation)"
+
+
+def features_sql(numbers: Sequence[str], missing: float | None = None) -> str:
+    """A row of the model matrix, as an array of doubles. ``missing`` stands in for numbers that are absent."""
+    scaled = [scaled_sql(name) for name in numbers]
+    if missing is not None:
+        scaled = [f"coalesce(nanvl({number}, NULL), {missing}D)" for number in scaled]
+    return f"concat({', '.join(map(_indicators_sql, CATEGORIES))}, array({', '.join(scaled)}))"
 
 
-def features_sql(numbers: Sequence[str]) -> str:
-    """A row of the model matrix, as an array of doubles."""
-    scaled = f"array({', '.join(scaled_sql(name) for name in numbers)})"
-    return f"concat({', '.join([*map(_indicators_sql, CATEGORIES), scaled])})"
+def _place_sql(name: str) -> str:
+    """The value's place among its category's levels, from 1; 0 if it is not among them."""
+    levels = f"levels.{name}"
+    of_null = f"if(element_at({levels}, -1) IS NULL, array_size({levels}), 0)"
+    return f"int(coalesce(if({name} IS NULL, {of_null}, array_position({levels}, bigint({name}))), 0))"
 
 
 def _indicators_sql(name: str) -> str:
-    return f"transform(coalesce(encoding.{name}, array()), level -> double(level <=> bigint({name})))"
+    place, size = _place_sql(name), f"int({num_slots_sql([name])})"
+    return f"if({place} = 0, array_repeat(0D, {size}), array_insert(array_repeat(0D, {size} - 1), {place}, 1D))"

@@ -3,7 +3,7 @@
 Each takes a training table that is stored by season, since every fit filters it for itself.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
@@ -17,15 +17,13 @@ from touchline.models.seasonal import fit_models, of_season, stack
 from touchline.operators.player_form import MATCH_ORDER, form_column, with_weighted_label
 from touchline.operators.seasons import list_seasons, previous_seasons, with_season_summary
 from touchline.operators.training import LABEL, in_set, labelled
+from touchline.schemas import FACT_ID_SCHEMA
 from touchline.scratch import materialize
 from touchline.session import concurrently
-from touchline.sources.tables import literal_table
 
 # Studies that refit again and again use this smaller model unless told otherwise.
 QUICK_BOOSTING = Boosting(trees=20, max_depth=3)
 
-_ROW_ID = "season string, player_id bigint, gameweek bigint"
-
 
 def walk_forward(table: DataFrame, boosting: Boosting = QUICK_BOOSTING) -> DataFrame:
     """Predict each test gameweek with a model fitted only on the gameweeks between the cold start and it."""
@@ -37,15 +35,13 @@ def walk_forward(table: DataFrame, boosting: Boosting = QUICK_BOOSTING) -> DataF
         training = prepare(of_season(rows, season).where(F.col("gameweek") < gameweek))
         if training is None:
             return None
-        predicted = PointsModel.fit(training, boosting).predict(of_season(rows, season).where(F.col("gameweek") == gameweek))
-        return predicted.withColumns(
-            {"train_rows": F.lit(training.num_rows), "baseline_points": F.lit(training.label_mean)}
-        )
+        held_out = of_season(rows, season).where(F.col("gameweek") == gameweek)
+        predicted = PointsModel.fit(training, boosting).predict(held_out)
+        return _with_constants(predicted, train_rows=training.num_rows, baseline_points=training.label_mean)
 
     weeks = sorted(map(tuple, in_set(rows, "test").select("season", "gameweek").distinct().collect()))
-    schema = f"{_ROW_ID}, {LABEL} bigint, train_rows bigint, baseline_points double, {PREDICTION} double"
-    replayed = concurrently(spark, replay, weeks).values()
-    return stack([part for part in replayed if part is not None], literal_table(spark, [], schema))
+    schema = f"{FACT_ID_SCHEMA}, {LABEL} bigint, train_rows bigint, baseline_points double, {PREDICTION} double"
+    return stack(spark, concurrently(spark, replay, weeks).values(), schema)
 
 
 def tune(
@@ -65,15 +61,23 @@ def tune(
     def validate(candidate: tuple[int, int, str]) -> DataFrame:
         depth, rate_percent, season = candidate
         model = PointsModel.fit(prepared[season], replace(boosting, max_depth=depth, learning_rate=rate_percent / 100))
-        constants = {"max_depth": depth, "rate_percent": rate_percent, "fit_rows": model.train_rows, "mean": model.label_mean}
-        return model.predict(of_season(late, season)).withColumns({k: F.lit(v) for k, v in constants.items()})
+        return _with_constants(
+            model.predict(of_season(late, season)),
+            max_depth=depth,
+            rate_percent=rate_percent,
+            fit_rows=model.train_rows,
+            mean=model.label_mean,
+        )
 
     # The deepest candidates take longest, so they start first.
     candidates = product(sorted(depths, reverse=True), rate_percents, filter(prepared.get, prepared))
-    schema = f"season string, max_depth bigint, rate_percent bigint, fit_rows bigint, mean double, {LABEL} bigint, {PREDICTION} double"
+    schema = (
+        "season string, max_depth bigint, rate_percent bigint, fit_rows bigint, "
+        f"mean double, {LABEL} bigint, {PREDICTION} double"
+    )
     best_first = Window.partitionBy("season").orderBy("validation_rmse", "max_depth", "rate_percent")
     return (
-        stack(concurrently(spark, validate, candidates).values(), literal_table(spark, [], schema))
+        stack(spark, concurrently(spark, validate, candidates).values(), schema)
         .groupBy("season", "max_depth", "rate_percent", "fit_rows")
         .agg(
             F.count("*").alias("validation_rows"),
@@ -90,7 +94,10 @@ def with_long_range_labels(table: DataFrame, horizon: int = 5) -> DataFrame:
     Train rows whose horizon reaches into the test gameweeks are dropped, so that no test score leaks in.
     """
     reach = F.expr(f"lead(set, {horizon - 1}) OVER ({MATCH_ORDER})")
-    names = {form_column(LABEL, horizon, "next"): f"total_points_next_{horizon}", "weighted_label": "total_points_weighted"}
+    names = {
+        form_column(LABEL, horizon, "next"): f"total_points_next_{horizon}",
+        "weighted_label": "total_points_weighted",
+    }
     rows = with_weighted_label(table.withColumn("reach", reach), horizon).withColumnsRenamed(names)
     return rows.where("set = 'test' OR set = 'train' AND reach = 'train'").drop("reach", "weight")
 
@@ -100,39 +107,41 @@ def predict_labels(table: DataFrame, labels: Sequence[str], boosting: Boosting =
     spark = table.sparkSession
     fitted = concurrently(spark, lambda label: fit_models(table, boosting, label), labels)
     parts = [
-        model.predict(labelled(in_set(of_season(table, season), "test"), label), "predicted_value").withColumns(
-            {"label_name": F.lit(label), "train_rows": F.lit(model.train_rows), "label_value": F.col(label)}
-        )
+        _with_constants(
+            model.predict(labelled(in_set(of_season(table, season), "test"), label), "predicted_value"),
+            label_name=label,
+            train_rows=model.train_rows,
+        ).withColumnRenamed(label, "label_value")
         for label, models in fitted.items()
         for season, model in models.items()
     ]
-    schema = f"label_name string, {_ROW_ID}, train_rows bigint, label_value double, predicted_value double"
-    return stack(parts, literal_table(spark, [], schema))
+    schema = f"label_name string, {FACT_ID_SCHEMA}, train_rows bigint, label_value double, predicted_value double"
+    return stack(spark, parts, schema)
 
 
 def carry_over(table: DataFrame, teams: DataFrame, boosting: Boosting = QUICK_BOOSTING) -> DataFrame:
     """Predict each season with a model fitted on all of the season before, clubs going by effective id."""
     spark = table.sparkSession
     lasting = _with_effective_clubs(table, teams)
-    before: Mapping[str, str] = previous_seasons(table)
+    before = previous_seasons(table)
 
     def predict(season: str) -> DataFrame | None:
         training = prepare(in_set(of_season(lasting, before[season]), "train", "test"))
         if training is None:
             return None
-        return (
-            PointsModel.fit(training, boosting)
-            .predict(of_season(lasting, season))
-            .withColumns({"model_season": F.lit(before[season]), "train_rows": F.lit(training.num_rows)})
-            .withColumnsRenamed({"team_id": "effective_team_id", "opponent_team": "effective_opponent_id"})
-        )
+        predicted = PointsModel.fit(training, boosting).predict(of_season(lasting, season))
+        predicted = _with_constants(predicted, model_season=before[season], train_rows=training.num_rows)
+        return predicted.withColumnsRenamed({"team_id": "effective_team_id", "opponent_team": "effective_opponent_id"})
 
     schema = (
-        f"{_ROW_ID}, model_season string, train_rows bigint, effective_team_id bigint, "
+        f"{FACT_ID_SCHEMA}, model_season string, train_rows bigint, effective_team_id bigint, "
         f"effective_opponent_id bigint, {LABEL} bigint, {PREDICTION} double"
     )
-    predicted = concurrently(spark, predict, before).values()
-    return stack([part for part in predicted if part is not None], literal_table(spark, [], schema))
+    return stack(spark, concurrently(spark, predict, before).values(), schema)
+
+
+def _with_constants(rows: DataFrame, **values: object) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
 
 
 def _with_effective_clubs(table: DataFrame, teams: DataFrame) -> DataFrame:

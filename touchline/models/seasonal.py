@@ -2,10 +2,9 @@
 
 import logging
 from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare
@@ -14,6 +13,7 @@ from touchline.operators.seasons import list_seasons
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, in_set, labelled
 from touchline.session import concurrently
 from touchline.sources.store import Store
+from touchline.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -24,9 +24,13 @@ def of_season(rows: DataFrame, season: str) -> DataFrame:
     return rows.where(F.col("season") == season)
 
 
-def stack(parts: Iterable[DataFrame], empty: DataFrame) -> DataFrame:
-    """The union of ``parts`` in the columns of ``empty``, which is the result if there are none."""
-    return reduce(lambda stacked, part: stacked.union(part.select(empty.columns)), parts, empty)
+def stack(spark: SparkSession, parts: Iterable[DataFrame | None], schema: str) -> DataFrame:
+    """The union of those ``parts`` that exist, in the columns of ``schema``; no rows if none does."""
+    stacked = literal_table(spark, [], schema).limit(0)
+    for part in parts:
+        if part is not None:
+            stacked = stacked.union(part.select(stacked.columns))
+    return stacked
 
 
 def fit_models(
@@ -52,7 +56,7 @@ def fit_models(
 def predict_by_season(models: Mapping[str, PointsModel], rows: DataFrame, name: str = PREDICTION) -> DataFrame:
     """Score each row with its season's model. Seasons without a model give no rows."""
     scored = [model.predict(of_season(rows, season), name) for season, model in models.items()]
-    return stack(scored, rows.limit(0).withColumn(name, F.lit(0.0)))
+    return stack(rows.sparkSession, scored, f"{rows.schema.toDDL()}, {name} double")
 
 
 def model_location(store: Store, season: str, name: str = MODEL_NAME) -> str:

@@ -19,9 +19,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def latest_first(order: Sequence[str]) -> list[Column]:
+    return [F.desc(name) for name in order]
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest values of the ``order`` columns."""
-    return keep_first(rows, keys, [F.desc(name) for name in order])
+    return keep_first(rows, keys, latest_first(order))
 
 
 def keep_first_delivery(rows: DataFrame, keys: Sequence[str], delivery: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -35,9 +35,13 @@ def usable_entries(entries: DataFrame) -> DataFrame:
     return played(entries).where("player_id IS NOT NULL AND gameweek IS NOT NULL")
 
 
+def newest_summary_first() -> list[Column]:
+    return [F.desc("fetched_at"), F.desc("payload_id"), F.asc("source_pos")]
+
+
 def newest_entries(entries: DataFrame) -> DataFrame:
     """For each player and gameweek, the first entry in the newest summary that has one."""
-    return keep_first(entries, FACT_KEY, [F.desc("fetched_at"), F.desc("payload_id"), "source_pos"])
+    return keep_first(entries, FACT_KEY, newest_summary_first())
 
 
 def of_known_players(rows: DataFrame, players: DataFrame) -> DataFrame:

@@ -32,21 +32,20 @@ def form_columns(window: int, stats: Sequence[str] = tuple(STANDARD_STATS)) -> l
     return [form_column(stat, window) for stat in stats]
 
 
-def full_window_sql(aggregate: str, stat: str, window: int, last: int = 0) -> str:
-    """SQL for an aggregate of ``window`` matches, the last of them ``last`` matches from this one.
+def window_sum_sql(value: str, window: int, last: int = 0) -> str:
+    """SQL for the sum of ``value`` over ``window`` matches, the last of them ``last`` matches from this one.
 
-    It counts matches and so reaches across blank gameweeks. It is null unless every value is there.
+    It counts matches and so reaches across blank gameweeks. Adding up neighbours makes it null unless
+    every value is there, and is quicker than a sliding frame, which Spark aggregates anew for each row.
     """
     if window < 1:
         raise ValueError(f"A window holds at least one match, not {window}")
-    if window == 1:
-        return f"`{stat}`" if last == 0 else f"lead(`{stat}`, {last}) OVER ({MATCH_ORDER})"
-    frame = f"OVER ({MATCH_ORDER} ROWS BETWEEN {_boundary(last - window + 1)} AND {_boundary(last)})"
-    return f"if(count(`{stat}`) {frame} = {window}, {aggregate}(`{stat}`) {frame}, NULL)"
+    offsets = range(last - window + 1, last + 1)
+    return f"({' + '.join(f'lead({value}, {n}) OVER ({MATCH_ORDER})' if n else value for n in offsets)})"
 
 
-def _boundary(offset: int) -> str:
-    return f"{-offset} PRECEDING" if offset < 0 else f"{offset} FOLLOWING"
+def window_mean_sql(stat: str, window: int, last: int = 0) -> str:
+    return f"double({window_sum_sql(f'`{stat}`', window, last)}) / {window}"
 
 
 def rolling_means(
@@ -54,10 +53,7 @@ def rolling_means(
 ) -> DataFrame:
     """The mean of each stat over this match and the ones before it, or after it if ``forward``."""
     direction, last = ("next", window - 1) if forward else ("previous", 0)
-    means = [
-        f"double({full_window_sql('avg', stat, window, last)}) AS {form_column(stat, window, direction)}"
-        for stat in stats
-    ]
+    means = [f"{window_mean_sql(stat, window, last)} AS {form_column(stat, window, direction)}" for stat in stats]
     return facts.selectExpr(*FACT_ID, *means)
 
 
@@ -66,13 +62,12 @@ def with_earlier_form(facts: DataFrame, window: int, across_gaps: bool = False)
 
     Unless ``across_gaps``, form holds for one gameweek only: after a blank one it is null.
     """
-    form_gameweek = f"lag(gameweek) OVER ({MATCH_ORDER})"
-    fresh = "true" if across_gaps else f"{form_gameweek} + 1 = gameweek"
-    form = [
-        f"if({fresh}, double({full_window_sql('avg', stat, window, -1)}), NULL) AS {form_column(stat, window)}"
-        for stat in STANDARD_STATS
-    ]
-    return facts.selectExpr("*", f"{form_gameweek} AS form_gameweek", *form)
+    form = {form_column(stat, window): window_mean_sql(stat, window, -1) for stat in STANDARD_STATS}
+    means = [f"{mean} AS {name}" for name, mean in form.items()]
+    rows = facts.selectExpr("*", f"lag(gameweek) OVER ({MATCH_ORDER}) AS form_gameweek", *means)
+    if across_gaps:
+        return rows
+    return rows.withColumns({name: F.expr(f"if(form_gameweek + 1 = gameweek, {name}, NULL)") for name in form})
 
 
 def for_next_gameweek(form: DataFrame) -> DataFrame:
@@ -100,7 +95,7 @@ def with_weighted_label(facts: DataFrame, horizon: int = 5) -> DataFrame:
     ahead = form_column("total_points", horizon, "next")
     return (
         facts.withColumn("weight", label_weight(F.col("gameweek")))
-        .withColumn(ahead, F.expr(full_window_sql("avg", "total_points", horizon, horizon - 1)).cast("double"))
+        .withColumn(ahead, F.expr(window_mean_sql("total_points", horizon, horizon - 1)))
         .where(F.col("gameweek").between(FIRST_GAMEWEEK, LAST_GAMEWEEK))
         .withColumn("weighted_label", F.expr(f"round(total_points * weight + {ahead} * (1 - weight), 6)"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ordering import rank_within
-from touchline.operators.player_form import full_window_sql
+from touchline.operators.player_form import window_sum_sql
 from touchline.operators.seasons import with_season_summary
 from touchline.operators.team_form import appearances
 from touchline.schemas import PLAYER_KEY
@@ -19,7 +19,7 @@ def best_in_form(facts: DataFrame, window: int = 5, places: int = 10) -> DataFra
     points = f"points_last_{window}"
     ranking = Window.partitionBy("gameweek", "element_type", "season").orderBy(F.desc(points), "player_id")
     return (
-        facts.withColumn(points, F.expr(full_window_sql("sum", "total_points", window)))
+        facts.withColumn(points, F.expr(window_sum_sql("total_points", window)))
         .dropna(subset=[points, "element_type"])
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)

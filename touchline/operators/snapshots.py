@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.dedup import keep_latest
 from touchline.operators.ordering import as_of_join
-from touchline.schemas import APPEARANCE_MINUTES, FACT_KEY, PLAYER_KEY
+from touchline.schemas import APPEARANCE_MINUTES, PLAYER_KEY
 
 SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
 
@@ -58,7 +57,3 @@ def with_coming_gameweek(snapshots: DataFrame, calendar: DataFrame) -> DataFrame
     """Add the ``gameweek`` in whose run-up each snapshot was read; those outside the calendar are dropped."""
     in_run_up = "fetched_at < starts AND (opens IS NULL OR fetched_at >= opens)"
     return snapshots.join(calendar, "season").where(in_run_up).drop("opens", "starts")
-
-
-def last_read_per_gameweek(snapshots: DataFrame) -> DataFrame:
-    return keep_latest(snapshots, FACT_KEY, SNAPSHOT_ORDER)

@@ -29,6 +29,14 @@ def split_name(last_gameweek: Column, window: int, train_share: float) -> Column
     return F.when(gameweek <= window, "cold_start").when(gameweek <= cut, "train").when(gameweek > cut, "test")
 
 
+def with_split(
+    rows: DataFrame, source: DataFrame, window: int = DEFAULT_WINDOW, train_share: float = DEFAULT_TRAIN_SHARE
+) -> DataFrame:
+    """Add ``set``, cutting each season at a share of its highest gameweek in ``source``."""
+    rows = with_season_summary(rows, source, F.max("gameweek").alias("last_gameweek"))
+    return rows.withColumn("set", split_name(F.col("last_gameweek"), window, train_share)).drop("last_gameweek")
+
+
 def build_training_table(
     facts: DataFrame,
     window: int = DEFAULT_WINDOW,
@@ -43,8 +51,7 @@ def build_training_table(
     totals = materialize(team_form.weekly_totals(facts)) if totals is None else totals
     rows = with_earlier_form(facts, window)
     rows = team_form.with_team_form(rows, for_next_gameweek(team_form.running_form(totals)))
-    rows = with_season_summary(rows, totals, F.max("gameweek").alias("last_gameweek"))
-    return rows.withColumn("set", split_name(F.col("last_gameweek"), window, train_share)).selectExpr(
+    return with_split(rows, totals, window, train_share).selectExpr(
         "season", *CATEGORIES, "player_id", "gameweek", *form_columns(window), LABEL, *team_form.TEAM_FEATURES, "set"
     )
 

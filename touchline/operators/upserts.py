@@ -1,14 +1,12 @@
 """Applying new deliveries to stored tables. Each of these can be repeated without changing the result."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.dedup import keep_first_delivery, keep_latest
-from touchline.operators.facts import newest_entries, played, usable_entries
+from touchline.operators.dedup import latest_first
+from touchline.operators.facts import newest_summary_first, played, usable_entries
 from touchline.operators.player_form import form_column
-from touchline.operators.snapshots import SNAPSHOT_ORDER, last_read_per_gameweek, with_coming_gameweek
+from touchline.operators.snapshots import SNAPSHOT_ORDER, with_coming_gameweek
 from touchline.schemas import FACT_KEY, HISTORY_TYPES, MATCH_STATS, PLAYER_KEY, SNAPSHOT_STATE
 from touchline.scratch import cached
 from touchline.sources.payloads import history_entries
@@ -28,31 +26,28 @@ def merge_corrections(store: Store, name: str, histories: DataFrame) -> None:
 
     A correction can move a match to another gameweek, so the table is cut into blocks of fixture ids.
     """
-    block = F.expr(f"pmod(fixture div {_FIXTURES_PER_BLOCK}, {_FIXTURE_BLOCKS}) AS fixture_block")
-    store.merge(
-        name,
-        played(histories).select(*CORRECTED_COLUMNS, block),
-        ["season", "fixture_block"],
-        lambda rows: keep_latest(rows, [*PLAYER_KEY, "fixture"], ["fetched_at", "history_id"]),
-    )
+    block = f"pmod(fixture div {_FIXTURES_PER_BLOCK}, {_FIXTURE_BLOCKS}) AS fixture_block"
+    rows = played(histories).selectExpr(*CORRECTED_COLUMNS, block)
+    order = latest_first(["fetched_at", "history_id"])
+    store.upsert(name, rows, ["season", "fixture_block"], [*PLAYER_KEY, "fixture"], order)
 
 
 def merge_summaries(store: Store, name: str, summaries: DataFrame) -> None:
     """Keep each player's match per gameweek from the newest summary that has it."""
     with cached(usable_entries(history_entries(summaries))) as entries:
-        store.merge(name, entries, BY_GAMEWEEK, newest_entries)
+        store.upsert(name, entries, BY_GAMEWEEK, FACT_KEY, newest_summary_first())
 
 
 def merge_facts(store: Store, name: str, facts: DataFrame) -> Column:
     """Keep each fact from its lowest ``history_id``, even if that comes late. Returns the touched gameweeks."""
-    return store.merge(name, facts, BY_GAMEWEEK, lambda rows: keep_first_delivery(rows, FACT_KEY, "history_id"))
+    return store.upsert(name, facts, BY_GAMEWEEK, FACT_KEY, ["history_id"])
 
 
 def merge_gameweek_snapshots(store: Store, name: str, snapshots: DataFrame, calendar: DataFrame) -> None:
     """Keep each player's last snapshot before each gameweek of ``calendar``."""
     rows = with_coming_gameweek(snapshots, calendar)
     rows = rows.select("season", "player_id", "gameweek", "snapshot_id", "fetched_at", *SNAPSHOT_STATE)
-    store.merge(name, rows, BY_GAMEWEEK, last_read_per_gameweek)
+    store.upsert(name, rows, BY_GAMEWEEK, FACT_KEY, latest_first(SNAPSHOT_ORDER))
 
 
 def merge_current_players(store: Store, name: str, snapshots: DataFrame) -> None:

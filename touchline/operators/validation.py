@@ -48,7 +48,7 @@ def require_types(table: DataFrame, table_name: str, declared: Mapping[str, str]
 
 
 def compare_schemas(actual: DataFrame, declared: Mapping[str, str] = DECLARED_FACT_TYPES) -> DataFrame:
-    """Judge every declared column of each table in ``actual`` (table_name, column_name, actual_type)."""
+    """Check every declared column of each table in ``actual`` (table_name, column_name, actual_type)."""
     declarations = ", ".join(f"'{name}', '{kind}'" for name, kind in declared.items())
     expected = (
         actual.select("table_name")

@@ -1,7 +1,6 @@
 """Jobs that build the fact table, extend it, and follow its players and clubs across seasons."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.operators import identity
 from touchline.operators.facts import first_matches, of_known_players

@@ -36,7 +36,8 @@ WITH kept AS (
     QUALIFY row_number() OVER (PARTITION BY season, player_id, fetched_at ORDER BY snapshot_id DESC) = 1),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY season, player_id ORDER BY fetched_at)
-            - row_number() OVER (PARTITION BY season, player_id, team_code, now_cost, status ORDER BY fetched_at) AS island
+            - row_number() OVER (PARTITION BY season, player_id, team_code, now_cost, status ORDER BY fetched_at)
+              AS island
     FROM kept),
 runs AS (
     SELECT season, player_id, team_code, now_cost, status, min(fetched_at) AS valid_from, count(*) AS num_snapshots
@@ -53,14 +54,14 @@ counted AS (
     SELECT *, (SELECT count(*) FROM named o WHERE o.season = n.season AND o.name = n.name) AS holders,
            (SELECT list(id) FROM named o WHERE o.season = n.previous_season AND o.name = n.name) AS earlier
     FROM named n),
-judged AS (
+linked AS (
     SELECT season, id AS player_id, previous_season,
            CASE WHEN name IS NULL THEN 'unnamed' WHEN earlier IS NULL THEN 'new'
                 WHEN holders > 1 OR len(earlier) > 1 THEN 'ambiguous' ELSE 'linked' END AS link_status,
            if(link_status = 'linked', earlier[1], NULL) AS previous_player_id
     FROM counted)
 SELECT j.*, if(link_status = 'linked', coalesce(sum(f.total_points), 0), NULL)::BIGINT AS previous_points
-FROM judged j LEFT JOIN ({FACTS}) f ON f.season = j.previous_season AND f.player_id = j.previous_player_id
+FROM linked j LEFT JOIN ({FACTS}) f ON f.season = j.previous_season AND f.player_id = j.previous_player_id
 GROUP BY j.season, j.player_id, previous_season, link_status, previous_player_id"""
 
 TEAM_PRIORS = f"""

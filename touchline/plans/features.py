@@ -65,7 +65,8 @@ def upcoming_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator that each categorical input sets, by the categories of the season's train rows."""
-    encoded = encoding.with_season_encoding(Inputs(spark, data_dir).training_table(), CATEGORIES, [])
+    facts = materialize(Inputs(spark, data_dir).facts(CATEGORIES))
+    encoded = encoding.with_season_levels(*_modelled_and_train_rows(training.with_split(facts, facts)))
     slots = [f"{encoding.slot_sql(name)} AS {name}_slot" for name in CATEGORIES]
     return encoded.selectExpr(*FACT_ID, "set", *slots, f"{encoding.num_slots_sql()} AS num_slots")
 
@@ -73,14 +74,16 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric inputs standardised by the mean and deviation of the season's train rows."""
     numbers = training.numeric_features()
-    encoded = encoding.with_season_encoding(Inputs(spark, data_dir).reusable_training_table(), [], numbers)
+    rows, train = _modelled_and_train_rows(Inputs(spark, data_dir).reusable_training_table())
+    encoded = encoding.with_season_scales(rows, train, numbers)
     return encoded.selectExpr(*FACT_ID, "set", *[f"{encoding.scaled_sql(name)} AS {name}" for name in numbers])
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix: each train and test row's label, indicators and standardised numbers."""
     numbers = encoding.matrix_numbers()
-    encoded = encoding.with_season_encoding(Inputs(spark, data_dir).reusable_training_table(), CATEGORIES, numbers)
+    rows, train = _modelled_and_train_rows(Inputs(spark, data_dir).reusable_training_table())
+    encoded = encoding.with_season_scales(encoding.with_season_levels(rows, train), train, numbers)
     return encoded.selectExpr(*FACT_ID, "set", training.LABEL, f"{encoding.features_sql(numbers)} AS features")
 
 
@@ -93,3 +96,8 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric input across the cold start, train and test gameweeks, to spot gaps and drift."""
     return profiling.drift_between_sets(Inputs(spark, data_dir).training_table(), training.numeric_features())
+
+
+def _modelled_and_train_rows(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are encoded, which are all after the cold start, and those the encoding is learned from."""
+    return training.in_set(table, "train", "test"), training.in_set(table, "train")

@@ -78,12 +78,16 @@ SELECT season, player_id, gameweek, total_points,
 FROM facts JOIN ({rolling_means(5, "next", ["total_points"])}) USING (season, player_id, gameweek)
 WHERE gameweek BETWEEN 1 AND 38""")
 
+_LEVELS = """SELECT season, '@' AS name, @::BIGINT AS level FROM training WHERE "set" = 'train'"""
+
 _SLOTS = f"""
-SELECT *, row_number() OVER (PARTITION BY season ORDER BY list_position({CATEGORIES}, name), level NULLS LAST) - 1 AS slot
-FROM ({each('''SELECT season, '@' AS name, @::BIGINT AS level FROM training WHERE "set" = 'train' ''', CATEGORIES, " UNION ")})"""
+SELECT *, row_number() OVER (
+    PARTITION BY season ORDER BY list_position({CATEGORIES}, name), level NULLS LAST) - 1 AS slot
+FROM ({each(_LEVELS, CATEGORIES, " UNION ")})"""
 
 _SLOT_OF_ROW = """(
-SELECT slot FROM slots s WHERE s.season = t.season AND name = '@' AND level IS NOT DISTINCT FROM t.@::BIGINT) AS @_slot"""
+SELECT slot FROM slots s WHERE s.season = t.season AND name = '@' AND level IS NOT DISTINCT FROM t.@::BIGINT
+) AS @_slot"""
 
 CATEGORY_SLOTS = f"""
 WITH training AS ({TRAINING_TABLE}), slots AS ({_SLOTS})
@@ -107,7 +111,8 @@ FROM ({CATEGORY_SLOTS}) c JOIN ({SCALED_FEATURES}) s USING (season, player_id, g
 JOIN ({TRAINING_TABLE}) t USING (season, player_id, gameweek)"""
 
 _FEATURE_VALUES = f"""
-SELECT season, element_type, "set", total_points AS y, unnest({FEATURES}) AS feature, unnest([{each("@", FEATURES)}]) AS x
+SELECT season, element_type, "set", total_points AS y,
+       unnest({FEATURES}) AS feature, unnest([{each("@", FEATURES)}]) AS x
 FROM ({TRAINING_TABLE})"""
 
 LABEL_CORRELATIONS = f"""
@@ -122,4 +127,5 @@ WITH summary AS (
            avg(x) AS mean_value, stddev_pop(x) AS std_value, count(DISTINCT x) > 1 AS varies
     FROM ({_FEATURE_VALUES}) GROUP BY ALL)
 SELECT s.* EXCLUDE (varies), (s.mean_value - t.mean_value) / t.std_value AS shift
-FROM summary s LEFT JOIN summary t ON t.season = s.season AND t.feature = s.feature AND t."set" = 'train' AND t.varies"""
+FROM summary s LEFT JOIN summary t
+  ON t.season = s.season AND t.feature = s.feature AND t."set" = 'train' AND t.varies"""

@@ -92,18 +92,21 @@ FROM ({LATEST_PLAYERS}) p
 LEFT JOIN (SELECT season, player_id, max(fetched_at) AS last_fetched_at FROM ({HISTORY_ENTRIES}) GROUP BY ALL)
 USING (season, player_id)
 WHERE last_fetched_at IS NULL
-   OR last_fetched_at + INTERVAL 24 HOURS < (SELECT max(fetched_at) FROM summary_payloads s WHERE s.season = p.season)"""
+   OR last_fetched_at + INTERVAL 24 HOURS
+      < (SELECT max(fetched_at) FROM summary_payloads s WHERE s.season = p.season)"""
 
 _WELL_FORMED_LINES = """
 SELECT l.file_id, l.line_no, l.season, string_split(l.line, ',')[2:] AS fields, string_split(h.line, ',')[2:] AS names
 FROM archive_lines l JOIN archive_lines h ON h.file_id = l.file_id AND h.line_no = 0
 WHERE l.line_no <> 0 AND len(fields) = len(names)"""
 
+_NO_FRACTION = "coalesce(try_cast(t.@ AS DOUBLE) = floor(try_cast(t.@ AS DOUBLE)), true)"
+
 ARCHIVED_HISTORIES = f"""
 SELECT file_id, line_no, season,
        {", ".join(f"{_typed(f't.{name}', kind)} AS {name}" for name, kind in schemas.HISTORY_TYPES.items())}
 FROM (SELECT *, {each("fields[list_position(names, '@')] AS @", schemas.HISTORY_TYPES)} FROM ({_WELL_FORMED_LINES})) t
-WHERE {each("coalesce(try_cast(t.@ AS DOUBLE) = floor(try_cast(t.@ AS DOUBLE)), true)", schemas.SCORE_COLUMNS, " AND ")}"""
+WHERE {each(_NO_FRACTION, schemas.SCORE_COLUMNS, " AND ")}"""
 
 ARCHIVE_TYPES = rf"""
 SELECT season, column_name,

@@ -10,7 +10,7 @@ from touchline.operators.schedule import MATCH_ID, frozen_form_features
 from touchline.operators.seasons import list_seasons
 from touchline.operators.training import LABEL, TRAINING_INPUTS, in_set, labelled
 from touchline.plans import outputs
-from touchline.plans.features import assemble_features, upcoming_features
+from touchline.plans.features import upcoming_features
 from touchline.plans.inputs import Inputs
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
@@ -73,7 +73,7 @@ def baseline_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_baseline(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
     """Test predictions of a penalised linear model on the model matrix, a reproducible yardstick."""
-    return baselines.ridge_predictions(materialize(assemble_features(spark, data_dir), ["season"]), penalty)
+    return baselines.ridge_predictions(Inputs(spark, data_dir).reusable_training_table(), penalty)
 
 
 def walk_forward_backtest(

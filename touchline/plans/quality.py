@@ -41,10 +41,10 @@ def quarantine_facts(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the facts that pass validation, and the others apart with the columns that failed."""
     store, facts = open_store(spark, output_dir), Inputs(spark, data_dir).facts()
     validation.require_types(facts, outputs.FACTS)
-    with cached(validation.with_failed_columns(facts)) as judged:
-        valid = judged.where("failed_columns IS NULL").drop("failed_columns")
+    with cached(validation.with_failed_columns(facts)) as checked:
+        valid = checked.where("failed_columns IS NULL").drop("failed_columns")
         store.write("valid_facts", valid, ["season"])
-        store.write("quarantined_facts", judged.where("failed_columns IS NOT NULL"), ["season"])
+        store.write("quarantined_facts", checked.where("failed_columns IS NOT NULL"), ["season"])
     passed = store.read("valid_facts").selectExpr(*FACT_ID, "'valid' AS verdict", "string(NULL) AS failed_columns")
     failed = store.read("quarantined_facts").selectExpr(*FACT_ID, "'quarantined' AS verdict", "failed_columns")
     return passed.unionByName(failed)

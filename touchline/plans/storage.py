@@ -70,8 +70,8 @@ def merge_history_corrections(
 def append_player_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the player list as it stood before each gameweek, in two loads that share the middle gameweek."""
     store, inputs = open_store(spark, output_dir), Inputs(spark, data_dir)
-    calendar = gameweek_calendar(inputs.fixtures())
-    calendar = materialize(with_season_summary(calendar, calendar, F.percentile_approx("gameweek", 0.5).alias("middle")))
+    weeks = gameweek_calendar(inputs.fixtures())
+    calendar = materialize(with_season_summary(weeks, weeks, F.percentile_approx("gameweek", 0.5).alias("middle")))
     for half in ("gameweek <= middle", "gameweek >= middle"):
         upserts.merge_gameweek_snapshots(store, "gameweek_players", inputs.snapshots(), calendar.where(half))
     return store.read("gameweek_players")

@@ -32,5 +32,6 @@ QUALIFY row_number() OVER (PARTITION BY season, player_id, gameweek ORDER BY fet
 _BEFORE_NEWEST = training_table(f"SELECT * FROM ({FACTS}) QUALIFY gameweek < max(gameweek) OVER (PARTITION BY season)")
 
 EXTENDED_TRAINING_TABLE = f"""
-SELECT t.*, CASE WHEN b."set" IS NULL THEN 'added' WHEN b."set" = t."set" THEN 'kept' ELSE 'relabelled' END AS change_kind
+SELECT t.*,
+       CASE WHEN b."set" IS NULL THEN 'added' WHEN b."set" = t."set" THEN 'kept' ELSE 'relabelled' END AS change_kind
 FROM ({TRAINING_TABLE}) t LEFT JOIN ({_BEFORE_NEWEST}) b USING (season, player_id, gameweek)"""

@@ -12,6 +12,7 @@ FACT_KEY = [*PLAYER_KEY, "gameweek"]
 
 # The same key in the order in which outputs show it.
 FACT_ID = ["season", "player_id", "gameweek"]
+FACT_ID_SCHEMA = "season string, player_id bigint, gameweek bigint"
 
 # Field names of the feed, and the column names that they take in every table.
 PLAYER_RENAMES = {"id": "player_id", "web_name": "player_name"}

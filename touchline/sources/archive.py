@@ -57,7 +57,7 @@ def rejected_lines(split: DataFrame) -> DataFrame:
 
 
 def infer_column_types(split: DataFrame) -> DataFrame:
-    """The narrowest type that holds every field of a column in a season, judged on all well-formed lines.
+    """The narrowest type that holds every field of a column in a season, going by all well-formed lines.
 
     Integer and boolean columns have no way to be empty, so one empty field makes them double and string.
     """

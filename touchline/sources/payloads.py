@@ -1,12 +1,12 @@
 """Typed rows from the feed's JSON responses.
 
-A payload table holds ``payload_id``, ``season``, ``fetched_at`` and the response's ``body``. Fields are
-declared as text and typed afterwards, because the feed quotes most decimals and one unreadable field
-must not spoil its neighbours.
+A payload table holds ``payload_id``, ``season``, ``fetched_at`` and the response's ``body``. The feed
+quotes most decimals and one unreadable field must not spoil its neighbours, so the declared schemas
+take most fields as text, to be typed afterwards.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,24 +54,28 @@ class RecordFormat:
     renames: Mapping[str, str]
     key: str | None = None
 
+    def only(self, columns: Sequence[str]) -> "RecordFormat":
+        return replace(self, types={name: self.types[name] for name in columns})
+
     def field(self, column: str) -> str:
         return next((field for field, name in self.renames.items() if name == column), column)
 
-    def schema(self, columns: Sequence[str]) -> str:
-        fields = [f"`{self.field(name)}`: {'bigint' if name == self.key else 'string'}" for name in columns]
+    def schema(self, exact: Collection[str]) -> str:
+        """The JSON schema. The ``exact`` columns must be sent in their own type; the others are read as text."""
+        fields = [f"`{self.field(name)}`: {kind if name in exact else 'string'}" for name, kind in self.types.items()]
         return f"struct<{', '.join(fields)}>"
 
-    def typed_sql(self, record: str, columns: Sequence[str]) -> list[str]:
-        """Expressions that take typed ``columns`` from the parsed struct named ``record``."""
-        fields = {name: f"{record}.`{self.field(name)}`" for name in columns}
+    def columns_sql(self, record: str, as_they_are: Collection[str]) -> list[str]:
+        """SQL for the columns of the parsed struct ``record``, reading from text all but those ``as_they_are``."""
+        fields = {name: f"{record}.`{self.field(name)}`" for name in self.types}
         return [
-            f"{field if name == self.key else parse_sql(field, self.types[name])} AS `{name}`"
+            f"{field if name in as_they_are else parse_sql(field, self.types[name])} AS `{name}`"
             for name, field in fields.items()
         ]
 
     def identifier(self) -> Column:
         """The key of the record in ``body``; null if the body is unusable."""
-        return parse_body(self.schema([self.key]))[self.field(self.key)]
+        return parse_body(self.only([self.key]).schema([self.key]))[self.field(self.key)]
 
 
 PLAYER = RecordFormat(schemas.PLAYER_TYPES, schemas.PLAYER_RENAMES, "player_id")
@@ -82,9 +86,8 @@ HISTORY_ENTRY = RecordFormat(schemas.HISTORY_TYPES, schemas.HISTORY_RENAMES)
 
 def parse_records(payloads: DataFrame, kind: RecordFormat) -> DataFrame:
     """One typed row per usable payload, with its envelope."""
-    columns = list(kind.types)
-    parsed = with_parsed(payloads, "record", parse_body(kind.schema(columns)))
-    return parsed.selectExpr(*ENVELOPE, *kind.typed_sql("record", columns)).where(F.col(kind.key).isNotNull())
+    parsed = with_parsed(payloads, "record", parse_body(kind.schema([kind.key])))
+    return parsed.selectExpr(*ENVELOPE, *kind.columns_sql("record", [kind.key])).where(F.col(kind.key).isNotNull())
 
 
 def latest_records(payloads: DataFrame, kind: RecordFormat) -> DataFrame:
@@ -104,19 +107,23 @@ def history_list() -> Column:
 
 
 def history_entries(summaries: DataFrame, columns: Sequence[str] = tuple(schemas.HISTORY_TYPES)) -> DataFrame:
-    """One typed row per history entry, with its envelope and its position in the list as ``source_pos``."""
-    entry = HISTORY_ENTRY.schema(columns)
-    # One element that is no object fails the whole list; only such lists are read entry by entry.
-    entries = F.coalesce(
-        parse_body(f"struct<history: array<{entry}>>")["history"],
-        F.transform(history_list(), lambda text: F.from_json(text, entry)),
-    )
-    return summaries.select(*ENVELOPE, F.posexplode(entries).alias("source_pos", "entry")).selectExpr(
-        "payload_id",
-        "bigint(source_pos) AS source_pos",
-        "fetched_at",
-        "season",
-        *HISTORY_ENTRY.typed_sql("entry", columns),
+    """One typed row per history entry, with its envelope and its position in the list as ``source_pos``.
+
+    Nearly every list holds only objects with bare integers and booleans, and is read in one go as such.
+    The few that don't are read again, entry by entry and as text.
+    """
+    kind = HISTORY_ENTRY.only(columns)
+    bare = {name for name, data_type in kind.types.items() if data_type in ("bigint", "boolean")}
+    usual = f"array<{kind.schema(bare)}>"
+    as_text = f"transform(texts, text -> from_json(text, '{kind.schema([])}'))"
+    reread = f"transform({as_text}, entry -> struct({', '.join(kind.columns_sql('entry', set(columns) - bare))}))"
+    return (
+        summaries.withColumn("entries", parse_body(f"struct<history: {usual}>")["history"])
+        .withColumn("texts", F.when(F.col("entries").isNull(), history_list()))
+        .selectExpr(*ENVELOPE, f"posexplode(coalesce(entries, cast({reread} AS {usual}))) AS (place, entry)")
+        .selectExpr(
+            "payload_id", "bigint(place) AS source_pos", "fetched_at", "season", *kind.columns_sql("entry", bare)
+        )
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.dedup import keep_first
 from touchline.scratch import new_folder
 from touchline.sources import files
 
@@ -137,6 +138,31 @@ class Store:
         logger.info("Stored %s: %s", self.location(name), record["report"])
         return stored
 
+    def upsert(
+        self,
+        name: str,
+        batch: DataFrame,
+        partition_by: Sequence[str],
+        keys: Sequence[str],
+        order: Sequence[str | Column],
+    ) -> Column:
+        """Keep per key the row, stored or new, that comes first in ``order``. Keys must not span partitions.
+
+        A pass over only the keys and the order finds the partitions in which a new row wins, and only those
+        are rewritten. A repeated or stale batch therefore writes nothing. Returns a filter for all the
+        partitions that the batch falls into.
+        """
+        self.recover(name)
+        keys = list(dict.fromkeys([*keys, *partition_by]))
+        if not self.has(name):
+            return self.merge(name, batch, partition_by, lambda rows: keep_first(rows, keys, order))
+        touched = partitions_of(batch, partition_by)
+        stored = self.read(name).where(touched).withColumn("_new", F.lit(False))
+        winners = keep_first(stored.unionByName(batch.withColumn("_new", F.lit(True))), keys, [*order, "_new"])
+        if changed := _list_partitions(winners.where("_new"), partition_by):
+            self.swap_partitions(name, winners.where(_partition(partition_by).isin(changed)).drop("_new"))
+        return touched
+
     def merge(
         self,
         name: str,
@@ -145,7 +171,7 @@ class Store:
         resolve: Callable[[DataFrame], DataFrame],
         notes: Mapping | None = None,
     ) -> Column:
-        """Upsert ``batch``, rewriting only the partitions that it touches. Returns a filter for those.
+        """Combine ``batch`` with the partitions that it falls into and rewrite them. Returns a filter for those.
 
         ``resolve`` reduces stored and new rows together to the rows to keep; rows that compete must share
         a partition. If it ignores repeats, merging a batch again changes nothing. Columns that are new in
@@ -231,5 +257,13 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
 
     It holds one value per folder, which is no more than Spark itself holds to list the table.
     """
-    partition = F.to_json(F.struct(*partition_by))
-    return partition.isin([row[0] for row in rows.select(*partition_by).distinct().select(partition).collect()])
+    return _partition(partition_by).isin(_list_partitions(rows, partition_by))
+
+
+def _list_partitions(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    return [row[0] for row in rows.select(*partition_by).distinct().select(_partition(partition_by)).collect()]
+
+
+def _partition(partition_by: Sequence[str]) -> Column:
+    """A row's partition as a single value."""
+    return F.to_json(F.struct(*partition_by))

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +25,15 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping], schema: str)
     )
 
 
-@dataclass(frozen=True)
 class InputTables:
-    """Reads ``<folder>/<name>.parquet``. The typed tables come standardized."""
+    """Reads ``<folder>/<name>.parquet``, listing each table once. The typed tables come standardized."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self._open = cache(lambda location: spark.read.parquet(location))
 
     def raw(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self._open(f"{self.folder}/{name}.parquet")
 
     def players(self) -> DataFrame:
         return standardize(self.raw("players"), PLAYER_RENAMES)
