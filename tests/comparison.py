@@ -1,5 +1,6 @@
 """Comparing a job's result with DuckDB's answer to the same question."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython|InPandas")
+
 
 def ask_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run ``statement`` with every table of ``data_dir`` as a view."""
@@ -62,6 +65,10 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(record.values()) for record in records), key=lambda row: [(v is not None, v) for v in row])
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(location: str) -> dict[str, int]:
     """The data files under a folder with their modification times, to tell whether any was rewritten."""
     return {str(path): path.stat().st_mtime_ns for path in Path(location).rglob("part-*")}

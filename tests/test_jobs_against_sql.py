@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark import inheritable_thread_target
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import UNSCALABLE_STEPS, assert_matches_sql, physical_plan
 from touchline.plans import (
     facts,
     facts_sql,
@@ -69,6 +69,9 @@ STATEMENTS = {
     form.weekly_team_mean: form_sql.WEEKLY_TEAM_MEANS,
     form.expanding_points_against: form_sql.RUNNING_POINTS_AGAINST,
     form.expanding_points_by: form_sql.RUNNING_POINTS_BY,
+    form.player_stats_lagged: form_sql.LAGGED_PLAYER_FORM,
+    form.points_against_lagged: form_sql.LAGGED_POINTS_AGAINST,
+    form.points_by_lagged: form_sql.LAGGED_POINTS_BY,
     form.form_leaderboard: form_sql.BEST_IN_FORM,
     form.fixture_outlook: form_sql.FIXTURE_OUTLOOK,
     form.opponent_adjusted_ratings: form_sql.ADJUSTED_RATINGS,
@@ -78,6 +81,7 @@ STATEMENTS = {
     features.gap_tolerant_features: features_sql.LATEST_EARLIER_FORM,
     features.weighted_label: features_sql.WEIGHTED_LABELS,
     features.upcoming_features: features_sql.NEXT_GAMEWEEK_FEATURES,
+    features.model_inputs: features_sql.TRAIN_AND_TEST_ROWS,
     features.one_hot_categories: features_sql.CATEGORY_SLOTS,
     features.standard_scale: features_sql.SCALED_FEATURES,
     features.assemble_features: features_sql.MODEL_MATRIX,
@@ -99,7 +103,9 @@ def comparisons(request, spark):
 
     @inheritable_thread_target(spark)
     def compare(job, data_dir):
-        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+        result = job(spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[job], data_dir)
+        assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)

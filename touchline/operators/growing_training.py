@@ -15,6 +15,7 @@ from touchline.operators.training import (
     split_name,
 )
 from touchline.operators.upserts import BY_GAMEWEEK
+from touchline.scratch import materialize
 from touchline.sources.store import Store
 
 
@@ -52,7 +53,7 @@ class GrowingTrainingTable:
         """
         self.store.recover(self.name)
         self.store.recover(self._totals_name)
-        fresh = weekly_totals(new_facts)
+        fresh = materialize(weekly_totals(new_facts))
         kept = self.store.read(self._totals_name).join(fresh, BY_GAMEWEEK, "left_anti")
         self.store.swap_partitions(self._totals_name, fresh.unionByName(kept))
         totals = self.store.read(self._totals_name)

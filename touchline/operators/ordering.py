@@ -9,7 +9,7 @@ from touchline.operators.dedup import keep_latest
 from touchline.scratch import materialize
 
 # A key with more rows than this is split between tasks.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], time: str, max_rows: int) -> DataFrame:

@@ -66,10 +66,12 @@ def next_gameweek_features(
 ) -> DataFrame:
     """The model's inputs for the matches in ``schedule``, by the same exact lag as the training table.
 
-    If the season's weekly team ``totals`` are given, ``facts`` need only reach back ``window`` matches.
+    With a window of one match, player form reads only one gameweek of ``facts`` per season. Team form
+    reads them all, unless their weekly ``totals`` are given.
     """
     totals = materialize(team_form.weekly_totals(facts)) if totals is None else totals
-    form = for_next_gameweek(rolling_means(facts, window)).join(schedule, ["season", "gameweek"], "left_semi")
+    form_weeks = [row["gameweek"] - 1 for row in schedule.select("gameweek").distinct().collect()]
+    form = for_next_gameweek(rolling_means(facts, window).where(F.col("gameweek").isin(form_weeks)))
     rows = player_schedule(squads, schedule).join(form, FACT_KEY, "left")
     rows = team_form.with_team_form(rows, for_next_gameweek(team_form.running_form(totals)))
     return rows.selectExpr(*MATCH_ID, *CATEGORIES, *numeric_features(window))

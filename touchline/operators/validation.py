@@ -49,18 +49,20 @@ def require_types(table: DataFrame, table_name: str, declared: Mapping[str, str]
 
 def compare_schemas(actual: DataFrame, declared: Mapping[str, str] = DECLARED_FACT_TYPES) -> DataFrame:
     """Check every declared column of each table in ``actual`` (table_name, column_name, actual_type)."""
-    declarations = ", ".join(f"'{name}', '{kind}'" for name, kind in declared.items())
-    expected = (
-        actual.select("table_name")
-        .distinct()
-        .selectExpr("table_name", f"explode(map({declarations})) AS (column_name, expected_type)")
+    declarations = f"map({', '.join(f'{name!r}, {kind!r}' for name, kind in declared.items())})"
+    declared_column = f"if(map_contains_key({declarations}, column_name), struct(column_name, actual_type), NULL)"
+    compared = (
+        actual.groupBy("table_name")
+        .agg(F.expr(f"map_from_entries(collect_list({declared_column})) AS types"))
+        .selectExpr("table_name", "types", f"explode({declarations}) AS (column_name, expected_type)")
+        .selectExpr("table_name", "column_name", "expected_type", "types[column_name] AS actual_type")
     )
     outcome = (
         F.when(F.col("actual_type").isNull(), "missing")
         .when(F.col("actual_type") != F.col("expected_type"), "wrong_type")
         .otherwise("ok")
     )
-    return expected.join(actual, ["table_name", "column_name"], "left").withColumn("outcome", outcome)
+    return compared.withColumn("outcome", outcome)
 
 
 def count_violations(facts: DataFrame, rules: Iterable[Rule] = FACT_RULES) -> DataFrame:
@@ -74,10 +76,12 @@ def count_violations(facts: DataFrame, rules: Iterable[Rule] = FACT_RULES) -> Da
     return per_season.select("season", F.inline("rules"))
 
 
-def with_failed_columns(facts: DataFrame, rules: Iterable[Rule] = FACT_RULES) -> DataFrame:
-    """Add ``failed_columns``: the sorted, comma-joined columns that break a rule, or null if none does."""
+def with_verdict(facts: DataFrame, rules: Iterable[Rule] = FACT_RULES) -> DataFrame:
+    """Add ``verdict``, valid or quarantined, and for the latter the sorted, comma-joined ``failed_columns``."""
     conditions: dict[str, list[str]] = {}
     for rule in rules:
         conditions.setdefault(rule.column, []).append(rule.broken_sql)
     names = [f"if({' OR '.join(broken)}, '{column}', NULL)" for column, broken in sorted(conditions.items())]
-    return facts.withColumn("failed_columns", F.expr(f"nullif(concat_ws(',', {', '.join(names)}), '')"))
+    failed = f"nullif(concat_ws(',', {', '.join(names)}), '')"
+    verdict = "if(failed_columns IS NULL, 'valid', 'quarantined')"
+    return facts.withColumn("failed_columns", F.expr(failed)).withColumn("verdict", F.expr(verdict))

@@ -63,6 +63,12 @@ def upcoming_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.next_gameweek_features(schedule.upcoming_club_fixtures(inputs.fixtures()), inputs.squads(), facts)
 
 
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train and test rows with the sixteen inputs, not yet encoded, and the label, for other learners."""
+    rows = training.in_set(Inputs(spark, data_dir).training_table(), "train", "test")
+    return rows.select(*FACT_ID, "set", *CATEGORIES, *encoding.matrix_numbers(), training.LABEL)
+
+
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator that each categorical input sets, by the categories of the season's train rows."""
     facts = materialize(Inputs(spark, data_dir).facts(CATEGORIES))

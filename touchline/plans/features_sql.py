@@ -45,6 +45,7 @@ def _latest_form(rows: str, before: str) -> str:
 
 TRAINING_TABLE = training_table()
 FIVE_MATCH_TRAINING_TABLE = training_table(window=5)
+TRAIN_AND_TEST_ROWS = f"""SELECT * FROM ({TRAINING_TABLE}) WHERE "set" <> 'cold_start'"""
 
 TRAINING_TABLE_AS_OF_KICKOFF = training_table(f"""
 SELECT f.* REPLACE (s.selected_by_percent AS selected_by_percent,

@@ -50,6 +50,21 @@ def expanding_points_by(spark: SparkSession, data_dir: str) -> DataFrame:
     return _running_form(Inputs(spark, data_dir), team_form.BY)
 
 
+def player_stats_lagged(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Player form keyed by the gameweek that may use it, to join to any match, also one not yet played."""
+    return player_form.for_next_gameweek(rolling_previous(spark, data_dir, window))
+
+
+def points_against_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each club has conceded to each position, keyed by the gameweek that may use it."""
+    return player_form.for_next_gameweek(expanding_points_against(spark, data_dir))
+
+
+def points_by_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each club has scored in each position, keyed by the gameweek that may use it."""
+    return player_form.for_next_gameweek(expanding_points_by(spark, data_dir))
+
+
 def form_leaderboard(spark: SparkSession, data_dir: str, window: int = 5, places: int = 10) -> DataFrame:
     """The players in best form for each position and gameweek, with their points per unit of price."""
     facts = Inputs(spark, data_dir).facts(["element_type", "player_name", "team_id", "total_points", "value"])

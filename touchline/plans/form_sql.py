@@ -37,6 +37,10 @@ RUNNING_POINTS_BY = over_facts(f"""
 SELECT season, team AS team_id, element_type, gameweek, form AS total_points_by_team_element
 FROM ({running_means("team_id")})""")
 
+LAGGED_PLAYER_FORM = f"SELECT * REPLACE (gameweek + 1 AS gameweek) FROM ({LAST_MATCH_FORM})"
+LAGGED_POINTS_AGAINST = f"SELECT * REPLACE (gameweek + 1 AS gameweek) FROM ({RUNNING_POINTS_AGAINST})"
+LAGGED_POINTS_BY = f"SELECT * REPLACE (gameweek + 1 AS gameweek) FROM ({RUNNING_POINTS_BY})"
+
 BEST_IN_FORM = over_facts(f"""
 SELECT season, gameweek, element_type, player_id, player_name, team_id, points_last_5, value,
        if(value > 0, points_last_5 / (value / 10), NULL) AS points_per_price,

@@ -13,7 +13,6 @@ from touchline.plans import outputs
 from touchline.plans.ingest import infer_archive_types
 from touchline.plans.inputs import Inputs
 from touchline.schemas import FACT_ID, STANDARD_STATS
-from touchline.scratch import cached
 from touchline.sources.store import open_store
 from touchline.sources.tables import literal_table
 
@@ -38,16 +37,15 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the facts that pass validation, and the others apart with the columns that failed."""
+    """Store the facts that pass validation, and the others apart with the columns that failed.
+
+    One pass writes both outputs, the folders ``verdict=valid`` and ``verdict=quarantined`` of
+    ``checked_facts``, so they always come from the same run and each fact is in exactly one.
+    """
     store, facts = open_store(spark, output_dir), Inputs(spark, data_dir).facts()
     validation.require_types(facts, outputs.FACTS)
-    with cached(validation.with_failed_columns(facts)) as checked:
-        valid = checked.where("failed_columns IS NULL").drop("failed_columns")
-        store.write("valid_facts", valid, ["season"])
-        store.write("quarantined_facts", checked.where("failed_columns IS NOT NULL"), ["season"])
-    passed = store.read("valid_facts").selectExpr(*FACT_ID, "'valid' AS verdict", "string(NULL) AS failed_columns")
-    failed = store.read("quarantined_facts").selectExpr(*FACT_ID, "'quarantined' AS verdict", "failed_columns")
-    return passed.unionByName(failed)
+    store.write("checked_facts", validation.with_verdict(facts), ["verdict", "season"])
+    return store.read("checked_facts").select(*FACT_ID, "verdict", "failed_columns")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def append_training_gameweek(spark: SparkSession, data_dir: str, output_dir: str
     """Store the training table up to the last gameweek but one, then append the newest and move the split."""
     table = GrowingTrainingTable(open_store(spark, output_dir))
     facts = materialize(Inputs(spark, data_dir).facts(TRAINING_INPUTS))
-    dated = with_newest_gameweek(facts, facts)
+    dated = with_newest_gameweek(facts, materialize(facts.select(upserts.BY_GAMEWEEK).distinct()))
 
     def weeks(condition: str) -> DataFrame:
         return dated.where(condition).drop("newest")

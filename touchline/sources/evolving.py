@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.values import utc_date
-from touchline.operators.dedup import keep_first
 from touchline.sources.payloads import ENVELOPE, RecordFormat
 from touchline.sources.store import Store
 
@@ -78,7 +77,7 @@ def append_fetch(store: Store, name: str, fetch: DataFrame, kind: RecordFormat)
         if retyped:
             widened = stored.withColumns({column: F.col(column).cast(stored_as[column]) for column in retyped})
             store.swap_partitions(name, widened, notes={"fields": fields})
-    store.merge(name, rows, FETCH, lambda both: keep_first(both, ["payload_id"], ["payload_id"]), {"fields": fields})
+    store.merge(name, rows, FETCH, lambda both: both.dropDuplicates(["payload_id"]), {"fields": fields})
 
 
 def _free_name(field: str, taken: Iterable[Mapping]) -> str:

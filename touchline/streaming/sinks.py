@@ -18,8 +18,8 @@ from touchline.operators.facts import build_facts, first_matches, squads
 from touchline.operators.training import TRAINING_INPUTS
 from touchline.operators.validation import GAMEWEEK_OUT_OF_RANGE
 from touchline.schemas import FACT_COLUMNS, HISTORY_TYPES, MATCH_STATS
-from touchline.scratch import materialize
-from touchline.sources.store import Store, partitions_of
+from touchline.scratch import cached
+from touchline.sources.store import Store
 
 # The columns without which a delivery is of no use to the model.
 MONITORED_COLUMNS = ["opponent_team", "was_home", "minutes", *MATCH_STATS]
@@ -75,14 +75,12 @@ def prediction_table(
     """
     models = load_models(store)
     upcoming = schedule.upcoming_club_fixtures(fixtures)
-    form_weeks = upcoming.selectExpr("season", "gameweek - 1 AS gameweek")
-    last_week = partitions_of(form_weeks, upserts.BY_GAMEWEEK)
 
     def apply(batch: DataFrame) -> None:
         totals = _advance_totals(store, name, batch, players, teams, TRAINING_INPUTS)
-        facts = store.read(f"{name}_facts").where(last_week)
-        features = schedule.next_gameweek_features(upcoming, squads(players, teams), facts, totals)
-        store.write(name, predict_by_season(models, materialize(features, ["season"])), ["season"])
+        facts = store.read(f"{name}_facts")
+        with cached(schedule.next_gameweek_features(upcoming, squads(players, teams), facts, totals)) as features:
+            store.write(name, predict_by_season(models, features), ["season"])
 
     return _each_batch(histories, store, name, apply)
 
