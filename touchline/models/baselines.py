@@ -11,7 +11,7 @@ from touchline.models import encoding, metrics
 from touchline.models.boosting import PREDICTION
 from touchline.models.seasonal import of_season, stack
 from touchline.operators.player_form import form_column
-from touchline.operators.seasons import list_seasons, with_season_summary
+from touchline.operators.seasons import with_season_summary
 from touchline.operators.team_form import AGAINST, BY
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, in_set, labelled
 from touchline.schemas import FACT_ID_SCHEMA
@@ -52,20 +52,22 @@ def ridge_predictions(table: DataFrame, penalty: float = 1.0, window: int = DEFA
     if penalty <= 0:
         raise ValueError("The indicators of a category sum to 1, so only a positive penalty has a unique solution")
     spark, numbers, train = table.sparkSession, encoding.matrix_numbers(window), in_set(table, "train")
-    seasons = train.select("season").distinct()
+    seasons = labelled(train).select("season").distinct()
     learned = materialize(encoding.with_season_scales(encoding.with_season_levels(seasons, train), train, numbers))
     rows = labelled(table).join(learned, "season")
     inputs = F.expr(f"array(1D) || {encoding.features_sql(numbers, missing=0.0)}")
+    widths = dict(learned.selectExpr("season", f"1 + {encoding.num_slots_sql()} + {len(numbers)}").collect())
 
     def predict(season: str) -> DataFrame:
-        vector = array_to_vector(F.array_append(inputs, F.col(LABEL).cast("double"))).alias("vector")
-        matrix = MLUtils.convertVectorColumnsFromML(in_set(of_season(rows, season), "train").select(vector))
-        sums = RowMatrix(matrix).computeGramianMatrix().toArray()
-        ridge = np.diag([0.0] + [penalty] * (len(sums) - 2))
+        with_label = array_to_vector(F.array_append(inputs, F.col(LABEL).cast("double"))).alias("row")
+        width = widths[season] + 1
+        matrix = encoding.with_sparse_vector(in_set(of_season(rows, season), "train").select(with_label), "row", width)
+        sums = RowMatrix(MLUtils.convertVectorColumnsFromML(matrix), numCols=width).computeGramianMatrix().toArray()
+        ridge = np.diag([0.0] + [penalty] * (width - 2))
         weights = np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1])
         terms = F.zip_with(inputs, F.lit(weights.tolist()), lambda value, weight: value * weight)
         prediction = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return in_set(of_season(rows, season), "test").withColumn(PREDICTION, prediction)
 
-    predicted = concurrently(spark, predict, list_seasons(labelled(train)))
+    predicted = concurrently(spark, predict, widths)
     return stack(spark, predicted.values(), f"{FACT_ID_SCHEMA}, {LABEL} bigint, {PREDICTION} double")

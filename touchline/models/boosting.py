@@ -5,13 +5,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.encoding import features_sql, learn_levels, learn_scales, matrix_numbers
+from touchline.models.encoding import features_sql, learn_levels, learn_scales, matrix_numbers, with_sparse_vector
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, labelled
 from touchline.schemas import CATEGORIES, FACT_KEY
 from touchline.scratch import checkpoint
@@ -104,10 +103,9 @@ def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW)
     tasks = max(min(cores, math.ceil(num_rows / _MIN_ROWS_PER_TASK)), math.ceil(num_rows / _MAX_ROWS_PER_TASK))
     ordered = train.repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
     inputs = ordered.select(*CATEGORIES, *numbers, F.col(label).cast("double").alias("label"))
-    sparse = VectorAssembler(inputCols=["features"], outputCol="sparse")
-    sized = encoder.encode(inputs).withMetadata("features", {"ml_attr": {"num_attrs": len(encoder.slot_inputs())}})
+    encoded = with_sparse_vector(encoder.encode(inputs), "features", len(encoder.slot_inputs()))
     # Without the checkpoint, each of the hundreds of boosting stages would ship the whole feature plan.
-    matrix = checkpoint(sparse.transform(sized).selectExpr("sparse AS features", "label"))
+    matrix = checkpoint(encoded.select("features", "label"))
     return TrainingSet(encoder, matrix, num_rows, mean, deviation)
 
 

@@ -8,6 +8,7 @@ here: they order numeric categories as text, scale by the sample deviation and c
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +77,13 @@ def features_sql(numbers: Sequence[str], missing: float | None = None) -> str:
     return f"concat({', '.join(map(_indicators_sql, CATEGORIES))}, array({', '.join(scaled)}))"
 
 
+def with_sparse_vector(rows: DataFrame, dense: str, size: int) -> DataFrame:
+    """Compress the vector column ``dense``. Most indicators are 0, so that saves space and arithmetic."""
+    sized = rows.withMetadata(dense, {"ml_attr": {"num_attrs": size}})
+    compressed = VectorAssembler(inputCols=[dense], outputCol="_sparse").transform(sized)
+    return compressed.drop(dense).withColumnRenamed("_sparse", dense)
+
+
 def _place_sql(name: str) -> str:
     """The value's place among its category's levels, from 1; 0 if it is not among them."""
     levels = f"levels.{name}"

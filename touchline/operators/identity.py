@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.identity import effective_team_id, full_name, name_hash
 from touchline.operators import team_form
-from touchline.operators.seasons import map_season, previous_seasons
+from touchline.operators.seasons import of_own_season, previous_seasons
 from touchline.schemas import PLAYER_KEY
 
 _NAME_SALTS = 1024
@@ -39,7 +39,7 @@ def link_to_previous_season(players: DataFrame, facts: DataFrame) -> DataFrame:
     Names are matched once, not player by player, and a name that several hold is never linked. The
     verdicts return to the players by name and salt, which spreads a very common name over many tasks.
     """
-    previous_season = map_season(previous_seasons(players)).alias("previous_season")
+    previous_season = of_own_season(previous_seasons(players)).alias("previous_season")
     salt = F.pmod(F.hash("player_id"), F.lit(_NAME_SALTS))
     named = players.select(*PLAYER_KEY, previous_season, full_name().alias("name"), salt.alias("salt"))
     holders = (
@@ -79,7 +79,7 @@ def priors_from_previous_season(teams: DataFrame, facts: DataFrame) -> DataFrame
         "season AS previous_season", "team AS effective_team_id", "element_type", "num_gameweeks", "form"
     )
     clubs = teams.withColumns(
-        {"previous_season": map_season(previous_seasons(teams)), "effective_team_id": effective_team_id()}
+        {"previous_season": of_own_season(previous_seasons(teams)), "effective_team_id": effective_team_id()}
     )
     return clubs.join(form, ["previous_season", "effective_team_id"]).selectExpr(
         "season", "team_code", "element_type", "effective_team_id", "num_gameweeks", "form AS prior_points"

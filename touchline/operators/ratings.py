@@ -1,11 +1,11 @@
 """Ways to rate and rank players."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ordering import rank_within
 from touchline.operators.player_form import window_sum_sql
-from touchline.operators.seasons import with_season_summary
+from touchline.operators.seasons import of_own_season
 from touchline.operators.team_form import appearances
 from touchline.schemas import PLAYER_KEY
 from touchline.scratch import materialize
@@ -63,7 +63,8 @@ def adjust_for_opponents(facts: DataFrame, sweeps: int = 10, shrinkage: float =
 
     Each effect is a mean residual, pulled towards zero as if by ``shrinkage`` average matches. The facts
     are reduced once to a row per player that lists their matches, at most one per gameweek. A sweep
-    scans those rows with the opponents' effects beside them and shuffles only sums per opponent.
+    scans those rows and shuffles only sums per opponent. Player effects are never stored or joined:
+    they follow from the opponents' effects, one number per club, which are all that a sweep hands on.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
@@ -75,33 +76,42 @@ def adjust_for_opponents(facts: DataFrame, sweeps: int = 10, shrinkage: float =
             F.collect_list(F.struct("opponent_team", "total_points")).alias("matches"),
         )
     )
-    faced = F.aggregate("matches", F.lit(0.0), lambda total, match: total + F.col("effects")[match["opponent_team"]])
-    rows = with_season_summary(players, players, (F.sum("points") / F.sum("appearances")).alias("mean"))
-    explained = F.lit(0.0)
-    for _ in range(sweeps):
-        surplus = F.expr("points - appearances * mean") - explained
-        player_effects = rows.withColumn("effect", surplus / (F.col("appearances") + shrinkage))
-        opponent_effects = (
-            player_effects.selectExpr("season", "mean", "effect", "inline(matches)")
-            .groupBy("opponent_team", "season", "mean")
-            .agg(
-                F.count("*").alias("appearances"),
-                (F.expr("sum(total_points - mean - effect)") / (F.count("*") + shrinkage)).alias("effect"),
-            )
-        )
-        rows = with_season_summary(
-            players,
-            opponent_effects,
-            F.first("mean").alias("mean"),
-            F.expr("map_from_entries(collect_list(struct(opponent_team, effect))) AS effects"),
-        )
-        explained = faced
+    means = players.groupBy("season").agg(F.sum("points") / F.sum("appearances")).collect()
+    players = players.withColumn("mean", of_own_season(dict(means), "double"))
+
+    faced = F.lit(0.0)
+    for _ in range(sweeps - 1):
+        faced = _effects_faced(_opponent_effects(_player_effects(players, faced, shrinkage), shrinkage))
+    player_effects = _player_effects(players, faced, shrinkage)
+    return _ratings(player_effects, "player", "player_id").unionByName(
+        _ratings(_opponent_effects(player_effects, shrinkage), "opponent", "opponent_team")
+    )
+
+
+def _player_effects(players: DataFrame, faced: Column, shrinkage: float) -> DataFrame:
+    surplus = F.expr("points - appearances * mean") - faced
+    return players.withColumn("effect", surplus / (F.col("appearances") + shrinkage))
+
+
+def _opponent_effects(player_effects: DataFrame, shrinkage: float) -> DataFrame:
+    effect = F.expr("sum(total_points - mean - effect)") / (F.count("*") + shrinkage)
+    return (
+        player_effects.selectExpr("season", "mean", "effect", "inline(matches)")
+        .groupBy("opponent_team", "season", "mean")
+        .agg(F.count("*").alias("appearances"), effect.alias("effect"))
+    )
+
+
+def _effects_faced(opponent_effects: DataFrame) -> Column:
+    """The sum of the effects of the opponents in a player's ``matches``."""
+    by_season: dict[str, dict[int, float]] = {}
+    for season, club, effect in opponent_effects.select("season", "opponent_team", "effect").collect():
+        by_season.setdefault(season, {})[club] = effect
+    effects = of_own_season(by_season, "map<string, double>")
+    return F.aggregate("matches.opponent_team", F.lit(0.0), lambda total, club: total + effects[club.cast("string")])
 
-    def ratings(effects: DataFrame, kind: str, entity: str) -> DataFrame:
-        return effects.selectExpr(
-            "season", f"'{kind}' AS kind", f"{entity} AS entity_id", "appearances", "mean + effect AS rating"
-        )
 
-    return ratings(player_effects, "player", "player_id").unionByName(
-        ratings(opponent_effects, "opponent", "opponent_team")
+def _ratings(effects: DataFrame, kind: str, entity: str) -> DataFrame:
+    return effects.selectExpr(
+        "season", f"'{kind}' AS kind", f"{entity} AS entity_id", "appearances", "mean + effect AS rating"
     )

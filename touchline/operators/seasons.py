@@ -1,5 +1,6 @@
 """Per-season summaries. There is one season a year, so they are small however large the tables grow."""
 
+import json
 from collections.abc import Mapping
 from itertools import pairwise
 
@@ -25,7 +26,6 @@ def previous_seasons(rows: DataFrame) -> dict[str, str]:
     return {later: earlier for earlier, later in pairwise(list_seasons(rows))}
 
 
-def map_season(mapping: Mapping[str, str]) -> Column:
-    """The season that ``mapping`` gives for the row's own; null if it gives none."""
-    choices = [F.when(F.col("season") == own, other) for own, other in mapping.items()]
-    return F.coalesce(*choices, F.lit(None).cast("string"))
+def of_own_season(values: Mapping[str, object], data_type: str = "string") -> Column:
+    """The entry of ``values`` for the row's season, as ``data_type``; null if there is none."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>")[F.col("season")]

@@ -22,8 +22,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # The JVM never compiles a longer method, and the fact table's 49 columns generate some.
-        "spark.sql.codegen.hugeMethodLimit": "8000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName("touchline").config(map=defaults | (settings or {}))
