@@ -42,14 +42,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert pc.list_value_length(left).equals(pc.list_value_length(right)), name
             left, right = left.flatten(), right.flatten()
         if name in exact:
-            differences = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
-            assert not differences, f"{name}: {differences[:3]}"
+            assert left.equals(right.cast(left.type)), f"{name}: {_first_difference(left, right)}"
         else:
             assert left.is_null().equals(right.is_null()), f"{name} is null in other rows"
             values = [side.to_numpy(zero_copy_only=False) for side in (left, right)]
             np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-9, err_msg=name)
 
 
+def _first_difference(left: pa.Array, right: pa.Array) -> tuple:
+    return next(pair for pair in zip(left.to_pylist(), right.to_pylist(), strict=True) if pair[0] != pair[1])
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     def describe(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):

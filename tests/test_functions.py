@@ -42,7 +42,7 @@ def test_label_weights(spark):
     "data_type, readings",
     [
         ("bigint", {"2": 2, "-20.00": -20, "9007199254740993": 2**53 + 1, "2.5": None, "9" * 20: None}),
-        ("double", {"39.6": 39.6, "1e2": 100.0, "NaN": None, "-Infinity": None}),
+        ("double", {"39.6": 39.6, "1e2": 100.0, "NaN": None, "-Infinity": None, "2f": None}),
         ("boolean", {"true": True, "False": False, "1": None, "yes": None}),
         (
             "timestamp",

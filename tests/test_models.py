@@ -9,9 +9,8 @@ from tests.comparison import ask_duckdb, assert_matches_sql, assert_same_rows, d
 from touchline.models import diagnostics, encoding, experiments, metrics, seasonal
 from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare
 from touchline.operators.training import numeric_features
-from touchline.plans import features_sql, modelling, streams
+from touchline.plans import features_sql, modelling, modelling_sql, streams
 from touchline.plans.inputs import Inputs
-from touchline.plans.inputs_sql import effective_code
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
 from touchline.sources.store import Store
@@ -19,7 +18,6 @@ from touchline.sources.store import Store
 SMALL = Boosting(trees=3, max_depth=3)
 TINY = Boosting(trees=2, max_depth=2)
 LAST_POINTS = "total_points_rolling_previous_1"
-LABELLED = f"SELECT * FROM ({features_sql.TRAINING_TABLE}) WHERE total_points IS NOT NULL"
 
 
 def frame(result) -> pd.DataFrame:
@@ -93,6 +91,14 @@ def test_a_planted_signal_is_learned_despite_nulls_and_unseen_categories(spark,
     np.testing.assert_array_equal(scored["fitted"], scored[PREDICTION])
 
 
+def test_a_fit_does_not_depend_on_how_its_rows_are_stored(planted):
+    # Enough rows that MLlib picks its split candidates from a sample.
+    many = planted.withColumn("player_id", F.explode(F.expr("sequence(player_id * 12, player_id * 12 + 11)")))
+    many = many.withColumn(LAST_POINTS, F.expr("total_points + pmod(hash(player_id, gameweek), 9973) / 997"))
+    fits = [PointsModel.fit(prepare(stored), TINY) for stored in (many.coalesce(1), many.repartition(5))]
+    assert rows(fits[0].predict(planted), *FACT_ID, PREDICTION) == rows(fits[1].predict(planted), *FACT_ID, PREDICTION)
+
+
 def test_importance_is_the_fall_in_training_error(planted, store):
     stumps = Boosting(trees=2, max_depth=1)
     table = planted.withColumn("total_points", F.expr(f"bigint(if({LAST_POINTS} IS NULL, 9, 0) + if(was_home, 2, 0))"))
@@ -139,11 +145,7 @@ def test_tuning_picks_the_best_candidate_without_the_test_rows(planted):
 
 def test_training_reports_the_score_of_the_rows_it_returns(trained, awkward_league):
     store, result = trained
-    expected = f"""
-    SELECT season, player_id, gameweek, total_points,
-           count(*) FILTER ("set" = 'train') OVER (PARTITION BY season) AS train_rows
-    FROM ({LABELLED}) QUALIFY "set" = 'test' AND train_rows > 0"""
-    assert_matches_sql(result.drop(PREDICTION, "test_score"), expected, awkward_league)
+    assert_matches_sql(result.drop(PREDICTION, "test_score"), modelling_sql.TESTED_ROWS, awkward_league)
     for season, scored in frame(result).groupby("season"):
         error, spread = ((scored["total_points"] - scored[PREDICTION]) ** 2).mean(), scored["total_points"].var(ddof=0)
         score = pytest.approx(1 - error / spread if spread else float(error == 0))
@@ -153,10 +155,7 @@ def test_training_reports_the_score_of_the_rows_it_returns(trained, awkward_leag
 
 def test_stored_models_score_every_row_as_the_fitted_ones_do(spark, awkward_league):
     scored = modelling.score_stored_model(spark, awkward_league, boosting=TINY)
-    expected = f"""
-    SELECT season, player_id, gameweek, "set", total_points FROM ({features_sql.TRAINING_TABLE})
-    WHERE season IN (SELECT season FROM ({LABELLED}) WHERE "set" = 'train')"""
-    assert_matches_sql(scored.drop("fitted_points", PREDICTION), expected, awkward_league)
+    assert_matches_sql(scored.drop("fitted_points", PREDICTION), modelling_sql.SCORED_ROWS, awkward_league)
     points = frame(scored)
     assert np.isfinite(points[PREDICTION]).all() and points[PREDICTION].equals(points["fitted_points"])
 
@@ -189,50 +188,33 @@ def test_streamed_predictions_equal_batch_scoring(spark, awkward_league, store):
 def test_picks_are_ranked_by_points_times_availability(spark, trained, awkward_league):
     store, _ = trained
     picks = modelling.availability_adjusted_picks(spark, awkward_league, store.base, TINY)
-    expected = f"""
-    SELECT *, row_number() OVER (PARTITION BY season, element_type ORDER BY expected_points DESC, player_id) AS place
-    FROM (SELECT p.season, player_id, element_type, count(*) AS num_fixtures,
-                 coalesce(nullif(any_value(chance_of_playing_next_round)::VARCHAR, 'nan')::DOUBLE / 100, 1)
-                     AS availability,
-                 sum(x.predicted_points) AS predicted_points, sum(x.predicted_points) * availability AS expected_points
-          FROM '{store.location("predictions")}/*/*.parquet' x
-          JOIN players p ON p.season = x.season AND p.id = player_id
-          WHERE element_type IS NOT NULL GROUP BY p.season, player_id, element_type)"""
-    assert_matches_sql(picks, expected, awkward_league)
+    assert_matches_sql(picks.drop(PREDICTION, "expected_points", "place"), modelling_sql.PICKED_PLAYERS, awkward_league)
+
+    totals = frame(store.read("predictions")).groupby(["season", "player_id"])[PREDICTION].sum()
+    ranked = frame(picks).sort_values(["expected_points", "player_id"], ascending=[False, True])
+    ranked = ranked.set_index(["season", "player_id"])
+    np.testing.assert_allclose(ranked[PREDICTION], totals[ranked.index])
+    np.testing.assert_array_equal(ranked["expected_points"], ranked[PREDICTION] * ranked["availability"])
+    np.testing.assert_array_equal(ranked["place"], ranked.groupby(["season", "element_type"]).cumcount() + 1)
+
+
+def test_backtests_and_tuning_use_the_right_rows_of_every_season(spark, awkward_league):
+    stump = Boosting(trees=1, max_depth=1)
+    backtest = modelling.walk_forward_backtest(spark, awkward_league, stump)
+    assert_matches_sql(backtest.drop(PREDICTION), modelling_sql.BACKTESTED_ROWS, awkward_league)
+    tuned = modelling.tune_points_model(spark, awkward_league, stump)
+    assert_matches_sql(tuned.drop("validation_rmse", "chosen"), modelling_sql.TUNING_CANDIDATES, awkward_league)
+    assert rows(tuned.where("chosen AND season = '2020/21'"), "max_depth", "rate_percent") == [(2, 10)]
 
 
 def test_long_range_labels_train_only_on_rows_whose_horizon_is_train(spark, awkward_league):
     predicted = modelling.label_variant_models(spark, awkward_league, boosting=TINY)
-    expected = f"""
-    WITH reach AS (
-        SELECT *, count(*) FILTER ("set" = 'train') OVER (
-            PARTITION BY season, player_id ORDER BY gameweek ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) = 5 AS fitted
-        FROM ({features_sql.TRAINING_TABLE})),
-    labels AS (
-        SELECT *, unnest(['total_points_next_5', 'total_points_weighted']) AS label_name,
-               unnest([total_points_rolling_next_5, weighted_label]) AS label_value
-        FROM reach JOIN ({features_sql.WEIGHTED_LABELS}) USING (season, player_id, gameweek))
-    SELECT label_name, season, player_id, gameweek, label_value,
-           count(*) FILTER (fitted) OVER (PARTITION BY season, label_name) AS train_rows
-    FROM labels WHERE label_value IS NOT NULL QUALIFY "set" = 'test' AND train_rows > 0"""
-    assert_matches_sql(predicted.drop("predicted_value"), expected, awkward_league)
+    assert_matches_sql(predicted.drop("predicted_value"), modelling_sql.LONG_RANGE_TEST_ROWS, awkward_league)
 
 
 def test_a_carried_over_model_is_fitted_on_the_season_before(spark, awkward_league):
     predicted = modelling.carry_over_model(spark, awkward_league, TINY)
-
-    def effective(column):
-        return f"(SELECT {effective_code('min(code)')} FROM teams c WHERE c.season = t.season AND c.id = t.{column})"
-
-    expected = f"""
-    SELECT season, player_id, gameweek, model_season, train_rows, total_points,
-           {effective("team_id")} AS effective_team_id, {effective("opponent_team")} AS effective_opponent_id
-    FROM ({features_sql.TRAINING_TABLE}) t JOIN (
-        SELECT season AS model_season, lead(season) OVER (ORDER BY season) AS season,
-               count(total_points) FILTER ("set" <> 'cold_start') AS train_rows
-        FROM ({features_sql.TRAINING_TABLE}) GROUP BY model_season) USING (season)
-    WHERE train_rows > 0"""
-    assert_matches_sql(predicted.drop(PREDICTION), expected, awkward_league)
+    assert_matches_sql(predicted.drop(PREDICTION), modelling_sql.CARRIED_OVER_ROWS, awkward_league)
     assert set(rows(predicted.where("model_season = '2020/21'"), PREDICTION)) == {(2,)}
 
 

@@ -9,12 +9,6 @@ from touchline.sources.store import IncompleteOutputError, Store
 
 TINY = Boosting(trees=2, max_depth=2)
 
-UPCOMING_MATCHES = f"""
-SELECT season FROM ({ingest_sql.LATEST_PLAYERS}) JOIN ({ingest_sql.LATEST_TEAMS}) USING (season, team_code)
-JOIN (SELECT * FROM ({ingest_sql.LATEST_FIXTURES}) WHERE NOT started
-      QUALIFY event = min(event) OVER (PARTITION BY season)) USING (season)
-WHERE team_id IN (team_h, team_a)"""
-FITTED_ROWS = f"""FROM ({refresh_sql.LANDED_TRAINING_TABLE}) WHERE "set" = 'train' AND total_points IS NOT NULL"""
 TABLES = {
     outputs.PLAYERS: ingest_sql.LATEST_PLAYERS,
     outputs.TEAMS: ingest_sql.LATEST_TEAMS,
@@ -25,8 +19,8 @@ TABLES = {
 }
 COUNTED = TABLES | {
     outputs.PLAYER_STATS: refresh_sql.LANDED_FACTS,
-    "points_model": FITTED_ROWS,
-    outputs.PREDICTIONS: f"FROM ({UPCOMING_MATCHES}) SEMI JOIN ({FITTED_ROWS}) USING (season)",
+    "points_model": refresh_sql.FITTED_ROWS,
+    outputs.PREDICTIONS: refresh_sql.PREDICTED_MATCHES,
 }
 
 
@@ -51,6 +45,8 @@ def test_a_refresh_that_stops_is_resumed_and_a_new_one_replaces_it(spark, awkwar
         store.read(outputs.FACTS)
     finished, half_written = files_of(outputs.PLAYERS, outputs.TEAMS, outputs.HISTORIES), files_of(outputs.FACTS)
 
+    with pytest.raises(ValueError, match="The run to resume read"):
+        refresh_seasons(spark, "elsewhere", store.base, resume=True)
     report = refresh(resume=True)
     everything = files_of(*OUTPUT_NAMES)
     assert finished.items() <= everything.items()

@@ -28,7 +28,8 @@ def parse_sql(text: str, data_type: str) -> str:
             return f"try_cast({whole} AS bigint)"
         case "double":
             number = f"try_cast({text} AS double)"
-            return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
+            # Java would read a trailing letter, as in "2f", as a type suffix.
+            return f"if(abs({number}) < double('Infinity') AND substr({text}, -1) <= '9', {number}, NULL)"
         case "boolean":
             return f"CASE WHEN {text} IN ('true', 'True') THEN true WHEN {text} IN ('false', 'False') THEN false END"
         case "timestamp":

@@ -56,7 +56,10 @@ class Refresh:
     ) -> "Refresh":
         """Start a new run in ``store``, or with ``resume`` take up the one that was last started there."""
         if resume and store.has(_LAST_RUN):
-            return cls(inputs, replace(store, run_id=store.record(_LAST_RUN)["run_id"]), sources)
+            last = store.record(_LAST_RUN)
+            if last["input"] != inputs.folder:
+                raise ValueError(f"The run to resume read {last['input']}, not {inputs.folder}")
+            return cls(inputs, replace(store, run_id=last["run_id"]), sources)
         with store.writing(_LAST_RUN, {"input": inputs.folder}):
             return cls(inputs, store, sources)
 

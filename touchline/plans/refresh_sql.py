@@ -1,7 +1,7 @@
 """DuckDB SQL for tables that :mod:`touchline.plans.refresh` builds from the landed JSON."""
 
 from touchline.plans.features_sql import training_table
-from touchline.plans.ingest_sql import LATEST_PLAYERS, LATEST_TEAMS, LISTED_PLAYERS_HISTORIES
+from touchline.plans.ingest_sql import LATEST_FIXTURES, LATEST_PLAYERS, LATEST_TEAMS, LISTED_PLAYERS_HISTORIES
 from touchline.plans.inputs_sql import NAME_HASH, effective_code
 
 LANDED_FACTS = f"""
@@ -11,3 +11,12 @@ FROM ({LISTED_PLAYERS_HISTORIES}) JOIN ({LATEST_PLAYERS}) USING (season, player_
 JOIN ({LATEST_TEAMS}) USING (season, team_code)"""
 
 LANDED_TRAINING_TABLE = training_table(LANDED_FACTS)
+
+FITTED_ROWS = f"""SELECT * FROM ({LANDED_TRAINING_TABLE}) WHERE "set" = 'train' AND total_points IS NOT NULL"""
+
+PREDICTED_MATCHES = f"""
+SELECT season, player_id, id AS fixture
+FROM ({LATEST_PLAYERS}) JOIN ({LATEST_TEAMS}) USING (season, team_code)
+JOIN (SELECT * FROM ({LATEST_FIXTURES}) WHERE NOT started
+      QUALIFY event = min(event) OVER (PARTITION BY season)) USING (season)
+WHERE team_id IN (team_h, team_a) AND season IN (SELECT season FROM ({FITTED_ROWS}))"""
