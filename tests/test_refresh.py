@@ -1,10 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import ask_duckdb, assert_matches_sql, data_files, rows
 from touchline.__main__ import build_parser, jobs, main
 from touchline.models.boosting import Boosting
-from touchline.plans import facts_sql, ingest_sql, outputs, refresh_sql
-from touchline.plans.refresh import OUTPUT_NAMES, refresh_seasons
+from touchline.plans import facts_sql, features_sql, ingest_sql, outputs, refresh_sql
+from touchline.plans.refresh import OUTPUT_NAMES, season_refresh
 from touchline.sources.store import IncompleteOutputError, Store
 
 TINY = Boosting(trees=2, max_depth=2)
@@ -26,7 +28,7 @@ COUNTED = TABLES | {
 
 def test_a_refresh_that_stops_is_resumed_and_a_new_one_replaces_it(spark, awkward_league, store, monkeypatch):
     def refresh(resume):
-        return refresh_seasons(spark, awkward_league, store.base, resume, TINY)
+        return season_refresh(spark, awkward_league, store.base, resume, TINY)
 
     def files_of(*names):
         return {path: time for name in names for path, time in data_files(store.location(name)).items()}
@@ -45,8 +47,8 @@ def test_a_refresh_that_stops_is_resumed_and_a_new_one_replaces_it(spark, awkwar
         store.read(outputs.FACTS)
     finished, half_written = files_of(outputs.PLAYERS, outputs.TEAMS, outputs.HISTORIES), files_of(outputs.FACTS)
 
-    with pytest.raises(ValueError, match="The run to resume read"):
-        refresh_seasons(spark, "elsewhere", store.base, resume=True)
+    with pytest.raises(ValueError, match="had other settings"):
+        season_refresh(spark, "elsewhere", store.base, resume=True)
     report = refresh(resume=True)
     everything = files_of(*OUTPUT_NAMES)
     assert finished.items() <= everything.items()
@@ -67,6 +69,18 @@ def test_a_refresh_that_stops_is_resumed_and_a_new_one_replaces_it(spark, awkwar
     assert files_of(*OUTPUT_NAMES).keys().isdisjoint(everything)
 
 
+def test_a_refresh_can_use_another_window_and_hand_over_csv(spark, small_league, store):
+    options = ["--window", "3", "--train-share", "0.6", "--file-format", "csv", "--trees", "1", "--max-depth", "1"]
+    main(["season_refresh", "--input", small_league, "--output", store.base, *options])
+
+    windowed = Store(spark, store.base, "window_3")
+    assert {Path(path).suffix for path in data_files(windowed.location(outputs.FACTS))} == {".csv"}
+    expected = features_sql.training_table(refresh_sql.LANDED_FACTS, window=3, train_share=0.6)
+    assert_matches_sql(windowed.read(outputs.TRAINING), expected, small_league)
+    predicted = windowed.read(outputs.PREDICTIONS).select("season", "player_id", "fixture")
+    assert_matches_sql(predicted, refresh_sql.PREDICTED_MATCHES, small_league)
+
+
 def test_the_command_line_runs_a_job(spark, small_league, store, tmp_path):
     main(["next_gameweek", "--input", small_league, "--save", str(tmp_path / "next")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "next")), facts_sql.SEASON_PROGRESS, small_league)
@@ -79,6 +93,6 @@ def test_the_command_line_runs_a_job(spark, small_league, store, tmp_path):
 
 
 def test_job_parameters_become_options():
-    arguments = build_parser().parse_args(["training_data", "--input", "in", "--window", "3"])
-    assert (arguments.window, arguments.train_share, arguments.output_dir) == (3, 0.8, None)
-    assert "refresh_seasons" not in jobs() and "season_refresh" in jobs()
+    arguments = build_parser().parse_args(["training_data", "--input", "in", "--output", "out", "--window", "3"])
+    assert (arguments.window, arguments.train_share, arguments.output_dir) == (3, 0.8, "out")
+    assert "open_store" not in jobs() and "season_refresh" in jobs()

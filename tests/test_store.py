@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -30,8 +31,8 @@ def test_values_survive_a_round_trip(table, store, file_format):
     at = datetime(2021, 10, 31, 1, 30, 0, 123456, UTC)
     records = [(2**62 + number, text, 0.1 + 0.2, at, True) for number, text in enumerate(texts)] + [(None,) * 5]
     written = table("id bigint, text string, share double, at timestamp, flag boolean", records)
-    store.write("t", written.limit(1), file_format=file_format)
-    store.write("t", written, file_format=file_format)
+    for version in (written.limit(1), written):
+        replace(store, file_format=file_format).write("t", version)
     assert store.read("t").dtypes == written.dtypes
     assert rows(store.read("t")) == rows(written)
 
@@ -74,12 +75,21 @@ def test_a_named_season_is_emptied_when_it_has_no_rows(table, store, condition):
     assert rows(stored) == [("a", 1, 1), *rows(replacement)]
 
 
+def test_a_season_cannot_be_stored_in_another_format_than_the_rest(table, store):
+    store.replace_seasons("t", table(SCORES, [("a", 1, 1)]))
+    with pytest.raises(ValueError, match="has format parquet, not csv"):
+        replace(store, file_format="csv").replace_seasons("t", table(SCORES, [("b", 1, 1)]))
+    assert rows(store.read("t")) == [("a", 1, 1)]
+
+
 def test_a_failed_write_is_never_read_as_finished(table, store):
     scores = table(SCORES, [("a", 1, 1)]).repartition(2)
     with pytest.raises(Exception, match="disk full"):
         store.replace_seasons("t", scores.withColumn("points", F.raise_error(F.lit("disk full")).cast("bigint")))
     with pytest.raises(IncompleteOutputError):
         store.read("t")
+    with pytest.raises(IncompleteOutputError):
+        store.merge("t", scores, ["season"], highest_points)
     assert rows(store.replace_seasons("t", scores)) == [("a", 1, 1)]
 
 

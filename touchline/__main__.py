@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = f"--{name.replace('_', '-')}"
     if name == "output_dir":
-        command.add_argument("--output", dest=name, help="base location of the stored outputs")
+        command.add_argument("--output", dest=name, required=True, help="base location of the stored outputs")
     elif isinstance(default, Boosting):
         for option in _BOOSTING_OPTIONS:
             _add_options(command, option, getattr(default, option))

@@ -100,10 +100,11 @@ def model_figures(store: Store, name: str = MODEL_NAME) -> dict[str, dict]:
     return store.report(name)["seasons"] if store.has(name) else {}
 
 
-def load_models(store: Store, name: str = MODEL_NAME) -> dict[str, PointsModel]:
-    """Every season's stored model, rebuilt from its files alone."""
+def load_models(store: Store, seasons: Collection[str] | None = None, name: str = MODEL_NAME) -> dict[str, PointsModel]:
+    """The stored models of those ``seasons`` that have one, or of all, rebuilt from their files alone."""
 
     def load(season: str) -> PointsModel:
         return PointsModel.load(store.spark, model_location(store, season, name))
 
-    return concurrently(store.spark, load, model_figures(store, name))
+    stored = [season for season in model_figures(store, name) if seasons is None or season in seasons]
+    return concurrently(store.spark, load, stored)

@@ -28,12 +28,13 @@ def training_data(
     :func:`point_in_time_training_data` does without.
     """
     facts = Inputs(spark, data_dir).facts(training.TRAINING_INPUTS)
-    return outputs.store_training_table(open_store(spark, output_dir), facts, window=window, train_share=train_share)
+    store = open_store(spark, output_dir, outputs.window_prefix(window))
+    return outputs.store_training_table(store, facts, window=window, train_share=train_share)
 
 
 def training_data_window_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with five-match player form, and so a cold start of five gameweeks."""
-    return training.build_training_table(Inputs(spark, data_dir).facts(training.TRAINING_INPUTS), window=5)
+    return Inputs(spark, data_dir).training_table(window=5)
 
 
 def point_in_time_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +57,11 @@ def weighted_label(spark: SparkSession, data_dir: str, horizon: int = 5) -> Data
     return with_weighted_label(Inputs(spark, data_dir).facts([training.LABEL]), horizon)
 
 
-def upcoming_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_features(spark: SparkSession, data_dir: str, window: int = training.DEFAULT_WINDOW) -> DataFrame:
     """The model's inputs for every player's matches in the next gameweek."""
     inputs = Inputs(spark, data_dir)
-    facts = inputs.facts(training.TRAINING_INPUTS)
-    return schedule.next_gameweek_features(schedule.upcoming_club_fixtures(inputs.fixtures()), inputs.squads(), facts)
+    upcoming, facts = schedule.upcoming_club_fixtures(inputs.fixtures()), inputs.facts(training.TRAINING_INPUTS)
+    return schedule.next_gameweek_features(upcoming, inputs.squads(), facts, window=window)
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ def player_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """Store each player's form after every match: the mean of the standard stats over the last ``window``."""
-    facts = Inputs(spark, data_dir).facts(STANDARD_STATS)
-    return outputs.store_player_stats(open_store(spark, output_dir), facts, window=window)
+    store = open_store(spark, output_dir, outputs.window_prefix(window))
+    return outputs.store_player_stats(store, Inputs(spark, data_dir).facts(STANDARD_STATS), window=window)
 
 
 def rolling_previous(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.operators.facts import build_facts, squads
-from touchline.operators.training import TRAINING_INPUTS, build_training_table
+from touchline.operators.training import DEFAULT_WINDOW, TRAINING_INPUTS, build_training_table
 from touchline.scratch import materialize
 from touchline.sources.tables import InputTables
 
@@ -18,9 +18,9 @@ class Inputs(InputTables):
     def squads(self) -> DataFrame:
         return squads(self.players(), self.teams())
 
-    def training_table(self) -> DataFrame:
-        return build_training_table(self.facts(TRAINING_INPUTS))
+    def training_table(self, window: int = DEFAULT_WINDOW) -> DataFrame:
+        return build_training_table(self.facts(TRAINING_INPUTS), window)
 
-    def reusable_training_table(self) -> DataFrame:
+    def reusable_training_table(self, window: int = DEFAULT_WINDOW) -> DataFrame:
         """The training table computed once and kept by season, for jobs that pass over it repeatedly."""
-        return materialize(self.training_table(), ["season"])
+        return materialize(self.training_table(window), ["season"])

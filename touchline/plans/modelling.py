@@ -7,27 +7,30 @@ from touchline.models import baselines, diagnostics, experiments, seasonal
 from touchline.models.boosting import PREDICTION, Boosting
 from touchline.operators.ratings import rank_picks
 from touchline.operators.schedule import MATCH_ID, frozen_form_features
-from touchline.operators.seasons import list_seasons
-from touchline.operators.training import LABEL, TRAINING_INPUTS, in_set, labelled
+from touchline.operators.seasons import list_seasons, of_own_season
+from touchline.operators.training import DEFAULT_WINDOW, LABEL, TRAINING_INPUTS, in_set, labelled
 from touchline.plans import outputs
 from touchline.plans.features import upcoming_features
 from touchline.plans.inputs import Inputs
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
 from touchline.sources.store import Store, open_store
-from touchline.sources.tables import literal_table
 
 
 def train_points_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: Boosting = Boosting(),
+    window: int = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Fit and store each season's model. Returns its predictions for the test rows, with their R-squared."""
-    store, table = open_store(spark, output_dir), Inputs(spark, data_dir).reusable_training_table()
-    models = seasonal.train_and_store(store, table, boosting)
-    reported = [{"season": season, **figures} for season, figures in seasonal.model_figures(store).items()]
-    report = literal_table(spark, reported, "season string, train_rows bigint, test_score double")
-    tested = seasonal.predict_by_season(models, labelled(in_set(table, "test")))
-    return tested.join(report, "season").select(*FACT_ID, LABEL, "train_rows", PREDICTION, "test_score")
+    store = open_store(spark, output_dir, outputs.window_prefix(window))
+    table = Inputs(spark, data_dir).reusable_training_table(window)
+    models = seasonal.train_and_store(store, table, boosting, window=window)
+    figures = of_own_season(seasonal.model_figures(store), "struct<train_rows: bigint, test_score: double>")
+    tested = seasonal.predict_by_season(models, labelled(in_set(table, "test"))).withColumn("figures", figures)
+    return tested.select(*FACT_ID, LABEL, "figures.train_rows", PREDICTION, "figures.test_score")
 
 
 def score_stored_model(
@@ -41,11 +44,15 @@ def score_stored_model(
 
 
 def predict_upcoming(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: Boosting = Boosting(),
+    window: int = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Store every player's predicted points for the next gameweek's matches, by the season's stored model."""
-    store, inputs = open_store(spark, output_dir), Inputs(spark, data_dir)
-    predictions = _score_with_stored_models(store, inputs, upcoming_features(spark, data_dir), boosting)
+    store, inputs = open_store(spark, output_dir, outputs.window_prefix(window)), Inputs(spark, data_dir)
+    predictions = _score_with_stored_models(store, inputs, upcoming_features(spark, data_dir, window), boosting, window)
     return outputs.store_predictions(store, predictions, list_seasons(inputs.fixtures()))
 
 
@@ -119,11 +126,14 @@ def feature_importance(
     return diagnostics.input_importance(store, models)
 
 
-def _score_with_stored_models(store: Store, inputs: Inputs, features: DataFrame, boosting: Boosting) -> DataFrame:
+def _score_with_stored_models(
+    store: Store, inputs: Inputs, features: DataFrame, boosting: Boosting, window: int = DEFAULT_WINDOW
+) -> DataFrame:
     """Score with the models in the store. A season that has none yet is trained and stored first."""
     features = materialize(features, ["season"])
-    untrained = [season for season in list_seasons(features) if season not in seasonal.model_figures(store)]
+    seasons = list_seasons(features)
+    untrained = sorted(set(seasons) - seasonal.model_figures(store).keys())
     if untrained:
-        table = inputs.training_table().where(F.col("season").isin(untrained))
-        seasonal.train_and_store(store, materialize(table, ["season"]), boosting, seasons=untrained)
-    return seasonal.predict_by_season(seasonal.load_models(store), features)
+        table = inputs.training_table(window).where(F.col("season").isin(untrained))
+        seasonal.train_and_store(store, materialize(table, ["season"]), boosting, window=window, seasons=untrained)
+    return seasonal.predict_by_season(seasonal.load_models(store, seasons), features)

@@ -38,9 +38,9 @@ PREDICTION_COLUMNS = [
 ]
 
 
-def windowed_name(name: str, window: int) -> str:
-    """Column names depend on the window, so each window has a table of its own."""
-    return name if window == DEFAULT_WINDOW else f"{name}_window_{window}"
+def window_prefix(window: int) -> str:
+    """Feature columns are named after the window, so any but the default keeps its outputs in a folder apart."""
+    return "" if window == DEFAULT_WINDOW else f"window_{window}"
 
 
 def store_players(store: Store, player_payloads: DataFrame, seasons: Collection[str] = ()) -> DataFrame:
@@ -69,7 +69,7 @@ def store_facts(store: Store, facts: DataFrame, seasons: Collection[str] = ()) -
 def store_player_stats(
     store: Store, facts: DataFrame, seasons: Collection[str] = (), window: int = DEFAULT_WINDOW
 ) -> DataFrame:
-    return store.replace_seasons(windowed_name(PLAYER_STATS, window), rolling_means(facts, window), seasons)
+    return store.replace_seasons(PLAYER_STATS, rolling_means(facts, window), seasons)
 
 
 def store_training_table(
@@ -80,7 +80,7 @@ def store_training_table(
     train_share: float = DEFAULT_TRAIN_SHARE,
 ) -> DataFrame:
     table = build_training_table(facts, window, train_share)
-    return store.replace_seasons(windowed_name(TRAINING, window), table, seasons)
+    return store.replace_seasons(TRAINING, table, seasons)
 
 
 def store_predictions(store: Store, predictions: DataFrame, seasons: Collection[str] = ()) -> DataFrame:

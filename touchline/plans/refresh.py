@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from touchline.models.boosting import Boosting
 from touchline.operators import schedule
 from touchline.operators.facts import attach_player_and_club, squads
 from touchline.operators.seasons import list_seasons
+from touchline.operators.training import DEFAULT_TRAIN_SHARE, DEFAULT_WINDOW
 from touchline.plans import outputs
 from touchline.scratch import materialize
 from touchline.session import concurrently
@@ -40,28 +41,30 @@ _LAST_RUN = "last_refresh"
 
 @dataclass(frozen=True)
 class Refresh:
-    """One refresh of the seasons found in ``sources``. Every output is built from the stored ones before it.
+    """One refresh of the seasons found in ``sources``.
 
-    An output that was finished under the store's run id is left untouched, so repeating a run that
-    stopped does only what is left.
+    Every output is built from the stored ones before it. An output that was finished under the store's
+    run id is left untouched, so repeating a run that stopped does only what is left.
     """
 
     inputs: InputTables
     store: Store
     sources: tuple[str, ...] = ALL_SOURCES
-
-    @classmethod
-    def begin(
-        cls, inputs: InputTables, store: Store, resume: bool = False, sources: tuple[str, ...] = ALL_SOURCES
-    ) -> "Refresh":
-        """Start a new run in ``store``, or with ``resume`` take up the one that was last started there."""
-        if resume and store.has(_LAST_RUN):
-            last = store.record(_LAST_RUN)
-            if last["input"] != inputs.folder:
-                raise ValueError(f"The run to resume read {last['input']}, not {inputs.folder}")
-            return cls(inputs, replace(store, run_id=last["run_id"]), sources)
-        with store.writing(_LAST_RUN, {"input": inputs.folder}):
-            return cls(inputs, store, sources)
+    boosting: Boosting = Boosting()
+    window: int = DEFAULT_WINDOW
+    train_share: float = DEFAULT_TRAIN_SHARE
+
+    def begin(self, resume: bool = False) -> "Refresh":
+        """Record a new run in the store, or with ``resume`` take up the one that was last started there."""
+        settings = {"input": self.inputs.folder, "window": self.window, "train_share": self.train_share}
+        settings |= asdict(self.boosting)
+        if resume and self.store.has(_LAST_RUN):
+            last = self.store.record(_LAST_RUN)
+            if last["settings"] != settings:
+                raise ValueError(f"The run to resume had other settings: {last['settings']}")
+            return replace(self, store=replace(self.store, run_id=last["run_id"]))
+        with self.store.writing(_LAST_RUN, {"settings": settings}):
+            return self
 
     @cached_property
     def seasons(self) -> list[str]:
@@ -74,24 +77,25 @@ class Refresh:
 
     def build_training_table(self) -> None:
         """Store the players, clubs, histories, facts and training table."""
-        store, seasons, inputs = self.store, self.seasons, self.inputs
-        self._once(outputs.PLAYERS, lambda: outputs.store_players(store, inputs.raw("player_payloads"), seasons))
-        self._once(outputs.TEAMS, lambda: outputs.store_teams(store, inputs.raw("team_payloads"), seasons))
-        players, summaries = self.stored(outputs.PLAYERS), inputs.text("summary_payloads")
-        self._once(outputs.HISTORIES, lambda: outputs.store_histories(store, summaries, players, seasons))
-        facts = attach_player_and_club(self.stored(outputs.HISTORIES), players, self.stored(outputs.TEAMS))
-        self._once(outputs.FACTS, lambda: outputs.store_facts(store, facts, seasons))
-        self._once(outputs.TRAINING, lambda: outputs.store_training_table(store, self.stored(outputs.FACTS), seasons))
-
-    def build_everything(self, boosting: Boosting = Boosting()) -> None:
+        self._table(outputs.PLAYERS, outputs.store_players, self.inputs.raw("player_payloads"))
+        self._table(outputs.TEAMS, outputs.store_teams, self.inputs.raw("team_payloads"))
+        players, teams = self.stored(outputs.PLAYERS), self.stored(outputs.TEAMS)
+        self._table(outputs.HISTORIES, outputs.store_histories, self.inputs.text("summary_payloads"), players)
+        facts = attach_player_and_club(self.stored(outputs.HISTORIES), players, teams)
+        self._table(outputs.FACTS, outputs.store_facts, facts)
+        store_training_table = partial(outputs.store_training_table, window=self.window, train_share=self.train_share)
+        self._table(outputs.TRAINING, store_training_table, self.stored(outputs.FACTS))
+
+    def build_everything(self) -> None:
         """Store the training table and its inputs, then the fixtures, player form, models and predictions."""
-        store, seasons, inputs = self.store, self.seasons, self.inputs
         self.build_training_table()
         facts, table = self.stored(outputs.FACTS), self.stored(outputs.TRAINING)
-        self._once(outputs.FIXTURES, lambda: outputs.store_fixtures(store, inputs.raw("fixture_payloads"), seasons))
-        self._once(outputs.PLAYER_STATS, lambda: outputs.store_player_stats(store, facts, seasons))
-        self._once(seasonal.MODEL_NAME, lambda: seasonal.train_and_store(store, table, boosting, seasons=seasons))
-        self._once(outputs.PREDICTIONS, lambda: outputs.store_predictions(store, self._predictions(facts), seasons))
+        self._table(outputs.FIXTURES, outputs.store_fixtures, self.inputs.raw("fixture_payloads"))
+        self._table(outputs.PLAYER_STATS, partial(outputs.store_player_stats, window=self.window), facts)
+        if self._is_due(seasonal.MODEL_NAME):
+            seasonal.train_and_store(self.store, table, self.boosting, window=self.window, seasons=self.seasons)
+        if self._is_due(outputs.PREDICTIONS):
+            outputs.store_predictions(self.store, self._predictions(facts), self.seasons)
 
     def report(self) -> DataFrame:
         """Per season and output, the recorded row count; for the model, its train rows and test score."""
@@ -108,22 +112,28 @@ class Refresh:
     def _predictions(self, facts: DataFrame) -> DataFrame:
         upcoming = schedule.upcoming_club_fixtures(self.stored(outputs.FIXTURES))
         players = squads(self.stored(outputs.PLAYERS), self.stored(outputs.TEAMS))
-        features = materialize(schedule.next_gameweek_features(upcoming, players, facts), ["season"])
-        return seasonal.predict_by_season(seasonal.load_models(self.store), features)
+        features = schedule.next_gameweek_features(upcoming, players, facts, window=self.window)
+        models = seasonal.load_models(self.store, list_seasons(upcoming))
+        return seasonal.predict_by_season(models, materialize(features, ["season"]))
+
+    def _table(self, name: str, store_table: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+        if self._is_due(name):
+            store_table(self.store, *inputs, self.seasons)
 
-    def _once(self, name: str, build: Callable[[], object]) -> None:
-        if self.store.finished_in_this_run(name):
+    def _is_due(self, name: str) -> bool:
+        finished = self.store.finished_in_this_run(name)
+        if finished:
             logger.info("Reusing %s", self.store.location(name))
-        else:
-            build()
+        return not finished
 
 
 def refresh_seasons(
-    spark: SparkSession, data_dir: str, base: str, resume: bool = False, boosting: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, base: str, resume: bool = False, file_format: str = "parquet", **settings
 ) -> DataFrame:
-    """Store all nine outputs of every landed season under ``base``, and return the run's report."""
-    refresh = Refresh.begin(InputTables(spark, data_dir), Store(spark, base), resume)
-    refresh.build_everything(boosting)
+    """Run a whole :class:`Refresh` with ``settings`` into the required location ``base``; returns its report."""
+    store = Store(spark, base, outputs.window_prefix(settings.get("window", DEFAULT_WINDOW)), file_format)
+    refresh = Refresh(InputTables(spark, data_dir), store, **settings).begin(resume)
+    refresh.build_everything()
     return refresh.report()
 
 
@@ -133,6 +143,15 @@ def season_refresh(
     output_dir: str | None = None,
     resume: bool = False,
     boosting: Boosting = Boosting(),
+    window: int = DEFAULT_WINDOW,
+    train_share: float = DEFAULT_TRAIN_SHARE,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Run everything from landed JSON to predictions. With ``resume``, finish a run that stopped."""
-    return refresh_seasons(spark, data_dir, open_store(spark, output_dir).base, resume, boosting)
+    """Store all nine outputs of every landed season, from JSON to predictions, and return the run's report.
+
+    With ``resume``, finish the run that stopped in ``output_dir``.
+    """
+    if resume and output_dir is None:
+        raise ValueError("Name the output folder of the run to resume")
+    settings = {"boosting": boosting, "window": window, "train_share": train_share}
+    return refresh_seasons(spark, data_dir, open_store(spark, output_dir).base, resume, file_format, **settings)

@@ -20,10 +20,10 @@ def csv_table_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "players_csv"
 ) -> DataFrame:
     """Export the players as CSV, export them again over it, and return what the next job would read."""
-    store = open_store(spark, output_dir)
+    store = open_store(spark, output_dir, file_format="csv")
     players = Inputs(spark, data_dir).players().select("season", *PLAYER_TYPES)
     for _ in range(2):
-        store.write(name, players, file_format="csv")
+        store.write(name, players)
     return store.read(name)
 
 

@@ -22,8 +22,8 @@ from touchline.sources import files
 
 logger = logging.getLogger(__name__)
 
-# With these options text survives CSV unchanged. A file with line breaks inside its fields cannot be
-# split between readers, so files are kept short.
+# With these options text survives CSV unchanged, except that empty text reads as null. A file with line
+# breaks inside its fields cannot be split between readers, so files are kept short.
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -46,16 +46,19 @@ class IncompleteOutputError(RuntimeError):
 
 @dataclass(frozen=True)
 class Store:
-    """Writes and reads outputs by name. ``run_id`` is recorded with each output that it finishes."""
+    """Writes outputs by name in ``file_format``, recording ``run_id`` with each, and reads them in any format."""
 
     spark: SparkSession
     base: str
     prefix: str = ""
+    file_format: str = "parquet"
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def __post_init__(self) -> None:
         if not self.base:
             raise ValueError("A store needs a base location")
+        if self.file_format not in _FORMAT_OPTIONS:
+            raise ValueError(f"Unknown table format: {self.file_format}")
 
     def location(self, name: str) -> str:
         return "/".join([self.base.rstrip("/"), *filter(None, [self.prefix.strip("/"), name])])
@@ -94,19 +97,17 @@ class Store:
         """The figures recorded by the last write of an output."""
         return self.complete_record(name).get("report", {})
 
-    def write(
-        self, name: str, table: DataFrame | None, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> None:
+    def write(self, name: str, table: DataFrame | None, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table. An absent output (None) writes nothing."""
         if table is None:
             return
-        record = _describe(table, partition_by, file_format)
+        record = self._describe(table, partition_by)
         with self.writing(name, record):
             self._save_rows(name, table, record, "static")
 
     def replace_partitions(self, name: str, table: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``table`` has rows for, and leave the files of the others alone."""
-        record = _describe(table, partition_by)
+        record = self._describe_part(name, table, partition_by)
         with self.writing(name, record):
             self._save_rows(name, table, record, "dynamic")
 
@@ -122,7 +123,7 @@ class Store:
         Seasons named in ``seasons`` are replaced even if that leaves them empty. The report holds the
         column count, the column types and, per stored season, the row count and the ``metrics``.
         """
-        record = _describe(table, ["season"])
+        record = self._describe_part(name, table, ["season"])
         folders = {unquote(child): child for child in files.list_names(self.spark, self.location(name))}
         due = {season: folders[f"season={season}"] for season in seasons if f"season={season}" in folders}
         written = Observation()
@@ -132,7 +133,8 @@ class Store:
             self._save_rows(name, rows, record, "dynamic")
             for season, folder in due.items():
                 if season not in written.get.get("seasons", []):
-                    table.drop("season").limit(0).write.parquet(f"{self.location(name)}/{folder}", "overwrite")
+                    nothing = table.drop("season").limit(0)
+                    self._save_rows(f"{name}/{folder}", nothing, self._describe(nothing, []), "static")
             stored = self._scan(name, record)
             record["report"] = _season_report(stored, metrics or {})
         logger.info("Stored %s: %s", self.location(name), record["report"])
@@ -154,9 +156,9 @@ class Store:
         """
         self.recover(name)
         keys = list(dict.fromkeys([*keys, *partition_by]))
-        if not self.has(name):
+        if self._awaits_first_batch(name):
             return self.merge(name, batch, partition_by, lambda rows: keep_first(rows, keys, order))
-        touched = partitions_of(batch, partition_by)
+        touched = _partitions_of(batch, partition_by)
         stored = self.read(name).where(touched).withColumn("_new", F.lit(False))
         winners = keep_first(stored.unionByName(batch.withColumn("_new", F.lit(True))), keys, [*order, "_new"])
         if changed := _list_partitions(winners.where("_new"), partition_by):
@@ -178,13 +180,13 @@ class Store:
         the batch are null in older rows. ``notes`` go into the table's record together with the change.
         """
         self.recover(name)
-        touched = partitions_of(batch, partition_by)
-        if self.has(name):
+        touched = _partitions_of(batch, partition_by)
+        if not self._awaits_first_batch(name):
             both = self.read(name).where(touched).unionByName(batch, allowMissingColumns=True)
             self.swap_partitions(name, resolve(both), notes)
         else:
             table = resolve(batch).hint("rebalance", *partition_by)
-            record = _describe(table, partition_by) | {"notes": notes}
+            record = self._describe(table, partition_by) | {"notes": notes, "first_batch": True}
             with self.writing(name, record):
                 self._save_rows(name, table, record, "static")
         return touched
@@ -195,7 +197,7 @@ class Store:
         Should the swap stop midway, the rows could not be computed again. So they are staged first, and
         :meth:`recover` can finish from there.
         """
-        record = _describe(table, self.complete_record(name)["partition_by"])
+        record = self._describe_part(name, table, self.complete_record(name)["partition_by"])
         staged = table.hint("rebalance", *record["partition_by"])
         staged.write.parquet(self.location(f"_staging/{name}"), "overwrite")
         self._publish_staged(name, record | {"staged": True, "notes": notes})
@@ -206,11 +208,29 @@ class Store:
         if record.get("staged") and not record["complete"]:
             self._publish_staged(name, record)
 
+    def _awaits_first_batch(self, name: str) -> bool:
+        """Whether a table holds nothing worth keeping. One left unfinished by any other write must be repaired."""
+        record = self.record(name)
+        return not record or (record.get("first_batch", False) and not record["complete"])
+
     def _publish_staged(self, name: str, record: dict) -> None:
         reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
         with self.writing(name, record):
             self._save_rows(name, reader.parquet(self.location(f"_staging/{name}")), record, "dynamic")
 
+    def _describe(self, table: DataFrame, partition_by: Sequence[str]) -> dict:
+        if not isinstance(table, DataFrame):
+            raise TypeError(f"Only a DataFrame can be stored as a table, not {type(table).__name__}")
+        return {"format": self.file_format, "partition_by": list(partition_by), "schema": table.schema.jsonValue()}
+
+    def _describe_part(self, name: str, table: DataFrame, partition_by: Sequence[str]) -> dict:
+        """Describe rows that replace only part of a table, and so must be laid out like the rest of it."""
+        record, stored = self._describe(table, partition_by), self.record(name)
+        for aspect in ("format", "partition_by"):
+            if stored and stored[aspect] != record[aspect]:
+                raise ValueError(f"{self.location(name)} has {aspect} {stored[aspect]}, not {record[aspect]}")
+        return record
+
     def _has_record(self, name: str) -> bool:
         return files.exists(self.spark, self.location(f"_records/{name}.json"))
 
@@ -229,17 +249,9 @@ class Store:
         return reader.schema(schema).load(self.location(name)).selectExpr(*[f"`{n}`" for n in schema.names])
 
 
-def open_store(spark: SparkSession, output_dir: str | None, prefix: str = "") -> Store:
+def open_store(spark: SparkSession, output_dir: str | None, prefix: str = "", file_format: str = "parquet") -> Store:
     """The store at ``output_dir``, or a new one in the cluster's shared scratch space."""
-    return Store(spark, new_folder(spark, "store") if output_dir is None else output_dir, prefix)
-
-
-def _describe(table: DataFrame, partition_by: Sequence[str], file_format: str = "parquet") -> dict:
-    if not isinstance(table, DataFrame):
-        raise TypeError(f"Only a DataFrame can be stored as a table, not {type(table).__name__}")
-    if file_format not in _FORMAT_OPTIONS:
-        raise ValueError(f"Unknown table format: {file_format}")
-    return {"format": file_format, "partition_by": list(partition_by), "schema": table.schema.jsonValue()}
+    return Store(spark, new_folder(spark, "store") if output_dir is None else output_dir, prefix, file_format)
 
 
 def _season_report(table: DataFrame, metrics: Mapping[str, Column]) -> dict:
@@ -252,7 +264,7 @@ def _season_report(table: DataFrame, metrics: Mapping[str, Column]) -> dict:
     }
 
 
-def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+def _partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     """A filter for the partitions that ``rows`` fall into. Its values are literals, so that it prunes.
 
     It holds one value per folder, which is no more than Spark itself holds to list the table.

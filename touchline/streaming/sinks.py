@@ -15,6 +15,7 @@ from touchline.functions.values import is_missing_sql, utc_date
 from touchline.models.seasonal import load_models, predict_by_season
 from touchline.operators import schedule, team_form, upserts
 from touchline.operators.facts import build_facts, first_matches, squads
+from touchline.operators.seasons import list_seasons
 from touchline.operators.training import TRAINING_INPUTS
 from touchline.operators.validation import GAMEWEEK_OUT_OF_RANGE
 from touchline.schemas import FACT_COLUMNS, HISTORY_TYPES, MATCH_STATS
@@ -73,8 +74,8 @@ def prediction_table(
     Any result moves team form and with it other players' predictions, so each batch rescores them all.
     That reads one gameweek of facts, not the season.
     """
-    models = load_models(store)
     upcoming = schedule.upcoming_club_fixtures(fixtures)
+    models = load_models(store, list_seasons(upcoming))
 
     def apply(batch: DataFrame) -> None:
         totals = _advance_totals(store, name, batch, players, teams, TRAINING_INPUTS)
