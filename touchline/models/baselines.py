@@ -54,7 +54,7 @@ def ridge_predictions(table: DataFrame, penalty: float = 1.0, window: int = DEFA
     spark, numbers, train = table.sparkSession, encoding.matrix_numbers(window), in_set(table, "train")
     seasons = labelled(train).select("season").distinct()
     learned = materialize(encoding.with_season_scales(encoding.with_season_levels(seasons, train), train, numbers))
-    rows = labelled(table).join(learned, "season")
+    rows = with_season_summary(labelled(table), learned, *[F.first(part).alias(part) for part in ("levels", "scales")])
     inputs = F.expr(f"array(1D) || {encoding.features_sql(numbers, missing=0.0)}")
     widths = dict(learned.selectExpr("season", f"1 + {encoding.num_slots_sql()} + {len(numbers)}").collect())
 

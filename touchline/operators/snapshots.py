@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ordering import as_of_join
+from touchline.operators.seasons import with_season_summary
 from touchline.schemas import APPEARANCE_MINUTES, PLAYER_KEY
 
 SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
@@ -55,5 +56,7 @@ def gameweek_calendar(fixtures: DataFrame) -> DataFrame:
 
 def with_coming_gameweek(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the ``gameweek`` in whose run-up each snapshot was read; those outside the calendar are dropped."""
-    in_run_up = "fetched_at < starts AND (opens IS NULL OR fetched_at >= opens)"
-    return snapshots.join(calendar, "season").where(in_run_up).drop("opens", "starts")
+    weeks = F.collect_list(F.struct("gameweek", "opens", "starts")).alias("weeks")
+    run_ups = "filter(weeks, week -> fetched_at < week.starts AND (week.opens IS NULL OR fetched_at >= week.opens))"
+    dated = with_season_summary(snapshots, calendar, weeks)
+    return dated.withColumn("gameweek", F.explode(F.expr(f"{run_ups}.gameweek"))).drop("weeks")

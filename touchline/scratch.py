@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and context.master.partition("[")[0] != "local":
+        configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if configured:
+            if current is None or urlparse(configured).path.strip("./") not in current:
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
                 raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchline-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
         return context.getCheckpointDir()
 
 

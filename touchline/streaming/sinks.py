@@ -2,7 +2,8 @@
 
 No row is ever too late to count, so there are no watermarks. Every batch is applied by an upsert that
 can be repeated and that ignores arrival order; with the stream's checkpoint, that makes a restart at
-any point lose and double nothing.
+any point lose and double nothing. Histories and snapshots must have gone through
+:func:`touchline.sources.tables.standardize`.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +20,6 @@ from touchline.operators.seasons import list_seasons
 from touchline.operators.training import TRAINING_INPUTS
 from touchline.operators.validation import GAMEWEEK_OUT_OF_RANGE
 from touchline.schemas import FACT_COLUMNS, HISTORY_TYPES, MATCH_STATS
-from touchline.scratch import cached
 from touchline.sources.store import Store
 
 # The columns without which a delivery is of no use to the model.
@@ -80,8 +80,8 @@ def prediction_table(
     def apply(batch: DataFrame) -> None:
         totals = _advance_totals(store, name, batch, players, teams, TRAINING_INPUTS)
         facts = store.read(f"{name}_facts")
-        with cached(schedule.next_gameweek_features(upcoming, squads(players, teams), facts, totals)) as features:
-            store.write(name, predict_by_season(models, features), ["season"])
+        features = schedule.next_gameweek_features(upcoming, squads(players, teams), facts, totals)
+        store.write(name, predict_by_season(models, features), ["season"])
 
     return _each_batch(histories, store, name, apply)
 
