@@ -51,23 +51,27 @@ def ridge_predictions(table: DataFrame, penalty: float = 1.0, window: int = DEFA
     """
     if penalty <= 0:
         raise ValueError("The indicators of a category sum to 1, so only a positive penalty has a unique solution")
-    spark, numbers, train = table.sparkSession, encoding.matrix_numbers(window), in_set(table, "train")
+    numbers, train = encoding.matrix_numbers(window), in_set(table, "train")
     seasons = labelled(train).select("season").distinct()
     learned = materialize(encoding.with_season_scales(encoding.with_season_levels(seasons, train), train, numbers))
-    rows = with_season_summary(labelled(table), learned, *[F.first(part).alias(part) for part in ("levels", "scales")])
-    inputs = F.expr(f"array(1D) || {encoding.features_sql(numbers, missing=0.0)}")
     widths = dict(learned.selectExpr("season", f"1 + {encoding.num_slots_sql()} + {len(numbers)}").collect())
+    rows = with_season_summary(labelled(table), learned, *[F.first(part).alias(part) for part in ("levels", "scales")])
+    rows = rows.withColumn("inputs", F.expr(f"array(1D) || {encoding.features_sql(numbers, missing=0.0)}"))
 
     def predict(season: str) -> DataFrame:
-        with_label = array_to_vector(F.array_append(inputs, F.col(LABEL).cast("double"))).alias("row")
-        width = widths[season] + 1
-        matrix = encoding.with_sparse_vector(in_set(of_season(rows, season), "train").select(with_label), "row", width)
-        sums = RowMatrix(MLUtils.convertVectorColumnsFromML(matrix), numCols=width).computeGramianMatrix().toArray()
-        ridge = np.diag([0.0] + [penalty] * (width - 2))
-        weights = np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1])
-        terms = F.zip_with(inputs, F.lit(weights.tolist()), lambda value, weight: value * weight)
+        weights = _ridge_weights(in_set(of_season(rows, season), "train"), widths[season], penalty)
+        terms = F.zip_with("inputs", F.lit(weights), lambda value, weight: value * weight)
         prediction = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return in_set(of_season(rows, season), "test").withColumn(PREDICTION, prediction)
 
-    predicted = concurrently(spark, predict, widths)
-    return stack(spark, predicted.values(), f"{FACT_ID_SCHEMA}, {LABEL} bigint, {PREDICTION} double")
+    predicted = concurrently(table.sparkSession, predict, widths)
+    return stack(table.sparkSession, predicted.values(), f"{FACT_ID_SCHEMA}, {LABEL} bigint, {PREDICTION} double")
+
+
+def _ridge_weights(train: DataFrame, width: int, penalty: float) -> list[float]:
+    """A weight for each of the ``width`` elements of ``inputs``, the first of which is the constant 1."""
+    with_label = array_to_vector(F.array_append("inputs", F.col(LABEL).cast("double"))).alias("row")
+    matrix = MLUtils.convertVectorColumnsFromML(encoding.with_sparse_vector(train.select(with_label), "row", width + 1))
+    sums = RowMatrix(matrix, numCols=width + 1).computeGramianMatrix().toArray()
+    ridge = np.diag([0.0] + [penalty] * (width - 1))
+    return np.linalg.solve(sums[:width, :width] + ridge, sums[:width, width]).tolist()

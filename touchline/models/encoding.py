@@ -92,5 +92,5 @@ def _place_sql(name: str) -> str:
 
 
 def _indicators_sql(name: str) -> str:
-    place, size = _place_sql(name), f"int({num_slots_sql([name])})"
-    return f"if({place} = 0, array_repeat(0D, {size}), array_insert(array_repeat(0D, {size} - 1), {place}, 1D))"
+    """Built with array_insert and its kin instead, a matrix row generates a method too long for the JIT compiler."""
+    return f"transform(coalesce(levels.{name}, array()), level -> double(level <=> bigint({name})))"

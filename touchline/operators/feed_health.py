@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.values import json_kind
 from touchline.operators.seasons import with_season_summary
 from touchline.schemas import PLAYER_KEY
 from touchline.scratch import materialize
@@ -19,7 +20,7 @@ def field_forms(summaries: DataFrame) -> DataFrame:
     )
     # Every entry has exactly one first field, or one row of nulls if it is empty; those rows count the entries.
     counts = materialize(
-        fields.groupBy("season", "field_name", F.schema_of_variant("value").substr(1, 4).alias("form")).agg(
+        fields.groupBy("season", "field_name", json_kind("value").alias("kind")).agg(
             F.count("*").alias("n"), F.expr("count_if(coalesce(place, 0) = 0) AS entries")
         )
     )
@@ -28,9 +29,9 @@ def field_forms(summaries: DataFrame) -> DataFrame:
         .groupBy("season", "field_name")
         .agg(
             F.expr("sum(n) AS num_present"),
-            F.expr("sum(if(form IS NULL OR form = 'VOID', n, 0)) AS num_null"),
-            F.expr("sum(if(form = 'STRI', n, 0)) AS num_text"),
-            F.expr("sum(if(form IN ('BIGI', 'DECI', 'DOUB'), n, 0)) AS num_number"),
+            F.expr("sum(if(kind = 'null', n, 0)) AS num_null"),
+            F.expr("sum(if(kind = 'text', n, 0)) AS num_text"),
+            F.expr("sum(if(kind IN ('integer', 'decimal'), n, 0)) AS num_number"),
         )
     )
     return with_season_summary(forms, counts, F.sum("entries").alias("num_entries")).selectExpr(

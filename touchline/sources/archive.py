@@ -13,41 +13,47 @@ from touchline.scratch import materialize
 
 LINE_ID = ["file_id", "line_no", "season"]
 
+_COLUMNS_BY_TYPE = {
+    data_type: [name for name in HISTORY_TYPES if HISTORY_TYPES[name] == data_type]
+    for data_type in HISTORY_TYPES.values()
+}
+
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Each data line's ``fields``, with its file's ``header`` and the position of every history column."""
+    """Each data line's ``fields``, with its file's ``header`` and the ``positions`` of the history columns."""
     header = F.concat(F.array(F.lit("")), F.slice("fields", 2, F.size("fields")))
-    positions = [f"int(array_position(header, '{name}')) - 1 AS `{name}`" for name in HISTORY_TYPES]
+    positions = [
+        F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1).alias(group)
+        for group, names in (_COLUMNS_BY_TYPE | {"scores": SCORE_COLUMNS}).items()
+    ]
     split = lines.withColumn("fields", F.split("line", ","))
-    layouts = (
-        split.where("line_no = 0")
-        .select("file_id", header.alias("header"))
-        .withColumn("position", F.expr(f"struct({', '.join(positions)})"))
-    )
-    return split.where("line_no != 0").join(materialize(layouts), "file_id", "left")
+    headers = split.where("line_no = 0").select("file_id", header.alias("header"))
+    layouts = materialize(headers.withColumn("positions", F.struct(*positions)))
+    return split.where("line_no != 0").join(layouts, "file_id", "left")
 
 
-def _field_sql(name: str) -> str:
-    return f"get(fields, position.`{name}`)"
+def _values_sql(group: str, data_type: str) -> str:
+    """A group of columns read in one loop. Read one by one, they generate a method too long for the JIT compiler."""
+    return f"transform(positions.`{group}`, position -> {parse_sql('get(fields, position)', data_type)})"
 
 
 def _with_rejection(split: DataFrame) -> DataFrame:
-    fractional = " OR ".join(f"{parse_sql(_field_sql(name), 'double')} % 1 != 0" for name in SCORE_COLUMNS)
     reason = (
         F.when(F.col("header").isNull(), "no_header")
         .when(F.size("fields") != F.size("header"), "field_count")
-        .when(F.expr(fractional), "fractional_score")
+        .when(F.expr(f"exists({_values_sql('scores', 'double')}, score -> score % 1 != 0)"), "fractional_score")
     )
     return split.withColumn("reason", reason)
 
 
 def archived_histories(split: DataFrame) -> DataFrame:
     """The typed history rows among the output of :func:`split_lines`. Columns a file lacks are null."""
+    columns = [f"{kind}s[{_COLUMNS_BY_TYPE[kind].index(name)}] AS `{name}`" for name, kind in HISTORY_TYPES.items()]
     return (
         _with_rejection(split)
         .where("reason IS NULL")
-        .selectExpr(*LINE_ID, *[f"{_field_sql(name)} AS `{name}`" for name in HISTORY_TYPES])
-        .selectExpr(*LINE_ID, *[f"{parse_sql(name, kind)} AS `{name}`" for name, kind in HISTORY_TYPES.items()])
+        .selectExpr(*LINE_ID, *[f"{_values_sql(kind, kind)} AS {kind}s" for kind in _COLUMNS_BY_TYPE])
+        .selectExpr(*LINE_ID, *columns)
     )
 
 

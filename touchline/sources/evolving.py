@@ -1,4 +1,7 @@
-"""A table that takes every field the feed sends, and widens as fields appear or change type."""
+"""A table that takes every field the feed sends, and widens as fields appear or change type.
+
+The table's record remembers, for each JSON field, its ``column`` and the widest ``type`` seen so far.
+"""
 
 import re
 from collections.abc import Iterable, Mapping
@@ -7,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.values import utc_date
+from touchline.functions.values import json_kind, utc_date
 from touchline.sources.payloads import ENVELOPE, RecordFormat
 from touchline.sources.store import Store
 
@@ -17,7 +20,7 @@ MAX_FIELDS = 1000
 # The type of a field that has been null so far. Such a column is stored as text until a value shows up.
 UNTYPED = "void"
 
-_TYPES_BY_JSON_KIND = {"VOID": UNTYPED, "BOOL": "boolean", "BIGI": "bigint", "DECI": "double", "DOUB": "double"}
+_TYPES_BY_JSON_KIND = {"null": UNTYPED, "boolean": "boolean", "integer": "bigint", "decimal": "double"}
 
 
 def wider_type(left: str, right: str) -> str:
@@ -37,7 +40,7 @@ def field_types(payloads: DataFrame) -> dict[str, str]:
     """The type of every top-level field in the bodies. Lists and objects are kept as JSON text."""
     found = (
         payloads.select(F.explode(F.from_json("body", "map<string, variant>")))
-        .select("key", F.coalesce(F.schema_of_variant("value").substr(1, 4), F.lit("VOID")).alias("kind"))
+        .select("key", json_kind("value").alias("kind"))
         .distinct()
         .groupBy("key")
         .agg(F.collect_set("kind"))
@@ -57,29 +60,30 @@ def append_fetch(store: Store, name: str, fetch: DataFrame, kind: RecordFormat)
     A new field costs no rewrite, as older files read it as null. A change of type rewrites the table once.
     """
     store.recover(name)
-    fields = store.record(name)["notes"]["fields"] if store.has(name) else {}
-    for field, found in field_types(fetch).items():
-        known = fields.get(field) or {"column": _free_name(kind.renames.get(field, field), fields.values())}
-        fields[field] = {"column": known["column"], "type": wider_type(known.get("type", UNTYPED), found)}
-
-    stored_as = {spec["column"]: "string" if spec["type"] == UNTYPED else spec["type"] for spec in fields.values()}
-    rows = fetch.withColumn("body", F.from_json("body", "map<string, string>")).select(
-        *ENVELOPE,
-        "fetch_day",
-        *[
-            F.col("body")[field].cast(stored_as[spec["column"]]).alias(spec["column"])
-            for field, spec in fields.items()
-        ],
-    )
-    if store.has(name):
-        stored = store.read(name)
-        retyped = [column for column, data_type in stored.dtypes if stored_as.get(column, data_type) != data_type]
-        if retyped:
-            widened = stored.withColumns({column: F.col(column).cast(stored_as[column]) for column in retyped})
-            store.swap_partitions(name, widened, notes={"fields": fields})
+    known = store.record(name)["notes"]["fields"] if store.has(name) else {}
+    fields = _widened(known, field_types(fetch), kind.renames)
+    retyped = [fields[field] for field in known if _stored_as(known[field]) != _stored_as(fields[field])]
+    if retyped:
+        casts = {spec["column"]: F.col(spec["column"]).cast(_stored_as(spec)) for spec in retyped}
+        store.swap_partitions(name, store.read(name).withColumns(casts), {"fields": fields})
+
+    values = [F.col("texts")[field].cast(_stored_as(spec)).alias(spec["column"]) for field, spec in fields.items()]
+    rows = fetch.withColumn("texts", F.from_json("body", "map<string, string>")).select(*ENVELOPE, "fetch_day", *values)
     store.merge(name, rows, FETCH, lambda both: both.dropDuplicates(["payload_id"]), {"fields": fields})
 
 
+def _widened(known: Mapping[str, dict], found: Mapping[str, str], renames: Mapping[str, str]) -> dict[str, dict]:
+    fields = dict(known)
+    for field, data_type in found.items():
+        spec = fields.get(field) or {"column": _free_name(renames.get(field, field), fields.values()), "type": UNTYPED}
+        fields[field] = spec | {"type": wider_type(spec["type"], data_type)}
+    return fields
+
+
+def _stored_as(spec: Mapping) -> str:
+    return "string" if spec["type"] == UNTYPED else spec["type"]
+
+
 def _free_name(field: str, taken: Iterable[Mapping]) -> str:
     """A column name for a field. Spark ignores case where JSON does not, so a clash gets a suffix."""
     used = {*ENVELOPE, *FETCH, *(spec["column"].lower() for spec in taken)}
