@@ -35,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as read from there.
 
     Besides cutting lineage, this tells the optimizer their true size. A summary that is joined back to
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     location = new_folder(spark, "rows")
-    rows.write.partitionBy(*partition_by).parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location).select(rows.columns)
 
 

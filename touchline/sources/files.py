@@ -23,6 +23,15 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def write_bytes(spark: SparkSession, location: str, data: bytes) -> None:
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(data)
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, location: str, content: dict) -> None:
     """Replace a file's content. A spare copy goes first, so that a writer can stop at any point.
 
@@ -30,12 +39,7 @@ def write_json(spark: SparkSession, location: str, content: dict) -> None:
     """
     data = json.dumps(content, indent=1).encode()
     for copy in (f"{location}.spare", location):
-        file_system, path = _resolve(spark, copy)
-        stream = file_system.create(path, True)
-        try:
-            stream.write(data)
-        finally:
-            stream.close()
+        write_bytes(spark, copy, data)
 
 
 def read_json(spark: SparkSession, location: str) -> dict | None:
