@@ -15,6 +15,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same to clients that don't share Spark's defaults."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, location: str) -> list[str]:
     """The names of a folder's direct children; none if the folder is absent."""
     file_system, path = _resolve(spark, location)
