@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, location: str) -> list[str]:
     """The names of a folder's direct children; none if the folder is absent."""
     file_system, path = _resolve(spark, location)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.values import nan_to_null_sql
 from touchline.schemas import HISTORY_RENAMES, PLAYER_RENAMES, TEAM_RENAMES
+from touchline.sources.files import total_bytes
+
+ROW_GROUP_BYTES = 128 << 20
 
 
 def standardize(table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
@@ -53,12 +56,15 @@ class InputTables:
     def text(self, name: str) -> DataFrame:
         """A table of text to parse, dealt out to all cores if its files would leave most of them idle.
 
-        Text compresses so well that one file split can hold a great deal of parsing. A large table has
-        splits enough and is not shuffled.
+        Text compresses so well that one row group can hold a great deal of parsing. A large table has
+        row groups enough and is not shuffled.
         """
         table = self.raw(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+        few_files = 2 * len(table.inputFiles()) < cores
+        if few_files and 2 * total_bytes(self.spark, f"{self.folder}/{name}.parquet") < cores * ROW_GROUP_BYTES:
+            return table.repartition(cores)
+        return table
 
 
 def read_csv_export(spark: SparkSession, location: str) -> DataFrame:
