@@ -1,9 +1,22 @@
 """The text jobs: each operator applied, with its production settings, to a whole input table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import packing, quality, sharding, token_files, urls
+from touchline.llm import (
+    chat,
+    decontamination,
+    html_text,
+    jaccard,
+    packing,
+    pseudonyms,
+    quality,
+    sharding,
+    token_files,
+    urls,
+)
 from touchline.llm.tokens import tokenizer_file
 from touchline.scratch import materialize, new_folder
 from touchline.sources.tables import InputTables
@@ -16,7 +29,17 @@ URL_RULES = (
 )
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 2
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 0
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 ROW_OVERHEAD_BYTES = 8
+SECRET_SETTING = "spark.touchline.pseudonyms.secret"
+
+
+def pseudonym_secret(spark: SparkSession) -> bytes:
+    """The secret that the session names. Without one, a public stand-in makes trial runs repeatable."""
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret.encode()
+    logging.getLogger(__name__).warning("%s is not set, so anybody can reverse these pseudonyms", SECRET_SETTING)
+    return b"for trial runs only"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +48,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, urls.label_by_content(F.col("html")), URL_RULES)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, exactly or nearly, and which ones."""
+    inputs = InputTables(spark, data_dir)
+    leaks = decontamination.find_leaks(inputs.text("documents"), inputs.raw("benchmark"))
+    return decontamination.flag_documents(inputs.raw("documents"), leaks)
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of ``documents`` in sequences of 4096 tokens, each with its ids and their checksum."""
     pieces = packing.pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
@@ -39,6 +69,29 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(InputTables(spark, data_dir).raw("documents")).drop("ids")
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and where they are."""
+    documents = InputTables(spark, data_dir).text("documents").select("doc_id", "text")
+    rewritten = pseudonyms.pseudonymize(documents, pseudonym_secret(spark))
+    return rewritten.select("doc_id", "text", F.size("spans").cast("long").alias("n_replaced"), "spans")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = InputTables(spark, data_dir).text("pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def training_windows(turns: DataFrame) -> DataFrame:
+    """The conversations of ``turns`` in windows of 2048 tokens, with loss masks."""
+    return chat.format_conversations(turns, tokenizer_file(CHAT_TOKENIZER))
+
+
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations, formatted for training."""
+    return training_windows(InputTables(spark, data_dir).raw("conversations"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, risk: float = 0.05) -> DataFrame:
     """Every document's counts and whether it is kept, by cutoffs calibrated per language on the labels."""
     inputs = InputTables(spark, data_dir)
@@ -56,6 +109,11 @@ def token_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str, width: int = 4, percent: int = 85) -> DataFrame:
+    """Each document's group of copies and near copies, by the Jaccard similarity of word shingles."""
+    return jaccard.similarity_groups(InputTables(spark, data_dir).text("documents"), width, percent)
+
+
 def shard_layout(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Each document's shard and slot, with equal texts together and nearly equal bytes in every shard."""
     text = F.coalesce("text", F.lit("")).cast("binary")
