@@ -105,7 +105,7 @@ def embed(symbols: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> np.ndar
 def _keys(embedded: np.ndarray, samples: np.ndarray) -> np.ndarray:
     """The hash key, by walk, table and start, from the steps that ``samples`` names by walk and table."""
     walks = np.arange(len(samples))[:, None]
-    names = samples @ (2 * LONGEST_WINDOW + 1) ** np.arange(SAMPLES_PER_KEY) + walks
+    names = samples @ (2 * LONGEST_WINDOW + 1) ** np.arange(SAMPLES_PER_KEY)
     keys = np.zeros((*names.shape, embedded.shape[2], 8), np.uint8)
     for sample in range(SAMPLES_PER_KEY):
         keys[..., sample] = embedded[samples[..., sample], walks]
