@@ -50,6 +50,7 @@ _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _DESCRIBING_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -101,7 +102,8 @@ class _Page(HTMLParser):
         self.elements, self.paragraphs = [root], []
         self._open_tags, self._words, self._link_texts = Counter(), [], []
         self.feed(_OVERLONG_NUMBER.sub(r"&#\1", html))
-        self.close()
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         self._end_paragraph()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
