@@ -93,11 +93,9 @@ def _ssn(value: str, shuffler: Shuffler) -> str | None:
     return _laid_out(shuffler.symbols(digits, [string.digits] * len(digits), "ssn", issuable), value)
 
 
-def _phone(value: str, shuffler: Shuffler) -> str | None:
+def _phone(value: str, shuffler: Shuffler) -> str:
     """The last ten digits change, so that a number is the same with and without its country code."""
     digits = _bare(value)
-    if not 8 <= len(digits) <= 15:
-        return None
     country = (1 if digits[0] in "17" else 2) if value.startswith("+") else 0
     kept = max(country, len(digits) - 10)
     return _laid_out(digits[:kept] + _shuffled(digits[kept:], shuffler, "phone"), value)
@@ -189,7 +187,7 @@ FORMATS = {
     ),
     "card": Format(r"\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "phone": Format(
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ -]\d{1,8}){1,5}", _phone
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ -]?\d){7,14}(?![-/:]\d)", _phone
     ),
 }
 _CANDIDATE = re.compile(
