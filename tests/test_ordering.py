@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows
-from touchline.operators.ordering import as_of_join, rank_within, validity_periods
+from touchline.operators.ordering import as_of_join, rank_within, slice_hot_keys, validity_periods
 
 READINGS = "key bigint, at timestamp, number bigint, state bigint"
 THRESHOLDS = pytest.mark.parametrize("max_rows", [0, 100, 10**6], ids=["all_hot", "some_hot", "none_hot"])
@@ -57,6 +57,12 @@ def test_validity_periods(table, readings, max_rows):
     assert rows(validity_periods(table(READINGS, readings), ["key"], ["at", "number"], ["state"], max_rows)) == expected
 
 
+def test_a_burst_of_readings_is_sliced_evenly_despite_a_stray_time(spark):
+    burst = spark.range(300_001).selectExpr("7 AS key", "timestamp_millis(if(id = 0, 0, 1700000000000 + id)) AS at")
+    sizes = [size for _, size in rows(slice_hot_keys(burst, ["key"], "at", 10_000).groupBy("_slice").count())]
+    assert sum(sizes) == 300_001 and max(sizes) < 25_000
+
+
 def test_rank_within_numbers_a_group_across_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -1,5 +1,6 @@
 """Operations that follow an order within groups which may be too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,11 +13,25 @@ from touchline.scratch import materialize
 HOT_KEY_ROWS = 10_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], time: str, max_rows: int) -> DataFrame:
-    """The keys with more than ``max_rows`` rows, with their ``num_rows`` and time ``span`` in microseconds."""
-    micros = F.unix_micros(time)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("num_rows"), (F.max(micros) - F.min(micros)).alias("span"))
-    return materialize(sizes.where(F.col("num_rows") > max_rows))
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The keys with more than ``max_rows`` rows, with their ``count``."""
+    return materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
+
+
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], time: str, max_rows: int) -> DataFrame:
+    """Add ``_slice``, which rises with ``time`` within a key and is 0 for all but the hot keys.
+
+    Their rows are cut into slices of about equal row count, however they crowd in time. Twice the slices take
+    four times the rows, so that neither a slice nor the list of slices grows in step with the table.
+    """
+    hot = hot_keys(rows, keys, max_rows)
+    hot_rows = hot.agg(F.sum("count")).first()[0]
+    if not hot_rows:
+        return rows.withColumn("_slice", F.lit(0))
+    slices = math.isqrt(16 * hot_rows // max(max_rows, 16)) + 1
+    ranged = rows.join(hot, keys, "left_semi").repartitionByRange(slices, *keys, time)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    return rows.join(hot, keys, "left_anti").withColumn("_slice", F.lit(0)).unionByName(sliced)
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
@@ -75,7 +90,7 @@ def _thin_hot_keys(
 ) -> DataFrame:
     """Of a hot key's states between two of its probes keep the last, the only one that a probe can see."""
     time = state_order[0]
-    hot = hot_keys(states, keys, time, max_rows)
+    hot = hot_keys(states, keys, max_rows)
     if hot.isEmpty():
         return states
     probe_times = probes.join(hot, keys, "left_semi").groupBy(*keys).agg(F.collect_set(probe_time).alias("_times"))
@@ -92,23 +107,14 @@ def validity_periods(
 
     ``order`` is the time of a reading followed by tie-breakers; the last reading of an instant counts.
     Returns the keys, ``version_no``, ``valid_from``, the exclusive ``valid_to``, the state and
-    ``num_readings``. A hot key with n readings is cut into about sqrt(n) slices of time. Runs are found
-    within each slice, and only one summary row per slice is needed to join them up.
+    ``num_readings``. Runs are found within each slice of :func:`slice_hot_keys`, and only one summary row
+    per slice is needed to join them up.
     """
     time = order[0]
     piece = [*keys, "_slice"]
-    width = (F.col("span") / F.sqrt("num_rows")).cast("bigint") + 1
-    widths = hot_keys(rows, keys, time, max_rows).select(*keys, width.alias("_width"))
-    readings = (
-        keep_latest(rows.select(*keys, *order, *state), [*keys, time], order)
-        .join(widths, keys, "left")
-        .select(
-            *keys,
-            F.expr(f"coalesce(unix_micros(`{time}`) div _width, 0)").alias("_slice"),
-            F.col(time).alias("valid_from"),
-            F.struct(*state).alias("state"),
-        )
-    )
+    latest = keep_latest(rows.select(*keys, *order, *state), [*keys, time], order)
+    instants = materialize(latest.select(*keys, F.col(time).alias("valid_from"), F.struct(*state).alias("state")))
+    readings = slice_hot_keys(instants, keys, "valid_from", max_rows)
     runs = materialize(_runs_within(readings, piece))
     following = F.coalesce(_shifted(F.col("next_start")), F.col("start_after_slice"))
     return (
