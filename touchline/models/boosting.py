@@ -23,13 +23,12 @@ _MISSING = -1e9
 _BINS = 64
 
 # Boosting passes over its rows once per tree level, so tasks with fewer rows than this are mostly overhead.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 1_000_000
+_ROWS_OF_ONE_TASK = 12_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of a model. A leaf holds ``min_leaf_rows`` rows, or a hundredth of all rows if that is fewer.
+    """The size of a model. A leaf holds at least ``min_leaf_rows`` rows, however many there are in all.
 
     MLlib has no penalty on leaf values; the least leaf size restrains overfitting in its place.
     """
@@ -40,7 +39,7 @@ class Boosting:
     min_leaf_rows: int = 100
     seed: int = 0
 
-    def regressor(self, num_rows: int) -> GBTRegressor:
+    def regressor(self) -> GBTRegressor:
         # MLlib's trees fit the gradient of (y - p)^2, which is twice the residual.
         return GBTRegressor(
             maxIter=self.trees,
@@ -48,7 +47,7 @@ class Boosting:
             stepSize=self.learning_rate / 2,
             lossType="squared",
             maxBins=_BINS,
-            minInstancesPerNode=max(1, min(self.min_leaf_rows, num_rows // 100)),
+            minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
 
@@ -83,13 +82,19 @@ class TrainingSet:
     num_rows: int
     label_mean: float
     label_deviation: float
+    label: str
+
+
+def fitting_tasks(num_rows: int) -> int:
+    """The tasks of a fit. A thousand times the rows get a hundred times the tasks, each ten times as long."""
+    return math.ceil((num_rows / _ROWS_OF_ONE_TASK) ** (2 / 3))
 
 
 def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW) -> TrainingSet | None:
     """Learn the encoding from the rows of ``train`` that have a ``label``; None if there are none.
 
     MLlib finds split candidates in a seeded sample. The rows are dealt out and sorted by their key, so
-    that the sample, and with it the model, doesn't depend on how they were stored.
+    that the sample, and with it the model, depends neither on how they were stored nor on the cluster.
     """
     train, numbers = labelled(train, label), matrix_numbers(window)
     encoding = F.struct(learn_levels(), learn_scales(numbers)).alias("encoding")
@@ -99,14 +104,12 @@ def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW)
         return None
     encoder = Encoder(numbers, json.loads(values, parse_float=_rounded), dict(summary.dtypes)["encoding"])
 
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(num_rows / _MIN_ROWS_PER_TASK)), math.ceil(num_rows / _MAX_ROWS_PER_TASK))
-    ordered = train.repartition(tasks, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
+    ordered = train.repartition(fitting_tasks(num_rows), *FACT_KEY).sortWithinPartitions(*FACT_KEY)
     inputs = ordered.select(*CATEGORIES, *numbers, F.col(label).cast("double").alias("label"))
     encoded = with_sparse_vector(encoder.encode(inputs), "features", len(encoder.slot_inputs()))
     # Without the checkpoint, each of the hundreds of boosting stages would ship the whole feature plan.
     matrix = checkpoint(encoded.select("features", "label"))
-    return TrainingSet(encoder, matrix, num_rows, mean, deviation)
+    return TrainingSet(encoder, matrix, num_rows, mean, deviation, label)
 
 
 def _rounded(number: str) -> float:
@@ -120,11 +123,12 @@ class PointsModel:
     trees: GBTRegressionModel
     train_rows: int
     label_mean: float
+    label: str = LABEL
 
     @classmethod
     def fit(cls, training: TrainingSet, boosting: Boosting = Boosting()) -> "PointsModel":
-        trees = boosting.regressor(training.num_rows).fit(training.matrix)
-        return cls(training.encoder, trees, training.num_rows, training.label_mean)
+        trees = boosting.regressor().fit(training.matrix)
+        return cls(training.encoder, trees, training.num_rows, training.label_mean, training.label)
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the prediction for every row, as the column ``name``."""
@@ -132,11 +136,11 @@ class PointsModel:
 
     def save(self, spark: SparkSession, location: str) -> None:
         self.trees.write().overwrite().save(f"{location}/trees")
-        content = {"encoder": asdict(self.encoder), "train_rows": self.train_rows, "label_mean": self.label_mean}
-        files.write_json(spark, f"{location}/model.json", content)
+        content = {"train_rows": self.train_rows, "label_mean": self.label_mean, "label": self.label}
+        files.write_json(spark, f"{location}/model.json", content | {"encoder": asdict(self.encoder)})
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "PointsModel":
         trees = GBTRegressionModel.load(f"{location}/trees")
         content = files.read_json(spark, f"{location}/model.json")
-        return cls(Encoder(**content["encoder"]), trees, content["train_rows"], content["label_mean"])
+        return cls(Encoder(**content.pop("encoder")), trees, **content)
