@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +14,10 @@ from touchline.plans import facts, features, form, ingest, modelling, quality, r
 from touchline.session import build_session
 
 _JOB_MODULES = (refresh, ingest, facts, form, features, modelling, quality, storage, streams)
-_BOOSTING_OPTIONS = ("trees", "max_depth", "learning_rate")
+_BOOSTING_OPTIONS = ("trees", "max_depth", "learning_rate", "min_leaf_rows")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that needs only a session and an input folder."""
 
     def required(function: Callable) -> list[str]:
@@ -24,17 +25,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and not name.startswith("_") and required(function) == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's simple parameters."""
-    parser = argparse.ArgumentParser(prog="touchline", description="Fantasy football analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="touchline", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
@@ -48,6 +49,8 @@ def _add_options(command: argparse.ArgumentParser, name: str, default: object) -
     flag = f"--{name.replace('_', '-')}"
     if name == "output_dir":
         command.add_argument("--output", dest=name, required=True, help="base location of the stored outputs")
+    elif name == "seasons":
+        command.add_argument(flag, nargs="+", metavar="SEASON", help="work on these seasons only")
     elif isinstance(default, Boosting):
         for option in _BOOSTING_OPTIONS:
             _add_options(command, option, getattr(default, option))
@@ -57,9 +60,9 @@ def _add_options(command: argparse.ArgumentParser, name: str, default: object) -
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, destination = jobs()[arguments.pop("job")], arguments.pop("save")
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
+    job, destination = jobs(modules)[arguments.pop("job")], arguments.pop("save")
     if boosting := inspect.signature(job).parameters.get("boosting"):
         arguments["boosting"] = replace(boosting.default, **{name: arguments.pop(name) for name in _BOOSTING_OPTIONS})
 
