@@ -5,22 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.values import json_kind
+from touchline.functions.json_text import field_kinds
 from touchline.operators.seasons import with_season_summary
 from touchline.schemas import PLAYER_KEY
 from touchline.scratch import materialize
-from touchline.sources.payloads import history_entries, history_list, listed_players
+from touchline.sources.payloads import history_entries, history_objects, listed_players
 
 
 def field_forms(summaries: DataFrame) -> DataFrame:
     """Per season and field of the history entries, how often it is absent, null, text, a number or other."""
-    entries = summaries.select("season", F.explode(history_list()).alias("entry")).where("startswith(entry, '{')")
-    fields = entries.select(
-        "season", F.posexplode_outer(F.from_json("entry", "map<string, variant>")).alias("place", "field_name", "value")
-    )
+    entries = summaries.select("season", F.explode(history_objects()).alias("entry")).where("entry IS NOT NULL")
+    kinds = F.posexplode_outer(field_kinds(F.col("entry")))
+    fields = entries.select("season", kinds.alias("place", "field_name", "kind"))
     # Every entry has exactly one first field, or one row of nulls if it is empty; those rows count the entries.
     counts = materialize(
-        fields.groupBy("season", "field_name", json_kind("value").alias("kind")).agg(
+        fields.groupBy("season", "field_name", "kind").agg(
             F.count("*").alias("n"), F.expr("count_if(coalesce(place, 0) = 0) AS entries")
         )
     )

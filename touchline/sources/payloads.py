@@ -5,13 +5,15 @@ quotes most decimals and one unreadable field must not spoil its neighbours, so
 take most fields as text, to be typed afterwards.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.functions.json_text import MARK, mark_strings
 from touchline.functions.values import parse_sql
 from touchline.operators.dedup import keep_latest
 
@@ -19,23 +21,29 @@ ENVELOPE = ["payload_id", "season", "fetched_at"]
 FETCH_ORDER = ["fetched_at", "payload_id"]
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+# A field name that no body can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
-def _single_value(schema: str) -> Column:
-    """A list holding ``body`` read as ``schema``; null unless it is one complete JSON value of that shape.
+def _single_value(schema: str, is_seal: Callable[[Column], Column]) -> Column:
+    """A list that begins with ``body`` read as ``schema``; null unless it is one complete JSON value of that shape.
 
     On its own ``from_json`` salvages the start of a cut-off body and ignores whatever follows the first
-    value. Inside a list that must close after one element, both show up as faults.
+    value. So the body is put into a list whose second and last element must be a seal. A body that is cut
+    off, goes on, or closes that list itself moves the seal elsewhere.
     """
-    framed = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"values array<{schema}>, closed boolean, fault string", _JSON_OPTIONS)
-    intact = F.filter(F.array(frame), lambda f: f["closed"] & f["fault"].isNull() & (F.size(f["values"]) == 1))
-    return F.get(intact, 0)["values"]
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    frame = F.from_json(framed, f"{_SEAL} array<{schema}>, fault string", _JSON_OPTIONS)
 
+    def is_intact(parsed: Column) -> Column:
+        return parsed["fault"].isNull() & (F.size(parsed[_SEAL]) == 2) & is_seal(F.get(parsed[_SEAL], 1))
 
-def parse_body(schema: str) -> Column:
-    """``body`` read as ``schema``; null if it is not JSON, cut off or of another shape."""
-    return F.get(_single_value(schema), 0)
+    return F.get(F.filter(F.array(frame), is_intact), 0)[_SEAL]
+
+
+def parse_body(fields: str) -> Column:
+    """``body`` read as an object with these ``fields``; null if it is not JSON, cut off or of another shape."""
+    return F.get(_single_value(f"struct<{fields}, {_SEAL}: boolean>", lambda last: last[_SEAL]), 0)
 
 
 def with_parsed(payloads: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -60,10 +68,10 @@ class RecordFormat:
     def field(self, column: str) -> str:
         return next((field for field, name in self.renames.items() if name == column), column)
 
-    def schema(self, exact: Collection[str]) -> str:
-        """The JSON schema. The ``exact`` columns must be sent in their own type; the others are read as text."""
-        fields = [f"`{self.field(name)}`: {kind if name in exact else 'string'}" for name, kind in self.types.items()]
-        return f"struct<{', '.join(fields)}>"
+    def fields(self, exact: Collection[str]) -> str:
+        """The fields of the JSON schema. The ``exact`` columns must be sent in their own type, the others as any."""
+        types = {self.field(name): kind if name in exact else "string" for name, kind in self.types.items()}
+        return ", ".join(f"`{field}`: {kind}" for field, kind in types.items())
 
     def columns_sql(self, record: str, as_they_are: Collection[str]) -> list[str]:
         """SQL for the columns of the parsed struct ``record``, reading from text all but those ``as_they_are``."""
@@ -75,7 +83,7 @@ class RecordFormat:
 
     def identifier(self) -> Column:
         """The key of the record in ``body``; null if the body is unusable."""
-        return parse_body(self.only([self.key]).schema([self.key]))[self.field(self.key)]
+        return parse_body(self.only([self.key]).fields([self.key]))[self.field(self.key)]
 
 
 PLAYER = RecordFormat(schemas.PLAYER_TYPES, schemas.PLAYER_RENAMES, "player_id")
@@ -86,7 +94,7 @@ HISTORY_ENTRY = RecordFormat(schemas.HISTORY_TYPES, schemas.HISTORY_RENAMES)
 
 def parse_records(payloads: DataFrame, kind: RecordFormat) -> DataFrame:
     """One typed row per usable payload, with its envelope."""
-    parsed = with_parsed(payloads, "record", parse_body(kind.schema([kind.key])))
+    parsed = with_parsed(payloads, "record", parse_body(kind.fields([kind.key])))
     return parsed.selectExpr(*ENVELOPE, *kind.columns_sql("record", [kind.key])).where(F.col(kind.key).isNotNull())
 
 
@@ -102,8 +110,14 @@ def listed_players(player_payloads: DataFrame) -> DataFrame:
 
 
 def history_list() -> Column:
-    """The JSON text of each entry in a summary's ``history``; null if the body is unusable."""
-    return parse_body("struct<history: array<string>>")["history"]
+    """The entries in a summary's ``history``, as text; null if the body is unusable."""
+    return parse_body("history: array<string>")["history"]
+
+
+def history_objects() -> Column:
+    """:func:`history_list` with null for each entry that is no object, be it a string that holds one."""
+    marked = F.from_json(mark_strings(F.col("body")), f"{MARK}history array<string>")[f"{MARK}history"]
+    return F.zip_with(history_list(), marked, lambda entry, shape: F.when(shape.startswith("{"), entry))
 
 
 def history_entries(summaries: DataFrame, columns: Sequence[str] = tuple(schemas.HISTORY_TYPES)) -> DataFrame:
@@ -114,12 +128,12 @@ def history_entries(summaries: DataFrame, columns: Sequence[str] = tuple(schemas
     """
     kind = HISTORY_ENTRY.only(columns)
     bare = {name for name, data_type in kind.types.items() if data_type in ("bigint", "boolean")}
-    usual = f"array<{kind.schema(bare)}>"
-    as_text = f"transform(texts, text -> from_json(text, '{kind.schema([])}'))"
+    usual = f"array<struct<{kind.fields(bare)}>>"
+    as_text = f"transform(texts, text -> from_json(text, 'struct<{kind.fields([])}>'))"
     reread = f"transform({as_text}, entry -> struct({', '.join(kind.columns_sql('entry', set(columns) - bare))}))"
     return (
-        summaries.withColumn("entries", parse_body(f"struct<history: {usual}>")["history"])
-        .withColumn("texts", F.when(F.col("entries").isNull(), history_list()))
+        summaries.withColumn("entries", parse_body(f"history: {usual}")["history"])
+        .withColumn("texts", F.when(F.col("entries").isNull(), history_objects()))
         .selectExpr(*ENVELOPE, f"posexplode(coalesce(entries, cast({reread} AS {usual}))) AS (place, entry)")
         .selectExpr(
             "payload_id", "bigint(place) AS source_pos", "fetched_at", "season", *kind.columns_sql("entry", bare)
@@ -131,7 +145,7 @@ def unusable_payloads(payloads: DataFrame, required: Column) -> DataFrame:
     """The payloads whose ``required`` part is null, with the reason: empty, not_json or wrong_shape."""
     reason = (
         F.when(F.col("body").isNull() | F.col("body").rlike(r"\A[ \t\r\n]*\z"), "empty")
-        .when(_single_value("string").isNull(), "not_json")
+        .when(_single_value("string", lambda last: last.contains(_SEAL)).isNull(), "not_json")
         .otherwise("wrong_shape")
     )
     return payloads.where(required.isNull()).select(*ENVELOPE, reason.alias("reason"))
