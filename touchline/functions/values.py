@@ -13,16 +13,6 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 _DATE = r"\d{4}-\d\d-\d\d"
 _DATE_AND_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
-# Spark's name for the type of a JSON scalar, and what kind of value that is.
-_JSON_KINDS = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "BIGINT": "integer",
-    "DECIMAL": "decimal",
-    "DOUBLE": "decimal",
-    "STRING": "text",
-}
-
 
 def parse_sql(text: str, data_type: str) -> str:
     """SQL that reads the expression ``text`` as ``data_type``, giving null where it is unreadable.
@@ -51,13 +41,6 @@ def parse_sql(text: str, data_type: str) -> str:
     raise ValueError(f"Cannot read text as {data_type}")
 
 
-def json_kind(variant: str) -> Column:
-    """What a JSON value is: null, boolean, integer, decimal, text, or nested for a list or object."""
-    type_name = F.coalesce(F.substring_index(F.schema_of_variant(variant), "(", 1), F.lit("VOID"))
-    kinds = F.create_map(*[F.lit(word) for pair in _JSON_KINDS.items() for word in pair])
-    return F.coalesce(kinds[type_name], F.lit("nested"))
-
-
 def is_missing_sql(name: str, data_type: str) -> str:
     """SQL that is true where a column is null or NaN. Empty text is a value."""
     return f"(`{name}` IS NULL OR isnan(`{name}`))" if data_type in FLOATING_TYPES else f"`{name}` IS NULL"

@@ -28,7 +28,8 @@ def score_naive_predictors(table: DataFrame, window: int = DEFAULT_WINDOW) -> Da
         "points_by": BY.feature,
     }
     guesses = ", ".join(f"'{name}', coalesce({column}, train_mean)" for name, column in predictors.items())
-    table = labelled(table)
+    features = [column for column in predictors.values() if column in table.columns]
+    table = materialize(labelled(in_set(table, "train", "test")).select("season", "set", LABEL, *features))
     return (
         with_season_summary(in_set(table, "test"), in_set(table, "train"), F.avg(LABEL).alias("train_mean"))
         .selectExpr("season", LABEL, f"stack({len(predictors)}, {guesses}) AS (predictor, guess)")

@@ -10,15 +10,13 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.identity import effective_team_id
 from touchline.models import metrics
 from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare
+from touchline.models.pooled import EFFECTIVE_CLUBS, with_effective_clubs
 from touchline.models.seasonal import fit_models, of_season, stack
-from touchline.operators.player_form import MATCH_ORDER, form_column, with_weighted_label
 from touchline.operators.seasons import list_seasons, previous_seasons, with_season_summary
 from touchline.operators.training import LABEL, in_set, labelled
 from touchline.schemas import FACT_ID_SCHEMA
-from touchline.scratch import materialize
 from touchline.session import concurrently
 
 # Studies that refit again and again use this smaller model unless told otherwise.
@@ -88,20 +86,6 @@ def tune(
     )
 
 
-def with_long_range_labels(table: DataFrame, horizon: int = 5) -> DataFrame:
-    """Add the labels ``total_points_next_<horizon>`` and ``total_points_weighted``.
-
-    Train rows whose horizon reaches into the test gameweeks are dropped, so that no test score leaks in.
-    """
-    reach = F.expr(f"lead(set, {horizon - 1}) OVER ({MATCH_ORDER})")
-    names = {
-        form_column(LABEL, horizon, "next"): f"total_points_next_{horizon}",
-        "weighted_label": "total_points_weighted",
-    }
-    rows = with_weighted_label(table.withColumn("reach", reach), horizon).withColumnsRenamed(names)
-    return rows.where("set = 'test' OR set = 'train' AND reach = 'train'").drop("reach", "weight")
-
-
 def predict_labels(table: DataFrame, labels: Sequence[str], boosting: Boosting = Boosting()) -> DataFrame:
     """Fit each season's model to each of the ``labels`` columns, and predict the test rows that have it."""
     spark = table.sparkSession
@@ -122,7 +106,7 @@ def predict_labels(table: DataFrame, labels: Sequence[str], boosting: Boosting =
 def carry_over(table: DataFrame, teams: DataFrame, boosting: Boosting = QUICK_BOOSTING) -> DataFrame:
     """Predict each season with a model fitted on all of the season before, clubs going by effective id."""
     spark = table.sparkSession
-    lasting = _with_effective_clubs(table, teams)
+    lasting = with_effective_clubs(table, teams)
     before = previous_seasons(table)
 
     def predict(season: str) -> DataFrame | None:
@@ -131,7 +115,7 @@ def carry_over(table: DataFrame, teams: DataFrame, boosting: Boosting = QUICK_BO
             return None
         predicted = PointsModel.fit(training, boosting).predict(of_season(lasting, season))
         predicted = _with_constants(predicted, model_season=before[season], train_rows=training.num_rows)
-        return predicted.withColumnsRenamed({"team_id": "effective_team_id", "opponent_team": "effective_opponent_id"})
+        return predicted.withColumnsRenamed(EFFECTIVE_CLUBS)
 
     schema = (
         f"{FACT_ID_SCHEMA}, model_season string, train_rows bigint, effective_team_id bigint, "
@@ -142,12 +126,3 @@ def carry_over(table: DataFrame, teams: DataFrame, boosting: Boosting = QUICK_BO
 
 def _with_constants(rows: DataFrame, **values: object) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in values.items()})
-
-
-def _with_effective_clubs(table: DataFrame, teams: DataFrame) -> DataFrame:
-    codes = teams.groupBy("season", "team_id").agg(F.min("team_code").alias("team_code"))
-    effective = materialize(codes.select("season", "team_id", effective_team_id().alias("effective")))
-    for column in ("team_id", "opponent_team"):
-        table = table.join(effective.withColumnRenamed("team_id", column), ["season", column], "left")
-        table = table.withColumn(column, F.col("effective")).drop("effective")
-    return table

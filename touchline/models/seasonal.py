@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable, Mapping
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare
 from touchline.models.metrics import r_squared
 from touchline.operators.seasons import list_seasons
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, in_set, labelled
+from touchline.schemas import FACT_ID
+from touchline.scratch import materialize
 from touchline.session import concurrently
 from touchline.sources.store import Store
 from touchline.sources.tables import literal_table
@@ -63,6 +66,13 @@ def model_location(store: Store, season: str, name: str = MODEL_NAME) -> str:
     return f"{store.location(name)}/season={quote(season, safe='')}"
 
 
+class Trained(NamedTuple):
+    """The model of each season, and the key, points and prediction of the labelled test rows."""
+
+    models: dict[str, PointsModel]
+    tested: DataFrame
+
+
 def train_and_store(
     store: Store,
     table: DataFrame,
@@ -71,33 +81,32 @@ def train_and_store(
     window: int = DEFAULT_WINDOW,
     seasons: Collection[str] | None = None,
     name: str = MODEL_NAME,
-) -> dict[str, PointsModel]:
+) -> Trained:
     """Fit, score and store the models of ``seasons`` (by default all in ``table``), replacing their last ones.
 
-    The output's report holds ``train_rows`` and ``test_score``, the R-squared on labelled test rows, for
-    every season that has a model.
+    For every season that has a model, the output's report holds its ``label_name``, its ``train_rows`` and its
+    ``test_score``, the R-squared on labelled test rows.
     """
     seasons = list_seasons(table) if seasons is None else seasons
     models = fit_models(table, boosting, label, window, seasons)
-    tested = predict_by_season(models, labelled(in_set(table, "test"), label))
+    scored = predict_by_season(models, labelled(in_set(table, "test"), label))
+    tested = materialize(scored.select(*dict.fromkeys([*FACT_ID, LABEL, label, PREDICTION])))
     scores = dict(tested.groupBy("season").agg(r_squared(label, PREDICTION)).collect())
 
     def save(season: str) -> None:
         models[season].save(store.spark, model_location(store, season, name))
 
-    earlier = store.record(name).get("report", {}).get("seasons", {})
-    figures = {season: kept for season, kept in earlier.items() if season not in seasons}
-    with store.writing(name, {"report": {"seasons": figures}}):
+    with store.writing_seasons(name, {}, seasons) as figures:
         concurrently(store.spark, save, models)
         for season, model in models.items():
-            figures[season] = {"train_rows": model.train_rows, "test_score": scores.get(season)}
+            figures[season] = {"label_name": label, "train_rows": model.train_rows, "test_score": scores.get(season)}
     logger.info("Stored %s: %s", store.location(name), figures)
-    return models
+    return Trained(models, tested)
 
 
 def model_figures(store: Store, name: str = MODEL_NAME) -> dict[str, dict]:
-    """``train_rows`` and ``test_score`` of each season that has a stored model."""
-    return store.report(name)["seasons"] if store.has(name) else {}
+    """``label_name``, ``train_rows`` and ``test_score`` of each season that has a finished model."""
+    return store.report(name)["seasons"] if store.record(name) else {}
 
 
 def load_models(store: Store, seasons: Collection[str] | None = None, name: str = MODEL_NAME) -> dict[str, PointsModel]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.dedup import keep_first_delivery
+from touchline.operators.dedup import keep_first_delivery, keep_latest
 from touchline.operators.facts import TEAM_KEY, of_known_players, played
 from touchline.operators.player_form import MATCH_ORDER
 from touchline.schemas import FACT_ID, FACT_KEY, FIRST_GAMEWEEK, LAST_GAMEWEEK, PLAYER_KEY
@@ -113,3 +113,27 @@ def double_gameweeks(histories: DataFrame) -> DataFrame:
         .where("num_matches > 1")
         .withColumn("lost_points", F.col("gameweek_points") - F.col("kept_points"))
     )
+
+
+def corrected_points(facts: DataFrame, histories: DataFrame) -> DataFrame:
+    """The facts whose points differ from those in the last fetch of the same match. Null equals only null."""
+    match = [*PLAYER_KEY, "fixture"]
+    versions = played(histories).select(*match, "fetched_at", "history_id", "total_points")
+    final = keep_latest(versions, match, ["fetched_at", "history_id"]).withColumnsRenamed(
+        {"history_id": "corrected_history_id", "fetched_at": "corrected_at", "total_points": "corrected_points"}
+    )
+    return (
+        facts.join(final, match)
+        .where("NOT total_points <=> corrected_points")
+        .selectExpr(
+            *FACT_ID,
+            "fixture",
+            "set",
+            "history_id AS kept_history_id",
+            "total_points AS kept_points",
+            "corrected_history_id",
+            "corrected_at",
+            "corrected_points",
+            "corrected_points - total_points AS points_difference",
+        )
+    )

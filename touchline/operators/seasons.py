@@ -1,7 +1,7 @@
 """Per-season summaries. There is one season a year, so they are small however large the tables grow."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,11 @@ def list_seasons(rows: DataFrame) -> list[str]:
     return sorted(row["season"] for row in rows.select("season").distinct().collect())
 
 
+def of_seasons(rows: DataFrame, seasons: Collection[str] | None) -> DataFrame:
+    """The rows of these seasons, or of all if that is None."""
+    return rows if seasons is None else rows.where(F.col("season").isin(sorted(seasons)))
+
+
 def previous_seasons(rows: DataFrame) -> dict[str, str]:
     """For each season in ``rows`` but the earliest, the next lower one."""
     return {later: earlier for earlier, later in pairwise(list_seasons(rows))}

@@ -1,10 +1,19 @@
 """The training table: what was known before each match, its points, and a split by time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import team_form
-from touchline.operators.player_form import for_next_gameweek, form_columns, with_earlier_form
+from touchline.operators.player_form import (
+    MATCH_ORDER,
+    for_next_gameweek,
+    form_column,
+    form_columns,
+    with_earlier_form,
+    with_weighted_label,
+)
 from touchline.operators.seasons import with_season_summary
 from touchline.schemas import CATEGORIES, FACT_ID, STANDARD_STATS
 from touchline.scratch import materialize
@@ -13,6 +22,11 @@ DEFAULT_WINDOW = 1
 DEFAULT_TRAIN_SHARE = 0.8
 
 LABEL = "total_points"
+# What a model can be fitted to: a match's own points, or two labels that look ahead.
+CURRENT_POINTS = "total_points_current"
+LABEL_HORIZON = 5
+LONG_RANGE_LABELS = (f"total_points_next_{LABEL_HORIZON}", "total_points_weighted")
+
 TRAINING_INPUTS = [*CATEGORIES, "minutes", *STANDARD_STATS]
 
 
@@ -42,18 +56,42 @@ def build_training_table(
     window: int = DEFAULT_WINDOW,
     train_share: float = DEFAULT_TRAIN_SHARE,
     totals: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per fact, with the player's, club's and opponent's form of exactly one gameweek before.
 
     Player form is a window over the facts. Team form and the split come from the small weekly ``totals``,
-    which are computed first unless given, so the facts are never shuffled by club.
+    which are computed first unless given, so the facts are never shuffled by club. ``keep`` names further
+    columns of the facts to carry along.
     """
     totals = materialize(team_form.weekly_totals(facts)) if totals is None else totals
     rows = with_earlier_form(facts, window)
     rows = team_form.with_team_form(rows, for_next_gameweek(team_form.running_form(totals)))
-    return with_split(rows, totals, window, train_share).selectExpr(
-        "season", *CATEGORIES, "player_id", "gameweek", *form_columns(window), LABEL, *team_form.TEAM_FEATURES, "set"
-    )
+    columns = ["season", *CATEGORIES, "player_id", "gameweek", *form_columns(window), LABEL, *team_form.TEAM_FEATURES]
+    return with_split(rows, totals, window, train_share).selectExpr(*columns, "set", *keep)
+
+
+def require_labels(labels: Sequence[str]) -> None:
+    known = (CURRENT_POINTS, *LONG_RANGE_LABELS)
+    if unknown := sorted(set(labels) - {LABEL, *known}):
+        raise ValueError(f"Unknown label {', '.join(unknown)}; choose from {', '.join(known)}")
+
+
+def with_labels(table: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The training table with a column for each of these labels.
+
+    If any of them looks ahead, train rows whose horizon reaches into the test gameweeks are dropped, so that
+    no test score leaks in.
+    """
+    require_labels(labels)
+    if CURRENT_POINTS in labels:
+        table = table.withColumn(CURRENT_POINTS, F.col(LABEL))
+    if set(labels).isdisjoint(LONG_RANGE_LABELS):
+        return table
+    reach = F.expr(f"lead(set, {LABEL_HORIZON - 1}) OVER ({MATCH_ORDER})")
+    names = dict(zip([form_column(LABEL, LABEL_HORIZON, "next"), "weighted_label"], LONG_RANGE_LABELS))
+    rows = with_weighted_label(table.withColumn("reach", reach), LABEL_HORIZON).withColumnsRenamed(names)
+    return rows.where("set = 'test' OR set = 'train' AND reach = 'train'").drop("reach", "weight")
 
 
 def build_gap_tolerant_features(facts: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:

@@ -8,13 +8,17 @@ from touchline.operators.facts import newest_summary_first, played, usable_entri
 from touchline.operators.player_form import form_column
 from touchline.operators.snapshots import SNAPSHOT_ORDER, with_coming_gameweek
 from touchline.schemas import FACT_KEY, HISTORY_TYPES, MATCH_STATS, PLAYER_KEY, SNAPSHOT_STATE
-from touchline.scratch import cached
 from touchline.sources.payloads import history_entries
 from touchline.sources.store import Store
 
 # Deliveries mostly concern the latest gameweeks, so tables that take upserts are cut by gameweek.
 BY_GAMEWEEK = ["season", "gameweek"]
 
+# Tables with a row per player are cut into buckets of players, of which a batch rewrites only its own.
+PLAYER_BUCKETS = 16
+BY_PLAYER_BUCKET = ["season", "player_bucket"]
+_PLAYER_BUCKET = f"pmod(player_id, {PLAYER_BUCKETS}) AS player_bucket"
+
 CORRECTED_COLUMNS = ["season", *HISTORY_TYPES, "history_id", "fetched_at"]
 
 _FIXTURES_PER_BLOCK = 20
@@ -34,8 +38,7 @@ def merge_corrections(store: Store, name: str, histories: DataFrame) -> None:
 
 def merge_summaries(store: Store, name: str, summaries: DataFrame) -> None:
     """Keep each player's match per gameweek from the newest summary that has it."""
-    with cached(usable_entries(history_entries(summaries))) as entries:
-        store.upsert(name, entries, BY_GAMEWEEK, FACT_KEY, newest_summary_first())
+    store.upsert(name, usable_entries(history_entries(summaries)), BY_GAMEWEEK, FACT_KEY, newest_summary_first())
 
 
 def merge_facts(store: Store, name: str, facts: DataFrame) -> Column:
@@ -58,16 +61,17 @@ def merge_current_players(store: Store, name: str, snapshots: DataFrame) -> None
     def resolve(rows: DataFrame) -> DataFrame:
         last = F.max_by(F.struct("snapshot_id", "fetched_at", *SNAPSHOT_STATE), order).alias("last")
         ends = rows.groupBy(*PLAYER_KEY).agg(last, F.min("first_priced").alias("first_priced"))
-        return ends.select("season", "player_id", "last.*", "first_priced")
+        return ends.selectExpr("season", "player_id", "last.*", "first_priced", _PLAYER_BUCKET)
 
-    store.merge(name, snapshots.select(*PLAYER_KEY, *SNAPSHOT_ORDER, *SNAPSHOT_STATE, priced), ["season"], resolve)
+    news = resolve(snapshots.select(*PLAYER_KEY, *SNAPSHOT_ORDER, *SNAPSHOT_STATE, priced))
+    store.merge(name, news, BY_PLAYER_BUCKET, PLAYER_KEY, resolve)
 
 
 def current_players(store: Store, name: str) -> DataFrame:
     """The table that :func:`merge_current_players` keeps, with each player's change in price."""
     first_cost = F.col("first_priced.now_cost")
     changes = {"first_cost": first_cost, "cost_change": F.col("now_cost") - first_cost}
-    return store.read(name).withColumns(changes).drop("first_priced")
+    return store.read(name).withColumns(changes).drop("first_priced", "player_bucket")
 
 
 def merge_player_form(store: Store, name: str, matches: DataFrame, window: int) -> None:
@@ -100,12 +104,13 @@ def merge_player_form(store: Store, name: str, matches: DataFrame, window: int)
                 *means,
                 "gameweeks",
                 "recent",
+                _PLAYER_BUCKET,
             )
         )
 
-    news = matches.selectExpr(*PLAYER_KEY, "array(gameweek) AS gameweeks", f"array({match}) AS recent")
-    store.merge(name, news, ["season"], resolve)
+    news = matches.selectExpr(*PLAYER_KEY, "array(gameweek) AS gameweeks", f"array({match}) AS recent", _PLAYER_BUCKET)
+    store.merge(name, news, BY_PLAYER_BUCKET, PLAYER_KEY, resolve)
 
 
 def current_player_form(store: Store, name: str) -> DataFrame:
-    return store.read(name).drop("gameweeks", "recent")
+    return store.read(name).drop("gameweeks", "recent", "player_bucket")

@@ -1,5 +1,7 @@
 """Jobs that build the fact table, extend it, and follow its players and clubs across seasons."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import identity
@@ -8,7 +10,7 @@ from touchline.operators.ordering import validity_periods
 from touchline.operators.schedule import MATCH_ID, club_fixtures, player_schedule, season_progress
 from touchline.operators.snapshots import SNAPSHOT_ORDER, with_kickoff_snapshot
 from touchline.plans import outputs
-from touchline.plans.inputs import Inputs
+from touchline.plans.inputs import SOURCES, Inputs
 from touchline.schemas import FACT_ID, HISTORY_TYPES, PLAYER_KEY
 from touchline.sources.store import open_store
 
@@ -20,9 +22,21 @@ def clean_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.selectExpr("season", *HISTORY_TYPES, "history_id")
 
 
-def player_gameweeks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def player_gameweeks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Collection[str] | None = None
+) -> DataFrame:
     """Store the fact table: each player's match per gameweek, with player, club and two lasting ids."""
-    return outputs.store_facts(open_store(spark, output_dir), Inputs(spark, data_dir).facts())
+    inputs = Inputs(spark, data_dir, seasons)
+    return outputs.store_facts(open_store(spark, output_dir), inputs.facts(), inputs.seasons(*SOURCES["table"]))
+
+
+def all_season_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Collection[str] | None = None
+) -> DataFrame:
+    """Store one fact table of all seasons, with the ``origin`` of each fact: typed rows, JSON or CSV."""
+    store, inputs = open_store(spark, output_dir), Inputs(spark, data_dir, seasons)
+    covered = sorted(set().union(*inputs.seasons_by_origin.values()))
+    return store.replace_seasons(outputs.ALL_SEASON_FACTS, inputs.facts_of_all_origins(), covered)
 
 
 def next_gameweek(spark: SparkSession, data_dir: str) -> DataFrame:

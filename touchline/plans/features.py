@@ -1,5 +1,7 @@
 """Jobs that build the model's inputs and labels, and examine them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from touchline.operators.player_form import with_weighted_label
 from touchline.operators.snapshots import with_club_on_the_day, with_kickoff_snapshot
 from touchline.operators.team_form import weekly_totals
 from touchline.plans import outputs
-from touchline.plans.inputs import Inputs
+from touchline.plans.inputs import SOURCES, Inputs
 from touchline.schemas import CATEGORIES, FACT_ID
 from touchline.scratch import materialize
 from touchline.sources.store import open_store
@@ -21,15 +23,16 @@ def training_data(
     output_dir: str | None = None,
     window: int = training.DEFAULT_WINDOW,
     train_share: float = training.DEFAULT_TRAIN_SHARE,
+    seasons: Collection[str] | None = None,
 ) -> DataFrame:
     """Store the training table: last gameweek's player, club and opponent form, the label and a split by time.
 
     Ownership and club are the player's present ones, which leaks a little of the future;
     :func:`point_in_time_training_data` does without.
     """
-    facts = Inputs(spark, data_dir).facts(training.TRAINING_INPUTS)
-    store = open_store(spark, output_dir, outputs.window_prefix(window))
-    return outputs.store_training_table(store, facts, window=window, train_share=train_share)
+    store, inputs = open_store(spark, output_dir, outputs.window_prefix(window)), Inputs(spark, data_dir, seasons)
+    facts = inputs.facts(training.TRAINING_INPUTS)
+    return outputs.store_training_table(store, facts, inputs.seasons(*SOURCES["table"]), window, train_share)
 
 
 def training_data_window_5(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,28 @@
 """Jobs that measure the form of players and clubs."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import player_form, ratings, team_form
 from touchline.operators.schedule import rate_coming_fixtures
 from touchline.operators.training import DEFAULT_WINDOW
 from touchline.plans import outputs
-from touchline.plans.inputs import Inputs
+from touchline.plans.inputs import SOURCES, Inputs
 from touchline.schemas import STANDARD_STATS
 from touchline.sources.store import open_store
 
 
 def player_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: int = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: int = DEFAULT_WINDOW,
+    seasons: Collection[str] | None = None,
 ) -> DataFrame:
     """Store each player's form after every match: the mean of the standard stats over the last ``window``."""
-    store = open_store(spark, output_dir, outputs.window_prefix(window))
-    return outputs.store_player_stats(store, Inputs(spark, data_dir).facts(STANDARD_STATS), window=window)
+    store, inputs = open_store(spark, output_dir, outputs.window_prefix(window)), Inputs(spark, data_dir, seasons)
+    return outputs.store_player_stats(store, inputs.facts(STANDARD_STATS), inputs.seasons(*SOURCES["table"]), window)
 
 
 def rolling_previous(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that read the feed's landed responses and the CSV archive."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,31 +10,43 @@ from touchline.operators.feed_health import field_forms, players_to_refetch
 from touchline.plans import outputs
 from touchline.plans.inputs import Inputs
 from touchline.schemas import HISTORY_TYPES
-from touchline.scratch import materialize
 from touchline.sources import archive, evolving, payloads
 from touchline.sources.store import open_store
+from touchline.sources.tables import stack_named
 
 
-def ingest_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_players(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Collection[str] | None = None
+) -> DataFrame:
     """Store each season's players, each in the state of their newest usable payload."""
-    return outputs.store_players(open_store(spark, output_dir), Inputs(spark, data_dir).raw("player_payloads"))
+    store, inputs = open_store(spark, output_dir), Inputs(spark, data_dir, seasons)
+    return outputs.store_players(store, inputs.raw("player_payloads"), inputs.seasons("player_payloads"))
 
 
-def ingest_teams(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_teams(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Collection[str] | None = None
+) -> DataFrame:
     """Store each season's clubs, each as its newest usable payload describes it."""
-    return outputs.store_teams(open_store(spark, output_dir), Inputs(spark, data_dir).raw("team_payloads"))
+    store, inputs = open_store(spark, output_dir), Inputs(spark, data_dir, seasons)
+    return outputs.store_teams(store, inputs.raw("team_payloads"), inputs.seasons("team_payloads"))
 
 
-def ingest_fixtures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_fixtures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Collection[str] | None = None
+) -> DataFrame:
     """Store each season's fixtures in their newest state, and report the next gameweek."""
-    return outputs.store_fixtures(open_store(spark, output_dir), Inputs(spark, data_dir).raw("fixture_payloads"))
+    store, inputs = open_store(spark, output_dir), Inputs(spark, data_dir, seasons)
+    return outputs.store_fixtures(store, inputs.raw("fixture_payloads"), inputs.seasons("fixture_payloads"))
 
 
-def ingest_player_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_player_histories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Collection[str] | None = None
+) -> DataFrame:
     """Store one played match per listed player and gameweek, from the newest summary that has one."""
-    inputs = Inputs(spark, data_dir)
+    store, inputs = open_store(spark, output_dir), Inputs(spark, data_dir, seasons)
     players = payloads.listed_players(inputs.raw("player_payloads"))
-    return outputs.store_histories(open_store(spark, output_dir), inputs.text("summary_payloads"), players)
+    covered = inputs.seasons("summary_payloads", "player_payloads")
+    return outputs.store_histories(store, inputs.text("summary_payloads"), players, covered)
 
 
 def flatten_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +63,7 @@ def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         "fixture_payloads": (inputs.raw, payloads.FIXTURE.identifier()),
         "summary_payloads": (inputs.text, payloads.history_list()),
     }
-    return _stack_named(
+    return stack_named(
         "table_name", {name: payloads.unusable_payloads(read(name), part) for name, (read, part) in checks.items()}
     )
 
@@ -67,14 +80,10 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_evolving_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each day's fetch of the player list, with all its fields, to one table that widens to fit."""
-    store = open_store(spark, output_dir)
-    landed = evolving.usable_fetches(Inputs(spark, data_dir).raw("player_payloads"), payloads.PLAYER)
-    fetches = materialize(landed, ["fetch_day"])
-    days = sorted(row["fetch_day"] for row in fetches.select("fetch_day").distinct().collect())
-    for fetch in [fetches.where(F.col("fetch_day") == day) for day in days] or [fetches]:
-        evolving.append_fetch(store, "player_fetches", fetch, payloads.PLAYER)
-    return store.read("player_fetches")
+    """Append the new fetches of the player list, with all their fields, to one table that widens to fit."""
+    store, name = open_store(spark, output_dir), "player_fetches"
+    evolving.append_fetches(store, name, Inputs(spark, data_dir).text("player_payloads"), payloads.PLAYER)
+    return evolving.widen(store.read(name), payloads.PLAYER)
 
 
 def read_archive_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,10 +106,4 @@ def union_histories(spark: SparkSession, data_dir: str) -> DataFrame:
         "json": payloads.history_entries(inputs.text("summary_payloads")),
         "csv": archive.archived_histories(archive.split_lines(inputs.raw("archive_lines"))),
     }
-    return _stack_named("origin", sources).selectExpr("origin", "season", *HISTORY_TYPES)
-
-
-def _stack_named(column: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """All rows of ``tables``, aligned by column name, each with its table's key in ``column``."""
-    named = [table.select(F.lit(name).alias(column), "*") for name, table in tables.items()]
-    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), named)
+    return stack_named("origin", sources).selectExpr("origin", "season", *HISTORY_TYPES)

@@ -1,13 +1,27 @@
 """The input tables together with what most jobs derive from them first."""
 
+from collections import Counter
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.operators.facts import build_facts, squads
-from touchline.operators.training import DEFAULT_WINDOW, TRAINING_INPUTS, build_training_table
+from touchline.operators.dedup import keep_first
+from touchline.operators.facts import attach_player_and_club, build_facts, newest_entries, squads, usable_entries
+from touchline.operators.training import DEFAULT_WINDOW, LABEL, TRAINING_INPUTS, build_training_table, with_labels
+from touchline.schemas import FACT_COLUMNS, FACT_ID, FACT_KEY, HISTORY_TYPES, PLAYER_RENAMES, TEAM_RENAMES
 from touchline.scratch import materialize
-from touchline.sources.tables import InputTables
+from touchline.session import concurrently
+from touchline.sources import archive, payloads
+from touchline.sources.tables import InputTables, stack_named, standardize
+
+# The histories, players and clubs of each form in which seasons are kept, the most trusted form first.
+SOURCES = {
+    "table": ("match_histories", "players", "teams"),
+    "json": ("summary_payloads", "player_payloads", "team_payloads"),
+    "csv": ("archive_lines", "archive_players", "archive_teams"),
+}
 
 
 class Inputs(InputTables):
@@ -15,12 +29,51 @@ class Inputs(InputTables):
         """The fact table. Naming the ``columns`` that are needed keeps the others out of its shuffle."""
         return build_facts(self.histories(), self.players(), self.teams(), columns)
 
+    @cached_property
+    def training_facts(self) -> DataFrame:
+        """The facts that models need, computed once for all of a job's features and labels."""
+        return materialize(self.facts(TRAINING_INPUTS))
+
     def squads(self) -> DataFrame:
         return squads(self.players(), self.teams())
 
     def training_table(self, window: int = DEFAULT_WINDOW) -> DataFrame:
         return build_training_table(self.facts(TRAINING_INPUTS), window)
 
-    def reusable_training_table(self, window: int = DEFAULT_WINDOW) -> DataFrame:
-        """The training table computed once and kept by season, for jobs that pass over it repeatedly."""
-        return materialize(self.training_table(window), ["season"])
+    def reusable_training_table(self, window: int = DEFAULT_WINDOW, labels: Sequence[str] = (LABEL,)) -> DataFrame:
+        """The training table for ``labels``, computed once and kept by season, for jobs that pass over it often."""
+        return materialize(with_labels(build_training_table(self.training_facts, window), labels), ["season"])
+
+    @cached_property
+    def seasons_by_origin(self) -> dict[str, list[str]]:
+        return concurrently(self.spark, lambda origin: self.seasons(*SOURCES[origin]), SOURCES)
+
+    @cached_property
+    def teams_by_origin(self) -> dict[str, DataFrame]:
+        return {
+            "table": self.teams(),
+            "json": materialize(payloads.latest_records(self.raw("team_payloads"), payloads.TEAM)),
+            "csv": standardize(self.raw("archive_teams"), TEAM_RENAMES),
+        }
+
+    def facts_of_all_origins(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The facts of all :data:`SOURCES`, each with its ``origin``. One that several give is the most trusted's."""
+        columns = FACT_COLUMNS if columns is None else list(dict.fromkeys([*FACT_ID, *columns]))
+        fields = [name for name in HISTORY_TYPES if name in (*columns, "team_h_score")]
+        landed = newest_entries(usable_entries(payloads.history_entries(self.text("summary_payloads"), fields)))
+        landed_players = payloads.latest_records(self.raw("player_payloads"), payloads.PLAYER)
+        lines = usable_entries(archive.archived_histories(archive.split_lines(self.raw("archive_lines"))))
+        archived = keep_first(lines, FACT_KEY, ["file_id", "line_no"])
+        archived_players = standardize(self.raw("archive_players"), PLAYER_RENAMES)
+        facts = {
+            "table": self.facts(columns).select(columns),
+            "json": attach_player_and_club(landed, landed_players, self.teams_by_origin["json"], columns),
+            "csv": attach_player_and_club(archived, archived_players, self.teams_by_origin["csv"], columns),
+        }
+        stacked = stack_named("origin", facts)
+
+        # Only a season that is kept in several forms needs a shuffle to settle between them.
+        forms = Counter(season for seasons in self.seasons_by_origin.values() for season in seasons)
+        disputed = F.col("season").isin([season for season, count in forms.items() if count > 1])
+        trust = F.array_position(F.lit(list(SOURCES)), F.col("origin"))
+        return stacked.where(~disputed).union(keep_first(stacked.where(disputed), FACT_KEY, [trust]))

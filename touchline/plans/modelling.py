@@ -1,20 +1,29 @@
 """Jobs that fit, store, study and apply the points model."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models import baselines, diagnostics, experiments, seasonal
+from touchline.models import baselines, diagnostics, experiments, pooled, seasonal
 from touchline.models.boosting import PREDICTION, Boosting
+from touchline.operators import schedule
 from touchline.operators.ratings import rank_picks
-from touchline.operators.schedule import MATCH_ID, frozen_form_features
-from touchline.operators.seasons import list_seasons, of_own_season
-from touchline.operators.training import DEFAULT_WINDOW, LABEL, TRAINING_INPUTS, in_set, labelled
+from touchline.operators.seasons import list_seasons, of_own_season, of_seasons
+from touchline.operators.training import (
+    CURRENT_POINTS,
+    DEFAULT_WINDOW,
+    LABEL,
+    LONG_RANGE_LABELS,
+    TRAINING_INPUTS,
+    build_training_table,
+)
 from touchline.plans import outputs
-from touchline.plans.features import upcoming_features
-from touchline.plans.inputs import Inputs
+from touchline.plans.inputs import SOURCES, Inputs
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
 from touchline.sources.store import Store, open_store
+from touchline.sources.tables import stack_named
 
 
 def train_points_model(
@@ -23,22 +32,40 @@ def train_points_model(
     output_dir: str | None = None,
     boosting: Boosting = Boosting(),
     window: int = DEFAULT_WINDOW,
+    label: str = CURRENT_POINTS,
+    seasons: Collection[str] | None = None,
 ) -> DataFrame:
-    """Fit and store each season's model. Returns its predictions for the test rows, with their R-squared."""
-    store = open_store(spark, output_dir, outputs.window_prefix(window))
-    table = Inputs(spark, data_dir).reusable_training_table(window)
-    models = seasonal.train_and_store(store, table, boosting, window=window)
+    """Fit and store each season's model. Returns its predictions for the test rows, with their R-squared.
+
+    ``label`` is total_points_current, total_points_next_5 or total_points_weighted.
+    """
+    store, inputs = open_store(spark, output_dir, outputs.window_prefix(window)), Inputs(spark, data_dir, seasons)
+    table = inputs.reusable_training_table(window, [label])
+    trained = seasonal.train_and_store(store, table, boosting, label, window, inputs.seasons(*SOURCES["table"]))
     figures = of_own_season(seasonal.model_figures(store), "struct<train_rows: bigint, test_score: double>")
-    tested = seasonal.predict_by_season(models, labelled(in_set(table, "test"))).withColumn("figures", figures)
+    tested = trained.tested.withColumn("figures", figures)
     return tested.select(*FACT_ID, LABEL, "figures.train_rows", PREDICTION, "figures.test_score")
 
 
+def all_season_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """Fit and store one model on all seasons, however they are kept, and score the latest one's test gameweeks."""
+    inputs, lasting = Inputs(spark, data_dir), ["origin", "effective_team_id"]
+    facts = materialize(inputs.facts_of_all_origins([*TRAINING_INPUTS, "effective_team_id"]))
+    table = build_training_table(facts, keep=lasting).withColumn("team_id", F.col("effective_team_id"))
+    teams = stack_named("origin", inputs.teams_by_origin)
+    table = pooled.with_effective_clubs(table, teams, ["opponent_team"], ["season", "origin"]).drop(*lasting)
+    return pooled.train_and_store(open_store(spark, output_dir), materialize(table, ["season"]), boosting)
+
+
 def score_stored_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Fit, store and reload each season's model, and score the whole training table with both copies."""
     store, table = open_store(spark, output_dir), Inputs(spark, data_dir).reusable_training_table()
-    fitted = seasonal.predict_by_season(seasonal.train_and_store(store, table, boosting), table, "fitted_points")
+    models = seasonal.train_and_store(store, table, boosting).models
+    fitted = seasonal.predict_by_season(models, table, "fitted_points")
     reloaded = seasonal.predict_by_season(seasonal.load_models(store), fitted)
     return reloaded.select(*FACT_ID, "set", LABEL, "fitted_points", PREDICTION)
 
@@ -49,11 +76,14 @@ def predict_upcoming(
     output_dir: str | None = None,
     boosting: Boosting = Boosting(),
     window: int = DEFAULT_WINDOW,
+    seasons: Collection[str] | None = None,
 ) -> DataFrame:
     """Store every player's predicted points for the next gameweek's matches, by the season's stored model."""
-    store, inputs = open_store(spark, output_dir, outputs.window_prefix(window)), Inputs(spark, data_dir)
-    predictions = _score_with_stored_models(store, inputs, upcoming_features(spark, data_dir, window), boosting, window)
-    return outputs.store_predictions(store, predictions, list_seasons(inputs.fixtures()))
+    store, inputs = open_store(spark, output_dir, outputs.window_prefix(window)), Inputs(spark, data_dir, seasons)
+    upcoming = schedule.upcoming_club_fixtures(inputs.fixtures())
+    features = schedule.next_gameweek_features(upcoming, inputs.squads(), inputs.training_facts, window=window)
+    predictions = _score_with_stored_models(store, inputs, features, boosting, window)
+    return outputs.store_predictions(store, predictions, inputs.seasons("fixtures"))
 
 
 def forecast_five_gameweeks(
@@ -61,9 +91,9 @@ def forecast_five_gameweeks(
 ) -> DataFrame:
     """Every player's predicted points for all their matches in the next five gameweeks, from their latest form."""
     inputs = Inputs(spark, data_dir)
-    features = frozen_form_features(inputs.fixtures(), inputs.squads(), inputs.facts(TRAINING_INPUTS), horizon=5)
+    features = schedule.frozen_form_features(inputs.fixtures(), inputs.squads(), inputs.training_facts, horizon=5)
     forecast = _score_with_stored_models(open_store(spark, output_dir), inputs, features, boosting)
-    return forecast.select(*MATCH_ID, "opponent_team", "was_home", "form_gameweek", PREDICTION)
+    return forecast.select(*schedule.MATCH_ID, "opponent_team", "was_home", "form_gameweek", PREDICTION)
 
 
 def availability_adjusted_picks(
@@ -75,7 +105,7 @@ def availability_adjusted_picks(
 
 def baseline_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of four predictors that need no fit, to show what a model must beat."""
-    return baselines.score_naive_predictors(Inputs(spark, data_dir).training_table())
+    return baselines.score_naive_predictors(build_training_table(Inputs(spark, data_dir).training_facts))
 
 
 def ridge_baseline(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
@@ -98,12 +128,11 @@ def tune_points_model(spark: SparkSession, data_dir: str, boosting: Boosting = e
 def label_variant_models(
     spark: SparkSession,
     data_dir: str,
-    labels: tuple[str, ...] = ("total_points_next_5", "total_points_weighted"),
+    labels: tuple[str, ...] = LONG_RANGE_LABELS,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Fit the points model to labels that look five matches ahead, and predict them for the test rows."""
-    table = experiments.with_long_range_labels(Inputs(spark, data_dir).training_table())
-    return experiments.predict_labels(materialize(table, ["season"]), labels, boosting)
+    return experiments.predict_labels(Inputs(spark, data_dir).reusable_training_table(labels=labels), labels, boosting)
 
 
 def carry_over_model(spark: SparkSession, data_dir: str, boosting: Boosting = experiments.QUICK_BOOSTING) -> DataFrame:
@@ -122,8 +151,8 @@ def feature_importance(
 ) -> DataFrame:
     """Fit and store each season's model, and show each input's share of the error that its trees remove."""
     store = open_store(spark, output_dir)
-    models = seasonal.train_and_store(store, Inputs(spark, data_dir).reusable_training_table(), boosting)
-    return diagnostics.input_importance(store, models)
+    trained = seasonal.train_and_store(store, Inputs(spark, data_dir).reusable_training_table(), boosting)
+    return diagnostics.input_importance(store, trained.models)
 
 
 def _score_with_stored_models(
@@ -134,6 +163,6 @@ def _score_with_stored_models(
     seasons = list_seasons(features)
     untrained = sorted(set(seasons) - seasonal.model_figures(store).keys())
     if untrained:
-        table = inputs.training_table(window).where(F.col("season").isin(untrained))
+        table = build_training_table(of_seasons(inputs.training_facts, untrained), window)
         seasonal.train_and_store(store, materialize(table, ["season"]), boosting, window=window, seasons=untrained)
     return seasonal.predict_by_season(seasonal.load_models(store, seasons), features)

@@ -1,7 +1,7 @@
 """The stored tables of a season: how each is built from the one before, and what its report holds.
 
 The single jobs and the full refresh both go through these functions. ``seasons`` names the seasons to
-replace even if they come out empty. Each function returns the whole stored table.
+replace, even if they come out empty. Each function returns all finished seasons of the stored table.
 """
 
 from collections.abc import Collection
@@ -22,6 +22,7 @@ TEAMS = "teams"
 FIXTURES = "fixtures"
 HISTORIES = "player_histories"
 FACTS = "player_gameweeks"
+ALL_SEASON_FACTS = "all_season_facts"
 PLAYER_STATS = "player_stats"
 TRAINING = "training_data"
 PREDICTIONS = "predictions"
@@ -43,31 +44,31 @@ def window_prefix(window: int) -> str:
     return "" if window == DEFAULT_WINDOW else f"window_{window}"
 
 
-def store_players(store: Store, player_payloads: DataFrame, seasons: Collection[str] = ()) -> DataFrame:
+def store_players(store: Store, player_payloads: DataFrame, seasons: Collection[str]) -> DataFrame:
     return store.replace_seasons(PLAYERS, payloads.latest_records(player_payloads, payloads.PLAYER), seasons)
 
 
-def store_teams(store: Store, team_payloads: DataFrame, seasons: Collection[str] = ()) -> DataFrame:
+def store_teams(store: Store, team_payloads: DataFrame, seasons: Collection[str]) -> DataFrame:
     return store.replace_seasons(TEAMS, payloads.latest_records(team_payloads, payloads.TEAM), seasons)
 
 
-def store_fixtures(store: Store, fixture_payloads: DataFrame, seasons: Collection[str] = ()) -> DataFrame:
+def store_fixtures(store: Store, fixture_payloads: DataFrame, seasons: Collection[str]) -> DataFrame:
     fixtures = payloads.latest_records(fixture_payloads, payloads.FIXTURE)
     return store.replace_seasons(FIXTURES, fixtures, seasons, {"next_gameweek": first_unstarted_gameweek()})
 
 
-def store_histories(store: Store, summaries: DataFrame, players: DataFrame, seasons: Collection[str] = ()) -> DataFrame:
+def store_histories(store: Store, summaries: DataFrame, players: DataFrame, seasons: Collection[str]) -> DataFrame:
     matches = of_known_players(newest_entries(usable_entries(payloads.history_entries(summaries))), players)
     bounds = {"min_round": F.min("gameweek"), "max_round": F.max("gameweek")}
     return store.replace_seasons(HISTORIES, matches.selectExpr("season", *HISTORY_TYPES), seasons, bounds)
 
 
-def store_facts(store: Store, facts: DataFrame, seasons: Collection[str] = ()) -> DataFrame:
+def store_facts(store: Store, facts: DataFrame, seasons: Collection[str]) -> DataFrame:
     return store.replace_seasons(FACTS, facts, seasons)
 
 
 def store_player_stats(
-    store: Store, facts: DataFrame, seasons: Collection[str] = (), window: int = DEFAULT_WINDOW
+    store: Store, facts: DataFrame, seasons: Collection[str], window: int = DEFAULT_WINDOW
 ) -> DataFrame:
     return store.replace_seasons(PLAYER_STATS, rolling_means(facts, window), seasons)
 
@@ -75,7 +76,7 @@ def store_player_stats(
 def store_training_table(
     store: Store,
     facts: DataFrame,
-    seasons: Collection[str] = (),
+    seasons: Collection[str],
     window: int = DEFAULT_WINDOW,
     train_share: float = DEFAULT_TRAIN_SHARE,
 ) -> DataFrame:
@@ -83,5 +84,5 @@ def store_training_table(
     return store.replace_seasons(TRAINING, table, seasons)
 
 
-def store_predictions(store: Store, predictions: DataFrame, seasons: Collection[str] = ()) -> DataFrame:
+def store_predictions(store: Store, predictions: DataFrame, seasons: Collection[str]) -> DataFrame:
     return store.replace_seasons(PREDICTIONS, predictions.select(PREDICTION_COLUMNS), seasons)

@@ -8,11 +8,12 @@ from touchline.operators import audits, profiling, validation
 from touchline.operators.identity import shared_name_hashes
 from touchline.operators.player_form import rolling_means
 from touchline.operators.snapshots import outcomes_by_chance
-from touchline.operators.training import DEFAULT_WINDOW
+from touchline.operators.training import DEFAULT_WINDOW, build_training_table, with_split
 from touchline.plans import outputs
 from touchline.plans.ingest import infer_archive_types
 from touchline.plans.inputs import Inputs
 from touchline.schemas import FACT_ID, STANDARD_STATS
+from touchline.scratch import materialize
 from touchline.sources.store import open_store
 from touchline.sources.tables import literal_table
 
@@ -50,11 +51,11 @@ def quarantine_facts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, types and missing values per season of the fact, player form and training tables."""
-    inputs = Inputs(spark, data_dir)
+    facts = materialize(Inputs(spark, data_dir).facts())
     tables = {
-        outputs.FACTS: inputs.facts(),
-        outputs.PLAYER_STATS: rolling_means(inputs.facts(STANDARD_STATS), DEFAULT_WINDOW),
-        outputs.TRAINING: inputs.training_table(),
+        outputs.FACTS: facts,
+        outputs.PLAYER_STATS: rolling_means(facts, DEFAULT_WINDOW),
+        outputs.TRAINING: build_training_table(facts),
     }
     profiles = [profiling.profile_columns(table, name) for name, table in tables.items()]
     return reduce(lambda stacked, profile: stacked.unionByName(profile), profiles)
@@ -88,6 +89,13 @@ def double_gameweek_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.double_gameweeks(Inputs(spark, data_dir).histories())
 
 
+def corrected_fact_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts whose points a later fetch corrected, to show what keeping the first delivery costs the label."""
+    inputs = Inputs(spark, data_dir)
+    facts = materialize(inputs.facts(["fixture", "history_id", "total_points"]))
+    return audits.corrected_points(with_split(facts, facts), inputs.histories())
+
+
 def name_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name hashes that several players of a season share, telling namesakes from true collisions."""
     return shared_name_hashes(Inputs(spark, data_dir).players())

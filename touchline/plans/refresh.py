@@ -1,22 +1,27 @@
 """The full run: from landed JSON to every stored output of each season."""
 
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.models import seasonal
 from touchline.models.boosting import Boosting
 from touchline.operators import schedule
 from touchline.operators.facts import attach_player_and_club, squads
-from touchline.operators.seasons import list_seasons
-from touchline.operators.training import DEFAULT_TRAIN_SHARE, DEFAULT_WINDOW
+from touchline.operators.seasons import list_seasons, of_seasons
+from touchline.operators.training import (
+    CURRENT_POINTS,
+    DEFAULT_TRAIN_SHARE,
+    DEFAULT_WINDOW,
+    require_labels,
+    with_labels,
+)
 from touchline.plans import outputs
 from touchline.scratch import materialize
-from touchline.session import concurrently
 from touchline.sources.store import Store, open_store
 from touchline.sources.tables import InputTables, literal_table
 
@@ -41,7 +46,7 @@ _LAST_RUN = "last_refresh"
 
 @dataclass(frozen=True)
 class Refresh:
-    """One refresh of the seasons found in ``sources``.
+    """One refresh of the seasons that ``inputs`` names, or else of all that are found in ``sources``.
 
     Every output is built from the stored ones before it. An output that was finished under the store's
     run id is left untouched, so repeating a run that stopped does only what is left.
@@ -53,27 +58,29 @@ class Refresh:
     boosting: Boosting = Boosting()
     window: int = DEFAULT_WINDOW
     train_share: float = DEFAULT_TRAIN_SHARE
+    label: str = CURRENT_POINTS
 
     def begin(self, resume: bool = False) -> "Refresh":
-        """Record a new run in the store, or with ``resume`` take up the one that was last started there."""
-        settings = {"input": self.inputs.folder, "window": self.window, "train_share": self.train_share}
-        settings |= asdict(self.boosting)
-        if resume and self.store.has(_LAST_RUN):
-            last = self.store.record(_LAST_RUN)
+        """Record the store's next run, or with ``resume`` take up the one that was last started there."""
+        require_labels([self.label])
+        settings = {"input": self.inputs.folder, "seasons": self.inputs.named_seasons, "label": self.label}
+        settings |= {"window": self.window, "train_share": self.train_share, **asdict(self.boosting)}
+        last = self.store.record(_LAST_RUN)
+        if resume and last:
             if last["settings"] != settings:
                 raise ValueError(f"The run to resume had other settings: {last['settings']}")
-            return replace(self, store=replace(self.store, run_id=last["run_id"]))
-        with self.store.writing(_LAST_RUN, {"settings": settings}):
-            return self
+            return replace(self, store=replace(self.store, run_id=last["run_id"], run_no=last["run_no"]))
+        store = replace(self.store, run_id=uuid.uuid4().hex, run_no=last.get("run_no", 0) + 1)
+        with store.writing(_LAST_RUN, {"settings": settings, "run_no": store.run_no}):
+            return replace(self, store=store)
 
     @cached_property
     def seasons(self) -> list[str]:
-        found = concurrently(self.store.spark, lambda name: list_seasons(self.inputs.raw(name)), self.sources)
-        return sorted(set().union(*found.values()))
+        return self.inputs.seasons(*self.sources)
 
     def stored(self, name: str) -> DataFrame:
         """This run's seasons of a stored table."""
-        return self.store.read(name).where(F.col("season").isin(self.seasons))
+        return self.store.read(name, self.seasons)
 
     def build_training_table(self) -> None:
         """Store the players, clubs, histories, facts and training table."""
@@ -93,22 +100,11 @@ class Refresh:
         self._table(outputs.FIXTURES, outputs.store_fixtures, self.inputs.raw("fixture_payloads"))
         self._table(outputs.PLAYER_STATS, partial(outputs.store_player_stats, window=self.window), facts)
         if self._is_due(seasonal.MODEL_NAME):
-            seasonal.train_and_store(self.store, table, self.boosting, window=self.window, seasons=self.seasons)
+            table = with_labels(table, [self.label])
+            seasonal.train_and_store(self.store, table, self.boosting, self.label, self.window, self.seasons)
         if self._is_due(outputs.PREDICTIONS):
             outputs.store_predictions(self.store, self._predictions(facts), self.seasons)
 
-    def report(self) -> DataFrame:
-        """Per season and output, the recorded row count; for the model, its train rows and test score."""
-        records = []
-        for name in OUTPUT_NAMES:
-            recorded = self.store.report(name)["seasons"]
-            for season in self.seasons:
-                figures = recorded.get(season, {})
-                num_rows = figures.get("train_rows" if name == seasonal.MODEL_NAME else "num_rows", 0)
-                records.append({**figures, "season": season, "output_name": name, "num_rows": num_rows})
-        schema = "season string, output_name string, num_rows bigint, test_score double"
-        return literal_table(self.store.spark, records, schema)
-
     def _predictions(self, facts: DataFrame) -> DataFrame:
         upcoming = schedule.upcoming_club_fixtures(self.stored(outputs.FIXTURES))
         players = squads(self.stored(outputs.PLAYERS), self.stored(outputs.TEAMS))
@@ -121,20 +117,33 @@ class Refresh:
             store_table(self.store, *inputs, self.seasons)
 
     def _is_due(self, name: str) -> bool:
-        finished = self.store.finished_in_this_run(name)
+        finished = self.store.finished_in_this_run(name, self.seasons)
         if finished:
             logger.info("Reusing %s", self.store.location(name))
         return not finished
 
 
+def stored_report(store: Store) -> DataFrame:
+    """Per stored season and output: the run that wrote it and its rows; for a model, its label and test score."""
+    records = []
+    for name in OUTPUT_NAMES:
+        record = store.complete_record(name, seasons=())
+        for season, run in record["runs"].items():
+            figures = record["report"]["seasons"].get(season, {})
+            num_rows = figures.get("train_rows" if name == seasonal.MODEL_NAME else "num_rows", 0)
+            records.append({**figures, **run, "season": season, "output_name": name, "num_rows": num_rows})
+    schema = "season string, output_name string, run_no bigint, label_name string, num_rows bigint, test_score double"
+    return literal_table(store.spark, records, schema)
+
+
 def refresh_seasons(
-    spark: SparkSession, data_dir: str, base: str, resume: bool = False, file_format: str = "parquet", **settings
+    inputs: InputTables, base: str, resume: bool = False, file_format: str = "parquet", **settings
 ) -> DataFrame:
-    """Run a whole :class:`Refresh` with ``settings`` into the required location ``base``; returns its report."""
-    store = Store(spark, base, outputs.window_prefix(settings.get("window", DEFAULT_WINDOW)), file_format)
-    refresh = Refresh(InputTables(spark, data_dir), store, **settings).begin(resume)
+    """Run a whole :class:`Refresh` with ``settings`` into the required location ``base``; reports on its seasons."""
+    store = Store(inputs.spark, base, outputs.window_prefix(settings.get("window", DEFAULT_WINDOW)), file_format)
+    refresh = Refresh(inputs, store, **settings).begin(resume)
     refresh.build_everything()
-    return refresh.report()
+    return of_seasons(stored_report(store), refresh.seasons)
 
 
 def season_refresh(
@@ -146,12 +155,36 @@ def season_refresh(
     window: int = DEFAULT_WINDOW,
     train_share: float = DEFAULT_TRAIN_SHARE,
     file_format: str = "parquet",
+    label: str = CURRENT_POINTS,
+    seasons: Collection[str] | None = None,
 ) -> DataFrame:
     """Store all nine outputs of every landed season, from JSON to predictions, and return the run's report.
 
-    With ``resume``, finish the run that stopped in ``output_dir``.
+    With ``seasons``, refresh only those and leave the tables and models of all others untouched. With ``resume``,
+    finish the run that stopped in ``output_dir``.
     """
     if resume and output_dir is None:
         raise ValueError("Name the output folder of the run to resume")
-    settings = {"boosting": boosting, "window": window, "train_share": train_share}
-    return refresh_seasons(spark, data_dir, open_store(spark, output_dir).base, resume, file_format, **settings)
+    inputs, base = InputTables(spark, data_dir, seasons), open_store(spark, output_dir).base
+    settings = {"boosting": boosting, "window": window, "train_share": train_share, "label": label}
+    return refresh_seasons(inputs, base, resume, file_format, **settings).drop("run_no", "label_name")
+
+
+def refresh_named_season(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: Boosting = Boosting(),
+    label: str = "total_points_weighted",
+    seasons: Collection[str] | None = None,
+) -> DataFrame:
+    """Store all landed seasons, then refresh only ``seasons``, by default the latest, with a model of ``label``.
+
+    Returns the report of everything that is stored afterwards, which tells the two runs' outputs apart.
+    """
+    store, inputs = open_store(spark, output_dir), InputTables(spark, data_dir)
+    require_labels([label])
+    refresh_seasons(inputs, store.base, boosting=boosting)
+    named = inputs.seasons(*ALL_SOURCES)[-1:] if seasons is None else seasons
+    refresh_seasons(InputTables(spark, data_dir, named), store.base, boosting=boosting, label=label)
+    return stored_report(store)

@@ -46,11 +46,10 @@ def season_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None
     store = open_store(spark, output_dir)
     columns = ["history_id", *FACT_ID, "fixture", *SCORE_COLUMNS, "minutes", "total_points"]
     deliveries = Inputs(spark, data_dir).histories().select(columns)
-    store.replace_seasons("season_loads", deliveries.distinct().selectExpr("*", "1L AS load_no"))
-
-    current = list_seasons(deliveries)[-1:]
-    cleaned = first_matches(deliveries.where(F.col("season").isin(current)))
-    return store.replace_seasons("season_loads", cleaned.selectExpr("*", "2L AS load_no"), current)
+    seasons = list_seasons(deliveries)
+    store.replace_seasons("season_loads", deliveries.distinct().selectExpr("*", "1L AS load_no"), seasons)
+    cleaned = first_matches(deliveries).selectExpr("*", "2L AS load_no")
+    return store.replace_seasons("season_loads", cleaned, seasons[-1:])
 
 
 def merge_history_corrections(

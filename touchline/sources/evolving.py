@@ -1,93 +1,81 @@
 """A table that takes every field the feed sends, and widens as fields appear or change type.
 
-The table's record remembers, for each JSON field, its ``column`` and the widest ``type`` seen so far.
+What is stored never changes shape: each payload has the ``texts`` and ``kinds`` of all its fields in two maps.
+Typed columns are derived from those on reading. So no fetch rewrites an earlier one, and no value depends on the
+order in which fetches came.
 """
 
 import re
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.values import json_kind, utc_date
+from touchline.functions.json_text import field_kinds, field_texts
+from touchline.functions.values import utc_date
 from touchline.sources.payloads import ENVELOPE, RecordFormat
 from touchline.sources.store import Store
 
 FETCH = ["season", "fetch_day"]
-MAX_FIELDS = 1000
-
-# The type of a field that has been null so far. Such a column is stored as text until a value shows up.
-UNTYPED = "void"
-
-_TYPES_BY_JSON_KIND = {"null": UNTYPED, "boolean": "boolean", "integer": "bigint", "decimal": "double"}
-
-
-def wider_type(left: str, right: str) -> str:
-    """The narrowest type for values of both: integers widen to doubles, any other mixture to text."""
-    kinds = {left, right} - {UNTYPED}
-    if len(kinds) < 2:
-        return next(iter(kinds), UNTYPED)
-    return "double" if kinds == {"bigint", "double"} else "string"
+OTHER_FIELDS = "other_fields"
+
+# A double holds integers exactly up to here.
+_EXACT_DOUBLES = 2**53
+# The kinds of value that each type holds without loss, narrowest first. Text holds them all.
+_TYPES = {"boolean": {"boolean"}, "bigint": {"integer", "wide integer"}, "double": {"integer", "decimal"}}
+
+
+def append_fetches(store: Store, name: str, payloads: DataFrame, kind: RecordFormat) -> None:
+    """Append all usable payloads that aren't stored yet, by the UTC day that groups a fetch with its retries."""
+    body = F.col("body")
+    rows = payloads.where(kind.identifier().isNotNull()).select(
+        *ENVELOPE,
+        utc_date("fetched_at").alias("fetch_day"),
+        field_texts(body).alias("texts"),
+        field_kinds(body).alias("kinds"),
+    )
+    store.upsert(name, rows, FETCH, ["payload_id"], ["fetched_at"])
 
 
-def usable_fetches(payloads: DataFrame, kind: RecordFormat) -> DataFrame:
-    """The usable payloads, with the UTC day that groups one read of the list with its retries."""
-    return payloads.where(kind.identifier().isNotNull()).withColumn("fetch_day", utc_date("fetched_at"))
+def narrowest_type(kinds: Collection[str]) -> str:
+    """The type of a column with values of these kinds. One that has been null so far is text."""
+    values = set(kinds) - {"null"}
+    return next((name for name, holds in _TYPES.items() if values and values <= holds), "string")
 
 
-def field_types(payloads: DataFrame) -> dict[str, str]:
-    """The type of every top-level field in the bodies. Lists and objects are kept as JSON text."""
-    found = (
-        payloads.select(F.explode(F.from_json("body", "map<string, variant>")))
-        .select("key", json_kind("value").alias("kind"))
-        .distinct()
-        .groupBy("key")
-        .agg(F.collect_set("kind"))
-        .take(MAX_FIELDS + 1)
+def field_types(stored: DataFrame, count: int) -> dict[str, str]:
+    """The types of the ``count`` commonest fields, from one pass over all their values."""
+    side_by_side = F.arrays_zip(F.map_entries("kinds").alias("field"), F.map_values("texts").alias("text"))
+    fields, number = stored.select(F.inline(side_by_side)), F.col("text").try_cast("bigint")
+    kind = (
+        F.when(F.col("field.value") != "integer", F.col("field.value"))
+        .when(number.between(-_EXACT_DOUBLES, _EXACT_DOUBLES), "integer")
+        .when(number.isNotNull(), "wide integer")
+        .otherwise("text")
     )
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The payloads hold over {MAX_FIELDS} different fields, too many to be columns")
-    return {
-        name: reduce(wider_type, [_TYPES_BY_JSON_KIND.get(kind, "string") for kind in kinds])
-        for name, kinds in sorted(found)
-    }
+    found = fields.groupBy("field.key").agg(F.count("*").alias("uses"), F.collect_set(kind).alias("kinds"))
+    return {row.key: narrowest_type(row.kinds) for row in found.orderBy(F.desc("uses"), "key").take(count)}
 
 
-def append_fetch(store: Store, name: str, fetch: DataFrame, kind: RecordFormat) -> None:
-    """Append rows of :func:`usable_fetches` with all their fields. A payload that is stored already adds nothing.
+def widen(stored: DataFrame, kind: RecordFormat, columns: int = 500) -> DataFrame:
+    """The stored payloads with a typed column for each field.
 
-    A new field costs no rewrite, as older files read it as null. A change of type rewrites the table once.
+    Should there be more fields than ``columns``, the rarest are in ``other_fields``, as a JSON object of texts.
     """
-    store.recover(name)
-    known = store.record(name)["notes"]["fields"] if store.has(name) else {}
-    fields = _widened(known, field_types(fetch), kind.renames)
-    retyped = [fields[field] for field in known if _stored_as(known[field]) != _stored_as(fields[field])]
-    if retyped:
-        casts = {spec["column"]: F.col(spec["column"]).cast(_stored_as(spec)) for spec in retyped}
-        store.swap_partitions(name, store.read(name).withColumns(casts), {"fields": fields})
-
-    values = [F.col("texts")[field].cast(_stored_as(spec)).alias(spec["column"]) for field, spec in fields.items()]
-    rows = fetch.withColumn("texts", F.from_json("body", "map<string, string>")).select(*ENVELOPE, "fetch_day", *values)
-    store.merge(name, rows, FETCH, lambda both: both.dropDuplicates(["payload_id"]), {"fields": fields})
-
-
-def _widened(known: Mapping[str, dict], found: Mapping[str, str], renames: Mapping[str, str]) -> dict[str, dict]:
-    fields = dict(known)
-    for field, data_type in found.items():
-        spec = fields.get(field) or {"column": _free_name(renames.get(field, field), fields.values()), "type": UNTYPED}
-        fields[field] = spec | {"type": wider_type(spec["type"], data_type)}
-    return fields
-
-
-def _stored_as(spec: Mapping) -> str:
-    return "string" if spec["type"] == UNTYPED else spec["type"]
-
-
-def _free_name(field: str, taken: Iterable[Mapping]) -> str:
-    """A column name for a field. Spark ignores case where JSON does not, so a clash gets a suffix."""
-    used = {*ENVELOPE, *FETCH, *(spec["column"].lower() for spec in taken)}
-    name = re.sub(r"\W", "_", field) or "_"
-    while name.lower() in used:
-        name += "_"
-    return name
+    types = field_types(stored, columns)
+    names = _column_names(types, kind.renames)
+    values = [F.col("texts")[field].cast(types[field]).alias(name) for field, name in names.items()]
+    others = F.map_filter("texts", lambda field, _: ~field.isin(list(types)))
+    return stored.select(*ENVELOPE, "fetch_day", *values, F.nullif(F.to_json(others), F.lit("{}")).alias(OTHER_FIELDS))
+
+
+def _column_names(fields: Iterable[str], renames: Mapping[str, str]) -> dict[str, str]:
+    """A column name for each field. Spark ignores case where JSON does not, so a clash gets a suffix."""
+    names, used = {}, {*ENVELOPE, *FETCH, OTHER_FIELDS}
+    for field in sorted(fields, key=lambda field: (field not in renames, field != field.lower(), field)):
+        name = re.sub(r"\W", "_", renames.get(field, field)) or "_"
+        while name.lower() in used:
+            name += "_"
+        names[field] = name
+        used.add(name.lower())
+    return names

@@ -1,8 +1,9 @@
 """Named outputs under one base location, on any file system that Spark can write to.
 
 A table is a plain Parquet or CSV folder, ``<base>/<prefix>/<name>``. For each output a small record,
-``_records/<name>.json``, holds its schema, its report and whether its last write finished. A store
-overwrites only what it has a record of, and expects one writer per output at a time.
+``_records/<name>.json``, holds its schema, its report and whether its last write finished; for an output
+that is written season by season, which seasons did not. A store overwrites only what it has a record of,
+and expects one writer per output at a time.
 """
 
 import logging
@@ -12,12 +13,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.dedup import keep_first
-from touchline.scratch import new_folder
+from touchline.operators.seasons import list_seasons, of_seasons
+from touchline.scratch import cached, materialize, new_folder
 from touchline.sources import files
 
 logger = logging.getLogger(__name__)
@@ -46,13 +48,14 @@ class IncompleteOutputError(RuntimeError):
 
 @dataclass(frozen=True)
 class Store:
-    """Writes outputs by name in ``file_format``, recording ``run_id`` with each, and reads them in any format."""
+    """Writes outputs by name in ``file_format``, recording the run with each, and reads them in any format."""
 
     spark: SparkSession
     base: str
     prefix: str = ""
     file_format: str = "parquet"
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_no: int | None = None
 
     def __post_init__(self) -> None:
         if not self.base:
@@ -74,28 +77,54 @@ class Store:
             raise FileExistsError(f"{self.location(name)} holds files that this store did not write")
         self._save_record(name, record, complete=False)
         yield
-        self._save_record(name, record, complete=True)
+        self._save_record(name, record, complete=not record.get("unfinished"))
 
-    def complete_record(self, name: str) -> dict:
+    @contextmanager
+    def writing_seasons(self, name: str, record: Mapping, seasons: Collection[str]) -> Iterator[dict]:
+        """Mark ``seasons`` of an output as unfinished until the block has run through. The others stay as they are.
+
+        The block gets the report's figures by season, and adds those of the seasons that it writes.
+        """
+
+        def of_others(by_season: Mapping) -> dict:
+            return {season: value for season, value in by_season.items() if season not in seasons}
+
+        earlier = self.record(name) and self.complete_record(name, seasons=())
+        figures, left_open = of_others(earlier.get("report", {}).get("seasons", {})), set(earlier.get("unfinished", ()))
+        record = {
+            **record,
+            "report": {**record.get("report", {}), "seasons": figures},
+            "runs": of_others(earlier.get("runs", {})),
+            "unfinished": sorted(left_open.union(seasons)),
+        }
+        with self.writing(name, record):
+            yield figures
+            record["runs"] |= dict.fromkeys(seasons, {"run_id": self.run_id, "run_no": self.run_no})
+            record["unfinished"] = sorted(left_open.difference(seasons))
+
+    def complete_record(self, name: str, seasons: Collection[str] | None = None) -> dict:
+        """The record of an output that is finished as a whole, or at least in ``seasons``."""
         record = self.record(name)
-        if not record.get("complete"):
-            raise IncompleteOutputError(f"No finished output at {self.location(name)}")
-        return record
+        unfinished = record.get("unfinished")
+        if record.get("complete") or (None not in (seasons, unfinished) and set(seasons).isdisjoint(unfinished)):
+            return record
+        which = f" for {', '.join(unfinished)}" if unfinished else ""
+        raise IncompleteOutputError(f"No finished output at {self.location(name)}{which}")
 
     def has(self, name: str) -> bool:
         return bool(self.record(name).get("complete"))
 
-    def finished_in_this_run(self, name: str) -> bool:
-        record = self.record(name)
-        return bool(record.get("complete")) and record["run_id"] == self.run_id
+    def finished_in_this_run(self, name: str, seasons: Collection[str]) -> bool:
+        runs = self.record(name).get("runs")
+        return runs is not None and all(season in runs and runs[season]["run_id"] == self.run_id for season in seasons)
 
-    def read(self, name: str) -> DataFrame:
-        """A finished table, with the types and column order that it was written with."""
-        return self._scan(name, self.complete_record(name))
+    def read(self, name: str, seasons: Collection[str] | None = None) -> DataFrame:
+        """A finished table, or finished ``seasons`` of it, with the types and column order it was written with."""
+        return of_seasons(self._scan(name, self.complete_record(name, seasons)), seasons)
 
     def report(self, name: str) -> dict:
-        """The figures recorded by the last write of an output."""
-        return self.complete_record(name).get("report", {})
+        """The figures recorded when an output was written. An unfinished season has none."""
+        return self.complete_record(name, seasons=()).get("report", {})
 
     def write(self, name: str, table: DataFrame | None, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table. An absent output (None) writes nothing."""
@@ -115,30 +144,34 @@ class Store:
         self,
         name: str,
         table: DataFrame,
-        seasons: Collection[str] = (),
+        seasons: Collection[str] | None = None,
         metrics: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Replace the seasons that ``table`` has rows for, and return the whole stored table.
+        """Replace ``seasons`` by their rows in ``table``, even if there are none. Returns all finished seasons.
 
-        Seasons named in ``seasons`` are replaced even if that leaves them empty. The report holds the
-        column count, the column types and, per stored season, the row count and the ``metrics``.
+        By default those are the seasons that ``table`` has, which costs a pass over it. The report holds the
+        column count, the column types and, per season with rows, the row count and the ``metrics``. The files
+        of other seasons are neither written nor read.
         """
+        seasons = list_seasons(table) if seasons is None else seasons
+        types = {column: kind for column, kind in table.dtypes if column != "season"}
         record = self._describe_part(name, table, ["season"])
+        record["report"] = {"num_columns": len(types), "column_types": types}
         folders = {unquote(child): child for child in files.list_names(self.spark, self.location(name))}
         due = {season: folders[f"season={season}"] for season in seasons if f"season={season}" in folders}
-        written = Observation()
-        rows = table.observe(written, F.collect_set("season").alias("seasons")) if due else table
+        rows, written = of_seasons(table, seasons), Observation()
+        rows = rows.observe(written, F.collect_set("season").alias("seasons")) if due else rows
 
-        with self.writing(name, record):
+        with self.writing_seasons(name, record, seasons) as figures:
             self._save_rows(name, rows, record, "dynamic")
             for season, folder in due.items():
                 if season not in written.get.get("seasons", []):
                     nothing = table.drop("season").limit(0)
                     self._save_rows(f"{name}/{folder}", nothing, self._describe(nothing, []), "static")
             stored = self._scan(name, record)
-            record["report"] = _season_report(stored, metrics or {})
-        logger.info("Stored %s: %s", self.location(name), record["report"])
-        return stored
+            figures |= _season_figures(of_seasons(stored, seasons), metrics or {})
+        logger.info("Stored %s: %s", self.location(name), figures)
+        return stored if self.has(name) else of_seasons(stored, figures)
 
     def upsert(
         self,
@@ -150,19 +183,30 @@ class Store:
     ) -> Column:
         """Keep per key the row, stored or new, that comes first in ``order``. Keys must not span partitions.
 
-        A pass over only the keys and the order finds the partitions in which a new row wins, and only those
-        are rewritten. A repeated or stale batch therefore writes nothing. Returns a filter for all the
+        The batch is computed once, and only its keys are ranked. A partition is rewritten only if a stored row
+        in it loses; elsewhere new rows are appended, and a repeated or stale batch writes nothing. An upsert that
+        stops midway has applied some of its rows, and repeating it applies the rest. Returns a filter for all the
         partitions that the batch falls into.
         """
         self.recover(name)
         keys = list(dict.fromkeys([*keys, *partition_by]))
-        if self._awaits_first_batch(name):
-            return self.merge(name, batch, partition_by, lambda rows: keep_first(rows, keys, order))
-        touched = _partitions_of(batch, partition_by)
-        stored = self.read(name).where(touched).withColumn("_new", F.lit(False))
-        winners = keep_first(stored.unionByName(batch.withColumn("_new", F.lit(True))), keys, [*order, "_new"])
-        if changed := _list_partitions(winners.where("_new"), partition_by):
-            self.swap_partitions(name, winners.where(_partition(partition_by).isin(changed)).drop("_new"))
+        with cached(keep_first(batch, keys, order)) as news:
+            touched = _partitions_of(news, partition_by)
+            if self._awaits_first_batch(name):
+                self._write_first_batch(name, news, partition_by)
+                return touched
+
+            stored = self.read(name).where(touched)
+            contests = materialize(_contests(stored, news, keys, order))
+            displaced, stale = contests.where("_new"), contests.where("NOT _new")
+            winners = _matching(news, stale, keys, "left_anti").select(stored.columns)
+            partitions = _list_partitions(displaced, partition_by)
+            rewritten = _partition(partition_by).isin(partitions)
+            if partitions:
+                kept = _matching(stored.where(rewritten), displaced, keys, "left_anti")
+                self.swap_partitions(name, kept.union(winners.where(rewritten)))
+            if not (added := winners.where(~rewritten)).isEmpty():
+                self._save_rows(name, added.hint("rebalance", *partition_by), self.record(name), None)
         return touched
 
     def merge(
@@ -170,28 +214,26 @@ class Store:
         name: str,
         batch: DataFrame,
         partition_by: Sequence[str],
+        keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
-        notes: Mapping | None = None,
-    ) -> Column:
-        """Combine ``batch`` with the partitions that it falls into and rewrite them. Returns a filter for those.
+    ) -> None:
+        """Combine ``batch`` with the stored rows of its keys, and rewrite the partitions that it falls into.
 
-        ``resolve`` reduces stored and new rows together to the rows to keep; rows that compete must share
-        a partition. If it ignores repeats, merging a batch again changes nothing. Columns that are new in
-        the batch are null in older rows. ``notes`` go into the table's record together with the change.
+        ``resolve`` reduces stored and new rows together to the rows to keep. If it ignores repeats, merging a
+        batch again changes nothing. A column that only one side has is null on the other.
         """
         self.recover(name)
-        touched = _partitions_of(batch, partition_by)
-        if not self._awaits_first_batch(name):
-            both = self.read(name).where(touched).unionByName(batch, allowMissingColumns=True)
-            self.swap_partitions(name, resolve(both), notes)
-        else:
-            table = resolve(batch).hint("rebalance", *partition_by)
-            record = self._describe(table, partition_by) | {"notes": notes, "first_batch": True}
-            with self.writing(name, record):
-                self._save_rows(name, table, record, "static")
-        return touched
+        keys = list(dict.fromkeys([*keys, *partition_by]))
+        if self._awaits_first_batch(name):
+            self._write_first_batch(name, resolve(batch), partition_by)
+            return
+        with cached(batch) as news:
+            stored = self.read(name).where(_partitions_of(news, partition_by))
+            affected = news.select(*keys).distinct()
+            both = _matching(stored, affected, keys, "left_semi").unionByName(news, allowMissingColumns=True)
+            self.swap_partitions(name, _matching(stored, affected, keys, "left_anti").unionByName(resolve(both)))
 
-    def swap_partitions(self, name: str, table: DataFrame, notes: Mapping | None = None) -> None:
+    def swap_partitions(self, name: str, table: DataFrame) -> None:
         """Replace partitions with rows that were computed from them.
 
         Should the swap stop midway, the rows could not be computed again. So they are staged first, and
@@ -200,7 +242,7 @@ class Store:
         record = self._describe_part(name, table, self.complete_record(name)["partition_by"])
         staged = table.hint("rebalance", *record["partition_by"])
         staged.write.parquet(self.location(f"_staging/{name}"), "overwrite")
-        self._publish_staged(name, record | {"staged": True, "notes": notes})
+        self._publish_staged(name, record | {"staged": True})
 
     def recover(self, name: str) -> None:
         """Finish an interrupted :meth:`swap_partitions`, if there is one."""
@@ -213,6 +255,11 @@ class Store:
         record = self.record(name)
         return not record or (record.get("first_batch", False) and not record["complete"])
 
+    def _write_first_batch(self, name: str, table: DataFrame, partition_by: Sequence[str]) -> None:
+        record = self._describe(table, partition_by) | {"first_batch": True}
+        with self.writing(name, record):
+            self._save_rows(name, table.hint("rebalance", *partition_by), record, "static")
+
     def _publish_staged(self, name: str, record: dict) -> None:
         reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
         with self.writing(name, record):
@@ -229,7 +276,7 @@ class Store:
         for aspect in ("format", "partition_by"):
             if stored and stored[aspect] != record[aspect]:
                 raise ValueError(f"{self.location(name)} has {aspect} {stored[aspect]}, not {record[aspect]}")
-        return record
+        return record | ({"unfinished": stored["unfinished"]} if stored.get("unfinished") else {})
 
     def _has_record(self, name: str) -> bool:
         return files.exists(self.spark, self.location(f"_records/{name}.json"))
@@ -238,10 +285,13 @@ class Store:
         content = {**record, "run_id": self.run_id, "complete": complete}
         files.write_json(self.spark, self.location(f"_records/{name}.json"), content)
 
-    def _save_rows(self, name: str, table: DataFrame, record: Mapping, overwrite: str) -> None:
+    def _save_rows(self, name: str, table: DataFrame, record: Mapping, overwrite: str | None) -> None:
+        """Overwrite the whole folder ("static") or the partitions with rows ("dynamic"), or else append."""
         writer = table.write.format(record["format"]).options(**_FORMAT_OPTIONS[record["format"]])
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(*record["partition_by"]).save(self.location(name))
+        if overwrite:
+            writer = writer.option("partitionOverwriteMode", overwrite)
+        mode = "overwrite" if overwrite else "append"
+        writer.mode(mode).partitionBy(*record["partition_by"]).save(self.location(name))
 
     def _scan(self, name: str, record: Mapping) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
@@ -254,14 +304,24 @@ def open_store(spark: SparkSession, output_dir: str | None, prefix: str = "", fi
     return Store(spark, new_folder(spark, "store") if output_dir is None else output_dir, prefix, file_format)
 
 
-def _season_report(table: DataFrame, metrics: Mapping[str, Column]) -> dict:
+def _season_figures(table: DataFrame, metrics: Mapping[str, Column]) -> dict[str, dict]:
     figures = {"num_rows": F.count("*"), **metrics}
     per_season = table.groupBy("season").agg(*[value.alias(name) for name, value in figures.items()])
-    return {
-        "num_columns": len(table.columns) - 1,
-        "column_types": {name: kind for name, kind in table.dtypes if name != "season"},
-        "seasons": {row["season"]: {name: row[name] for name in figures} for row in per_season.collect()},
-    }
+    return {row["season"]: {name: row[name] for name in figures} for row in per_season.collect()}
+
+
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null, and which keeps the order of the columns."""
+    others = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
+    return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+
+
+def _contests(stored: DataFrame, news: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The keys that have both a stored and a new row, and as ``_new`` whether the new one comes strictly first."""
+    rivals = _matching(stored, news, keys, "left_semi").withColumn("_new", F.lit(False))
+    both = rivals.unionByName(news.withColumn("_new", F.lit(True)))
+    winner_is_new = F.lag("_new").over(Window.partitionBy(*keys).orderBy(*order, "_new"))
+    return both.select(*keys, winner_is_new.alias("_new")).where("_new IS NOT NULL")
 
 
 def _partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:

@@ -1,13 +1,14 @@
 """The input tables: one Parquet file or folder per table, side by side in one folder."""
 
 import json
-from collections.abc import Iterable, Mapping
-from functools import cache
+from collections.abc import Collection, Iterable, Mapping
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.values import nan_to_null_sql
+from touchline.operators.seasons import list_seasons, of_seasons
 from touchline.schemas import HISTORY_RENAMES, PLAYER_RENAMES, TEAM_RENAMES
 from touchline.sources.files import total_bytes
 
@@ -28,15 +29,33 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping], schema: str)
     )
 
 
+def stack_named(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of ``tables``, aligned by column name, each with its table's key in ``column``."""
+    named = [table.select(F.lit(name).alias(column), "*") for name, table in tables.items()]
+    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), named)
+
+
 class InputTables:
-    """Reads ``<folder>/<name>.parquet``, listing each table once. The typed tables come standardized."""
+    """Reads ``<folder>/<name>.parquet``, listing each table once. The typed tables come standardized.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    With ``seasons``, every scan is limited to those.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, seasons: Collection[str] | None = None) -> None:
+        if isinstance(seasons, str):
+            raise TypeError("seasons is a list of names, not one name")
         self.spark, self.folder = spark, folder
+        self.named_seasons = None if seasons is None else sorted(set(seasons))
         self._open = cache(lambda location: spark.read.parquet(location))
 
     def raw(self, name: str) -> DataFrame:
-        return self._open(f"{self.folder}/{name}.parquet")
+        return of_seasons(self._open(f"{self.folder}/{name}.parquet"), self.named_seasons)
+
+    def seasons(self, *names: str) -> list[str]:
+        """The seasons that a job on these tables covers: the named ones, or else all that any of them has."""
+        if self.named_seasons is not None:
+            return self.named_seasons
+        return list_seasons(reduce(DataFrame.union, [self.raw(name).select("season") for name in names]))
 
     def players(self) -> DataFrame:
         return standardize(self.raw("players"), PLAYER_RENAMES)

@@ -105,7 +105,7 @@ def daily_quality_table(histories: DataFrame, store: Store, name: str) -> DataSt
     seen_name, by_week = f"{name}_deliveries", ["season", "fetch_week"]
 
     def apply(batch: DataFrame) -> None:
-        touched = store.merge(seen_name, batch, by_week, lambda rows: rows.distinct())
+        touched = store.upsert(seen_name, batch, by_week, ["history_id"], ["fetch_day"])
         per_day = store.read(seen_name).where(touched).groupBy(*by_week, "fetch_day")
         counts = per_day.agg(F.count("*").alias("num_rows"), *[F.count_if(fault).alias(fault) for fault in faults])
         store.replace_partitions(name, counts, by_week)
