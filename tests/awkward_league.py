@@ -47,6 +47,7 @@ TABLE_TYPES = {
     "summary_payloads": _PAYLOAD,
     "archive_lines": {"file_id": "bigint", "line_no": "bigint", "season": "string", "line": "string"},
 }
+TABLE_TYPES |= {f"archive_{name}": TABLE_TYPES[name] for name in ("teams", "players")}
 
 # Each season with the gameweeks that were played in it. The names try out what a folder name can hold.
 _PLAYED = {"2019": [1, 2], "2020/21": [1, 2, 3, 4, 5], "s 21:22": [-1, *range(9), 12, 38, 39], "s_22": range(1, 12)}
@@ -99,6 +100,8 @@ class AwkwardLeague:
             self._number(name)
         for rows in self.tables.values():
             self.random.shuffle(rows)
+        self.tables["archive_teams"] = [team | {"id": 12 - team["id"]} for team in self.tables["teams"]]
+        self.tables["archive_players"] = [player | {"id": player["id"] + 2} for player in self.tables["players"]]
 
     def _number(self, table: str) -> None:
         self.random.shuffle(self.tables[table])

@@ -1,13 +1,16 @@
 """Comparing a job's result with DuckDB's answer to the same question."""
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython|InPandas")
 
@@ -72,6 +75,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[str], object]) -> Iterator[None]:
+    """Show the plan of every table that is written, in any thread, to ``inspect``."""
+
+    def watched(write: Callable) -> Callable:
+        def write_after_inspection(writer: DataFrameWriter, *arguments, **options):
+            inspect(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return write_after_inspection
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, watched(getattr(DataFrameWriter, method)))
+        yield
+
+
 def data_files(location: str) -> dict[str, int]:
     """The data files under a folder with their modification times, to tell whether any was rewritten."""
     return {str(path): path.stat().st_mtime_ns for path in Path(location).rglob("part-*")}

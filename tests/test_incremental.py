@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, data_files, rows
 from touchline.operators import upserts
+from touchline.operators.facts import first_matches
 from touchline.operators.growing_training import GrowingTrainingTable
 from touchline.operators.training import TRAINING_INPUTS
 from touchline.plans import storage_sql, streams_sql
@@ -46,6 +47,22 @@ def test_player_form_from_rows_in_reverse_order(inputs, store):
     assert_matches_sql(upserts.current_player_form(store, "t"), streams_sql.CURRENT_PLAYER_FORM, inputs.folder)
 
 
+def test_a_batch_of_one_player_rewrites_only_that_players_bucket(inputs, store):
+    merges = {
+        "form": (first_matches(inputs.histories()), lambda batch: upserts.merge_player_form(store, "form", batch, 5)),
+        "latest": (inputs.snapshots(), lambda batch: upserts.merge_current_players(store, "latest", batch)),
+    }
+    late = F.expr("player_id = 7 AND season = 's_22' AND pmod(hash(fetched_at), 2) = 0")
+    for name, (deliveries, merge) in merges.items():
+        merge(deliveries.where(~late))
+        before = data_files(store.location(name))
+        merge(deliveries.where(late))
+        changed = {Path(path).parts[-3:-1] for path, _ in before.items() ^ data_files(store.location(name)).items()}
+        assert changed == {("season=s_22", "player_bucket=7")}
+    assert_matches_sql(upserts.current_player_form(store, "form"), streams_sql.CURRENT_PLAYER_FORM, inputs.folder)
+    assert_matches_sql(upserts.current_players(store, "latest"), streams_sql.CURRENT_PLAYERS, inputs.folder)
+
+
 def test_copies_in_a_later_batch_are_counted_once(inputs, store):
     twice = inputs.histories().where("season = 's_22'").selectExpr("*", "explode(array(1, 2)) AS arrival")
     replay(twice, "arrival", store.location("in"), lambda s: sinks.daily_quality_table(s, store, "t"), batches=2)

@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark import inheritable_thread_target
 
-from tests.comparison import UNSCALABLE_STEPS, assert_matches_sql, physical_plan
+from tests.comparison import UNSCALABLE_STEPS, assert_matches_sql, physical_plan, watching_writes
 from touchline.plans import (
+    all_seasons_sql,
     facts,
     facts_sql,
     features,
@@ -39,6 +40,7 @@ STATEMENTS = {
     ingest.union_histories: ingest_sql.ALL_HISTORIES,
     facts.clean_histories: facts_sql.CLEAN_HISTORIES,
     facts.player_gameweeks: facts_sql.FACT_TABLE,
+    facts.all_season_facts: all_seasons_sql.ALL_SEASON_FACTS,
     facts.next_gameweek: facts_sql.SEASON_PROGRESS,
     facts.player_fixtures: facts_sql.FACTS_AND_FIXTURES,
     facts.point_in_time_facts: facts_sql.FACTS_AS_OF_KICKOFF,
@@ -60,6 +62,7 @@ STATEMENTS = {
     quality.dropped_rows_audit: quality_sql.ROW_ACCOUNTS,
     quality.history_fixture_mismatches: quality_sql.FIXTURE_CONTRADICTIONS,
     quality.double_gameweek_totals: quality_sql.DOUBLE_GAMEWEEKS,
+    quality.corrected_fact_differences: quality_sql.CORRECTED_POINTS,
     quality.name_hash_collisions: quality_sql.SHARED_NAME_HASHES,
     quality.availability_outcomes: quality_sql.OUTCOMES_BY_CHANCE,
     form.player_stats: form_sql.LAST_MATCH_FORM,
@@ -97,6 +100,10 @@ STATEMENTS = {
 }
 
 
+def assert_scalable(plan):
+    assert not UNSCALABLE_STEPS.search(plan)
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """Starts the selected comparisons side by side, since each alone would keep only a core or two busy."""
@@ -105,15 +112,16 @@ def comparisons(request, spark):
     def compare(job, data_dir):
         result = job(spark, data_dir)
         assert_matches_sql(result, STATEMENTS[job], data_dir)
-        assert not UNSCALABLE_STEPS.search(physical_plan(result))
+        assert_scalable(physical_plan(result))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_scalable):
+        yield {
+            (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["small_league", "awkward_league"])

@@ -3,20 +3,21 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.comparison import ask_duckdb, assert_matches_sql, assert_same_rows, data_files, rows
-from touchline.models import diagnostics, encoding, experiments, metrics, seasonal
+from touchline.models import diagnostics, encoding, experiments, metrics, pooled, seasonal
 from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare
 from touchline.operators.training import numeric_features
-from touchline.plans import features_sql, modelling, modelling_sql, streams
+from touchline.plans import all_seasons_sql, features_sql, modelling, modelling_sql, streams
 from touchline.plans.inputs import Inputs
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
 from touchline.sources.store import Store
 
-SMALL = Boosting(trees=3, max_depth=3)
-TINY = Boosting(trees=2, max_depth=2)
+SMALL = Boosting(trees=3, max_depth=3, min_leaf_rows=2)
+TINY = Boosting(trees=2, max_depth=2, min_leaf_rows=2)
 LAST_POINTS = "total_points_rolling_previous_1"
 
 
@@ -91,12 +92,47 @@ def test_a_planted_signal_is_learned_despite_nulls_and_unseen_categories(spark,
     np.testing.assert_array_equal(scored["fitted"], scored[PREDICTION])
 
 
-def test_a_fit_does_not_depend_on_how_its_rows_are_stored(planted):
-    # Enough rows that MLlib picks its split candidates from a sample.
-    many = planted.withColumn("player_id", F.explode(F.expr("sequence(player_id * 12, player_id * 12 + 11)")))
+def test_a_fit_depends_neither_on_how_its_rows_are_stored_nor_on_the_cluster(planted, monkeypatch):
+    # Enough rows that the fit takes several tasks, and MLlib picks its split candidates from a sample.
+    many = planted.withColumn("player_id", F.explode(F.expr("sequence(player_id * 30, player_id * 30 + 29)")))
     many = many.withColumn(LAST_POINTS, F.expr("total_points + pmod(hash(player_id, gameweek), 9973) / 997"))
-    fits = [PointsModel.fit(prepare(stored), TINY) for stored in (many.coalesce(1), many.repartition(5))]
-    assert rows(fits[0].predict(planted), *FACT_ID, PREDICTION) == rows(fits[1].predict(planted), *FACT_ID, PREDICTION)
+    predictions = []
+    for cores, stored in ((2, many.coalesce(1)), (64, many.repartition(5))):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = prepare(stored)
+        assert (training.num_rows, training.matrix.rdd.getNumPartitions()) == (60_000, 3)
+        predictions.append(rows(PointsModel.fit(training, TINY).predict(many), *FACT_ID, PREDICTION))
+    np.testing.assert_allclose(*([row[-1] for row in scored] for scored in predictions), rtol=1e-12)
+
+
+@pytest.mark.parametrize("min_leaf_rows, leaves", [(5, 2), (51, 1)])
+def test_the_least_leaf_size_holds_for_a_small_table_too(planted, min_leaf_rows, leaves):
+    few = planted.where("player_id < 10")
+    model = PointsModel.fit(prepare(few), Boosting(trees=1, max_depth=1, min_leaf_rows=min_leaf_rows))
+    assert len(set(rows(model.predict(few), PREDICTION))) == leaves
+
+
+def test_a_model_is_stored_with_the_label_and_for_the_seasons_asked_for(spark, awkward_league, store):
+    label = "total_points_weighted"
+    tested = modelling.train_points_model(spark, awkward_league, store.base, TINY, label=label, seasons=["s 21:22"])
+    expected = f"""SELECT season, player_id, gameweek, train_rows FROM ({modelling_sql.LONG_RANGE_TEST_ROWS})
+                   WHERE label_name = '{label}' AND season = 's 21:22'"""
+    assert_matches_sql(tested.select(*FACT_ID, "train_rows"), expected, awkward_league)
+    assert {season: model.label for season, model in seasonal.load_models(store).items()} == {"s 21:22": label}
+    with pytest.raises(ValueError, match="Unknown label minutes"):
+        modelling.train_points_model(spark, awkward_league, label="minutes")
+
+
+def test_one_model_for_all_seasons_never_sees_the_held_out_rows(spark, awkward_league, planted, store):
+    scored = modelling.all_season_model(spark, awkward_league, store.base, TINY)
+    assert_matches_sql(scored.drop(PREDICTION, "test_score"), all_seasons_sql.HELD_OUT_ROWS, awkward_league)
+    score = scored.agg(metrics.r_squared("total_points", PREDICTION)).first()[0]
+    assert scored.first()["test_score"] == store.report(pooled.MODEL_NAME)["test_score"] == pytest.approx(score)
+
+    honest, tampered = (pooled.train_and_store(store, t, TINY) for t in (planted, with_other_test_labels(planted)))
+    reloaded = pooled.load_model(store).predict(planted.where("set = 'test'"))
+    assert len({tuple(rows(result, *FACT_ID, PREDICTION)) for result in (honest, tampered, reloaded)}) == 1
+    assert pooled.train_and_store(store, planted.limit(0)).isEmpty() and pooled.load_model(store) is None
 
 
 def test_importance_is_the_fall_in_training_error(planted, store):
@@ -104,7 +140,7 @@ def test_importance_is_the_fall_in_training_error(planted, store):
     table = planted.withColumn("total_points", F.expr(f"bigint(if({LAST_POINTS} IS NULL, 9, 0) + if(was_home, 2, 0))"))
     curve = frame(diagnostics.error_by_tree_count(table, stumps)).sort_values("num_trees")
     falls = -np.diff([curve["baseline_rmse"].iloc[0] ** 2, *curve["train_rmse"] ** 2])
-    importance = diagnostics.input_importance(store, seasonal.train_and_store(store, table, stumps))
+    importance = diagnostics.input_importance(store, seasonal.train_and_store(store, table, stumps).models)
     shares = dict(rows(importance, "feature", "importance"))
 
     assert len(shares) == 16
@@ -199,7 +235,7 @@ def test_picks_are_ranked_by_points_times_availability(spark, trained, awkward_l
 
 
 def test_backtests_and_tuning_use_the_right_rows_of_every_season(spark, awkward_league):
-    stump = Boosting(trees=1, max_depth=1)
+    stump = Boosting(trees=1, max_depth=1, min_leaf_rows=1)
     backtest = modelling.walk_forward_backtest(spark, awkward_league, stump)
     assert_matches_sql(backtest.drop(PREDICTION), modelling_sql.BACKTESTED_ROWS, awkward_league)
     tuned = modelling.tune_points_model(spark, awkward_league, stump)

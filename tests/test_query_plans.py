@@ -1,11 +1,13 @@
 """The shapes of plan that the jobs depend on when the tables are large."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tests.comparison import UNSCALABLE_STEPS, physical_plan
-from touchline.plans import features, form
+from tests.comparison import UNSCALABLE_STEPS, physical_plan, watching_writes
+from touchline.models.boosting import Boosting
+from touchline.plans import features, form, modelling, quality
 from touchline.plans.inputs import Inputs
 from touchline.sources import payloads
 
@@ -63,6 +65,23 @@ def test_the_leaderboard_is_cut_before_its_shuffle(inputs):
     assert "row_number(), 10, Partial" in physical_plan(form.form_leaderboard(inputs.spark, inputs.folder))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [quality.table_profile, modelling.baseline_r2, partial(modelling.forecast_five_gameweeks, boosting=Boosting(1, 1))],
+    ids=["profile", "baselines", "forecast"],
+)
+def test_a_job_that_needs_the_facts_often_reads_the_histories_once(inputs, job):
+    plans = []
+    with watching_writes(plans.append):
+        plans.append(physical_plan(job(inputs.spark, inputs.folder)))
+    assert len(history_scans("\n".join(plans))) == 1
+
+
+def test_named_seasons_limit_the_scan(inputs):
+    (scan,) = history_scans(physical_plan(Inputs(inputs.spark, inputs.folder, ["season_23_24"]).facts(["minutes"])))
+    assert "EqualTo(season,season_23_24)" in scan
+
+
 def test_a_record_is_parsed_once(inputs):
     plan = physical_plan(payloads.latest_records(inputs.raw("player_payloads"), payloads.PLAYER))
     assert plan.count("from_json(") == 1

@@ -2,14 +2,16 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_league import AwkwardLeague, write_tables
 from tests.comparison import ask_duckdb, assert_matches_sql, data_files, rows
 from touchline.__main__ import build_parser, jobs, main
 from touchline.models.boosting import Boosting
-from touchline.plans import facts_sql, features_sql, ingest_sql, outputs, refresh_sql
-from touchline.plans.refresh import OUTPUT_NAMES, season_refresh
+from touchline.plans import facts, facts_sql, features, features_sql, form, ingest, ingest_sql, outputs, refresh_sql
+from touchline.plans.refresh import OUTPUT_NAMES, Refresh, refresh_named_season, season_refresh
+from touchline.session import concurrently
 from touchline.sources.store import IncompleteOutputError, Store
 
-TINY = Boosting(trees=2, max_depth=2)
+TINY = Boosting(trees=2, max_depth=2, min_leaf_rows=2)
 
 TABLES = {
     outputs.PLAYERS: ingest_sql.LATEST_PLAYERS,
@@ -69,6 +71,45 @@ def test_a_refresh_that_stops_is_resumed_and_a_new_one_replaces_it(spark, awkwar
     assert files_of(*OUTPUT_NAMES).keys().isdisjoint(everything)
 
 
+def test_refreshing_a_named_season_leaves_the_others_untouched(spark, small_league, store, monkeypatch):
+    files_after_run, build_everything = [], Refresh.build_everything
+
+    def build_and_list_files(refresh):
+        build_everything(refresh)
+        files_after_run.append(data_files(store.base))
+
+    monkeypatch.setattr(Refresh, "build_everything", build_and_list_files)
+    report = refresh_named_season(spark, small_league, store.base, TINY)
+
+    first, second = files_after_run
+    assert dict(first.items() & second.items()) == {path: at for path, at in second.items() if "season_20_21" in path}
+    assert rows(report.groupBy("season", "run_no").count()) == [("season_20_21", 1, 9), ("season_21_22", 2, 9)]
+    fitted = [
+        ask_duckdb(f"SELECT * FROM ({statement}) WHERE season = '{season}'", small_league).num_rows
+        for season, statement in (("season_20_21", refresh_sql.FITTED_ROWS), ("season_21_22", refresh_sql.FITTED_AHEAD))
+    ]
+    assert rows(report.where("label_name IS NOT NULL"), "run_no", "output_name", "label_name", "num_rows") == [
+        (1, "points_model", "total_points_current", fitted[0]),
+        (2, "points_model", "total_points_weighted", fitted[1]),
+    ]
+    assert_matches_sql(store.read(outputs.TRAINING), refresh_sql.LANDED_TRAINING_TABLE, small_league)
+
+
+def test_a_rerun_empties_a_season_that_no_longer_has_rows(spark, awkward_league, store, tmp_path):
+    tables = AwkwardLeague(seed=1).tables
+    for row in (row for rows_of_table in tables.values() for row in rows_of_table if row["season"] == "s_22"):
+        row |= {"body": "<html>busy</html>", "team_h_score": None}
+    without_the_last_season = write_tables(tmp_path, tables)
+
+    def rerun(job):
+        before = rows(job(spark, awkward_league, store.base))
+        after = rows(job(spark, without_the_last_season, store.base))
+        assert len(after) < len(before) and after == [row for row in before if row[0] != "s_22"], job.__name__
+
+    ingesting = [ingest.ingest_players, ingest.ingest_teams, ingest.ingest_fixtures, ingest.ingest_player_histories]
+    concurrently(spark, rerun, [*ingesting, facts.player_gameweeks, form.player_stats, features.training_data])
+
+
 def test_a_refresh_can_use_another_window_and_hand_over_csv(spark, small_league, store):
     options = ["--window", "3", "--train-share", "0.6", "--file-format", "csv", "--trees", "1", "--max-depth", "1"]
     main(["season_refresh", "--input", small_league, "--output", store.base, *options])
@@ -95,4 +136,6 @@ def test_the_command_line_runs_a_job(spark, small_league, store, tmp_path):
 def test_job_parameters_become_options():
     arguments = build_parser().parse_args(["training_data", "--input", "in", "--output", "out", "--window", "3"])
     assert (arguments.window, arguments.train_share, arguments.output_dir) == (3, 0.8, "out")
+    named = build_parser().parse_args(["season_refresh", "--input", "in", "--output", "out", "--seasons", "a", "b"])
+    assert (arguments.seasons, named.seasons, named.label) == (None, ["a", "b"], "total_points_current")
     assert "open_store" not in jobs() and "season_refresh" in jobs()

@@ -4,8 +4,10 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import ask_duckdb, data_files, rows
+from touchline.operators.feed_health import field_forms
 from touchline.plans import ingest
 from touchline.sources import archive, evolving, payloads
 from touchline.sources.tables import read_csv_export
@@ -49,6 +51,24 @@ def test_a_body_cut_off_anywhere_gives_no_entries(landed):
     assert reasons == [("not_json",)] * (len(body) - 1)
 
 
+def test_a_body_cannot_pass_by_closing_what_it_is_wrapped_in(landed):
+    record = '{"id":1,"history":[{"element":1}]}'
+    endings = ['],"x":[1', '],"closed":true} junk', f'],"values":[{record}', ",null]}", ',{}],"x":[1', ",{}", "]}"]
+    forged = landed([record + ending for ending in endings])
+    assert payloads.parse_records(forged, payloads.PLAYER).isEmpty()
+    assert payloads.history_entries(forged).isEmpty()
+    assert rows(payloads.unusable_payloads(forged, payloads.PLAYER.identifier()), "reason") == [("not_json",)] * 7
+
+
+def test_only_objects_are_entries_and_a_repeated_key_counts_once(landed):
+    quoted = [json.dumps('{"element": 9}'), json.dumps(' {"element": 9}'), r'"{\"element\": 9}"']
+    objects = [r'{"element": "1", "element": 2, "n\"b": {"a": 1, "a": 2}}', r'{"element": "x\\", "n\"b": null}', "{}"]
+    summaries = landed([f'{{"history": [{", ".join(quoted + objects)}]}}'])
+    entries = rows(payloads.history_entries(summaries), "source_pos", "player_id")
+    assert entries == list(enumerate([None, None, None, 2, None, None]))
+    assert rows(field_forms(summaries)) == [("s", "element", 2, 1, 0, 1, 1, 0), ("s", 'n"b', 2, 1, 1, 0, 0, 1)]
+
+
 def test_archive_lines_are_read_by_their_own_header_or_rejected(table):
     files = {
         1: [",player_id,team_h_score", "0,7,2.0", "1,8,2.5", "2,?,", "", "3,9,1.0,extra"],
@@ -81,34 +101,56 @@ def test_csv_export_gets_types_and_loses_its_index(spark, tmp_path):
     assert rows(export) == [(7, 2.0, True, 'a, "b"'), (8, None, False, "c")]
 
 
-def test_an_evolving_table_widens_and_keeps_earlier_values(landed, store):
-    def append(day, record):
-        fetch = evolving.usable_fetches(landed([json.dumps(record), "<html>"], day), payloads.PLAYER)
-        evolving.append_fetch(store, "list", fetch, payloads.PLAYER)
-
-    append(1, {"id": 1, "cost": 5, "number": None, "fit": True})
-    first_files = data_files(store.location("list"))
-    append(2, {"id": 1, "cost": 6, "ID": "x", "season": {"a": [1]}})
-    assert first_files.items() <= data_files(store.location("list")).items()
-
-    for _ in range(2):
-        append(3, {"id": 1, "cost": 6.5, "number": 9, "fit": "yes"})
-    stored = store.read("list").drop(*payloads.ENVELOPE, "fetch_day")
-    assert dict(stored.dtypes) == {
-        "player_id": "bigint",
-        "cost": "double",
-        "number": "bigint",
-        "fit": "string",
-        "ID": "string",
-        "season_": "string",
+def append_fetch(store, name, landed, day, record):
+    evolving.append_fetches(store, name, landed([json.dumps(record), "<html>"], day), payloads.PLAYER)
+
+
+def test_an_evolving_table_widens_without_damage_in_any_order(landed, store):
+    fetches = {
+        1: {"id": 1, "cost": 5, "number": None, "fit": True, "rank": 7, "big": 2**53 + 1},
+        2: {"id": 1, "cost": 6, "ID": "x", "season": {"a": [1]}, "rank": 1.5, "big": 0.5, "huge": 2**70},
+        3: {"id": 1, "cost": 6.5, "number": 2**53 + 1, "fit": "yes", "rank": "top"},
     }
-    assert rows(stored, "cost", "number", "fit", "ID", "season_") == [
-        (5.0, None, "true", None, None),
-        (6.0, None, None, "x", '{"a":[1]}'),
-        (6.5, 9, "yes", None, None),
+    for name, days in (("forwards", (1, 2, 3, 3)), ("backwards", (3, 2, 1))):
+        for day in days:
+            earlier_files = data_files(store.location(name))
+            append_fetch(store, name, landed, day, fetches[day])
+            assert earlier_files.items() <= data_files(store.location(name)).items()
+
+    stored, backwards = (evolving.widen(store.read(name), payloads.PLAYER) for name in ("forwards", "backwards"))
+    assert stored.dtypes == backwards.dtypes and rows(stored) == rows(backwards)
+    typed = {name: kind for name, kind in stored.drop(*payloads.ENVELOPE, "fetch_day").dtypes if kind != "string"}
+    assert typed == {"player_id": "bigint", "cost": "double", "number": "bigint"}
+    assert rows(stored, "cost", "number", "fit", "ID", "season_", "rank", "big", "huge") == [
+        (5.0, None, "true", None, None, "7", "9007199254740993", None),
+        (6.0, None, None, "x", '{"a":[1]}', "1.5", "0.5", str(2**70)),
+        (6.5, 2**53 + 1, "yes", None, None, "top", None, None),
     ]
 
 
+def test_a_payload_with_very_many_fields_is_stored_whole_with_the_rest(landed, store):
+    extras = {f"extra_{number}": str(number) for number in range(1001)}
+    append_fetch(store, "list", landed, 1, {"id": 1} | extras)
+    append_fetch(store, "list", landed, 2, {"id": 2})
+    wide, plain = evolving.widen(store.read("list"), payloads.PLAYER, columns=20).orderBy("player_id").collect()
+    own_columns = {name: value for name, value in wide.asDict().items() if name in extras}
+    assert len(own_columns) == 19 and own_columns | json.loads(wide.other_fields) == extras
+    assert (plain.player_id, plain.other_fields) == (2, None)
+
+
+def test_appending_takes_no_more_jobs_for_more_days(spark, landed, store):
+    def jobs_for(days):
+        on_own_days = F.expr(f"fetched_at + make_dt_interval(int(payload_id % {days}))")
+        fetches = landed(['{"id": 1}'] * 12).withColumn("fetched_at", on_own_days)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{days} days")
+        evolving.append_fetches(store, f"list_{days}", fetches, payloads.PLAYER)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert store.read(f"list_{days}").select("fetch_day").distinct().count() == days
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{days} days"))
+
+    assert 0 < jobs_for(12) <= jobs_for(2)
+
+
 def test_the_evolving_player_table_gives_back_every_field_of_every_usable_payload(spark, small_league):
     stored = {row["payload_id"]: row for row in ingest.append_evolving_players(spark, small_league).collect()}
     usable = "SELECT payload_id, body FROM player_payloads WHERE (try_cast(body AS JSON) ->> 'id') IS NOT NULL"

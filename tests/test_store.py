@@ -54,9 +54,10 @@ def test_files_of_others_are_never_overwritten(table, store):
 
 
 def test_replacing_a_season_leaves_the_files_of_the_others(table, store):
-    store.replace_seasons("t", table(SCORES, [("01", 1, 1), ("02", 1, 2), ("02", 2, 2)]))
+    best = {"best": F.max("points")}
+    store.replace_seasons("t", table(SCORES, [("01", 1, 1), ("02", 1, 2), ("02", 2, 2)]), metrics=best)
     untouched = data_files(store.location("t/season=01"))
-    stored = store.replace_seasons("t", table(SCORES, [("02", 3, 9)]), metrics={"best": F.max("points")})
+    stored = store.replace_seasons("t", table(SCORES, [("02", 3, 9)]), metrics=best)
     assert rows(stored) == [("01", 1, 1), ("02", 3, 9)]
     assert untouched and data_files(store.location("t/season=01")) == untouched
     assert store.report("t") == {
@@ -89,15 +90,68 @@ def test_a_failed_write_is_never_read_as_finished(table, store):
     with pytest.raises(IncompleteOutputError):
         store.read("t")
     with pytest.raises(IncompleteOutputError):
-        store.merge("t", scores, ["season"], highest_points)
+        store.merge("t", scores, ["season"], ["player_id"], highest_points)
     assert rows(store.replace_seasons("t", scores)) == [("a", 1, 1)]
 
 
+def test_a_half_written_season_stays_unfinished_until_it_is_rewritten(table, store, monkeypatch):
+    scores = table(SCORES, [("a", 1, 1), *(("b", player, 1) for player in range(10))])
+    store.replace_seasons("t", scores)
+    save_rows = Store._save_rows
+
+    def die_after_five_rows(self, name, written, *rest):
+        save_rows(self, name, written.where("player_id < 5"), *rest)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Store, "_save_rows", die_after_five_rows)
+        store.replace_seasons("t", scores, ["b"])
+    assert rows(store.read("t", ["a"])) == [("a", 1, 1)]
+
+    assert rows(store.replace_seasons("t", scores, ["a"])) == [("a", 1, 1)]
+    assert store.report("t")["seasons"] == {"a": {"num_rows": 1}}
+    assert store.finished_in_this_run("t", ["a"]) and not store.finished_in_this_run("t", ["a", "b"])
+    for seasons in (None, ["b"]):
+        with pytest.raises(IncompleteOutputError, match="for b"):
+            store.read("t", seasons)
+
+    store.replace_seasons("t", scores, ["b"])
+    assert rows(store.read("t")) == rows(scores)
+
+
+def test_the_report_reads_only_the_seasons_that_were_written(table, store):
+    store.replace_seasons("t", table(SCORES, [("a", 1, 1)]))
+    for path in data_files(store.location("t")):
+        Path(path).write_text("deliberately no Parquet")
+    store.replace_seasons("t", table(SCORES, [("b", 1, 1), ("b", 2, 1)]))
+    assert store.report("t")["seasons"] == {"a": {"num_rows": 1}, "b": {"num_rows": 2}}
+
+
+def test_upsert_appends_new_keys_and_computes_its_batch_once(spark, table, store):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(points):
+        computed.add(1)
+        return points
+
+    def upsert(batch):
+        scores = table(SCORES, batch).withColumn("points", counted.asNondeterministic()("points"))
+        store.upsert("t", scores, ["season"], ["player_id"], [F.desc("points")])
+
+    upsert([("a", 1, 5), ("a", None, 5), ("b", None, 5)])
+    untouched = data_files(store.location("t/season=a"))
+    upsert([("a", 2, 1), ("a", None, 4), ("b", None, 6), (None, 1, 1)])
+    assert rows(store.read("t")) == [(None, 1, 1), ("a", None, 5), ("a", 1, 5), ("a", 2, 1), ("b", None, 6)]
+    assert untouched.items() < data_files(store.location("t/season=a")).items()
+    assert computed.value == 3 + 4
+
+
 def test_merge_rewrites_only_the_partitions_that_the_batch_touches(table, store):
-    store.merge("t", table(SCORES, [("a", 1, 1), ("b", 1, 5), ("b", 2, 1)]), ["season"], highest_points)
+    store.merge("t", table(SCORES, [("a", 1, 1), ("b", 1, 5), ("b", 2, 1)]), ["season"], ["player_id"], highest_points)
     untouched = data_files(store.location("t/season=a"))
     for batch in ([("b", 1, 4), ("b", 2, 2), ("c", 1, 1)], [], [("b", 2, 2)]):
-        store.merge("t", table(SCORES, batch), ["season"], highest_points)
+        store.merge("t", table(SCORES, batch), ["season"], ["player_id"], highest_points)
         assert rows(store.read("t")) == [("a", 1, 1), ("b", 1, 5), ("b", 2, 2), ("c", 1, 1)]
     assert untouched and data_files(store.location("t/season=a")) == untouched
 
@@ -119,7 +173,7 @@ def test_upsert_rewrites_only_the_partitions_in_which_a_new_row_wins(table, stor
 
 
 def test_a_merge_that_dies_while_swapping_loses_nothing(table, store, monkeypatch):
-    store.merge("t", table(SCORES, [("a", 1, 1)]), ["season"], highest_points)
+    store.merge("t", table(SCORES, [("a", 1, 1)]), ["season"], ["player_id"], highest_points)
 
     def die_with_the_old_files_gone(*_):
         for path in data_files(store.location("t")):
@@ -128,9 +182,9 @@ def test_a_merge_that_dies_while_swapping_loses_nothing(table, store, monkeypatc
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(Store, "_save_rows", die_with_the_old_files_gone)
-        store.merge("t", table(SCORES, [("a", 2, 2)]), ["season"], highest_points)
+        store.merge("t", table(SCORES, [("a", 2, 2)]), ["season"], ["player_id"], highest_points)
     assert not store.has("t")
-    store.merge("t", table(SCORES, [("a", 3, 3)]), ["season"], highest_points)
+    store.merge("t", table(SCORES, [("a", 3, 3)]), ["season"], ["player_id"], highest_points)
     assert rows(store.read("t")) == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3)]
 
 

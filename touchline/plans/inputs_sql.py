@@ -36,8 +36,14 @@ _HISTORY_COLUMNS = ", ".join(
     f"{number(name) if kind == 'double' else FEED_FIELDS[name]} AS {name}" for name, kind in HISTORY_TYPES.items()
 )
 
-PLAYERS = f"""
-SELECT id AS player_id, web_name AS player_name, * EXCLUDE (id, web_name) REPLACE ({_PLAYER_DOUBLES}) FROM players"""
+
+def typed_players(table: str) -> str:
+    return f"""
+    SELECT id AS player_id, web_name AS player_name, * EXCLUDE (id, web_name) REPLACE ({_PLAYER_DOUBLES})
+    FROM {table}"""
+
+
+PLAYERS = typed_players("players")
 
 SNAPSHOTS = f"SELECT * REPLACE ({_PLAYER_DOUBLES}) FROM player_snapshots"
 

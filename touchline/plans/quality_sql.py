@@ -4,7 +4,7 @@ from touchline.plans.facts_sql import FACT_TABLE
 from touchline.plans.features_sql import TRAINING_TABLE
 from touchline.plans.form_sql import LAST_MATCH_FORM
 from touchline.plans.ingest_sql import ARCHIVE_TYPES
-from touchline.plans.inputs_sql import DELIVERIES, FACTS, KICKOFF_SNAPSHOTS, NAME_HASH, over_facts
+from touchline.plans.inputs_sql import DELIVERIES, FACTS, FIRST_MATCHES, KICKOFF_SNAPSHOTS, NAME_HASH, over_facts
 
 
 def _column_types(statement: str) -> str:
@@ -137,3 +137,12 @@ SELECT season, gameweek, num_rows, count(DISTINCT element) FILTER (round = gamew
        count(DISTINCT element) FILTER (round <= gameweek) AS players_to_date
 FROM (SELECT season, round AS gameweek, count(*) AS num_rows FROM appeared GROUP BY ALL) JOIN appeared USING (season)
 GROUP BY ALL"""
+
+CORRECTED_POINTS = f"""
+SELECT season, player_id, t.gameweek, fixture, "set", k.history_id AS kept_history_id, k.total_points AS kept_points,
+       d.history_id AS corrected_history_id, d.fetched_at AS corrected_at, d.total_points AS corrected_points,
+       d.total_points - k.total_points AS points_difference
+FROM ({TRAINING_TABLE}) t JOIN ({FIRST_MATCHES}) k USING (season, player_id, gameweek)
+JOIN ({DELIVERIES} WHERE team_h_score IS NOT NULL) d USING (season, player_id, fixture)
+QUALIFY row_number() OVER (PARTITION BY k.history_id ORDER BY d.fetched_at DESC, d.history_id DESC) = 1
+    AND kept_points IS DISTINCT FROM corrected_points"""

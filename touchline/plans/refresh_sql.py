@@ -14,6 +14,11 @@ LANDED_TRAINING_TABLE = training_table(LANDED_FACTS)
 
 FITTED_ROWS = f"""SELECT * FROM ({LANDED_TRAINING_TABLE}) WHERE "set" = 'train' AND total_points IS NOT NULL"""
 
+FITTED_AHEAD = f"""
+SELECT * FROM ({LANDED_TRAINING_TABLE})
+QUALIFY gameweek <= 38 AND count(total_points) FILTER ("set" = 'train') OVER (
+    PARTITION BY season, player_id ORDER BY gameweek ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) = 5"""
+
 PREDICTED_MATCHES = f"""
 SELECT season, player_id, id AS fixture
 FROM ({LATEST_PLAYERS}) JOIN ({LATEST_TEAMS}) USING (season, team_code)
