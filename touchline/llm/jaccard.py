@@ -6,20 +6,23 @@ a pair is verified only if its prefixes share as many shingles as the less deman
 
 The join finds the groups that links connect, without listing the links inside a group. Equal sets are one
 document from the start. Each document is then tried against one leader per prefix shingle, which connects most
-near copies in linear work. Last, all remaining candidates that would connect two groups are verified.
+near copies in linear work. Last, all remaining candidates that would connect two groups are verified: as pairs
+where a shingle has few documents, and in :mod:`touchline.llm.crowds` where it has many.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components, with_component
+from touchline.llm.crowds import join_crowds
 from touchline.llm.shingles import ShingledCorpus
 from touchline.scratch import materialize
 
 MAX_MATCHES = 8
 # What it costs to compare one shingle when verifying, against joining one prefix entry.
 VERIFICATION_COST = 0.1
-ENTRIES_PER_SALT = 256
+# A shingle that more prefixes have than this is crowded.
+SHORT_LIST = 16
 
 
 def with_prefix(sets: DataFrame, percent: int) -> DataFrame:
@@ -27,6 +30,7 @@ def with_prefix(sets: DataFrame, percent: int) -> DataFrame:
 
     A prefix meets as many entries of other documents as its frequencies add up to. A candidate uses up ``matches``
     of them, which bounds the number of verifications. So a prefix grows until it would take in a common shingle.
+    The mean frequency is kept as ``typicality``, which is highest at the centre of a group of near copies.
     """
     overlap = F.expr(f"CAST((n_shingles * {percent:d} + 99) div 100 AS int)")
     spare = F.size("shingles") - overlap
@@ -37,7 +41,8 @@ def with_prefix(sets: DataFrame, percent: int) -> DataFrame:
         return F.struct(cost.alias("cost"), matches.alias("matches"))
 
     cheapest = F.array_min(F.transform(F.sequence(F.lit(1), F.least(overlap, F.lit(MAX_MATCHES))), option))
-    chosen = sets.withColumn("matches", cheapest["matches"])
+    typicality = F.aggregate("frequencies", F.lit(0.0), lambda total, own: total + own) / F.col("n_shingles")
+    chosen = sets.withColumns({"matches": cheapest["matches"], "typicality": typicality})
     return chosen.withColumn("prefix", spare + F.col("matches")).drop("frequencies")
 
 
@@ -47,6 +52,7 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
         "doc_id",
         "n_shingles",
         "matches",
+        "typicality",
         F.size("shingles").alias("shared"),
         F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("position", "shingle"),
     )
@@ -84,36 +90,44 @@ def _verified_links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataF
 
 
 def _meet_leaders(entries: DataFrame) -> DataFrame:
-    """Each entry with its shingle's leader: the most typical document, which has the least before that shingle."""
-    typical = F.struct(F.col("remaining") / F.col("n_shingles"), "doc_id", "n_shingles")
+    """Each entry with its shingle's leader, the most typical document."""
+    typical = F.struct("typicality", "doc_id", "n_shingles")
     leaders = entries.groupBy("shingle").agg(F.max_by(_entry("y"), typical).alias("y"), F.count("*").alias("entries"))
     return entries.select("shingle", _entry("x")).join(materialize(leaders.where("entries > 1")), "shingle")
 
 
-def _meet_across_groups(entries: DataFrame) -> DataFrame:
-    """Each pair of entries of one shingle and different ``component``, once.
+def _contested(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The entries that could still link two groups, with their ``component`` and their shingle's ``largest`` one.
 
-    Only those outside the shingle's largest group look for partners, and a long list of partners is salted.
+    An entry can't if it shares too little even for the smallest set that has its shingle.
     """
-    contested = (
+    entries = with_component(entries.drop("largest", "crowded"), groups, "doc_id", "component")
+    lists = (
         entries.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
         .groupBy("shingle")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("count") / ENTRIES_PER_SALT).alias("salts"),
+            (F.sum("count") > SHORT_LIST).alias("crowded"),
+            F.min("smallest").alias("smallest"),
             F.count("*").alias("groups"),
         )
         .where("groups > 1")
     )
-    entries = entries.join(materialize(contested), "shingle")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    outsiders = entries.where("component != largest").select(
-        "shingle", every_salt, _entry("x"), F.col("component").alias("own")
-    )
-    salt = F.pmod(F.xxhash64("doc_id"), "salts").alias("salt")
-    partners = entries.select("shingle", salt, _entry("y"), "component", "largest")
-    return outsiders.join(partners, ["shingle", "salt"]).where("component = largest OR component < own")
+    at_most = F.least("shared", F.col("remaining") + F.col("matches") - 1)
+    hopeful = _is_similar(at_most, F.col("n_shingles") + F.col("smallest"), percent)
+    return materialize(entries.join(materialize(lists), "shingle").where(hopeful).drop("smallest", "groups"))
+
+
+def _meet_across_groups(entries: DataFrame) -> DataFrame:
+    """Each pair of entries of one shingle and different groups, once."""
+    left, right = (entries.select("shingle", _entry(side), F.col("component").alias(f"group_{side}")) for side in "xy")
+    return left.join(right, "shingle").where("group_x < group_y")
+
+
+def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    links = materialize(links)
+    return groups if links.isEmpty() else connected_components(links.union(groups))
 
 
 def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -135,13 +149,16 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -
 
     sets = materialize(with_prefix(corpus.shared_shingles(distinct, percent), percent))
     entries = _prefix_entries(sets)
-    first = connected_components(_verified_links(_meet_leaders(entries), sets, percent).union(copies.drop("digest")))
-
-    bridges = _verified_links(_meet_across_groups(with_component(entries, first, "doc_id", "component")), sets, percent)
-    second = connected_components(with_component(with_component(bridges, first, "a", "a"), first, "b", "b"))
-
-    grouped = with_component(corpus.sets.select("doc_id", "n_shingles"), first, "doc_id", "component_id")
-    return with_component(grouped, second, "component_id", "component_id")
+    groups = connected_components(_verified_links(_meet_leaders(entries), sets, percent).union(copies.drop("digest")))
+
+    entries = _contested(entries, groups, percent)
+    if not entries.where("crowded").isEmpty():
+        groups = _with_links(groups, join_crowds(entries.where("crowded"), sets, percent, exhaustive=False))
+        entries = _contested(entries, groups, percent)
+    links = _verified_links(_meet_across_groups(entries.where("NOT crowded")), sets, percent)
+    if not entries.where("crowded").isEmpty():
+        links = links.union(join_crowds(entries.where("crowded"), sets, percent, exhaustive=True))
+    return with_component(corpus.sets.select("doc_id", "n_shingles"), _with_links(groups, links), "doc_id", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
