@@ -8,10 +8,11 @@ A corpus is a folder of three parts:
 
 ``ranks``   Parquet: the ``token_id`` and ``count`` of each ``rank``.
 ``data``    the files. Each is a sequence of blocks of documents, in ascending order of their ids.
-``index``   Parquet: each file's ``name``, its place in the corpus and its checksum. Only files named here count.
+``index``   Parquet: each file's ``name``, its ``start`` in the corpus and its ``n_tokens``. Only the files
+            named here count.
 
-A block is ``TLT1``, its documents (uint32) and code bytes (uint64), a :data:`DOCUMENT` record per document, and
-then each document's control bytes followed by its data bytes.
+A block is ``TLT1``, its number of documents (uint32), and the size (uint64) and CRC-32 of the rest: a
+:data:`DOCUMENT` record per document, and then each document's control bytes followed by its data bytes.
 """
 
 import math
@@ -20,6 +21,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ from touchline.sources.files import exists, qualified
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4"), ("n_bytes", "<u4")])
 
 _MAGIC = b"TLT1"
-_HEADER = struct.Struct("<4sIQ")
-_BLOCK_BYTES = 1 << 18
+_HEADER = struct.Struct("<4sIQI")
+_BLOCK_BYTES, _READ_AHEAD = 1 << 18, 1 << 23
 # By control byte: which of the sixteen bytes of four 32-bit values are written.
 _WIDTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 _WRITTEN = (np.arange(4) < _WIDTHS[:, :, None]).reshape(256, 16)
@@ -149,8 +151,9 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes
             code, offsets = to_bytes(rows["code"])
             fields = rows["doc_id"].fill_null(0), rows["doc_id"].is_null(), rows["n_tokens"], np.diff(offsets)
             records = np.rec.fromarrays([np.asarray(field) for field in fields], dtype=DOCUMENT)
-            content = _HEADER.pack(_MAGIC, len(records), len(code)) + records.tobytes() + code.tobytes()
-            yield int(files[first]), int(records["n_tokens"].sum()), content
+            content = records.tobytes() + code.tobytes()
+            header = _HEADER.pack(_MAGIC, len(records), len(content), zlib.crc32(content))
+            yield int(files[first]), int(records["n_tokens"].sum()), header + content
 
 
 def write_token_files(
@@ -174,11 +177,11 @@ def write_token_files(
         for file, blocks in groupby(_blocks(batches), key=lambda block: block[0]):
             file_system, folder = _file_system(data_folder)
             file_system.create_dir(folder)
-            entry = {"file": file, "name": f"{file:08d}-{uuid.uuid4().hex}.tokens", "n_tokens": 0, "crc32": 0}
+            entry = {"file": file, "name": f"{file:08d}-{uuid.uuid4().hex}.tokens", "n_tokens": 0}
             with file_system.open_output_stream(f"{folder}/{entry['name']}") as stream:
                 for _, n_tokens, content in blocks:
                     stream.write(content)
-                    entry |= {"n_tokens": entry["n_tokens"] + n_tokens, "crc32": zlib.crc32(content, entry["crc32"])}
+                    entry["n_tokens"] += n_tokens
             yield pa.RecordBatch.from_pylist([entry])
 
     ship_library(spark)
@@ -186,30 +189,28 @@ def write_token_files(
     _rank_ids(tokenized).write.parquet(f"{location}/ranks")
     rows = tokenized.where(F.col("n_tokens").isNotNull()).drop("id_counts")
     encoded = _encode(rows, _ids_by_rank(spark, location), tokens_per_file)
-    written = encoded.mapInArrow(write, "file long, name string, n_tokens long, crc32 long")
+    written = encoded.mapInArrow(write, "file long, name string, n_tokens long")
     # The running sum is over one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     written.withColumn("start", start).write.parquet(f"{location}/index")
 
 
-def decode_file(content: bytes, ids_by_rank: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def decode_file(stream: BinaryIO, ids_by_rank: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The :data:`DOCUMENT` records and the token ids of each block of a file."""
-    position = 0
-    while position < len(content):
-        magic, n_documents, n_bytes = _HEADER.unpack_from(content, position)
-        if magic != _MAGIC:
-            raise ValueError("This is not a token file")
-        records = np.frombuffer(content, DOCUMENT, n_documents, position + _HEADER.size)
-        code = np.frombuffer(content, np.uint8, n_bytes, position + _HEADER.size + records.nbytes)
+    while header := stream.read(_HEADER.size):
+        magic, n_documents, size, checksum = _HEADER.unpack(header)
+        if magic != _MAGIC or zlib.crc32(content := stream.read(size)) != checksum:
+            raise ValueError("A block of tokens is damaged")
+        records = np.frombuffer(content, DOCUMENT, n_documents)
+        code = np.frombuffer(content, np.uint8, offset=records.nbytes)
         ranks = decode_ranks(code, offsets_of(records["n_bytes"]), records["n_tokens"].astype(np.int64))
         yield records, ids_by_rank.take(ranks)
-        position += _HEADER.size + records.nbytes + n_bytes
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian 32-bit integers.
 
-    A file that differs from its checksum is an error.
+    Files are read a block at a time. One that is damaged or cut short is an error.
     """
     ids_by_rank = spark.sparkContext.broadcast(_ids_by_rank(spark, location))
     data_folder = qualified(spark, f"{location}/data")
@@ -217,16 +218,16 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             file_system, folder = _file_system(data_folder)
-            with file_system.open_input_file(f"{folder}/{entry['name']}") as stream:
-                content, start = stream.read(), entry["start"]
-            if zlib.crc32(content) != entry["crc32"]:
+            start = entry["start"]
+            with file_system.open_input_stream(f"{folder}/{entry['name']}", buffer_size=_READ_AHEAD) as stream:
+                for records, ids in decode_file(stream, ids_by_rank.value):
+                    offsets = offsets_of(records["n_tokens"])
+                    doc_ids = pa.array(records["doc_id"].copy(), mask=records["id_is_null"].copy())
+                    columns = [doc_ids, start + offsets[:-1], np.diff(offsets), to_binary(ids, offsets)]
+                    yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
+                    start += len(ids)
+            if start != entry["start"] + entry["n_tokens"]:
                 raise ValueError(f"{entry['name']} is damaged")
-            for records, ids in decode_file(content, ids_by_rank.value):
-                offsets = offsets_of(records["n_tokens"])
-                doc_ids = pa.array(records["doc_id"].copy(), mask=records["id_is_null"].copy())
-                columns = [doc_ids, start + offsets[:-1], np.diff(offsets), to_binary(ids, offsets)]
-                yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
-                start += len(ids)
 
     ship_library(spark)
     index = spark.read.parquet(f"{location}/index")
