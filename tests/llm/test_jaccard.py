@@ -29,12 +29,9 @@ def smallest_reachable(links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def grouped_plainly(records, width, percent):
-    sets = [(doc_id, shingled_plainly(text, width)) for doc_id, text in records]
-    linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
-    links = [(a, b) for (a, x), (b, y) in combinations(linkable, 2) if 100 * len(x & y) >= percent * len(x | y)]
-    smallest = smallest_reachable(links)
-    return [(doc_id, len(own), smallest.get(doc_id, doc_id)) for doc_id, own in sets]
+def linked_plainly(sets, percent):
+    compared = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(sets, 2))
+    return {(a, b) for a, b, common, both in compared if a != b and 100 * common >= percent * (both - common)}
 
 
 def edited(draw, original, edits):
@@ -70,18 +67,28 @@ def test_hashes_are_equal_where_shingles_are(width):
 
 
 @pytest.mark.parametrize("width, percent, short_list", [(4, 85, 4), (5, 80, 1000), (2, 70, 0)])
-def test_groups_equal_brute_force(table, families, monkeypatch, width, percent, short_list):
+def test_groups_and_pairs_equal_brute_force(table, families, monkeypatch, width, percent, short_list):
     monkeypatch.setattr(jaccard, "SHORT_LIST", short_list)
     monkeypatch.setattr(crowds, "DOCUMENTS_PER_BLOCK", 5)
     monkeypatch.setattr(shingles, "HOT_SHINGLES", 150)
     documents = table(DOCUMENTS, families).selectExpr("*", "1 AS shingle", "'mine' AS component_id").repartition(3)
-    expected = table("doc_id bigint, n bigint, first bigint", grouped_plainly(families, width, percent))
-    assert rows(jaccard.similarity_groups(documents, width, percent)) == rows(expected)
+    join = jaccard.JaccardJoin(documents, width, percent)
+
+    sets = [(doc_id, frozenset(shingled_plainly(text, width))) for doc_id, text in families]
+    linkable = sorted(((doc_id, own) for doc_id, own in sets if own and doc_id is not None), key=lambda row: row[0])
+    smallest = smallest_reachable(linked_plainly(linkable, percent))
+    expected = [(doc_id, len(own), smallest.get(doc_id, doc_id)) for doc_id, own in sets]
+    assert rows(join.groups()) == rows(table("doc_id bigint, n bigint, first bigint", expected))
+
+    class_of = {own: doc_id for doc_id, own in reversed(linkable)}
+    assert rows(join.classes()) == sorted((doc_id, class_of[own]) for doc_id, own in linkable)
+    firsts = [(doc_id, own) for doc_id, own in linkable if class_of[own] == doc_id]
+    assert rows(join.pairs()) == sorted(linked_plainly(firsts, percent))
 
 
 def test_a_similarity_right_at_the_threshold_links(table):
     records = [(1, prose(1, 23)), (2, prose(1, 20)), (3, prose(2, 24)), (4, prose(2, 20))]
-    assert rows(jaccard.similarity_groups(table(DOCUMENTS, records), 4, 85)) == [
+    assert rows(jaccard.JaccardJoin(table(DOCUMENTS, records), 4, 85).groups()) == [
         (1, 20, 1),
         (2, 17, 1),
         (3, 21, 3),
@@ -111,7 +118,8 @@ def test_a_large_group_costs_linear_work_and_fills_no_bucket(table, monkeypatch)
         return verify(met, *rest)
 
     monkeypatch.setattr(jaccard, "_verified_links", counting)
-    assert rows(jaccard.similarity_groups(documents).groupBy("component_id").count()) == [(0, 1500), (1500, 50_000)]
+    groups = jaccard.JaccardJoin(documents).groups()
+    assert rows(groups.groupBy("component_id").count()) == [(0, 1500), (1500, 50_000)]
     assert sum(meetings) < 50 * len(copies)
     scattered = shingles.ShingledCorpus(documents, 5)._scatter()
     sizes = [size for _, size in rows(scattered.groupBy("bucket").agg(F.sum(F.size("shingle"))))]

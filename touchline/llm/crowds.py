@@ -18,10 +18,10 @@ DOCUMENTS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 1 << 19
 
 
-def connecting_links(cell: pa.Table, percent: int) -> pa.Table:
-    """Just enough links between the ``component`` of these sets to connect all that hold a similar pair."""
-    sizes, matches, prefixes, groups = (cell[name].to_numpy() for name in ("n_shingles", "matches", "prefix", "component"))
-    lengths = pc.list_value_length(cell["shingles"]).to_numpy()
+def cell_links(cell: pa.Table, percent: int, every_link: bool) -> pa.Table:
+    """Links between the ``component`` of similar sets: all of them, or just enough to connect the same groups."""
+    sizes, matches, prefixes = (cell[name].to_numpy() for name in ("n_shingles", "matches", "prefix"))
+    groups, lengths = cell["component"].to_numpy(), pc.list_value_length(cell["shingles"]).to_numpy()
     distinct, shingles = np.unique(pc.list_flatten(cell["shingles"]).to_numpy(), return_inverse=True)
     starts = offsets_of(lengths)[:-1]
 
@@ -40,7 +40,8 @@ def connecting_links(cell: pa.Table, percent: int) -> pa.Table:
         common = in_common(own, others, lengths)
         reached = np.unique(groups[others[100 * common >= percent * (sizes[own] + sizes[others] - common)]])
         links += [{"a": groups[own], "b": group} for group in reached]
-        groups = np.where(np.isin(groups, reached), groups[own], groups)
+        if not every_link:
+            groups = np.where(np.isin(groups, reached), groups[own], groups)
     return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
 
@@ -49,7 +50,9 @@ def _blocks_for(condition: Column) -> Column:
     return F.ceil(F.greatest(documents / DOCUMENTS_PER_BLOCK, shingles / SHINGLES_PER_BLOCK))
 
 
-def join_crowds(entries: DataFrame, sets: DataFrame, percent: int, exhaustive: bool) -> DataFrame:
+def join_crowds(
+    entries: DataFrame, sets: DataFrame, percent: int, exhaustive: bool = True, every_link: bool = False
+) -> DataFrame:
     """Links between the groups of the prefix ``entries``, which name their ``component`` and their list's ``largest``.
 
     Unless ``exhaustive``, each block is joined only with itself. That is linear work, and connects nearly every
@@ -68,4 +71,4 @@ def join_crowds(entries: DataFrame, sets: DataFrame, percent: int, exhaustive: b
     else:
         cell = F.pmod(draw, blocks)
     cells = members.join(sets, "doc_id").withColumn("cell", cell).groupBy("crowd", "cell")
-    return cells.applyInArrow(lambda rows: connecting_links(rows, percent), "a long, b long")
+    return cells.applyInArrow(lambda rows: cell_links(rows, percent, every_link), "a long, b long")

@@ -4,7 +4,7 @@ With shingles ordered from rare to common, two similar sets must share one of th
 are ``m - 1`` shingles longer, they must share ``m``. Each document takes the ``m`` of least estimated cost, and
 a pair is verified only if its prefixes share as many shingles as the less demanding of the two asks for.
 
-The join finds the groups that links connect, without listing the links inside a group. Equal sets are one
+Groups of near copies are found without listing the links inside a group. Equal sets are one
 document from the start. Each document is then tried against one leader per prefix shingle, which connects most
 near copies in linear work. Last, all remaining candidates that would connect two groups are verified: as pairs
 where a shingle has few documents, and in :mod:`touchline.llm.crowds` where it has many.
@@ -96,12 +96,15 @@ def _meet_leaders(entries: DataFrame) -> DataFrame:
     return entries.select("shingle", _entry("x")).join(materialize(leaders.where("entries > 1")), "shingle")
 
 
-def _contested(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _contested(entries: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
     """The entries that could still link two groups, with their ``component`` and their shingle's ``largest`` one.
 
-    An entry can't if it shares too little even for the smallest set that has its shingle.
+    An entry can't if it shares too little even for the smallest set that has its shingle. Without ``groups``,
+    every document is a group of its own.
     """
-    entries = with_component(entries.drop("largest", "crowded"), groups, "doc_id", "component")
+    entries = entries.drop("largest", "crowded").withColumn("component", F.col("doc_id"))
+    if groups is not None:
+        entries = with_component(entries, groups, "doc_id", "component")
     lists = (
         entries.groupBy("shingle", "component")
         .agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
@@ -130,35 +133,52 @@ def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
     return groups if links.isEmpty() else connected_components(links.union(groups))
 
 
-def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+class JaccardJoin:
+    """Links documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
 
-    Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
-    Shingles are compared by 64-bit hash. ``documents`` is read twice.
+    Documents with equal sets are a class, which goes by their smallest id. Shingles are compared by 64-bit hash.
+    ``documents`` is read twice.
 
     A null or wordless text has no shingles and no links, a shorter one than ``width`` has one shingle, and a long
-    one is taken whole. Rows that share an id each have their own set, and all are in that id's group. A null id
-    has no links and a null group. Other columns are ignored, and no rows give no rows.
+    one is taken whole. Rows that share an id each have their own set, and all of that id's links. A null id has no
+    links and a null group. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100")
-    corpus = ShingledCorpus(documents, width)
-    linkable = corpus.sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    distinct = materialize(linkable.groupBy("digest", "variant", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
-    copies = linkable.selectExpr("digest", "doc_id AS a").join(distinct.selectExpr("digest", "doc_id AS b"), "digest")
-
-    sets = materialize(with_prefix(corpus.shared_shingles(distinct, percent), percent))
-    entries = _prefix_entries(sets)
-    groups = connected_components(_verified_links(_meet_leaders(entries), sets, percent).union(copies.drop("digest")))
-
-    entries = _contested(entries, groups, percent)
-    if not entries.where("crowded").isEmpty():
-        groups = _with_links(groups, join_crowds(entries.where("crowded"), sets, percent, exhaustive=False))
+
+    def __init__(self, documents: DataFrame, width: int = 5, percent: int = 80) -> None:
+        if not 0 < percent <= 100:
+            raise ValueError("percent must be from 1 to 100")
+        corpus = ShingledCorpus(documents, width)
+        self._percent, self._sizes = percent, corpus.sets.select("doc_id", "n_shingles")
+        self._linkable = corpus.sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        classes = self._linkable.groupBy("digest", "variant", "n_shingles")
+        self._firsts = materialize(classes.agg(F.min("doc_id").alias("doc_id")))
+        self._sets = materialize(with_prefix(corpus.shared_shingles(self._firsts, percent), percent))
+
+    def classes(self) -> DataFrame:
+        """The ``doc_id`` and ``class_id`` of every row that can have links."""
+        firsts = self._firsts.select("digest", F.col("doc_id").alias("class_id"))
+        return self._linkable.join(firsts, "digest").select("doc_id", "class_id")
+
+    def pairs(self) -> DataFrame:
+        """Every link between two classes, ``a`` less than ``b``. Their number can be the square of a group's size."""
+        links = self._links(_contested(_prefix_entries(self._sets), None, self._percent), every_link=True)
+        return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def groups(self) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+        sets, percent, entries = self._sets, self._percent, _prefix_entries(self._sets)
+        groups = connected_components(_verified_links(_meet_leaders(entries), sets, percent).union(self.classes()))
         entries = _contested(entries, groups, percent)
-    links = _verified_links(_meet_across_groups(entries.where("NOT crowded")), sets, percent)
-    if not entries.where("crowded").isEmpty():
-        links = links.union(join_crowds(entries.where("crowded"), sets, percent, exhaustive=True))
-    return with_component(corpus.sets.select("doc_id", "n_shingles"), _with_links(groups, links), "doc_id", "component_id")
+        if not entries.where("crowded").isEmpty():
+            groups = _with_links(groups, join_crowds(entries.where("crowded"), sets, percent, exhaustive=False))
+            entries = _contested(entries, groups, percent)
+        return with_component(self._sizes, _with_links(groups, self._links(entries)), "doc_id", "component_id")
+
+    def _links(self, contested: DataFrame, every_link: bool = False) -> DataFrame:
+        links = _verified_links(_meet_across_groups(contested.where("NOT crowded")), self._sets, self._percent)
+        if (crowded := contested.where("crowded")).isEmpty():
+            return links
+        return links.union(join_crowds(crowded, self._sets, self._percent, every_link=every_link))
 
 
 def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,7 +186,7 @@ def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 80)
 
     Of rows with that id and the same text, one stays. Rows with a null id all stay.
     """
-    groups = similarity_groups(documents, width, percent).groupBy("doc_id", "component_id").count()
+    groups = JaccardJoin(documents, width, percent).groups().groupBy("doc_id", "component_id").count()
     affected = materialize(groups.where("doc_id != component_id OR count > 1"))
     untouched = documents.join(affected, "doc_id", "left_anti")
     repeated = affected.where("doc_id = component_id")

@@ -111,7 +111,7 @@ def token_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def near_copy_groups(spark: SparkSession, data_dir: str, width: int = 4, percent: int = 85) -> DataFrame:
     """Each document's group of copies and near copies, by the Jaccard similarity of word shingles."""
-    return jaccard.similarity_groups(InputTables(spark, data_dir).text("documents"), width, percent)
+    return jaccard.JaccardJoin(InputTables(spark, data_dir).text("documents"), width, percent).groups()
 
 
 def shard_layout(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:

@@ -115,7 +115,8 @@ class ShingledCorpus:
             for batch in slices(batches, "text"):
                 hashes, offsets = shingle_sets(batch["text"], width)
                 digests, variants = _digests(hashes, offsets)
-                sets = {"doc_id": batch["doc_id"], "n_shingles": np.diff(offsets), "digest": digests, "variant": variants}
+                sizes = np.diff(offsets)
+                sets = {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "variant": variants}
                 shingles, frequencies = np.unique(hashes, return_counts=True)
                 common = pa.table({"shingle": shingles, "frequency": frequencies}).filter(frequencies >= _HOT_IN_SLICE)
                 yield from pa.concat_tables([pa.table(sets), common], promote_options="default").to_batches()
