@@ -64,8 +64,9 @@ def test_recall_reaches_its_target_on_fresh_copies_with_the_most_edits(edit_rate
 
 def test_exact_copies_are_always_found_whatever_is_around_them():
     draw = random.Random(5)
-    passages = [prose(seed, seed + 3) for seed in range(100)] + ["".join(map(chr, draw.sample(range(0x4E00, 0x5100), 40)))]
-    texts = [f"{draw.choice(['', '漢 ', 'so: '])}{passage.upper()}{draw.choice(['', 's', ' more'])}" for passage in passages]
+    unspaced = "".join(map(chr, draw.sample(range(0x4E00, 0x5100), 40)))
+    passages = [*(prose(seed, seed + 3) for seed in range(100)), unspaced]
+    texts = [draw.choice(["", "漢 ", "so: "]) + text.upper() + draw.choice(["", "s", " more"]) for text in passages]
     found = PassageIndex(passages, 0.05, recall=0.5, seed=1).search([*texts, f"漢字{passages[-1]}漢字"])
     assert found == {(number, number): 0 for number in range(101)} | {(101, 100): 0}
 

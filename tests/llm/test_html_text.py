@@ -12,6 +12,7 @@ FIRST, SECOND, THIRD = (", ".join(words(seed, 12)) + "." for seed in range(3))
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 NOISE = "".join(f"<p>{', '.join(words(seed, 40))}</p>" for seed in range(10, 16))
 LINKS = "".join(f'<li><a href="/{word}">{word}, {word}</a>' for word in words(20, 30))
+SCRAPS = "< > </ <! <? <p> </p> <li> <td> <a> <nav> </nav> <main> <h1> <script> & &# = ' a -- [".split()
 
 LAYOUTS = {
     "landmarks": f"""<html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -19,15 +20,18 @@ LAYOUTS = {
         <main><article><header><h1>Title</h1></header>{STORY}<footer>By me</footer></article>
         <section id="comments"><article>{NOISE}</article></section></main><aside>{NOISE}</aside><footer>©</footer>""",
     "class_names": f"""<body class="comments-open"><div id="cookieNotice">{NOISE}</div><div class="page has-sidebar">
-        <div class="post"><h1>Title</h1><p>{FIRST}<span class="share-link">Share</span></p><div class="ad-slot">Buy</div>
+        <div class="post"><h1>Title</h1><p>{FIRST}<span class="share-link">Share</span></p>
+        <div class="ad-slot">Buy</div>
         <p>{SECOND}<form><p>Subscribe<input></form><p>{THIRD}</div><div class="sidebar">{NOISE}</div></div>""",
     "no_hints": f"""<div><ul>{LINKS}</ul></div><div><p>We use biscuits.</div><div><h1>Title</h1>{STORY}
         <ul><li><a href=1>More</a><li><a href=2>Less</a></ul></div><div>All rights reserved</div>""",
     "split_in_siblings": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{FIRST}<p>{SECOND}</div><div>Advert</div>
         <div><div><p>{THIRD}</div></div></div>""",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td><b>Title</b><br>{FIRST}<br><br>{SECOND}<br>{THIRD}<tr><td>Imprint</table>",
+    "table": f"""<table><tr><td><ul>{LINKS}</ul><td><b>Title</b><br>{FIRST}<br><br>{SECOND}<br>{THIRD}
+        <tr><td>Imprint</table>""",
     "inside_a_form": f"<form><div role=navigation>Home</div><div><h1>Title</h1>{STORY}</div></form>",
-    "mostly_a_quotation": f"<article><h1>Title</h1><div><blockquote><p>{FIRST}<p>{SECOND}</blockquote></div>{THIRD}</article>",
+    "mostly_a_quotation": f"""<article><h1>Title</h1><div><blockquote><p>{FIRST}<p>{SECOND}</blockquote></div>
+        {THIRD}</article>""",
     "hidden_parts": f"""<article>Title<div hidden>{NOISE}</div><p style="display: none">No{STORY}<!-- <p>No -->
         <noscript><p>No</noscript><svg><text>No</text></svg></article>""",
 }
@@ -62,7 +66,7 @@ def test_small_pages(html, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <? <p> </p> <li> <td> <a> <nav> </nav> <main> <h1> <script> & &# = ' a -- [".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -25,6 +25,7 @@ SAMPLES_PER_KEY = 6
 
 _END, _SPACE = 0, 0x20
 _FIRST_UNSPACED_SCRIPT = 0x0E00
+_FIRST_CASELESS_PLANE = 0x20000
 _SIZE_RATIO = 1.25
 _TRIALS = 400
 _WALKS_AT_ONCE, _MAX_WALKS = 4, 1024
@@ -37,8 +38,8 @@ def _folding() -> tuple[np.ndarray, np.ndarray]:
     """By code point: its lower case, or a space unless it is a letter, mark or number; and a byte to stand for it."""
     folded = np.arange(sys.maxunicode + 1, dtype="<u4")
     symbols = np.where(folded == _END, _END, (folded - 1) % 255 + 1).astype(np.uint8)
-    cased = [ord(char.lower()[0]) if unicodedata.category(char)[0] in "LMN" else _SPACE for char in map(chr, range(1 << 17))]
-    folded[: len(cased)] = cased
+    for code in range(_FIRST_CASELESS_PLANE):
+        folded[code] = ord(chr(code).lower()[0]) if unicodedata.category(chr(code))[0] in "LMN" else _SPACE
     return folded, symbols
 
 
@@ -171,8 +172,8 @@ class PassageIndex:
         parts = (part for number, passage in enumerate(passages) for part in _parts(number, passage))
         self._parts = sorted(parts, key=lambda part: len(part.text))
         self._sizes, keys = [], []
-        for _, alike in groupby((part.text for part in self._parts), lambda text: int(math.log(len(text), _SIZE_RATIO))):
-            size, own_keys = self._calibrate(list(alike), recall)
+        for _, alike in groupby(self._parts, lambda part: int(math.log(len(part.text), _SIZE_RATIO))):
+            size, own_keys = self._calibrate([part.text for part in alike], recall)
             self._sizes.append(size)
             keys.extend(own_keys.reshape(-1, own_keys.shape[2]).T)
 

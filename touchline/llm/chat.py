@@ -87,6 +87,10 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def write_turn(role: str, text: str) -> str:
+    return f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}"
+
+
 def parse_turns(text: str) -> list[tuple[str, str]]:
     """The roles and texts that a window was made of."""
     return [(unescape(role), unescape(content)) for role, content in _WRITTEN_TURN.findall(text)]
@@ -139,7 +143,6 @@ def _segment_windows(turns: Iterable[Turn], budget: Budget) -> Iterator[dict]:
 
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     """The turns by ``segment``, with copies that are context: the system turn, and the end of the segment before."""
-    place = F.pmod("turn", F.lit(budget.segment_turns))
     own = turns.select(
         F.col("conv_id").cast("long"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
@@ -147,12 +150,14 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     ).withColumn("segment", F.expr(f"turn div {budget.segment_turns:d} - int(turn % {budget.segment_turns:d} < 0)"))
 
-    history = own.where(place >= budget.segment_turns - budget.history_turns).withColumn("segment", F.col("segment") + 1)
-    systems = own.where(F.col("role") == "system").groupBy(F.col("conv_id").alias("owner"))
+    near_the_end = F.pmod("turn", F.lit(budget.segment_turns)) >= budget.segment_turns - budget.history_turns
+    history = own.where(near_the_end).withColumn("segment", F.col("segment") + 1)
+    first = F.min(F.struct("segment", "turn", "role", "text")).alias("system")
+    systems = own.where(F.col("role") == "system").groupBy(F.col("conv_id").alias("owner")).agg(first)
     pinned = (
         own.select("conv_id", "segment")
         .distinct()
-        .join(systems.agg(F.min(F.struct("segment", "turn", "role", "text")).alias("system")), F.expr("conv_id <=> owner"))
+        .join(systems, F.expr("conv_id <=> owner"))
         .where(F.col("segment") > F.col("system.segment"))
         .select("conv_id", "system.turn", "system.role", "system.text", "segment")
     )
@@ -178,9 +183,10 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: Budget = Budg
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Turn]]:
         for batch in slices(batches, "text"):
             rows = batch.to_pydict()
-            written = [f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}" for role, text in zip(rows["role"], rows["text"])]
+            written = list(map(write_turn, rows["role"], rows["text"]))
             tokens = np.diff(text_encoder(tokenizer).encode(pa.array(written))[1]).tolist()
-            yield from zip(zip(rows["conv_id"], rows["segment"]), map(Turn, rows["role"], written, tokens, rows["is_context"]))
+            segments = zip(rows["conv_id"], rows["segment"])
+            yield from zip(segments, map(Turn, rows["role"], written, tokens, rows["is_context"]))
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for (conv_id, segment), rows in groupby(measured(batches), itemgetter(0)):
@@ -210,8 +216,9 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
             turns, loss = hashlib.sha256(), hashlib.sha256()
             counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
             for window in own:
-                new = parse_turns(window["text"])[window["n_repeated"] :]
-                targets = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
+                text = window["text"]
+                new = parse_turns(text)[window["n_repeated"] :]
+                targets = "".join(unescape(text[span["start"] : span["end"]]) for span in window["loss_spans"])
                 turns.update("".join(f"{role}\n{text}\n" for role, text in new).encode())
                 loss.update(targets.encode())
                 for name, amount in zip(counts, (len(new), len(targets), len(window["text"]), 1)):

@@ -57,7 +57,8 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[list[tuple[int | N
 
 def _search_block(texts: DataFrame, block: list[tuple[int | None, str]], search: Search) -> DataFrame:
     item_ids, passages = zip(*block)
-    index = texts.sparkSession.sparkContext.broadcast(PassageIndex(passages, search.edit_rate, search.recall, search.seed))
+    context = texts.sparkSession.sparkContext
+    index = context.broadcast(PassageIndex(passages, search.edit_rate, search.recall, search.seed))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -93,7 +94,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
 
 
 def flag_documents(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, whether it is ``contaminated``, and the ``item_ids`` in it. Rows of one id are told apart."""
+    """Per row: ``doc_id``, whether it is ``contaminated``, and the ``item_ids`` in its own text."""
     items = leaks.groupBy(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )

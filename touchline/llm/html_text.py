@@ -10,20 +10,21 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import filterfalse
 from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.tasks import ship_library, slices
+from touchline.llm.tasks import ship_library, slice_bounds
 
 # The share of a paragraph's points that goes to its parent, its grandparent and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
 # A sibling stays if it has this share of the best container's score, and at least these points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
-MENU_LINK_DENSITY = 0.75
+SIBLING_LINK_DENSITY, MENU_LINK_DENSITY = 0.5, 0.75
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "li", "dd", "dt", "caption", "figcaption", "address", "summary"}
@@ -36,9 +37,13 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}} | {
     tag: group for group in ({"dd", "dt"}, {"td", "th"}, _HEADINGS) for tag in group
 }
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+_FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 # Words in class names and ids.
 _FURNITURE_WORD = re.compile(
     r"ads?|adsense|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookie\w*|disqus|foot(?:er)?|gdpr|header"
@@ -158,8 +163,8 @@ def _element(tag: str, attributes: dict[str, str], parent: _Element) -> _Element
     if tag in ("article", "main"):
         element.bonus = CONTENT_BONUS
     if attributes and tag not in ("html", "body", "main"):
-        names = (name for name in f"{element.names} {attributes.get('id', '')}".split())
-        words = {word.lower() for name in names if not _DESCRIBING_NAME.search(name) for word in _NAME_WORD.findall(name)}
+        names = filterfalse(_DESCRIBING_NAME.search, [*element.names.split(), attributes.get("id", "")])
+        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
         if tag not in _HEADINGS and parent.block.tag != "pre":
             hints |= set(filter(_FURNITURE_WORD.fullmatch, words)) | {attributes.get("role")} & _FURNITURE_ROLES
         if _CONTENT_WORDS & (words | {attributes.get("role")}):
@@ -244,12 +249,12 @@ def _with_siblings(elements: list[_Element], best: _Element) -> list[_Element]:
         top_score[element.parent] = max(top_score[element.parent], top_score[element])
 
     def belongs(sibling: _Element) -> bool:
-        alike = kept.names and (sibling.tag, sibling.names) == (kept.tag, kept.names) or sibling.tag == kept.tag == "section"
-        loose_text = sibling.tag == "h1" or sibling.tag in _PARAGRAPHS and not best.article
+        same_tag = sibling.tag == kept.tag
+        alike = same_tag and (kept.tag == "section" or sibling.names == kept.names != "")
         scores = top_score[sibling] >= max(SIBLING_POINTS, SIBLING_SHARE * best.score)
-        if best.article and sibling.tag != kept.tag:
-            scores = False
-        return (scores or alike or loose_text) and sibling.link_density < 0.5
+        # A page that marks its article has said where it ends.
+        fits = scores and same_tag if best.article else scores or sibling.tag in _PARAGRAPHS
+        return (fits or alike or sibling.tag == "h1") and sibling.link_density < SIBLING_LINK_DENSITY
 
     return [element for element in elements if element is kept or element.parent is kept.parent and belongs(element)]
 
@@ -282,8 +287,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def extracted(html: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"html": html.fill_null("")})], "html")
-        texts = [pa.array(map(main_text, part["html"].to_pylist()), pa.string()) for part in parts]
+        parts = (html[rows].fill_null("").to_pylist() for rows in slice_bounds(html))
+        texts = [pa.array(map(main_text, part), pa.string()) for part in parts]
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     ship_library(pages.sparkSession)

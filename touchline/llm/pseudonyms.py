@@ -120,16 +120,17 @@ def _date(value: str, shuffler: Shuffler) -> str | None:
     order = "ymd" if re.match(r"\d{4}", value) else "mdy" if month_first else "dmy"
     written = dict(zip(order, fields))
     named = written["m"] in _MONTHS
+    month = _MONTHS.index(written["m"]) + 1 if named else int(written["m"])
     try:
-        day = date(int(written["y"]), _MONTHS.index(written["m"]) + 1 if named else int(written["m"]), int(written["d"]))
+        day = date(int(written["y"]), month, int(written["d"]))
     except ValueError:
         return None
     if day.toordinal() not in DAYS:
         return None
 
     least_day = 13 if slashed and order == "dmy" else 1
-    (ordinal,) = shuffler.symbols([day.toordinal()], [DAYS], "date", lambda new: date.fromordinal(*new).day >= least_day)
-    day = date.fromordinal(ordinal)
+    other = shuffler.symbols([day.toordinal()], [DAYS], "date", lambda new: date.fromordinal(*new).day >= least_day)
+    day = date.fromordinal(*other)
     written = {"y": f"{day:%Y}", "m": f"{day:%m}", "d": f"{day:%d}"}
     if named:
         written |= {"m": _MONTHS[day.month - 1], "d": str(day.day)}

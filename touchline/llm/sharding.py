@@ -68,6 +68,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column, key
     Rows with the same ``group`` share a shard, and the shards' sums of ``size`` are nearly equal. A group larger
     than a fair shard gets one to itself, and the others share the rest. Slots are in an order shuffled by ``key``,
     and are counted in slices, so no task sees a whole shard or group. The result depends on the rows alone.
+    They are read several times, so give a stored table.
 
     Null groups are one group, and a null or negative size counts as 0. Repeated rows and null keys get a slot
     each. All columns are kept, except that an earlier ``shard`` or ``slot`` is replaced. No rows give no rows.
