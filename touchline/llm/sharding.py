@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.scratch import materialize
 from touchline.sources.tables import literal_table
 
 PARCELS_PER_SHARD = 256
