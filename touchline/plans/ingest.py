@@ -1,10 +1,8 @@
 """Jobs that read the feed's landed responses and the CSV archive."""
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.operators.feed_health import field_forms, players_to_refetch
 from touchline.plans import outputs
