@@ -12,6 +12,7 @@ FIRST, SECOND, THIRD = (", ".join(words(seed, 12)) + "." for seed in range(3))
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 NOISE = "".join(f"<p>{', '.join(words(seed, 40))}</p>" for seed in range(10, 16))
 LINKS = "".join(f'<li><a href="/{word}">{word}, {word}</a>' for word in words(20, 30))
+POSTS = "".join(f"<div><div><a href=/u>Reader {n}</a> wrote:</div><p>{', '.join(words(n, 60))}</div>" for n in (30, 31))
 SCRAPS = "< > </ <! <? <p> </p> <li> <td> <a> <nav> </nav> <main> <h1> <script> & &# = ' a -- [".split()
 
 LAYOUTS = {
@@ -32,6 +33,10 @@ LAYOUTS = {
     "inside_a_form": f"<form><div role=navigation>Home</div><div><h1>Title</h1>{STORY}</div></form>",
     "mostly_a_quotation": f"""<article><h1>Title</h1><div><blockquote><p>{FIRST}<p>{SECOND}</blockquote></div>
         {THIRD}</article>""",
+    "unnamed_comments": f"<div><h1>Title</h1>{STORY}</div><div><h2>Two answers</h2>{POSTS}</div>",
+    "nested_comment": f"<article><h1>Title</h1>{STORY}<article><p>Well said, well said</article></article>",
+    "empty_promises": f"""<div class="post-date">Today</div><div><h1>Title</h1>{STORY}</div>
+        <div><article>Also</article><article>Next</article></div>""",
     "hidden_parts": f"""<article>Title<div hidden>{NOISE}</div><p style="display: none">No{STORY}<!-- <p>No -->
         <noscript><p>No</noscript><svg><text>No</text></svg></article>""",
 }

@@ -6,7 +6,7 @@ with those of its siblings that look like more of the same.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -21,10 +21,14 @@ from touchline.llm.tasks import ship_library, slice_bounds
 
 # The share of a paragraph's points that goes to its parent, its grandparent and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 25
+# A container that is named as content gains these points. Unless it is the page's only article, that can at most
+# quadruple its own, so that a name alone wins nothing.
+CONTENT_BONUS, BONUS_PER_POINT = 25, 3
 # A sibling stays if it has this share of the best container's score, and at least these points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 SIBLING_LINK_DENSITY, MENU_LINK_DENSITY = 0.5, 0.75
+# A paragraph with a link that is no longer than this may name a writer.
+BYLINE_CHARS = 60
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "li", "dd", "dt", "caption", "figcaption", "address", "summary"}
@@ -46,9 +50,10 @@ _FURNITURE_ROLES = set(
 )
 # Words in class names and ids.
 _FURNITURE_WORD = re.compile(
-    r"ads?|adsense|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookie\w*|disqus|foot(?:er)?|gdpr|header"
-    r"|masthead|menu\w*|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related"
-    r"|repl(?:y|ies)|share|sharing|side(?:bar)?|social|sponsor\w*|subscribe|toolbar|topbar|widgets?"
+    r"ads?|adsense|advert\w*|announcements?|aside|banner|breadcrumbs?|comments?|commentlist|consent|cookie\w*"
+    r"|copyright|disclaimer|disqus|foot(?:er)?|gdpr|header|login|masthead|menu\w*|modal|nav|navbar|navigation"
+    r"|newsletter|notices?|overlay|pager|pagination|popup|promo\w*|recommended|related|repl(?:y|ies)|respond|share"
+    r"|sharing|side(?:bar)?|signup|social|sponsor\w*|subscribe|toolbar|topbar|trending|widgets?"
 )
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # A name such as has-sidebar or tag-cookies says something about an element, not what it is.
@@ -69,7 +74,7 @@ class _Element:
     in_link: bool = False
     unseen: bool = False
     furniture: bool = False
-    bonus: int = 0
+    bonus: float = 0
     points: float = 0
     chars: int = 0
     link_chars: int = 0
@@ -171,8 +176,8 @@ def _element(tag: str, attributes: dict[str, str], parent: _Element) -> _Element
             element.bonus = CONTENT_BONUS
         element.unseen |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
 
-    # An article's own header holds its title.
-    element.furniture = bool(hints - {"header"} if parent.article else hints)
+    # An article's own header holds its title, and an article inside another is a comment on it.
+    element.furniture = bool(hints - {"header"} | {tag} & {"article"} if parent.article else hints)
     if tag in _BLOCKS:
         element.block = element
     else:
@@ -212,6 +217,22 @@ def _holding(elements: list[_Element], tag: str) -> set[_Element]:
     return found
 
 
+def _posts(page: _Page) -> list[_Element]:
+    """Comments and teasers that aren't named as such: siblings of one build, each with a linked byline and a text."""
+    signed, children = set(), defaultdict(list)
+    for owner, text, _, links in page.paragraphs:
+        if links and len(text) <= BYLINE_CHARS and owner.tag not in _HEADINGS and not owner.article:
+            signed |= {owner, owner.parent}
+    for element in page.elements:
+        children[element.parent].append((element.tag, element.names))
+    builds = defaultdict(list)
+    for element in page.elements:
+        if element in signed and element.tag in ("div", "li") and element.link_density < SIBLING_LINK_DENSITY:
+            if any(tag in _BLOCKS for tag, _ in children[element]):
+                builds[element.parent, element.names, *dict.fromkeys(children[element])].append(element)
+    return [element for alike in builds.values() if len(alike) > 1 for element in alike]
+
+
 def _without_furniture(page: _Page) -> list[_Paragraph]:
     """The paragraphs outside menus, sidebars and the like. A form or layout around the whole story is no furniture."""
     _add_up(page.elements, page.paragraphs)
@@ -224,7 +245,7 @@ def _without_furniture(page: _Page) -> list[_Paragraph]:
         for element in page.elements
         if element.furniture and (element not in wrappers or element.tag in _FURNITURE_TAGS - {"form"})
     )
-    dropped = _below(page.elements, furniture)
+    dropped = _below(page.elements, [*furniture, *_posts(page)])
     return [paragraph for paragraph in page.paragraphs if paragraph.owner not in dropped]
 
 
@@ -235,6 +256,10 @@ def _best_container(elements: list[_Element], paragraphs: list[_Paragraph]) -> _
         container = owner.parent if owner.tag in _PARAGRAPHS else owner
         for share, ancestor in zip(ANCESTOR_SHARES, container.lineage()):
             ancestor.points += share * points
+    articles = [element for element in elements if element.tag == "article" and element.chars]
+    for element in elements:
+        if [element] != articles:
+            element.bonus = min(element.bonus, BONUS_PER_POINT * element.points)
     best = max(elements, key=lambda element: element.score)
     return best if best.score > 0 else None
 
