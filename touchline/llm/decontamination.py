@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.cgk import Folded, PassageIndex
+from touchline.llm.dropping import without_rows
 from touchline.llm.tasks import ship_library, slices
 from touchline.scratch import materialize
 from touchline.sources.tables import literal_table
@@ -109,4 +110,4 @@ def flag_documents(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 def keep_uncontaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``documents`` without a leak, with all their columns."""
     same_row = [documents["doc_id"].eqNullSafe(leaks["doc_id"]), F.xxhash64(documents["text"]) == leaks["text_hash"]]
-    return documents.join(leaks, same_row, "left_anti")
+    return without_rows(documents, leaks, same_row)

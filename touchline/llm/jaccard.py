@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components, with_component
 from touchline.llm.crowds import join_crowds
+from touchline.llm.dropping import without_rows
 from touchline.llm.shingles import ShingledCorpus
 from touchline.scratch import materialize
 
@@ -188,7 +189,7 @@ def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 80)
     """
     groups = JaccardJoin(documents, width, percent).groups().groupBy("doc_id", "component_id").count()
     affected = materialize(groups.where("doc_id != component_id OR count > 1"))
-    untouched = documents.join(affected, "doc_id", "left_anti")
+    untouched = without_rows(documents, affected, "doc_id")
     repeated = affected.where("doc_id = component_id")
     if not repeated.isEmpty():
         untouched = untouched.union(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.dropping import without_rows
 from touchline.scratch import materialize
 
 MIN_WORDS = 10
@@ -199,4 +200,4 @@ def keep_good(documents: DataFrame, labels: DataFrame, stratum: str = "lang", ri
         documents[stratum].eqNullSafe(rejected["stratum"]),
         F.xxhash64(documents["text"]) == rejected["text_hash"],
     ]
-    return documents.join(rejected, same_row, "left_anti")
+    return without_rows(documents, rejected, same_row)
