@@ -17,6 +17,7 @@ from touchline.llm.components import connected_components, with_component
 from touchline.llm.crowds import join_crowds
 from touchline.llm.dropping import without_rows
 from touchline.llm.shingles import ShingledCorpus
+from touchline.llm.tasks import short_lived_shuffles
 from touchline.scratch import materialize
 
 MAX_MATCHES = 8
@@ -153,7 +154,8 @@ class JaccardJoin:
         self._linkable = corpus.sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         classes = self._linkable.groupBy("digest", "variant", "n_shingles")
         self._firsts = materialize(classes.agg(F.min("doc_id").alias("doc_id")))
-        self._sets = materialize(with_prefix(corpus.shared_shingles(self._firsts, percent), percent))
+        with short_lived_shuffles(documents.sparkSession):
+            self._sets = materialize(with_prefix(corpus.shared_shingles(self._firsts, percent), percent))
 
     def classes(self) -> DataFrame:
         """The ``doc_id`` and ``class_id`` of every row that can have links."""

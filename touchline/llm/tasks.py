@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,7 @@ from touchline.sources.files import write_bytes
 
 SLICE_BYTES = 1 << 21
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _applications_served: set[str] = set()
 
 
@@ -33,6 +35,17 @@ def ship_library(spark: SparkSession) -> None:
     _applications_served.add(context.applicationId)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def slice_bounds(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts or byte strings of at most ``size`` bytes together. A longer value is a run of its own."""
     edges = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
