@@ -31,8 +31,8 @@ def training_data(
     :func:`point_in_time_training_data` does without.
     """
     store, inputs = open_store(spark, output_dir, outputs.window_prefix(window)), Inputs(spark, data_dir, seasons)
-    facts = inputs.facts(training.TRAINING_INPUTS)
-    return outputs.store_training_table(store, facts, inputs.seasons(*SOURCES["table"]), window, train_share)
+    covered = inputs.seasons(*SOURCES["table"])
+    return outputs.store_training_table(store, inputs.training_facts, covered, window, train_share)
 
 
 def training_data_window_5(spark: SparkSession, data_dir: str) -> DataFrame:
