@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.tasks import offsets_of, run_edges, run_positions, ship_library, slices, to_lists
+from touchline.llm.tasks import offsets_of, release_memory, run_edges, run_positions, ship_library, slices, to_lists
 from touchline.scratch import materialize
 
 SHINGLES_PER_BUCKET = 1 << 21
@@ -77,9 +77,19 @@ def _pack(buckets: np.ndarray, owners: np.ndarray, keys: Mapping, values: Mappin
 
 
 def _unpack(rows: pa.Table) -> dict[str, np.ndarray]:
+    release_memory()
     return {name: pc.list_flatten(rows[name]).to_numpy() for name in rows.column_names if name != "bucket"}
 
 
+def _occurrences(shingles: np.ndarray) -> np.ndarray:
+    """How often each of these shingles occurs among them."""
+    order = np.argsort(shingles)
+    counts = np.diff(run_edges(shingles.take(order)))
+    occurrences = np.empty(len(order), np.float32)
+    occurrences[order] = np.repeat(counts.astype(np.float32), counts)
+    return occurrences
+
+
 def _look_up(shingles: np.ndarray, counted: pa.Table) -> np.ndarray:
     """Each shingle's frequency in ``counted``, or 0."""
     found = pc.index_in(pa.array(shingles), value_set=counted["shingle"])
@@ -146,12 +156,9 @@ class ShingledCorpus:
 
         def count(rows: pa.Table) -> pa.Table:
             runs = _unpack(rows)
-            order = np.argsort(runs["shingle"])
-            ascending = runs["shingle"].take(order)
-            counts = np.diff(run_edges(ascending))
-            known = _look_up(ascending, hot.value)
-            frequencies = np.empty(len(order), np.float32)
-            frequencies[order] = np.where(known > 0, known, np.repeat(counts, counts))
+            frequencies = _occurrences(runs["shingle"])
+            known = _look_up(runs["shingle"], hot.value)
+            np.copyto(frequencies, known, where=known > 0)
 
             shared = np.flatnonzero(frequencies > 1)
             owners = np.searchsorted(np.cumsum(runs["length"]), shared, side="right")

@@ -46,6 +46,12 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would otherwise keep every operator's peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slice_bounds(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts or byte strings of at most ``size`` bytes together. A longer value is a run of its own."""
     edges = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
@@ -59,8 +65,10 @@ def slice_bounds(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches small enough for working arrays many times the size of ``column``."""
     for batch in batches:
+        release_memory()
         for rows in slice_bounds(batch[column], size):
             yield batch[rows]
+    release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
