@@ -15,13 +15,20 @@ from touchline.scratch import new_folder
 from touchline.sources.files import write_bytes
 
 SLICE_BYTES = 1 << 21
+ARROW_BATCH_BYTES = 2 * SLICE_BYTES - (1 << 17)
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _applications_served: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on this application's executors, wherever it is installed."""
+    """Make the library importable on this application's executors, wherever it is installed.
+
+    A session that hasn't chosen a size for Arrow batches also gets a small one, as each is held several times over.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context.applicationId in _applications_served or not package.is_dir():
         return
