@@ -24,6 +24,7 @@ from touchline.llm.tasks import ship_library, slice_bounds
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 _MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _HEX_CLASSES = (string.digits, "abcdef", "ABCDEF")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -108,7 +109,10 @@ def _ipv4(value: str, shuffler: Shuffler) -> str | None:
     return ".".join(map(str, shuffler.symbols(octets, ranges, "ipv4")))
 
 
-def _ipv6(value: str, shuffler: Shuffler) -> str:
+def _ipv6(value: str, shuffler: Shuffler) -> str | None:
+    """A shortened address leaves out at least one group, and has a digit, unlike a name in source code."""
+    if "::" in value and (value.count(":") > 7 or _bare(value).isalpha()):
+        return None
     return _shuffled(value, shuffler, "ipv6", _hex_alphabet)
 
 
@@ -116,11 +120,11 @@ def _date(value: str, shuffler: Shuffler) -> str | None:
     """With slashes the month comes first, unless that number is over 12; then the pseudonym's day is so too."""
     pieces = re.split(r"(\W+)", value)
     fields, slashed = pieces[::2], pieces[1] == "/"
-    month_first = fields[0] in _MONTHS or slashed and int(fields[0]) <= 12
+    month_first = fields[0].isalpha() or slashed and int(fields[0]) <= 12
     order = "ymd" if re.match(r"\d{4}", value) else "mdy" if month_first else "dmy"
     written = dict(zip(order, fields))
-    named = written["m"] in _MONTHS
-    month = _MONTHS.index(written["m"]) + 1 if named else int(written["m"])
+    names = next((names for names in (_MONTHS, _SHORT_MONTHS) if written["m"] in names), None)
+    month = names.index(written["m"]) + 1 if names else int(written["m"])
     try:
         day = date(int(written["y"]), month, int(written["d"]))
     except ValueError:
@@ -131,9 +135,10 @@ def _date(value: str, shuffler: Shuffler) -> str | None:
     least_day = 13 if slashed and order == "dmy" else 1
     other = shuffler.symbols([day.toordinal()], [DAYS], "date", lambda new: date.fromordinal(*new).day >= least_day)
     day = date.fromordinal(*other)
-    written = {"y": f"{day:%Y}", "m": f"{day:%m}", "d": f"{day:%d}"}
-    if named:
-        written |= {"m": _MONTHS[day.month - 1], "d": str(day.day)}
+    width = 2 if len(written["m"]) == len(written["d"]) == 2 else 1
+    written = {"y": str(day.year), "m": str(day.month).zfill(width), "d": str(day.day).zfill(width)}
+    if names:
+        written["m"] = names[day.month - 1]
     pieces[::2] = [written[field] for field in order]
     return "".join(pieces)
 
@@ -171,24 +176,27 @@ class Format(NamedTuple):
     after: str = r"(?![0-9A-Za-z]|\.\d)"
 
 
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_HEX = "[0-9A-Fa-f]"
+_GROUP = f"(?::{_HEX}{{1,4}})"
 _SECRET_NAME = r"(?i:token|secret|password|api[_-]?key)[\"']? ?[:=] ?[\"']?"
 FORMATS = {
     "email": Format(r"(?u:[\w.%+-]{1,128}+@(?:[\w-]{1,63}+\.){1,8})[A-Za-z]{2,24}", _email, r"(?u:(?<![\w.%+-]))", ""),
     "access_key": Format(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}", _access_key),
     "secret": Format(r"[\w+/-]{16,512}+", _secret, _SECRET_NAME, r"(?![\w+/@-])"),
     "iban": Format(r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
-    "ipv6": Format(r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}", _ipv6),
+    "ipv6": Format(f"{_HEX}{{1,4}}{_GROUP}{{7}}|{_HEX}{{4}}{_GROUP}{{0,5}}:{_GROUP}{{1,6}}", _ipv6),
     "ipv4": Format(r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
     "date": Format(
-        rf"\d{{4}}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/)\d{{4}}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}",
+        rf"\d{{4}}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:\.\d\d?\.|/\d\d?/)\d{{4}}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}",
         _date,
         after=r"(?!\.?\d)",
     ),
     "card": Format(r"\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "phone": Format(
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ -]?\d){7,14}(?![-/:]\d)", _phone
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+\d(?:[ -]?\d){7,14}(?![-/:]\d)",
+        _phone,
     ),
 }
 _CANDIDATE = re.compile(
@@ -222,8 +230,8 @@ def pseudonymize(documents: DataFrame, secret: bytes, spans: str | None = "spans
     """Replace the values of the :data:`FORMATS` in ``text``; with ``restore``, put the originals back.
 
     The column named by ``spans``, if any, gets the ``kind``, ``start`` and ``end`` of each replacement, in code
-    points of the new text. Candidates that fail their checksum, range or calendar are left alone. Restoring is
-    exact, but for a leading zero in the day next to a month's name.
+    points of the new text. Candidates that fail their checksum, range or calendar are left alone. Restoring gives
+    back every value as it was written, except that a date may gain or lose a leading zero, or get its month in full.
 
     A null text stays null and an empty one empty, both without spans. Long texts are scanned whole. Every row is
     treated by itself, so repeated rows and null ids stay as they are. Other columns are kept, except an earlier one
