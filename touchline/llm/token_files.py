@@ -39,6 +39,7 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4")
 _MAGIC = b"TLT1"
 _HEADER = struct.Struct("<4sIQI")
 _BLOCK_BYTES, _READ_AHEAD = 1 << 18, 1 << 23
+_WEIGHT_PER_FILE = 1024
 # By control byte: which of the sixteen bytes of four 32-bit values are written.
 _WIDTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 _WRITTEN = (np.arange(4) < _WIDTHS[:, :, None]).reshape(256, 16)
@@ -117,13 +118,29 @@ def _ids_by_rank(spark: SparkSession, location: str) -> np.ndarray:
     return ranks.sort_by("rank")["token_id"].to_numpy().astype("<u4")
 
 
+def _last_ids(tokenized: DataFrame, tokens_per_file: int) -> list[int]:
+    """The ids after which a new file begins. The cuts go by tokens, so a range of long documents gets more files."""
+    files = math.ceil((tokenized.agg(F.sum("n_tokens")).first()[0] or 0) / tokens_per_file)
+    if files < 2:
+        return []
+    # A document counts once per unit of tokens. Its hash rounds that up or down, so short ones have their share too.
+    unit = math.ceil(tokens_per_file / _WEIGHT_PER_FILE)
+    weight = F.expr(f"int((n_tokens + pmod(xxhash64(doc_id, n_tokens), {unit:d})) div {unit:d})")
+    weighted = tokenized.select(F.explode(F.array_repeat("doc_id", weight)).alias("doc_id"))
+    quantiles = F.percentile_approx("doc_id", [file / files for file in range(1, files)], max(10_000, 10 * files))
+    return weighted.agg(quantiles).first()[0] or []
+
+
+def _files_of(doc_ids: pa.Array, last_ids: np.ndarray) -> np.ndarray:
+    """The file of each id. One that spans several cuts has a file to itself, and null ids are in the last."""
+    known = doc_ids.fill_null(0).to_numpy()
+    files = np.maximum(np.searchsorted(last_ids, known), np.searchsorted(last_ids, known, side="right") - 1)
+    return np.where(np.asarray(doc_ids.is_null()), len(last_ids), files)
+
+
 def _encode(tokenized: DataFrame, ids_by_rank: np.ndarray, tokens_per_file: int) -> DataFrame:
     """Each document's ``code``, and the ``file`` that holds its range of ids."""
-    spark = tokenized.sparkSession
-    files = math.ceil((tokenized.agg(F.sum("n_tokens")).first()[0] or 0) / tokens_per_file)
-    shares = [file / files for file in range(1, files)]
-    quantiles = F.percentile_approx("doc_id", shares, max(10_000, 10 * files))
-    last_ids = (tokenized.agg(quantiles).first()[0] or []) if shares else []
+    spark, last_ids = tokenized.sparkSession, _last_ids(tokenized, tokens_per_file)
     tables = spark.sparkContext.broadcast((np.argsort(ids_by_rank).astype("<u4"), np.array(last_ids, np.int64)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,13 +148,13 @@ def _encode(tokenized: DataFrame, ids_by_rank: np.ndarray, tokens_per_file: int)
         for batch in slices(batches, "ids", _BLOCK_BYTES):
             counts, (raw, _) = batch["n_tokens"].to_numpy(), to_bytes(batch["ids"])
             ids = raw.view(f"<u{len(raw) // counts.sum()}")
-            file = np.searchsorted(file_ends, batch["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy())
+            file = _files_of(batch["doc_id"], file_ends)
             code = to_binary(*encode_ranks(rank_of.take(ids), counts))
             yield pa.record_batch({"file": file, "doc_id": batch["doc_id"], "n_tokens": counts, "code": code})
 
     return (
         tokenized.mapInArrow(encode, "file long, doc_id long, n_tokens long, code binary")
-        .repartitionById(max(files, 1), F.col("file").cast("int"))
+        .repartitionById(len(last_ids) + 1, F.col("file").cast("int"))
         .sortWithinPartitions("file", F.asc_nulls_last("doc_id"), "n_tokens", "code")
     )
 
@@ -165,9 +182,11 @@ def write_token_files(
     nothing that a reader would see. The file system must be one that both Spark and PyArrow can reach.
 
     A null or empty text is the end id alone, and a long one is written whole. Rows that share an id are all
-    written, the shorter first; those with a null id come last. Equally frequent ids are ranked by id. Other columns
-    are ignored, and no rows give a corpus without files.
+    written to one file, the shorter first; those with a null id come last. Equally frequent ids are ranked by id.
+    Other columns are ignored, and no rows give a corpus without files.
     """
+    if tokens_per_file < 1:
+        raise ValueError("tokens_per_file must be positive")
     spark = documents.sparkSession
     if exists(spark, location):
         raise FileExistsError(location)
@@ -198,6 +217,8 @@ def write_token_files(
 def decode_file(stream: BinaryIO, ids_by_rank: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The :data:`DOCUMENT` records and the token ids of each block of a file."""
     while header := stream.read(_HEADER.size):
+        if len(header) < _HEADER.size:
+            raise ValueError("The header of a block of tokens is damaged")
         magic, n_documents, size, checksum = _HEADER.unpack(header)
         if magic != _MAGIC or zlib.crc32(content := stream.read(size)) != checksum:
             raise ValueError("A block of tokens is damaged")
