@@ -32,6 +32,13 @@ def test_ids_equal_those_of_the_whole_text(encoders, texts):
     assert_same_ids(encoders, texts)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(TRICKY | st.sampled_from([" ", "\n", " <|endoftext|>", "😀"])).map("".join), max_size=8))
+def test_words_learned_side_by_side_keep_their_own_ids(encoders, texts):
+    encoders[0]._forget()
+    assert_same_ids(encoders, texts)
+
+
 def test_a_full_memory_changes_nothing(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 20_000)
     for seed in range(4):

@@ -7,12 +7,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from touchline.llm.tasks import offsets_of, run_positions, slice_bounds, to_binary, to_bytes
 
 REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_CALL = 1 << 15
+_BYTES_PER_CALL = 1 << 13
 
 # The bytes that can begin a white-space character in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -27,6 +27,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _word_beginnings(data: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether it is a space that a visible character follows."""
+    begins_word = np.zeros(len(data) + 1, bool)
+    begins_word[:-2] = (data[:-1] == 0x20) & ~_MAY_BEGIN_SPACE.take(data[1:])
+    return begins_word
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None unless the tokens spell a text out byte by byte."""
+    added = tokenizer.get_added_tokens_decoder()
+    changes_text = tokenizer.normalizer is not None or any(token.lstrip or token.rstrip for token in added.values())
+    splitter = tokenizer.pre_tokenizer
+    if changes_text or not isinstance(splitter, pre_tokenizers.ByteLevel) or splitter.add_prefix_space:
+        return None
+    sizes = np.array([len(tokenizer.id_to_token(token_id)) for token_id in range(tokenizer.get_vocab_size())])
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
+
+
 class TextEncoder:
     """Gives the tokenizer's own ids, but asks it about each distinct word only once.
 
@@ -41,6 +60,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
         whole = self._tokenizer.encode(_AWKWARD_TEXT, add_special_tokens=False).ids
         if self.encode(pa.array([_AWKWARD_TEXT]))[0].tolist() != whole:
@@ -49,8 +69,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each text's offset in them. Null counts as empty, and ``end_id`` follows every text."""
         data, text_offsets = to_bytes(texts)
-        begins_word = np.zeros(len(data) + 1, bool)
-        begins_word[:-2] = (data[:-1] == 0x20) & ~_MAY_BEGIN_SPACE.take(data[1:])
+        begins_word = _word_beginnings(data)
         begins_word[text_offsets] = True
         word_offsets = np.flatnonzero(begins_word)
 
@@ -82,16 +101,30 @@ class TextEncoder:
         return entries
 
     def _learn(self, words: pa.Array) -> None:
+        ask = self._ask_apart if self._token_bytes is None else self._ask_together
         ids, lengths = [self._ids], []
         for part in slice_bounds(words, _BYTES_PER_CALL):
-            texts = words[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoded = [word.ids for word in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
-            lengths.extend(map(len, encoded))
+            new_ids, new_lengths = ask(words[part])
+            ids.append(new_ids)
+            lengths.extend(new_lengths)
         self._words = pa.concat_arrays([self._words, words])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths, dtype=np.int32)])
         self._ids = np.concatenate(ids)
 
+    def _ask_apart(self, words: pa.Array) -> tuple[np.ndarray, list[int]]:
+        """The ids of these words, and how many each has."""
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = [word.ids for word in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(encoded), self.id_type), list(map(len, encoded))
+
+    def _ask_together(self, words: pa.Array) -> tuple[np.ndarray, list[int]]:
+        """The same at less cost: words are joined wherever a text could be cut, and parted again by their bytes."""
+        data, offsets = to_bytes(words)
+        joinable = _word_beginnings(data).take(offsets) & (np.diff(offsets, append=len(data)) > 1)
+        joinable[0] = False
+        ids, _ = self._ask_apart(to_binary(data, offsets[~joinable]))
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes.take(ids)), offsets)).tolist()
+
 
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
