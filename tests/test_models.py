@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.comparison import ask_duckdb, assert_matches_sql, assert_same_rows, data_files, rows
 from touchline.models import diagnostics, encoding, experiments, metrics, pooled, seasonal
-from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare
+from touchline.models.boosting import PREDICTION, Boosting, PointsModel, fitting_tasks, prepare
 from touchline.operators.training import numeric_features
 from touchline.plans import all_seasons_sql, features_sql, modelling, modelling_sql, streams
 from touchline.plans.inputs import Inputs
@@ -105,6 +106,22 @@ def test_a_fit_depends_neither_on_how_its_rows_are_stored_nor_on_the_cluster(pla
     np.testing.assert_allclose(*([row[-1] for row in scored] for scored in predictions), rtol=1e-12)
 
 
+@pytest.mark.parametrize("num_rows", [5_000_001, 24_000_000, 10**10])
+def test_the_tasks_of_a_large_fit_are_long_but_bounded(num_rows):
+    assert 200_000 < num_rows / fitting_tasks(num_rows) < 500_000
+
+
+def test_a_large_fit_keeps_all_its_rows_with_like_ones_together(planted, monkeypatch):
+    usual = prepare(planted)
+    monkeypatch.setattr("touchline.models.boosting._ROWS_OF_A_LARGE_FIT", 100)
+    large = prepare(planted)
+    last_points = vector_to_array("features")[large.encoder.slot_inputs().index(LAST_POINTS)]
+    laid_out = frame(large.matrix.select(F.spark_partition_id().alias("task"), last_points.alias("points")))
+    assert len(laid_out) == 2000 and laid_out.groupby("task")["points"].is_monotonic_increasing.all()
+    first, second = (rows(PointsModel.fit(t, TINY).predict(planted), *FACT_ID, PREDICTION) for t in (usual, large))
+    np.testing.assert_allclose([row[-1] for row in first], [row[-1] for row in second], rtol=1e-12)
+
+
 @pytest.mark.parametrize("min_leaf_rows, leaves", [(5, 2), (51, 1)])
 def test_the_least_leaf_size_holds_for_a_small_table_too(planted, min_leaf_rows, leaves):
     few = planted.where("player_id < 10")

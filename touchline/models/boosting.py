@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.encoding import features_sql, learn_levels, learn_scales, matrix_numbers, with_sparse_vector
+from touchline.operators.player_form import form_columns
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, labelled
 from touchline.schemas import CATEGORIES, FACT_KEY
 from touchline.scratch import checkpoint
@@ -25,6 +26,10 @@ _BINS = 64
 # Boosting passes over its rows once per tree level, so tasks with fewer rows than this are mostly overhead.
 _ROWS_OF_ONE_TASK = 12_000
 
+# Beyond this many rows, the passes over them cost more than starting their jobs.
+_ROWS_OF_A_LARGE_FIT = 500_000
+_ROWS_OF_A_DOZEN_TASKS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -86,14 +91,25 @@ class TrainingSet:
 
 
 def fitting_tasks(num_rows: int) -> int:
-    """The tasks of a fit. A thousand times the rows get a hundred times the tasks, each ten times as long."""
+    """The tasks of a fit. Each sends histograms to all others at every tree level, so a large fit takes long ones.
+
+    They come in dozens, which divide evenly among the usual numbers of cores.
+    """
+    if num_rows > _ROWS_OF_A_LARGE_FIT:
+        return 12 * math.ceil(num_rows / _ROWS_OF_A_DOZEN_TASKS)
     return math.ceil((num_rows / _ROWS_OF_ONE_TASK) ** (2 / 3))
 
 
+def fitting_order(num_rows: int, window: int = DEFAULT_WINDOW) -> list[str]:
+    """The order of a task's rows. A pass is quicker when neighbours take the same path through a tree."""
+    alike = form_columns(window, [LABEL, "value", "selected_by_percent"])
+    return [*alike, *FACT_KEY] if num_rows > _ROWS_OF_A_LARGE_FIT else FACT_KEY
+
+
 def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW) -> TrainingSet | None:
     """Learn the encoding from the rows of ``train`` that have a ``label``; None if there are none.
 
-    MLlib finds split candidates in a seeded sample. The rows are dealt out and sorted by their key, so
+    MLlib finds split candidates in a seeded sample. The rows are dealt out by their key and fully sorted, so
     that the sample, and with it the model, depends neither on how they were stored nor on the cluster.
     """
     train, numbers = labelled(train, label), matrix_numbers(window)
@@ -104,7 +120,7 @@ def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW)
         return None
     encoder = Encoder(numbers, json.loads(values, parse_float=_rounded), dict(summary.dtypes)["encoding"])
 
-    ordered = train.repartition(fitting_tasks(num_rows), *FACT_KEY).sortWithinPartitions(*FACT_KEY)
+    ordered = train.repartition(fitting_tasks(num_rows), *FACT_KEY).sortWithinPartitions(*fitting_order(num_rows, window))
     inputs = ordered.select(*CATEGORIES, *numbers, F.col(label).cast("double").alias("label"))
     encoded = with_sparse_vector(encoder.encode(inputs), "features", len(encoder.slot_inputs()))
     # Without the checkpoint, each of the hundreds of boosting stages would ship the whole feature plan.
