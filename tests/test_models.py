@@ -1,10 +1,14 @@
 """The points model and the studies built on it. Most tests use a few shallow trees, which take the same code."""
 
+import time
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.comparison import ask_duckdb, assert_matches_sql, assert_same_rows, data_files, rows
@@ -15,6 +19,7 @@ from touchline.plans import all_seasons_sql, features_sql, modelling, modelling_
 from touchline.plans.inputs import Inputs
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
+from touchline.session import concurrently
 from touchline.sources.store import Store
 
 SMALL = Boosting(trees=3, max_depth=3, min_leaf_rows=2)
@@ -122,6 +127,22 @@ def test_a_large_fit_keeps_all_its_rows_with_like_ones_together(planted, monkeyp
     np.testing.assert_allclose([row[-1] for row in first], [row[-1] for row in second], rtol=1e-12)
 
 
+@pytest.mark.parametrize("num_rows, at_once", [(2000, 4), (7_000_000, 2), (50_000_000, 1)])
+def test_fits_run_side_by_side_only_as_far_as_their_rows_allow(spark, planted, monkeypatch, num_rows, at_once):
+    running, seen = [], []
+
+    def fit(regressor, _):
+        running.append(regressor)
+        seen.append(len(running))
+        time.sleep(1)
+        running.remove(regressor)
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit)
+    training = replace(prepare(planted), num_rows=num_rows)
+    concurrently(spark, lambda _: PointsModel.fit(training), range(4))
+    assert (len(seen), max(seen)) == (4, at_once)
+
+
 @pytest.mark.parametrize("min_leaf_rows, leaves", [(5, 2), (51, 1)])
 def test_the_least_leaf_size_holds_for_a_small_table_too(planted, min_leaf_rows, leaves):
     few = planted.where("player_id < 10")

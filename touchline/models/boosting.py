@@ -15,6 +15,7 @@ from touchline.operators.player_form import form_columns
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, labelled
 from touchline.schemas import CATEGORIES, FACT_KEY
 from touchline.scratch import checkpoint
+from touchline.session import Allowance
 from touchline.sources import files
 
 PREDICTION = "predicted_points"
@@ -30,6 +31,11 @@ _ROWS_OF_ONE_TASK = 12_000
 _ROWS_OF_A_LARGE_FIT = 500_000
 _ROWS_OF_A_DOZEN_TASKS = 5_000_000
 
+# Each fit caches its own copy of its rows. Copies that overflow memory are read from disk at every tree level.
+MAX_ROWS_SETTING = "spark.touchline.boosting.maxConcurrentRows"
+_DEFAULT_MAX_ROWS = 16_000_000
+_rows_in_fits = Allowance()
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -143,7 +149,10 @@ class PointsModel:
 
     @classmethod
     def fit(cls, training: TrainingSet, boosting: Boosting = Boosting()) -> "PointsModel":
-        trees = boosting.regressor().fit(training.matrix)
+        """Fit on all rows of ``training``, once the fits that other threads are running leave room for them."""
+        max_rows = int(training.matrix.sparkSession.conf.get(MAX_ROWS_SETTING, str(_DEFAULT_MAX_ROWS)))
+        with _rows_in_fits.taking(training.num_rows, max_rows):
+            trees = boosting.regressor().fit(training.matrix)
         return cls(training.encoder, trees, training.num_rows, training.label_mean, training.label)
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:

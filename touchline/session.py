@@ -1,7 +1,9 @@
 """Creating a session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,3 +41,23 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+class Allowance:
+    """An amount that concurrent actions share. One that needs more than all of it runs alone."""
+
+    def __init__(self) -> None:
+        self._taken, self._returned = 0, threading.Condition()
+
+    @contextmanager
+    def taking(self, amount: int, total: int) -> Iterator[None]:
+        """Wait until ``amount`` is free out of ``total``, and hold it for the block."""
+        with self._returned:
+            self._returned.wait_for(lambda: self._taken == 0 or self._taken + amount <= total)
+            self._taken += amount
+        try:
+            yield
+        finally:
+            with self._returned:
+                self._taken -= amount
+                self._returned.notify_all()
