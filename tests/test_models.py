@@ -143,6 +143,20 @@ def test_fits_run_side_by_side_only_as_far_as_their_rows_allow(spark, planted, m
     assert (len(seen), max(seen)) == (4, at_once)
 
 
+def test_paired_indicators_give_the_model_of_single_ones_in_fewer_columns(planted):
+    points = "opponent_team * opponent_team % 7 + coalesce(element_type, 5) + pmod(hash(player_id, gameweek), 97) / 97"
+    table = planted.withColumn("total_points", F.expr(points))
+    train = table.where("set = 'train'")
+    paired = prepare(train)
+    encoder = replace(paired.encoder, paired=False)
+    single = replace(paired, encoder=encoder, matrix=encoder.encode(train).withColumnRenamed("total_points", "label"))
+    assert [training.matrix.first()["features"].size for training in (paired, single)] == [8 + 12, 11 + 12]
+
+    first, second = (PointsModel.fit(training, Boosting(trees=4, max_depth=2)) for training in (paired, single))
+    scored = frame(second.predict(first.predict(table, "paired")))
+    np.testing.assert_allclose(scored["paired"], scored[PREDICTION], rtol=1e-12)
+
+
 @pytest.mark.parametrize("min_leaf_rows, leaves", [(5, 2), (51, 1)])
 def test_the_least_leaf_size_holds_for_a_small_table_too(planted, min_leaf_rows, leaves):
     few = planted.where("player_id < 10")

@@ -10,7 +10,14 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.encoding import features_sql, learn_levels, learn_scales, matrix_numbers, with_sparse_vector
+from touchline.models.encoding import (
+    learn_levels,
+    learn_scales,
+    matrix_numbers,
+    numbers_sql,
+    tree_indicators,
+    with_sparse_vector,
+)
 from touchline.operators.player_form import form_columns
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, labelled
 from touchline.schemas import CATEGORIES, FACT_KEY
@@ -65,23 +72,26 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Encoder:
-    """An encoding learned from one set of train rows, as plain values with their Spark type."""
+    """An encoding learned from one set of train rows, as plain values with their Spark type.
+
+    A stored encoding that doesn't say it is ``paired`` has one indicator per level.
+    """
 
     numbers: Sequence[str]
     values: dict
     data_type: str
+    paired: bool = False
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. Rows with missing numbers or unseen categories are kept."""
         learned = F.from_json(F.lit(json.dumps(self.values)), self.data_type)
-        features = array_to_vector(F.expr(features_sql(self.numbers, _MISSING)))
-        encoded = rows.withColumns({"levels": learned["levels"], "scales": learned["scales"]})
-        return encoded.withColumn("features", features).drop("levels", "scales")
+        indicators = [sql for _, sql in tree_indicators(self.values["levels"], self.paired)]
+        features = array_to_vector(F.expr(f"array({', '.join(indicators + numbers_sql(self.numbers, _MISSING))})"))
+        return rows.withColumn("scales", learned["scales"]).withColumn("features", features).drop("scales")
 
     def slot_inputs(self) -> list[str]:
         """The input column behind each element of ``features``."""
-        levels = self.values["levels"]
-        return [*(name for name in CATEGORIES for _ in levels[name]), *self.numbers]
+        return [*(name for name, _ in tree_indicators(self.values["levels"], self.paired)), *self.numbers]
 
 
 @dataclass(frozen=True)
@@ -124,7 +134,7 @@ def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW)
     values, num_rows, mean, deviation = summary.withColumn("encoding", F.to_json("encoding")).first()
     if num_rows == 0:
         return None
-    encoder = Encoder(numbers, json.loads(values, parse_float=_rounded), dict(summary.dtypes)["encoding"])
+    encoder = Encoder(numbers, json.loads(values, parse_float=_rounded), dict(summary.dtypes)["encoding"], paired=True)
 
     ordered = train.repartition(fitting_tasks(num_rows), *FACT_KEY).sortWithinPartitions(*fitting_order(num_rows, window))
     inputs = ordered.select(*CATEGORIES, *numbers, F.col(label).cast("double").alias("label"))

@@ -6,7 +6,8 @@ and the expressions below apply them from columns of those names. MLlib's own tr
 here: they order numeric categories as text, scale by the sample deviation and cannot keep missing values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -71,10 +72,28 @@ def scaled_sql(name: str) -> str:
 
 def features_sql(numbers: Sequence[str], missing: float | None = None) -> str:
     """A row of the model matrix, as an array of doubles. ``missing`` stands in for numbers that are absent."""
+    return f"concat({', '.join(map(_indicators_sql, CATEGORIES))}, array({', '.join(numbers_sql(numbers, missing))}))"
+
+
+def numbers_sql(numbers: Sequence[str], missing: float | None = None) -> list[str]:
+    """Each of the ``numbers`` scaled. ``missing`` stands in for those that are absent."""
     scaled = [scaled_sql(name) for name in numbers]
-    if missing is not None:
-        scaled = [f"coalesce(nanvl({number}, NULL), {missing}D)" for number in scaled]
-    return f"concat({', '.join(map(_indicators_sql, CATEGORIES))}, array({', '.join(scaled)}))"
+    return scaled if missing is None else [f"coalesce(nanvl({number}, NULL), {missing}D)" for number in scaled]
+
+
+def tree_indicators(levels: Mapping[str, Sequence[int | None]], paired: bool) -> list[tuple[str, str]]:
+    """The category and SQL of each indicator, for ``levels`` that are known beforehand.
+
+    If ``paired``, two levels share an indicator as -1 and 1, with 0 for all others. Its two thresholds single
+    out one level each, so a tree has the same splits to choose from at half the columns.
+    """
+    indicators = []
+    for name in CATEGORIES:
+        # With only two levels no train row would be 0, and an unseen value would lie right on the threshold.
+        for group in batched(levels[name], 2 if paired and len(levels[name]) > 2 else 1):
+            tests = [f"double(bigint({name}) <=> {'NULL' if level is None else level})" for level in reversed(group)]
+            indicators.append((name, " - ".join(tests)))
+    return indicators
 
 
 def with_sparse_vector(rows: DataFrame, dense: str, size: int) -> DataFrame:
