@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.comparison import ask_duckdb, assert_matches_sql, assert_same_rows, data_files, rows
@@ -211,6 +211,21 @@ def test_the_error_curve_ends_at_the_whole_model(planted):
     assert curve[["train_rmse", "test_rmse"]].iloc[-1].tolist() == pytest.approx([errors["train"], errors["test"]])
 
 
+def test_the_error_curve_has_exact_train_errors_without_scoring_the_train_rows(planted, monkeypatch):
+    boosting, training = Boosting(trees=4, max_depth=4), prepare(planted.where("set = 'train'"))
+    evaluate, scored = GBTRegressionModel.evaluateEachIteration, []
+    expected = evaluate(PointsModel.fit(training, boosting).trees, training.matrix, "squared")
+
+    def counted(trees, dataset, loss):
+        scored.append(dataset.count())
+        return evaluate(trees, dataset, loss)
+
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", counted)
+    curve = frame(diagnostics.error_by_tree_count(planted, boosting)).sort_values("num_trees")
+    np.testing.assert_allclose(curve["train_rmse"] ** 2, list(expected), rtol=1e-9)
+    assert scored == [400]
+
+
 def test_a_backtest_sees_only_earlier_gameweeks(planted):
     honest, tampered = (experiments.walk_forward(t, TINY) for t in (planted, with_other_test_labels(planted)))
     assert rows(honest.groupBy("gameweek", "train_rows").count()) == [(9, 1400, 200), (10, 1600, 200)]

@@ -3,7 +3,8 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.models.boosting import Boosting, PointsModel, prepare
@@ -12,6 +13,7 @@ from touchline.operators.seasons import list_seasons
 from touchline.operators.team_form import TEAM_FEATURES
 from touchline.operators.training import LABEL, in_set, labelled
 from touchline.schemas import CATEGORIES
+from touchline.scratch import new_folder
 from touchline.session import concurrently
 from touchline.sources.store import Store
 from touchline.sources.tables import literal_table
@@ -34,7 +36,7 @@ def error_by_tree_count(table: DataFrame, boosting: Boosting = Boosting()) -> Da
             "test_rows": test.count(),
             "baseline_rmse": training.label_deviation,
         }
-        errors = zip(*[trees.evaluateEachIteration(rows, "squared") for rows in (training.matrix, test)], strict=True)
+        errors = zip(_train_errors(spark, trees), trees.evaluateEachIteration(test, "squared"), strict=True)
         return [
             shared | {"num_trees": count, "train_rmse": math.sqrt(on_train), "test_rmse": math.sqrt(on_test)}
             for count, (on_train, on_test) in enumerate(errors, start=1)
@@ -49,6 +51,25 @@ def error_by_tree_count(table: DataFrame, boosting: Boosting = Boosting()) -> Da
     )
 
 
+def _train_errors(spark: SparkSession, trees: GBTRegressionModel) -> list[float]:
+    """The mean squared error on all train rows after each tree, without scoring them again.
+
+    A leaf holds the count, sum and sum of squares of its rows' targets. The first tree takes their whole mean off
+    the labels. The others' targets are twice the residual, of which they take off twice their weight times the mean.
+    """
+    location = new_folder(spark, "trees")
+    trees.save(location)
+    count, total, squares = (F.col("node.impurityStats")[n] for n in range(3))
+    rate, explained = 2 * trees.getStepSize(), total * total / count
+    error = F.when(F.col("tree") == 0, squares - explained).otherwise((squares - rate * (2 - rate) * explained) / 4)
+    leaves = _stored_nodes(spark, location).where("node.leftChild < 0")
+    return [max(mean, 0.0) for _, mean in sorted(leaves.groupBy("tree").agg(F.sum(error) / F.sum(count)).collect())]
+
+
+def _stored_nodes(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(f"{location}/data").toDF("tree", "node")
+
+
 def input_importance(store: Store, models: Mapping[str, PointsModel]) -> DataFrame:
     """Each input's share of the fall in squared training error, from the stored trees of ``models``."""
     gains = [_split_gains(store, season, model) for season, model in models.items()]
@@ -73,7 +94,7 @@ def _split_gains(store: Store, season: str, model: PointsModel) -> DataFrame:
     residual and are then shrunk. A tree of weight w takes only w * (1 - w) times its gain off the error.
     """
     weight = model.trees.getStepSize()
-    nodes = store.spark.read.parquet(f"{model_location(store, season)}/trees/data").toDF("tree", "node")
+    nodes = _stored_nodes(store.spark, f"{model_location(store, season)}/trees")
     splits = nodes.where("node.leftChild >= 0").selectExpr(
         "node.split.featureIndex AS slot",
         f"node.gain * node.rawCount * if(tree = 0, 1, {weight * (1 - weight)}D) AS gain",
