@@ -7,9 +7,10 @@ import pytest
 
 from tests.comparison import UNSCALABLE_STEPS, physical_plan, watching_writes
 from touchline.models.boosting import Boosting
+from touchline.operators.facts import usable_entries
 from touchline.plans import features, form, modelling, quality
 from touchline.plans.inputs import Inputs
-from touchline.sources import payloads
+from touchline.sources import archive, payloads
 
 
 @pytest.fixture
@@ -85,3 +86,9 @@ def test_named_seasons_limit_the_scan(inputs):
 def test_a_record_is_parsed_once(inputs):
     plan = physical_plan(payloads.latest_records(inputs.raw("player_payloads"), payloads.PLAYER))
     assert plan.count("from_json(") == 1
+
+
+def test_an_archived_line_is_parsed_once_however_it_is_filtered(inputs):
+    histories = archive.archived_histories(archive.split_lines(inputs.raw("archive_lines")))
+    plain, filtered = (physical_plan(lines).count("transform(") for lines in (histories, usable_entries(histories)))
+    assert filtered == plain > 0

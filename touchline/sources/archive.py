@@ -47,12 +47,16 @@ def _with_rejection(split: DataFrame) -> DataFrame:
 
 
 def archived_histories(split: DataFrame) -> DataFrame:
-    """The typed history rows among the output of :func:`split_lines`. Columns a file lacks are null."""
+    """The typed history rows among the output of :func:`split_lines`. Columns a file lacks are null.
+
+    The generator keeps Spark from pushing filters down, which would read a line again for every column they test.
+    """
+    groups = ", ".join(f"{_values_sql(kind, kind)} AS {kind}s" for kind in _COLUMNS_BY_TYPE)
     columns = [f"{kind}s[{_COLUMNS_BY_TYPE[kind].index(name)}] AS `{name}`" for name, kind in HISTORY_TYPES.items()]
     return (
         _with_rejection(split)
         .where("reason IS NULL")
-        .selectExpr(*LINE_ID, *[f"{_values_sql(kind, kind)} AS {kind}s" for kind in _COLUMNS_BY_TYPE])
+        .selectExpr(*LINE_ID, f"inline(array(struct({groups})))")
         .selectExpr(*LINE_ID, *columns)
     )
 
