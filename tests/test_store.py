@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import data_files, rows
+from tests.comparison import data_files, rows, watching_writes
 from touchline.operators.dedup import keep_latest
 from touchline.scratch import shared_folder
 from touchline.sources import files
@@ -172,6 +172,20 @@ def test_upsert_rewrites_only_the_partitions_in_which_a_new_row_wins(table, stor
     assert data_files(store.base) == everything
 
 
+def test_a_large_upsert_ranks_its_keys_in_one_shuffle(spark, table, store):
+    def upsert(scores):
+        store.upsert("t", scores, ["season"], ["player_id"], [F.desc("points")])
+
+    upsert(table(SCORES, [("a", -1, 3), ("a", None, 1), ("a", 1, 1), ("a", 2, 9)]))
+    plans = []
+    with watching_writes(plans.append):
+        upsert(spark.range(200_001).selectExpr("'a' AS season", "nullif(id, 0) AS player_id", "5L AS points"))
+    (ranking,) = [plan for plan in plans if "lag(" in plan]
+    assert "Join" not in ranking
+    assert rows(store.read("t").where("points != 5")) == [("a", -1, 3), ("a", 2, 9)]
+    assert store.read("t").count() == 200_002
+
+
 def test_a_merge_that_dies_while_swapping_loses_nothing(table, store, monkeypatch):
     store.merge("t", table(SCORES, [("a", 1, 1)]), ["season"], ["player_id"], highest_points)
 

@@ -41,6 +41,8 @@ _FORMAT_OPTIONS = {
     },
 }
 
+_ROWS_OF_A_SMALL_BATCH = 200_000
+
 
 class IncompleteOutputError(RuntimeError):
     """An output was asked for that was never written, or whose last write did not finish."""
@@ -317,9 +319,12 @@ def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str)
 
 
 def _contests(stored: DataFrame, news: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """The keys that have both a stored and a new row, and as ``_new`` whether the new one comes strictly first."""
-    rivals = _matching(stored, news, keys, "left_semi").withColumn("_new", F.lit(False))
-    both = rivals.unionByName(news.withColumn("_new", F.lit(True)))
+    """The keys that have both a stored and a new row, and as ``_new`` whether the new one comes strictly first.
+
+    A join picks out the rivals of a small batch. For a large one it would only shuffle the same keys once more.
+    """
+    rivals = _matching(stored, news, keys, "left_semi") if news.count() <= _ROWS_OF_A_SMALL_BATCH else stored
+    both = rivals.withColumn("_new", F.lit(False)).unionByName(news.withColumn("_new", F.lit(True)))
     winner_is_new = F.lag("_new").over(Window.partitionBy(*keys).orderBy(*order, "_new"))
     return both.select(*keys, winner_is_new.alias("_new")).where("_new IS NOT NULL")
 
