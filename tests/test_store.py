@@ -186,6 +186,14 @@ def test_a_large_upsert_ranks_its_keys_in_one_shuffle(spark, table, store):
     assert store.read("t").count() == 200_002
 
 
+def test_the_first_upsert_is_written_without_being_cached(table, store):
+    scores, plans = table(SCORES, [("a", 1, 1), ("a", 1, 2), (None, 1, 3)]), []
+    with watching_writes(plans.append):
+        touched = store.upsert("t", scores, ["season"], ["player_id"], [F.desc("points")])
+    assert len(plans) == 1 and "InMemory" not in plans[0]
+    assert rows(store.read("t").where(touched)) == [(None, 1, 3), ("a", 1, 2)]
+
+
 def test_a_merge_that_dies_while_swapping_loses_nothing(table, store, monkeypatch):
     store.merge("t", table(SCORES, [("a", 1, 1)]), ["season"], ["player_id"], highest_points)
 

@@ -192,12 +192,12 @@ class Store:
         """
         self.recover(name)
         keys = list(dict.fromkeys([*keys, *partition_by]))
+        if self._awaits_first_batch(name):
+            self._write_first_batch(name, keep_first(batch, keys, order), partition_by)
+            return _partitions_of(self.read(name), partition_by)
+
         with cached(keep_first(batch, keys, order)) as news:
             touched = _partitions_of(news, partition_by)
-            if self._awaits_first_batch(name):
-                self._write_first_batch(name, news, partition_by)
-                return touched
-
             stored = self.read(name).where(touched)
             contests = materialize(_contests(stored, news, keys, order))
             displaced, stale = contests.where("_new"), contests.where("NOT _new")
