@@ -1,25 +1,20 @@
 """What the operators that run Python inside tasks have in common."""
 
-import io
-import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from touchline.scratch import new_folder
-from touchline.sources.files import write_bytes
+from touchline.shipping import ship_code
 
 SLICE_BYTES = 1 << 21
 ARROW_BATCH_BYTES = 2 * SLICE_BYTES - (1 << 17)
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_applications_served: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -29,17 +24,7 @@ def ship_library(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context.applicationId in _applications_served or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{new_folder(spark, 'touchline')}.zip"
-    write_bytes(spark, location, content.getvalue())
-    context.addPyFile(location)
-    _applications_served.add(context.applicationId)
+    ship_code(spark)
 
 
 @contextmanager

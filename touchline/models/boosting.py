@@ -10,11 +10,14 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.models.binned import fit_binned
 from touchline.models.encoding import (
+    indicator_values,
     learn_levels,
     learn_scales,
     matrix_numbers,
     numbers_sql,
+    places_sql,
     tree_indicators,
     with_sparse_vector,
 )
@@ -89,6 +92,17 @@ class Encoder:
         features = array_to_vector(F.expr(f"array({', '.join(indicators + numbers_sql(self.numbers, _MISSING))})"))
         return rows.withColumn("scales", learned["scales"]).withColumn("features", features).drop("scales")
 
+    def compact(self, rows: DataFrame) -> DataFrame:
+        """What ``features`` says in one column per input, with categories as their places, and then ``label``."""
+        learned = F.from_json(F.lit(json.dumps(self.values)), self.data_type)
+        rows = rows.withColumns({part: learned[part] for part in ("levels", "scales")})
+        inputs = rows.selectExpr(*places_sql(), *numbers_sql(self.numbers, _MISSING), "label")
+        return inputs.toDF(*CATEGORIES, *self.numbers, "label")
+
+    def compact_slots(self) -> list[tuple[str, list[float] | None]]:
+        """The compact column behind each element of ``features``, and an indicator's value at each of its places."""
+        return [*indicator_values(self.values["levels"], self.paired), *((name, None) for name in self.numbers)]
+
     def slot_inputs(self) -> list[str]:
         """The input column behind each element of ``features``."""
         return [*(name for name, _ in tree_indicators(self.values["levels"], self.paired)), *self.numbers]
@@ -96,7 +110,7 @@ class Encoder:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded, labelled rows that are ready for any number of fits."""
+    """Encoded, labelled rows that are ready for any number of fits. A large set is fitted in its ``compact`` form."""
 
     encoder: Encoder
     matrix: DataFrame
@@ -104,6 +118,7 @@ class TrainingSet:
     label_mean: float
     label_deviation: float
     label: str
+    compact: DataFrame | None = None
 
 
 def fitting_tasks(num_rows: int) -> int:
@@ -138,6 +153,10 @@ def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW)
 
     ordered = train.repartition(fitting_tasks(num_rows), *FACT_KEY).sortWithinPartitions(*fitting_order(num_rows, window))
     inputs = ordered.select(*CATEGORIES, *numbers, F.col(label).cast("double").alias("label"))
+    if num_rows > _ROWS_OF_A_LARGE_FIT:
+        inputs = checkpoint(inputs)
+        matrix = encoder.encode(inputs).select("features", "label")
+        return TrainingSet(encoder, matrix, num_rows, mean, deviation, label, encoder.compact(inputs))
     encoded = with_sparse_vector(encoder.encode(inputs), "features", len(encoder.slot_inputs()))
     # Without the checkpoint, each of the hundreds of boosting stages would ship the whole feature plan.
     matrix = checkpoint(encoded.select("features", "label"))
@@ -162,7 +181,11 @@ class PointsModel:
         """Fit on all rows of ``training``, once the fits that other threads are running leave room for them."""
         max_rows = int(training.matrix.sparkSession.conf.get(MAX_ROWS_SETTING, str(_DEFAULT_MAX_ROWS)))
         with _rows_in_fits.taking(training.num_rows, max_rows):
-            trees = boosting.regressor().fit(training.matrix)
+            if training.compact is None:
+                trees = boosting.regressor().fit(training.matrix)
+            else:
+                slots = training.encoder.compact_slots()
+                trees = fit_binned(training.compact, training.num_rows, slots, boosting.regressor())
         return cls(training.encoder, trees, training.num_rows, training.label_mean, training.label)
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:

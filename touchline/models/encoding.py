@@ -88,14 +88,26 @@ def tree_indicators(levels: Mapping[str, Sequence[int | None]], paired: bool) ->
     out one level each, so a tree has the same splits to choose from at half the columns.
     """
     indicators = []
-    for name in CATEGORIES:
-        # With only two levels no train row would be 0, and an unseen value would lie right on the threshold.
-        for group in batched(levels[name], 2 if paired and len(levels[name]) > 2 else 1):
-            tests = [f"double(bigint({name}) <=> {'NULL' if level is None else level})" for level in reversed(group)]
-            indicators.append((name, " - ".join(tests)))
+    for name, group in _indicator_levels(levels, paired):
+        tests = [f"double(bigint({name}) <=> {'NULL' if level is None else level})" for level in reversed(group)]
+        indicators.append((name, " - ".join(tests)))
     return indicators
 
 
+def indicator_values(levels: Mapping[str, Sequence[int | None]], paired: bool) -> list[tuple[str, list[float]]]:
+    """The category of each of the :func:`tree_indicators`, and its value at every place of :func:`places_sql`."""
+    indicators = []
+    for name, group in _indicator_levels(levels, paired):
+        signs = dict(zip(reversed(group), (1.0, -1.0)))
+        indicators.append((name, [0.0, *(signs.get(level, 0.0) for level in levels[name])]))
+    return indicators
+
+
+def places_sql() -> list[str]:
+    """Each category as its place among its levels, from 1; 0 for a value unseen in training."""
+    return [_place_sql(name) for name in CATEGORIES]
+
+
 def with_sparse_vector(rows: DataFrame, dense: str, size: int) -> DataFrame:
     """Compress the vector column ``dense``. Most indicators are 0, so that saves space and arithmetic."""
     sized = rows.withMetadata(dense, {"ml_attr": {"num_attrs": size}})
@@ -103,6 +115,12 @@ def with_sparse_vector(rows: DataFrame, dense: str, size: int) -> DataFrame:
     return compressed.drop(dense).withColumnRenamed("_sparse", dense)
 
 
+def _indicator_levels(levels: Mapping[str, Sequence[int | None]], paired: bool) -> list[tuple[str, tuple]]:
+    # With only two levels no train row would be 0, and an unseen value would lie right on the threshold.
+    sizes = {name: 2 if paired and len(levels[name]) > 2 else 1 for name in CATEGORIES}
+    return [(name, group) for name, size in sizes.items() for group in batched(levels[name], size)]
+
+
 def _place_sql(name: str) -> str:
     """The value's place among its category's levels, from 1; 0 if it is not among them."""
     levels = f"levels.{name}"
