@@ -5,9 +5,9 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.comparison import rows
+from tests.comparison import physical_plan, rows
 from touchline.models import pooled
-from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare
+from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare, summarize
 from touchline.operators.training import LABEL, numeric_features
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
@@ -74,3 +74,11 @@ def test_a_large_fit_with_nothing_to_split_predicts_the_mean(noisy, make_fits_la
     model = PointsModel.fit(prepare(noisy.withColumn(LABEL, F.expr(label)).where(condition)), SMALL)
     assert model.trees.totalNumNodes == SMALL.trees
     np.testing.assert_allclose(predictions(model.predict(noisy)), model.label_mean, rtol=1e-12)
+
+
+def test_only_distinct_categories_reach_the_aggregate_that_is_not_compiled(noisy):
+    summary = summarize(noisy, numeric_features(), LABEL)
+    interpreted = [line for line in physical_plan(summary).splitlines() if "ObjectHashAggregate" in line]
+    assert interpreted and not any("avg(" in line for line in interpreted)
+    encoding, num_rows, *_ = summary.first()
+    assert (encoding.levels.element_type, encoding.levels.team_id, num_rows) == ([1, 2, 3, None], [1, 99], 20_000)

@@ -137,6 +137,17 @@ def fitting_order(num_rows: int, window: int = DEFAULT_WINDOW) -> list[str]:
     return [*alike, *FACT_KEY] if num_rows > _ROWS_OF_A_LARGE_FIT else FACT_KEY
 
 
+def summarize(train: DataFrame, numbers: Sequence[str], label: str) -> DataFrame:
+    """One row with the ``encoding`` of ``train``, its number of rows, and the mean and deviation of ``label``.
+
+    Levels come from the distinct categories. In one aggregate with the sums, they would keep those from being compiled.
+    """
+    levels = train.select(*CATEGORIES).distinct().agg(learn_levels())
+    figures = {"num_rows": F.count("*"), "label_mean": F.avg(label), "label_deviation": F.stddev_pop(label)}
+    sums = train.agg(learn_scales(numbers), *[figure.alias(name) for name, figure in figures.items()])
+    return sums.select(F.struct(levels.scalar().alias("levels"), "scales").alias("encoding"), *figures)
+
+
 def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW) -> TrainingSet | None:
     """Learn the encoding from the rows of ``train`` that have a ``label``; None if there are none.
 
@@ -144,8 +155,7 @@ def prepare(train: DataFrame, label: str = LABEL, window: int = DEFAULT_WINDOW)
     that the sample, and with it the model, depends neither on how they were stored nor on the cluster.
     """
     train, numbers = labelled(train, label), matrix_numbers(window)
-    encoding = F.struct(learn_levels(), learn_scales(numbers)).alias("encoding")
-    summary = train.agg(encoding, F.count("*"), F.avg(label), F.stddev_pop(label))
+    summary = summarize(train, numbers, label)
     values, num_rows, mean, deviation = summary.withColumn("encoding", F.to_json("encoding")).first()
     if num_rows == 0:
         return None
