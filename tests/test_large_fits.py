@@ -6,7 +6,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan, rows
-from touchline.models import pooled
+from touchline.models import diagnostics, pooled, seasonal
 from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare, summarize
 from touchline.operators.training import LABEL, numeric_features
 from touchline.schemas import FACT_ID
@@ -82,3 +82,14 @@ def test_only_distinct_categories_reach_the_aggregate_that_is_not_compiled(noisy
     assert interpreted and not any("avg(" in line for line in interpreted)
     encoding, num_rows, *_ = summary.first()
     assert (encoding.levels.element_type, encoding.levels.team_id, num_rows) == ([1, 2, 3, None], [1, 99], 20_000)
+
+
+def test_a_large_fit_has_the_importances_and_errors_of_mllib(noisy, store, make_fits_large):
+    def figures() -> list[float]:
+        importance = diagnostics.input_importance(store, seasonal.train_and_store(store, noisy, SMALL).models)
+        curve = diagnostics.error_by_tree_count(noisy, SMALL)
+        return [row[1] for row in rows(importance, "feature", "importance") + rows(curve, "num_trees", "train_rmse")]
+
+    expected = figures()
+    make_fits_large()
+    np.testing.assert_allclose(figures(), expected, rtol=1e-9)
