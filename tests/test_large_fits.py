@@ -93,3 +93,10 @@ def test_a_large_fit_has_the_importances_and_errors_of_mllib(noisy, store, make_
     expected = figures()
     make_fits_large()
     np.testing.assert_allclose(figures(), expected, rtol=1e-9)
+
+
+def test_a_large_fit_scores_the_same_once_stored_and_loaded(noisy, store, make_fits_large):
+    make_fits_large()
+    fitted = seasonal.predict_by_season(seasonal.train_and_store(store, noisy, SMALL).models, noisy)
+    loaded = predictions(seasonal.predict_by_season(seasonal.load_models(store), noisy))
+    assert len(loaded) == 20_000 and loaded == predictions(fitted)
