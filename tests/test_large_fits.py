@@ -5,14 +5,16 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.comparison import physical_plan, rows
+from tests.comparison import ask_duckdb, assert_same_rows, physical_plan, rows
 from touchline.models import diagnostics, pooled, seasonal
 from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare, summarize
 from touchline.operators.training import LABEL, numeric_features
+from touchline.plans import features_sql, streams
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
 
 SMALL = Boosting(trees=3, max_depth=3)
+TINY = Boosting(trees=2, max_depth=2, min_leaf_rows=2)
 LAST_POINTS = "total_points_rolling_previous_1"
 
 
@@ -100,3 +102,16 @@ def test_a_large_fit_scores_the_same_once_stored_and_loaded(noisy, store, make_f
     fitted = seasonal.predict_by_season(seasonal.train_and_store(store, noisy, SMALL).models, noisy)
     loaded = predictions(seasonal.predict_by_season(seasonal.load_models(store), noisy))
     assert len(loaded) == 20_000 and loaded == predictions(fitted)
+
+
+def assert_scored_by_stored_models(predicted, store, statement, data_dir):
+    features = store.spark.createDataFrame(ask_duckdb(statement, data_dir))
+    expected = seasonal.predict_by_season(seasonal.load_models(store), features).select(predicted.columns).toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(predicted.toArrow(), expected)
+
+
+def test_a_stream_scores_with_a_large_fit(spark, awkward_league, store, make_fits_large):
+    make_fits_large()
+    streamed = streams.stream_predictions(spark, awkward_league, store.base, TINY)
+    assert_scored_by_stored_models(streamed, store, features_sql.NEXT_GAMEWEEK_FEATURES, awkward_league)
