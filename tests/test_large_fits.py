@@ -9,7 +9,7 @@ from tests.comparison import ask_duckdb, assert_same_rows, physical_plan, rows
 from touchline.models import diagnostics, pooled, seasonal
 from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare, summarize
 from touchline.operators.training import LABEL, numeric_features
-from touchline.plans import features_sql, refresh, streams
+from touchline.plans import features_sql, modelling, refresh, streams
 from touchline.schemas import FACT_ID
 from touchline.scratch import materialize
 
@@ -122,3 +122,9 @@ def test_a_named_season_is_refreshed_with_a_large_fit(spark, small_league, store
     report = refresh.refresh_named_season(spark, small_league, store.base, TINY)
     models = report.where("output_name = 'points_model' AND num_rows > 0")
     assert rows(models, "run_no", "label_name") == [(1, "total_points_current"), (2, "total_points_weighted")]
+
+
+def test_a_forecast_scores_with_a_large_fit(spark, awkward_league, store, make_fits_large):
+    make_fits_large()
+    forecast = modelling.forecast_five_gameweeks(spark, awkward_league, store.base, TINY)
+    assert_scored_by_stored_models(forecast, store, features_sql.FIVE_GAMEWEEK_FEATURES, awkward_league)
