@@ -128,3 +128,11 @@ def test_a_forecast_scores_with_a_large_fit(spark, awkward_league, store, make_f
     make_fits_large()
     forecast = modelling.forecast_five_gameweeks(spark, awkward_league, store.base, TINY)
     assert_scored_by_stored_models(forecast, store, features_sql.FIVE_GAMEWEEK_FEATURES, awkward_league)
+
+
+def test_picks_are_scored_with_a_large_fit(spark, awkward_league, store, make_fits_large):
+    make_fits_large()
+    picks = modelling.availability_adjusted_picks(spark, awkward_league, store.base, TINY)
+    assert not picks.isEmpty()
+    stored = store.read("predictions")
+    assert_scored_by_stored_models(stored, store, features_sql.NEXT_GAMEWEEK_FEATURES, awkward_league)
