@@ -4,6 +4,7 @@ The root of a tree is node 1, and the children of node n are 2n on the left and
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,9 @@ import pyarrow as pa
 ROOT = 1
 PACKED_SCHEMA = "bins binary, targets binary"
 
-_ROWS_OF_A_BLOCK = 120_000
+# A block and its working arrays about fill a core's own cache.
+_ROWS_OF_A_BLOCK = 60_000
+_ROWS_OF_A_CELL = 3
 
 
 class Split(NamedTuple):
@@ -54,38 +57,53 @@ def unpack(packed: Sequence[bytes], width: int) -> Block:
 
 def histograms(block: Block, splits: Mapping[int, Split], nodes: Sequence[int], width: int) -> np.ndarray:
     """By node, column and bin, the number of rows and the sum of their targets."""
+    bins, targets, places = block.bins, block.targets, 0
+    if ROOT not in nodes:
+        places = node_places(bins, splits, nodes)
+        rows = np.flatnonzero(places < len(nodes))
+        bins, targets, places = bins.take(rows, axis=1), targets.take(rows), places.take(rows)
     # As the two parts of a complex number, count and sum are added up in one pass.
-    sums = np.zeros((len(nodes), len(block.bins), width), np.complex128)
-    members = _members(block, splits)
-    for node, of_node in zip(nodes, sums):
-        bins, targets = block.bins, block.targets
-        if node != ROOT:
-            rows = np.flatnonzero(members[node])
-            bins, targets = bins.take(rows, axis=1), targets.take(rows)
-        terms = np.ones(len(targets), np.complex128)
-        terms.imag = targets
-        for of_column, column in zip(of_node, bins):
-            np.add.at(of_column, column.astype(np.intp), terms)
-    return np.stack([sums.real, sums.imag], axis=-1)
+    terms = np.empty(len(targets), np.complex128)
+    terms.real, terms.imag = 1, targets
+
+    # Where rows far outnumber cells, one pass fills the grid of two columns, whose margins are their histograms.
+    at_once = 2 if len(terms) >= _ROWS_OF_A_CELL * len(nodes) * width**2 else 1
+    sums = []
+    for columns in batched(bins, at_once):
+        grid = np.zeros((len(nodes), *[width] * len(columns)), np.complex128)
+        cells = np.asarray(places, np.min_scalar_type(grid.size))
+        for column in columns:
+            cells = np.add(cells * width, column, dtype=cells.dtype)
+        np.add.at(grid.reshape(-1), cells.astype(np.intp), terms)
+        sums += [grid.sum(axis=2), grid.sum(axis=1)] if len(columns) == 2 else [grid]
+    return np.stack(sums, axis=1)[..., None].view(np.float64)
 
 
 def after_tree(block: Block, splits: Mapping[int, Split], steps: Mapping[int, float], scale: float) -> Block:
     """The block with its targets multiplied by ``scale``, less the step of each row's leaf."""
-    members, leaves = _members(block, splits), np.zeros(len(block.targets), np.min_scalar_type(len(steps)))
-    for number, leaf in enumerate(steps):
-        leaves += members[leaf].view(np.uint8) * leaves.dtype.type(number)
+    leaves = node_places(block.bins, splits, list(steps)).astype(np.intp)
     targets = block.targets * scale
     targets -= np.take(list(steps.values()), leaves)
     return Block(block.bins, targets, np.bincount(leaves, np.square(block.targets), len(steps)))
 
 
-def _members(block: Block, splits: Mapping[int, Split]) -> dict[int, np.ndarray]:
-    """For each node, whether each row reaches it."""
-    members = {ROOT: np.ones(len(block.targets), bool)}
-    for node, split in sorted(splits.items()):
-        members[2 * node] = members[node] & split.goes_left(block.bins)
-        members[2 * node + 1] = members[node] != members[2 * node]
-    return members
+def node_places(bins: np.ndarray, splits: Mapping[int, Split], nodes: Sequence[int]) -> np.ndarray:
+    """For each row, the place among ``nodes`` of the node that it ends in; their number if it ends in another."""
+    kind = np.min_scalar_type(len(nodes)).type
+    places = {node: kind(place) for place, node in enumerate(nodes)}
+    return np.broadcast_to(_places_below(ROOT, bins, splits, places, kind(len(nodes))), bins.shape[1])
+
+
+def _places_below(
+    node: int, bins: np.ndarray, splits: Mapping[int, Split], places: Mapping[int, np.integer], other: np.integer
+) -> np.ndarray | np.integer:
+    """The place that each row would get if it started at ``node``. Going depth first keeps few arrays alive."""
+    if node not in splits:
+        return places.get(node, other)
+    left = _places_below(2 * node, bins, splits, places, other)
+    right = _places_below(2 * node + 1, bins, splits, places, other)
+    # The same as np.where, which branches on every row.
+    return right ^ (splits[node].goes_left(bins).view(np.uint8) * (left ^ right))
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
