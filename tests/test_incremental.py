@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, data_files, rows
+from tests.comparison import assert_matches_sql, data_files, rows, watching_writes
 from touchline.operators import upserts
 from touchline.operators.facts import first_matches
 from touchline.operators.growing_training import GrowingTrainingTable
@@ -69,6 +69,21 @@ def test_copies_in_a_later_batch_are_counted_once(inputs, store):
     assert_matches_sql(store.read("t").drop("fetch_week"), last_season(streams_sql.DAILY_QUALITY), inputs.folder)
 
 
+@pytest.mark.parametrize("listed_twice", [None, "players", "teams"])
+def test_a_batch_of_facts_is_ranked_again_only_if_a_player_or_club_is_listed_twice(inputs, store, listed_twice):
+    static = {"players": inputs.players(), "teams": inputs.teams()}
+    players, teams = (table.union(table) if name == listed_twice else table for name, table in static.items())
+    histories, plans = inputs.histories().where("season = 's_22'"), []
+
+    def sink(stream):
+        return sinks.team_form_table(stream, players, teams, store, "t")
+
+    with watching_writes(plans.append):
+        replay(histories, "history_id", store.location("in"), sink, batches=1)
+    assert any("row_number()" in plan for plan in plans) == bool(listed_twice)
+    assert_matches_sql(store.read("t"), last_season(streams_sql.CURRENT_TEAM_FORM), inputs.folder)
+
+
 def test_team_form_survives_a_crash_in_the_middle_of_a_batch(spark, inputs, store, monkeypatch):
     histories, landing = inputs.histories().where("season = 's_22'"), store.location("in")
     early, late = delivery_batches(histories, "history_id", 2)

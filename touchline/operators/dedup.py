@@ -13,6 +13,10 @@ _FIXED_WIDTH_TYPES = {"bigint", "int", "double", "boolean", "timestamp", "date"}
 _MAX_HASHED_COLUMNS = 14
 
 
+def has_one_per_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return rows.groupBy(*keys).count().where("count > 1").isEmpty()
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The row of each key that comes first in ``order``."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -41,9 +41,9 @@ def merge_summaries(store: Store, name: str, summaries: DataFrame) -> None:
     store.upsert(name, usable_entries(history_entries(summaries)), BY_GAMEWEEK, FACT_KEY, newest_summary_first())
 
 
-def merge_facts(store: Store, name: str, facts: DataFrame) -> Column:
+def merge_facts(store: Store, name: str, facts: DataFrame, one_per_key: bool = False) -> Column:
     """Keep each fact from its lowest ``history_id``, even if that comes late. Returns the touched gameweeks."""
-    return store.upsert(name, facts, BY_GAMEWEEK, FACT_KEY, ["history_id"])
+    return store.upsert(name, facts, BY_GAMEWEEK, FACT_KEY, ["history_id"], one_per_key)
 
 
 def merge_gameweek_snapshots(store: Store, name: str, snapshots: DataFrame, calendar: DataFrame) -> None:

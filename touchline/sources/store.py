@@ -182,21 +182,23 @@ class Store:
         partition_by: Sequence[str],
         keys: Sequence[str],
         order: Sequence[str | Column],
+        one_per_key: bool = False,
     ) -> Column:
         """Keep per key the row, stored or new, that comes first in ``order``. Keys must not span partitions.
 
         The batch is computed once, and only its keys are ranked. A partition is rewritten only if a stored row
         in it loses; elsewhere new rows are appended, and a repeated or stale batch writes nothing. An upsert that
         stops midway has applied some of its rows, and repeating it applies the rest. Returns a filter for all the
-        partitions that the batch falls into.
+        partitions that the batch falls into. Saying that it has ``one_per_key`` already spares sorting it.
         """
         self.recover(name)
         keys = list(dict.fromkeys([*keys, *partition_by]))
+        batch = batch if one_per_key else keep_first(batch, keys, order)
         if self._awaits_first_batch(name):
-            self._write_first_batch(name, keep_first(batch, keys, order), partition_by)
+            self._write_first_batch(name, batch, partition_by)
             return _partitions_of(self.read(name), partition_by)
 
-        with cached(keep_first(batch, keys, order)) as news:
+        with cached(batch) as news:
             touched = _partitions_of(news, partition_by)
             stored = self.read(name).where(touched)
             contests = materialize(_contests(stored, news, keys, order))

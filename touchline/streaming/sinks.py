@@ -8,18 +8,19 @@ any point lose and double nothing. Histories and snapshots must have gone throug
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.functions.values import is_missing_sql, utc_date
 from touchline.models.seasonal import load_models, predict_by_season
 from touchline.operators import schedule, team_form, upserts
+from touchline.operators.dedup import has_one_per_key
 from touchline.operators.facts import build_facts, first_matches, squads
 from touchline.operators.seasons import list_seasons
 from touchline.operators.training import TRAINING_INPUTS
 from touchline.operators.validation import GAMEWEEK_OUT_OF_RANGE
-from touchline.schemas import FACT_COLUMNS, HISTORY_TYPES, MATCH_STATS
+from touchline.schemas import FACT_COLUMNS, HISTORY_TYPES, MATCH_STATS, PLAYER_KEY
 from touchline.sources.store import Store
 
 # The columns without which a delivery is of no use to the model.
@@ -40,7 +41,7 @@ def fact_table(histories: DataFrame, players: DataFrame, teams: DataFrame, store
     """Keep the fact table, with the ``history_id`` that each fact came from."""
 
     def apply(batch: DataFrame) -> None:
-        upserts.merge_facts(store, name, build_facts(batch, players, teams, [*FACT_COLUMNS, "history_id"]))
+        _merge_histories(store, name, batch, players, teams, FACT_COLUMNS)
 
     return _each_batch(histories, store, name, apply)
 
@@ -120,6 +121,17 @@ def daily_quality_table(histories: DataFrame, store: Store, name: str) -> DataSt
     return _each_batch(deliveries, store, name, apply)
 
 
+def _merge_histories(
+    store: Store, name: str, batch: DataFrame, players: DataFrame, teams: DataFrame, columns: Sequence[str]
+) -> Column:
+    """Merge a batch into the stored facts, and return the gameweeks that it touches.
+
+    Its facts come with each key once, unless a player or their club is listed twice.
+    """
+    facts = build_facts(batch, players, teams, [*columns, "history_id"])
+    return upserts.merge_facts(store, name, facts, has_one_per_key(squads(players, teams), PLAYER_KEY))
+
+
 def _advance_totals(
     store: Store, name: str, batch: DataFrame, players: DataFrame, teams: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
@@ -128,7 +140,7 @@ def _advance_totals(
     A late row can displace a fact that was already counted, so totals are recounted and never added to.
     """
     facts_name, totals_name = f"{name}_facts", f"{name}_team_totals"
-    touched = upserts.merge_facts(store, facts_name, build_facts(batch, players, teams, [*columns, "history_id"]))
+    touched = _merge_histories(store, facts_name, batch, players, teams, columns)
     recounted = team_form.weekly_totals(store.read(facts_name).where(touched))
     store.replace_partitions(totals_name, recounted.repartition(*upserts.BY_GAMEWEEK), upserts.BY_GAMEWEEK)
     return store.read(totals_name)
