@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.comparison import ask_duckdb, assert_same_rows, physical_plan, rows
@@ -104,6 +104,22 @@ def test_a_large_fit_scores_the_same_once_stored_and_loaded(noisy, store, make_f
     assert len(loaded) == 20_000 and loaded == predictions(fitted)
 
 
+def test_a_large_fit_scores_in_blocks_what_mllib_scores_row_by_row(noisy, make_fits_large, monkeypatch):
+    make_fits_large()
+    model = PointsModel.fit(prepare(noisy.where("set = 'train'")), Boosting(trees=3))
+    numbers = f"array({LAST_POINTS}, double('NaN'), double('Infinity'), double('-Infinity'))"
+    odd = noisy.coalesce(1).withColumn(LAST_POINTS, F.explode(F.expr(numbers)))
+    odd = odd.withColumn("opponent_team", F.expr("nullif(opponent_team + player_id % 3, 8)"))
+    by_mllib = model.trees.transform(model.encoder.encode(odd)).drop("features")
+
+    monkeypatch.setattr(GBTRegressionModel, "transform", lambda *_: pytest.fail("Rows were scored one by one"))
+    scored = model.predict(model.predict(by_mllib, "first"))
+    expected, first, second = np.array(rows(scored, "prediction", "first", PREDICTION)).T
+    assert scored.columns == [*by_mllib.columns, "first", PREDICTION] and len(expected) == 80_000
+    np.testing.assert_allclose([first, second], [expected, expected], rtol=1e-12)
+    assert rows(model.predict(noisy.where("player_id % 2 = 2"))) == []
+
+
 def assert_scored_by_stored_models(predicted, store, statement, data_dir):
     features = store.spark.createDataFrame(ask_duckdb(statement, data_dir))
     expected = seasonal.predict_by_season(seasonal.load_models(store), features).select(predicted.columns).toArrow()

@@ -138,21 +138,32 @@ def _best_split(histogram: np.ndarray, ranges: np.ndarray, min_rows: int) -> tup
 def _candidates(
     rows: DataFrame, num_rows: int, slots: Sequence[tuple[str, Sequence[float] | None]], regressor: GBTRegressor
 ) -> tuple[list[np.ndarray], list[Split]]:
-    """The edges between each column's bins, and all splits to choose from. No split's range holds the first bin."""
+    """The edges between each column's bins, and all splits to choose from."""
     fraction = min(1.0, max(regressor.getMaxBins() ** 2, _ROWS_FOR_THRESHOLDS) / num_rows)
-    sample = _sample(rows, fraction, regressor.getSeed())
-    edges, candidates = {}, []
-    for slot, (name, by_place) in enumerate(slots):
-        column = rows.columns.index(name)
-        values = sample[column] if by_place is None else np.take(by_place, sample[column].astype(int))
-        thresholds = _thresholds(values, fraction * num_rows, regressor.getMaxBins())
+    sample, thresholds = _sample(rows, fraction, regressor.getSeed()), []
+    for name, by_place in slots:
+        column = sample[rows.columns.index(name)]
+        values = column if by_place is None else np.take(by_place, column.astype(int))
+        thresholds.append(_thresholds(values, fraction * num_rows, regressor.getMaxBins()))
+    return splits_on_bins(rows.columns[:-1], slots, thresholds)
+
+
+def splits_on_bins(
+    columns: Sequence[str], slots: Sequence[tuple[str, Sequence[float] | None]], by_slot: Sequence[np.ndarray]
+) -> tuple[list[np.ndarray], list[Split]]:
+    """The edges between the bins of ``columns``, and a split for each of the ascending thresholds ``by_slot``.
+
+    No split's range holds the first bin.
+    """
+    edges, splits = {}, []
+    for slot, ((name, by_place), thresholds) in enumerate(zip(slots, by_slot, strict=True)):
         edges[name] = thresholds if by_place is None else np.arange(len(by_place) - 1)
         by_bin = np.append(thresholds, np.inf) if by_place is None else np.array(by_place)
         for threshold in thresholds.tolist():
             left = by_bin <= threshold
             if parted := np.flatnonzero(left != left[0]).tolist():
-                candidates.append(Split(slot, threshold, column, parted[0], parted[-1], not left[0]))
-    return [edges[name] for name in rows.columns[:-1]], candidates
+                splits.append(Split(slot, threshold, columns.index(name), parted[0], parted[-1], not left[0]))
+    return [edges[name] for name in columns], splits
 
 
 def _sample(rows: DataFrame, fraction: float, seed: int) -> np.ndarray:

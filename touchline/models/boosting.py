@@ -21,6 +21,7 @@ from touchline.models.encoding import (
     tree_indicators,
     with_sparse_vector,
 )
+from touchline.models.scoring import block_scorer
 from touchline.operators.player_form import form_columns
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, labelled
 from touchline.schemas import CATEGORIES, FACT_KEY
@@ -94,10 +95,16 @@ class Encoder:
 
     def compact(self, rows: DataFrame) -> DataFrame:
         """What ``features`` says in one column per input, with categories as their places, and then ``label``."""
-        learned = F.from_json(F.lit(json.dumps(self.values)), self.data_type)
-        rows = rows.withColumns({part: learned[part] for part in ("levels", "scales")})
-        inputs = rows.selectExpr(*places_sql(), *numbers_sql(self.numbers, _MISSING), "label")
-        return inputs.toDF(*CATEGORIES, *self.numbers, "label")
+        inputs = self._with_learned(rows).selectExpr(*self._compact_sql(), "label")
+        return inputs.toDF(*self.compact_columns(), "label")
+
+    def encode_compactly(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` as the list of the compact columns."""
+        features = F.expr(f"array({', '.join(self._compact_sql())})")
+        return self._with_learned(rows).withColumn("features", features).drop("levels", "scales")
+
+    def compact_columns(self) -> list[str]:
+        return [*CATEGORIES, *self.numbers]
 
     def compact_slots(self) -> list[tuple[str, list[float] | None]]:
         """The compact column behind each element of ``features``, and an indicator's value at each of its places."""
@@ -107,6 +114,13 @@ class Encoder:
         """The input column behind each element of ``features``."""
         return [*(name for name, _ in tree_indicators(self.values["levels"], self.paired)), *self.numbers]
 
+    def _with_learned(self, rows: DataFrame) -> DataFrame:
+        learned = F.from_json(F.lit(json.dumps(self.values)), self.data_type)
+        return rows.withColumns({part: learned[part] for part in ("levels", "scales")})
+
+    def _compact_sql(self) -> list[str]:
+        return [*places_sql(), *numbers_sql(self.numbers, _MISSING)]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -199,7 +213,11 @@ class PointsModel:
         return cls(training.encoder, trees, training.num_rows, training.label_mean, training.label)
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
-        """Add the prediction for every row, as the column ``name``."""
+        """Add the prediction for every row, as the column ``name``. The model of a large fit scores in blocks."""
+        if self.train_rows > _ROWS_OF_A_LARGE_FIT:
+            columns, slots = self.encoder.compact_columns(), self.encoder.compact_slots()
+            score = block_scorer(rows.sparkSession, self.trees, columns, slots)
+            return self.encoder.encode_compactly(rows).withColumn(name, score("features")).drop("features")
         return self.trees.transform(self.encoder.encode(rows)).drop("features").withColumnRenamed("prediction", name)
 
     def save(self, spark: SparkSession, location: str) -> None:

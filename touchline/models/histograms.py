@@ -1,4 +1,4 @@
-"""What the tasks of a large fit do: pack rows into blocks of bin numbers, and sum their targets by node and bin.
+"""What the tasks of a large model do: pack rows into blocks of bins, sum their targets by node and bin, and score them.
 
 The root of a tree is node 1, and the children of node n are 2n on the left and 2n + 1 on the right.
 """
@@ -44,10 +44,8 @@ class Block(NamedTuple):
 
 def pack(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray], width: int) -> Iterator[pa.RecordBatch]:
     """One row per block, from lists that end in the label. A column's ``edges`` make at most ``width`` bins."""
-    for table in _gathered(batches):
-        *columns, labels = table[0].combine_chunks().flatten().to_numpy().reshape(len(table), -1).T
-        bins = np.array(list(map(np.searchsorted, edges, columns)), np.min_scalar_type(width))
-        yield pa.record_batch({"bins": [bins.tobytes()], "targets": [labels.tobytes()]})
+    for *columns, labels in _gathered(batch[0] for batch in batches):
+        yield pa.record_batch({"bins": [_bins(columns, edges, width).tobytes()], "targets": [labels.tobytes()]})
 
 
 def unpack(packed: Sequence[bytes], width: int) -> Block:
@@ -87,6 +85,20 @@ def after_tree(block: Block, splits: Mapping[int, Split], steps: Mapping[int, fl
     return Block(block.bins, targets, np.bincount(leaves, np.square(block.targets), len(steps)))
 
 
+def leaf_sums(
+    batches: Iterable[pa.Array],
+    edges: Sequence[np.ndarray],
+    width: int,
+    trees: Sequence[tuple[Mapping[int, Split], Mapping[int, float]]],
+) -> Iterator[pa.Array]:
+    """For each list of inputs, the sum of the leaves that it ends in. A tree is its splits and its leaves' values."""
+    for columns in _gathered(batches):
+        bins, sums = _bins(columns, edges, width), np.zeros(columns.shape[1])
+        for splits, leaves in trees:
+            sums += np.take(list(leaves.values()), node_places(bins, splits, list(leaves)))
+        yield pa.array(sums)
+
+
 def node_places(bins: np.ndarray, splits: Mapping[int, Split], nodes: Sequence[int]) -> np.ndarray:
     """For each row, the place among ``nodes`` of the node that it ends in; their number if it ends in another."""
     kind = np.min_scalar_type(len(nodes)).type
@@ -106,13 +118,22 @@ def _places_below(
     return right ^ (splits[node].goes_left(bins).view(np.uint8) * (left ^ right))
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _bins(columns: Iterable[np.ndarray], edges: Sequence[np.ndarray], width: int) -> np.ndarray:
+    return np.array(list(map(np.searchsorted, edges, columns)), np.min_scalar_type(width))
+
+
+def _gathered(batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+    """Lists of equal length, by column and about a block at a time."""
+
+    def by_column(lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy().reshape(len(lists), -1).T
+
     held, num_rows = [], 0
     for batch in batches:
         held.append(batch)
-        num_rows += batch.num_rows
+        num_rows += len(batch)
         if num_rows >= _ROWS_OF_A_BLOCK:
-            yield pa.Table.from_batches(held)
+            yield by_column(pa.concat_arrays(held))
             held, num_rows = [], 0
     if num_rows:
-        yield pa.Table.from_batches(held)
+        yield by_column(pa.concat_arrays(held))
