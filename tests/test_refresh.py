@@ -1,10 +1,12 @@
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from tests.awkward_league import AwkwardLeague, write_tables
-from tests.comparison import ask_duckdb, assert_matches_sql, data_files, rows
+from tests.comparison import ask_duckdb, assert_matches_sql, data_files, physical_plan, rows
 from touchline.__main__ import build_parser, jobs, main
+from touchline.models import seasonal
 from touchline.models.boosting import Boosting
 from touchline.plans import facts, facts_sql, features, features_sql, form, ingest, ingest_sql, outputs, refresh_sql
 from touchline.plans.refresh import OUTPUT_NAMES, Refresh, refresh_named_season, season_refresh
@@ -95,6 +97,27 @@ def test_refreshing_a_named_season_leaves_the_others_untouched(spark, small_leag
     assert_matches_sql(store.read(outputs.TRAINING), refresh_sql.LANDED_TRAINING_TABLE, small_league)
 
 
+def test_a_refresh_fits_on_labels_computed_once_while_it_stores_the_rest(spark, small_league, store, monkeypatch):
+    fit_models, store_player_stats = seasonal.fit_models, outputs.store_player_stats
+    both_running, plans = Barrier(2, timeout=120), []
+
+    def fit(table, *settings):
+        plans.append(physical_plan(table))
+        both_running.wait()
+        return fit_models(table, *settings)
+
+    def store_form(*arguments, **options):
+        both_running.wait()
+        return store_player_stats(*arguments, **options)
+
+    monkeypatch.setattr(seasonal, "fit_models", fit)
+    monkeypatch.setattr(outputs, "store_player_stats", store_form)
+    settings = {"boosting": TINY, "label": "total_points_weighted", "seasons": ["season_21_22"]}
+    report = season_refresh(spark, small_league, store.base, **settings)
+    assert len(plans) == 1 and "Window" not in plans[0]
+    assert rows(report.where("num_rows > 0"), "output_name") == [(name,) for name in sorted(OUTPUT_NAMES)]
+
+
 def test_a_rerun_empties_a_season_that_no_longer_has_rows(spark, awkward_league, store, tmp_path):
     tables = AwkwardLeague(seed=1).tables
     for row in (row for rows_of_table in tables.values() for row in rows_of_table if row["season"] == "s_22"):

@@ -17,11 +17,13 @@ from touchline.operators.training import (
     CURRENT_POINTS,
     DEFAULT_TRAIN_SHARE,
     DEFAULT_WINDOW,
+    LONG_RANGE_LABELS,
     require_labels,
     with_labels,
 )
 from touchline.plans import outputs
 from touchline.scratch import materialize
+from touchline.session import concurrently
 from touchline.sources.store import Store, open_store
 from touchline.sources.tables import InputTables, literal_table
 
@@ -94,23 +96,34 @@ class Refresh:
         self._table(outputs.TRAINING, store_training_table, self.stored(outputs.FACTS))
 
     def build_everything(self) -> None:
-        """Store the training table and its inputs, then the fixtures, player form, models and predictions."""
+        """Store the training table and its inputs, then the fixtures, player form, models and predictions.
+
+        A fit leaves cores idle between its many short jobs, so the steps that need no model run beside it.
+        """
         self.build_training_table()
-        facts, table = self.stored(outputs.FACTS), self.stored(outputs.TRAINING)
-        self._table(outputs.FIXTURES, outputs.store_fixtures, self.inputs.raw("fixture_payloads"))
-        self._table(outputs.PLAYER_STATS, partial(outputs.store_player_stats, window=self.window), facts)
+        steps = [self._build_models, self._prepare_predictions]
+        _, features = concurrently(self.store.spark, lambda step: step(), steps).values()
+        if features is not None:
+            models = seasonal.load_models(self.store, list_seasons(features))
+            outputs.store_predictions(self.store, seasonal.predict_by_season(models, features), self.seasons)
+
+    def _build_models(self) -> None:
         if self._is_due(seasonal.MODEL_NAME):
-            table = with_labels(table, [self.label])
+            table = with_labels(self.stored(outputs.TRAINING), [self.label])
+            # Looking ahead takes a shuffle and a sort, which every pass over the table would repeat.
+            table = materialize(table, ["season"]) if self.label in LONG_RANGE_LABELS else table
             seasonal.train_and_store(self.store, table, self.boosting, self.label, self.window, self.seasons)
-        if self._is_due(outputs.PREDICTIONS):
-            outputs.store_predictions(self.store, self._predictions(facts), self.seasons)
 
-    def _predictions(self, facts: DataFrame) -> DataFrame:
+    def _prepare_predictions(self) -> DataFrame | None:
+        """Store the fixtures and player form. Returns the features to predict from, if predictions are due."""
+        facts = self.stored(outputs.FACTS)
+        self._table(outputs.FIXTURES, outputs.store_fixtures, self.inputs.raw("fixture_payloads"))
+        self._table(outputs.PLAYER_STATS, partial(outputs.store_player_stats, window=self.window), facts)
+        if not self._is_due(outputs.PREDICTIONS):
+            return None
         upcoming = schedule.upcoming_club_fixtures(self.stored(outputs.FIXTURES))
         players = squads(self.stored(outputs.PLAYERS), self.stored(outputs.TEAMS))
-        features = schedule.next_gameweek_features(upcoming, players, facts, window=self.window)
-        models = seasonal.load_models(self.store, list_seasons(upcoming))
-        return seasonal.predict_by_season(models, materialize(features, ["season"]))
+        return materialize(schedule.next_gameweek_features(upcoming, players, facts, window=self.window), ["season"])
 
     def _table(self, name: str, store_table: Callable[..., DataFrame], *inputs: DataFrame) -> None:
         if self._is_due(name):
