@@ -78,6 +78,19 @@ def test_a_job_that_needs_the_facts_often_reads_the_histories_once(inputs, job):
     assert len(history_scans("\n".join(plans))) == 1
 
 
+def written_plans(job, inputs) -> list[str]:
+    plans = []
+    with watching_writes(plans.append):
+        job(inputs.spark, inputs.folder, boosting=Boosting(1, 1))
+    return plans
+
+
+def test_a_forecast_sums_team_totals_once_and_finds_the_latest_form_without_ranking(inputs):
+    plans = written_plans(modelling.forecast_five_gameweeks, inputs)
+    assert sum("partial_avg(points" in plan for plan in plans) == 1
+    assert not any("row_number()" in plan for plan in plans)
+
+
 def test_named_seasons_limit_the_scan(inputs):
     (scan,) = history_scans(physical_plan(Inputs(inputs.spark, inputs.folder, ["season_23_24"]).facts(["minutes"])))
     assert "EqualTo(season,season_23_24)" in scan

@@ -33,13 +33,24 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def keep_first_delivery(rows: DataFrame, keys: Sequence[str], delivery: str) -> DataFrame:
-    """The row of each key with the lowest ``delivery`` number. Rows that share a number must be copies.
+    """The row of each key with the lowest ``delivery`` number. Rows that share a number must be copies."""
+    return _pick(rows, keys, "min_by", delivery) if _is_narrow(rows, keys) else keep_first(rows, keys, [delivery])
 
-    Narrow numeric rows go through a hash aggregate, which needs no sort. It carries the number once per
-    column, so wide rows are cheaper to sort.
+
+def keep_last_gameweek(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key with the highest gameweek. Every row must have one, and rows that share it must be copies."""
+    return _pick(rows, keys, "max_by", "gameweek") if _is_narrow(rows, keys) else keep_latest(rows, keys, ["gameweek"])
+
+
+def _is_narrow(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether rows are few numbers, which a hash aggregate picks from without a sort.
+
+    It carries the number that decides once per column, so wide rows are cheaper to sort.
     """
-    values = {name: kind for name, kind in rows.dtypes if name not in keys}
-    if len(values) > _MAX_HASHED_COLUMNS or not _FIXED_WIDTH_TYPES.issuperset(values.values()):
-        return keep_first(rows, keys, [delivery])
-    first = rows.groupBy(*keys).agg(*[F.expr(f"min_by(`{name}`, `{delivery}`) AS `{name}`") for name in values])
-    return first.select(rows.columns)
+    kinds = [kind for name, kind in rows.dtypes if name not in keys]
+    return len(kinds) <= _MAX_HASHED_COLUMNS and _FIXED_WIDTH_TYPES.issuperset(kinds)
+
+
+def _pick(rows: DataFrame, keys: Sequence[str], aggregate: str, number: str) -> DataFrame:
+    picked = [F.expr(f"{aggregate}(`{name}`, `{number}`) AS `{name}`") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picked).select(rows.columns)

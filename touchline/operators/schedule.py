@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import team_form
-from touchline.operators.dedup import keep_latest
+from touchline.operators.dedup import keep_last_gameweek
 from touchline.operators.player_form import for_next_gameweek, rolling_means
 from touchline.operators.seasons import with_season_summary
 from touchline.operators.training import DEFAULT_WINDOW, numeric_features
@@ -78,14 +78,23 @@ def next_gameweek_features(
 
 
 def frozen_form_features(
-    fixtures: DataFrame, squads: DataFrame, facts: DataFrame, horizon: int, window: int = DEFAULT_WINDOW
+    fixtures: DataFrame,
+    squads: DataFrame,
+    facts: DataFrame,
+    horizon: int,
+    window: int = DEFAULT_WINDOW,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """The model's inputs for the next ``horizon`` gameweeks, from the latest form before the first of them."""
-    known = relative_to_next_gameweek(facts, fixtures, "gameweek < next_gameweek")
-    form = keep_latest(rolling_means(known, window), PLAYER_KEY, ["gameweek"])
+    """The model's inputs for the next ``horizon`` gameweeks, from the latest form before the first of them.
+
+    Team form comes from the weekly ``totals`` of ``facts``, which are computed unless given.
+    """
+    totals = team_form.weekly_totals(facts) if totals is None else totals
+    known, totals = (relative_to_next_gameweek(rows, fixtures, "gameweek < next_gameweek") for rows in (facts, totals))
+    form = keep_last_gameweek(rolling_means(known, window), PLAYER_KEY)
     rows = player_schedule(squads, upcoming_club_fixtures(fixtures, horizon))
     rows = rows.join(form.withColumnRenamed("gameweek", "form_gameweek"), PLAYER_KEY, "left")
-    rows = team_form.with_team_form(rows, materialize(team_form.overall_form(team_form.weekly_totals(known))))
+    rows = team_form.with_team_form(rows, materialize(team_form.overall_form(totals)))
     return rows.selectExpr(*MATCH_ID, *CATEGORIES, "form_gameweek", *numeric_features(window))
 
 

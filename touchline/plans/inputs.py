@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.dedup import keep_first
 from touchline.operators.facts import attach_player_and_club, build_facts, newest_entries, squads, usable_entries
+from touchline.operators.team_form import weekly_totals
 from touchline.operators.training import DEFAULT_WINDOW, LABEL, TRAINING_INPUTS, build_training_table, with_labels
 from touchline.schemas import FACT_COLUMNS, FACT_ID, FACT_KEY, HISTORY_TYPES, PLAYER_RENAMES, TEAM_RENAMES
 from touchline.scratch import materialize
@@ -34,6 +35,11 @@ class Inputs(InputTables):
         """The facts that models need, computed once for all of a job's features and labels."""
         return materialize(self.facts(TRAINING_INPUTS))
 
+    @cached_property
+    def training_totals(self) -> DataFrame:
+        """The weekly team totals of those facts, computed once for the rows to fit and the rows to predict."""
+        return materialize(weekly_totals(self.training_facts))
+
     def squads(self) -> DataFrame:
         return squads(self.players(), self.teams())
 

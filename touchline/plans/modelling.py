@@ -91,7 +91,8 @@ def forecast_five_gameweeks(
 ) -> DataFrame:
     """Every player's predicted points for all their matches in the next five gameweeks, from their latest form."""
     inputs = Inputs(spark, data_dir)
-    features = schedule.frozen_form_features(inputs.fixtures(), inputs.squads(), inputs.training_facts, horizon=5)
+    facts, totals = inputs.training_facts, inputs.training_totals
+    features = schedule.frozen_form_features(inputs.fixtures(), inputs.squads(), facts, horizon=5, totals=totals)
     forecast = _score_with_stored_models(open_store(spark, output_dir), inputs, features, boosting)
     return forecast.select(*schedule.MATCH_ID, "opponent_team", "was_home", "form_gameweek", PREDICTION)
 
@@ -163,6 +164,7 @@ def _score_with_stored_models(
     seasons = list_seasons(features)
     untrained = sorted(set(seasons) - seasonal.model_figures(store).keys())
     if untrained:
-        table = build_training_table(of_seasons(inputs.training_facts, untrained), window)
+        facts, totals = (of_seasons(rows, untrained) for rows in (inputs.training_facts, inputs.training_totals))
+        table = build_training_table(facts, window, totals=totals)
         seasonal.train_and_store(store, materialize(table, ["season"]), boosting, window=window, seasons=untrained)
     return seasonal.predict_by_season(seasonal.load_models(store, seasons), features)
