@@ -91,6 +91,11 @@ def test_a_forecast_sums_team_totals_once_and_finds_the_latest_form_without_rank
     assert not any("row_number()" in plan for plan in plans)
 
 
+def test_picks_sum_team_totals_once_for_the_fit_and_the_predictions(inputs):
+    plans = written_plans(modelling.availability_adjusted_picks, inputs)
+    assert sum("partial_avg(points" in plan for plan in plans) == 1
+
+
 def test_named_seasons_limit_the_scan(inputs):
     (scan,) = history_scans(physical_plan(Inputs(inputs.spark, inputs.folder, ["season_23_24"]).facts(["minutes"])))
     assert "EqualTo(season,season_23_24)" in scan

@@ -81,7 +81,8 @@ def predict_upcoming(
     """Store every player's predicted points for the next gameweek's matches, by the season's stored model."""
     store, inputs = open_store(spark, output_dir, outputs.window_prefix(window)), Inputs(spark, data_dir, seasons)
     upcoming = schedule.upcoming_club_fixtures(inputs.fixtures())
-    features = schedule.next_gameweek_features(upcoming, inputs.squads(), inputs.training_facts, window=window)
+    facts, totals = inputs.training_facts, inputs.training_totals
+    features = schedule.next_gameweek_features(upcoming, inputs.squads(), facts, totals, window)
     predictions = _score_with_stored_models(store, inputs, features, boosting, window)
     return outputs.store_predictions(store, predictions, inputs.seasons("fixtures"))
 
