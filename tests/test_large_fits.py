@@ -1,13 +1,16 @@
 """Fits on many rows go through blocks of bins, and must give the model that MLlib's own fit gives."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.comparison import ask_duckdb, assert_same_rows, physical_plan, rows
-from touchline.models import diagnostics, pooled, seasonal
+from touchline.models import binned, diagnostics, pooled, seasonal
 from touchline.models.boosting import PREDICTION, Boosting, PointsModel, prepare, summarize
+from touchline.models.histograms import ROOT, Block
 from touchline.operators.training import LABEL, numeric_features
 from touchline.plans import features_sql, modelling, refresh, streams
 from touchline.schemas import FACT_ID
@@ -120,6 +123,17 @@ def test_a_large_fit_scores_in_blocks_what_mllib_scores_row_by_row(noisy, make_f
     assert rows(model.predict(noisy.where("player_id % 2 = 2"))) == []
 
 
+def test_a_pass_keeps_the_garbage_collector_from_walking_imported_modules(spark):
+    def two_blocks(_):
+        block = Block(np.zeros((1, 5), np.uint8), np.full(5, 2.0), np.zeros(1))
+        yield block
+        yield block._replace(squares=np.array([sum(tracked is np for tracked in gc.get_objects())]))
+
+    blocks = spark.sparkContext.parallelize([0], 1).mapPartitions(two_blocks)
+    sums, modules_walked = binned._sum_nodes(blocks, 1, {}, [ROOT])
+    assert (sums.ravel().tolist(), modules_walked.tolist()) == ([10, 20], [0])
+
+
 def assert_scored_by_stored_models(predicted, store, statement, data_dir):
     features = store.spark.createDataFrame(ask_duckdb(statement, data_dir))
     expected = seasonal.predict_by_season(seasonal.load_models(store), features).select(predicted.columns).toArrow()

@@ -101,6 +101,16 @@ def test_named_seasons_limit_the_scan(inputs):
     assert "EqualTo(season,season_23_24)" in scan
 
 
+def test_a_named_season_is_parsed_on_all_cores_though_it_lies_in_one_file(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    landed = spark.range(0, 2000 * cores, 1, cores)
+    landed = landed.selectExpr("id AS payload_id", "string(id div 2000) AS season", "'{}' AS body")
+    landed.write.parquet(str(tmp_path / "summary_payloads.parquet"))
+    by_task = Inputs(spark, str(tmp_path), ["0"]).text("summary_payloads").rdd.glom().collect()
+    assert sorted(row.payload_id for task in by_task for row in task) == list(range(2000))
+    assert max(map(len, by_task)) < 2 * 2000 / cores
+
+
 def test_a_record_is_parsed_once(inputs):
     plan = physical_plan(payloads.latest_records(inputs.raw("player_payloads"), payloads.PLAYER))
     assert plan.count("from_json(") == 1

@@ -17,7 +17,17 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models.histograms import PACKED_SCHEMA, ROOT, Block, Split, after_tree, histograms, pack, unpack
+from touchline.models.histograms import (
+    PACKED_SCHEMA,
+    ROOT,
+    Block,
+    Split,
+    after_tree,
+    histograms,
+    pack,
+    prepare_worker,
+    unpack,
+)
 from touchline.scratch import new_folder, shared_folder
 from touchline.shipping import ship_code
 
@@ -94,6 +104,7 @@ def _sum_nodes(blocks: RDD, width: int, splits: Mapping[int, Split], nodes: Sequ
     """One pass over all rows: the histograms of ``nodes``, and the sums of squares in the last tree's leaves."""
 
     def sums(block: Block) -> list[np.ndarray]:
+        prepare_worker()
         return [histograms(block, splits, nodes, width), block.squares]
 
     depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _SUMS_PER_REDUCER))

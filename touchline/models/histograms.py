@@ -3,7 +3,9 @@
 The root of a tree is node 1, and the children of node n are 2n on the left and 2n + 1 on the right.
 """
 
+import gc
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import batched
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ PACKED_SCHEMA = "bins binary, targets binary"
 # A block and its working arrays about fill a core's own cache.
 _ROWS_OF_A_BLOCK = 60_000
 _ROWS_OF_A_CELL = 3
+_BYTES_TO_REUSE = 16 << 20
 
 
 class Split(NamedTuple):
@@ -42,6 +45,19 @@ class Block(NamedTuple):
     squares: np.ndarray
 
 
+@cache
+def prepare_worker() -> None:
+    """Ready this process, once, for the hundreds of short tasks of a fit.
+
+    A worker collects garbage after every task, and walking the objects of all imported modules takes longer than
+    summing several blocks, so those are frozen. And until it has freed a larger array, the C allocator hands
+    each block's memory back to the system, only to fetch it again page by page.
+    """
+    gc.collect()
+    gc.freeze()
+    np.empty(_BYTES_TO_REUSE, np.uint8)
+
+
 def pack(batches: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray], width: int) -> Iterator[pa.RecordBatch]:
     """One row per block, from lists that end in the label. A column's ``edges`` make at most ``width`` bins."""
     for *columns, labels in _gathered(batch[0] for batch in batches):

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder per table, side by side in one folder."""
 
 import json
+import math
 from collections.abc import Collection, Iterable, Mapping
 from functools import cache, reduce
 
@@ -13,6 +14,7 @@ from touchline.schemas import HISTORY_RENAMES, PLAYER_RENAMES, TEAM_RENAMES
 from touchline.sources.files import total_bytes
 
 ROW_GROUP_BYTES = 128 << 20
+_STORED_BYTES_OF_A_PARSING_TASK = 32 << 20
 
 
 def standardize(table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
@@ -76,12 +78,16 @@ class InputTables:
         """A table of text to parse, dealt out to all cores if its files would leave most of them idle.
 
         Text compresses so well that one row group can hold a great deal of parsing. A large table has
-        row groups enough and is not shuffled.
+        row groups enough and is not shuffled, unless seasons are named: rows land in order of time, so a season
+        lies in few of them. Its rows are dealt by their ids, since dealing them in turn would first sort the text.
         """
-        table = self.raw(name)
+        table, location = self.raw(name), f"{self.folder}/{name}.parquet"
         cores = self.spark.sparkContext.defaultParallelism
+        if self.named_seasons is not None:
+            waves = math.ceil(total_bytes(self.spark, location) / (cores * _STORED_BYTES_OF_A_PARSING_TASK))
+            return table.repartition(cores * waves, *[column for column, kind in table.dtypes if kind != "string"])
         few_files = 2 * len(table.inputFiles()) < cores
-        if few_files and 2 * total_bytes(self.spark, f"{self.folder}/{name}.parquet") < cores * ROW_GROUP_BYTES:
+        if few_files and 2 * total_bytes(self.spark, location) < cores * ROW_GROUP_BYTES:
             return table.repartition(cores)
         return table
 
